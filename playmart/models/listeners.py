@@ -60,7 +60,9 @@ def segment_listeners(facts: DataFrame, segments: int = 4) -> DataFrame:
     points = assembler.transform(scratch.materialize(habits.groupBy(*TIME_SHARES).count()))
 
     def fit(seed: int, start: str) -> KMeansModel:
-        return KMeans(k=segments, initMode=start, seed=seed, weightCol="count", predictionCol="segment").fit(points)
+        # Unlike the default solver, this one accepts fewer points than segments.
+        kmeans = KMeans(k=segments, initMode=start, seed=seed, solver="row", weightCol="count")
+        return kmeans.setPredictionCol("segment").fit(points)
 
     models = side_by_side(facts.sparkSession, [partial(fit, *start) for start in enumerate(_KMEANS_STARTS)])
     best = min(models, key=lambda model: (model.summary.clusterSizes.count(0), model.summary.trainingCost))

@@ -10,7 +10,7 @@ from playmart.functions.clock import DAY_MS, HOUR_MS
 from playmart.models import listeners, queries, songs, sql
 from playmart.plans.sql import BUILD_SONGPLAYS_SQL
 from playmart.plans.star import Star
-from tests.support import arrow_bag, bag, catalog_of, events_of, play, run_sql, song
+from tests.support import arrow_bag, bag, catalog_of, events_of, play, run_sql, song, write_dataset
 
 
 def facts_of(data_dir):
