@@ -1,4 +1,4 @@
-"""Each audit on a data folder."""
+"""Each audit. Those of delivered files read a data folder; the others can also read a warehouse."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.audits import constraints, deliveries, reconciliation, staging
 from playmart.operators.joins import union_all
-from playmart.plans.star import Star
+from playmart.plans.star import Source, Star
 from playmart.schema import (
     ARTISTS,
     LOAD_ERRORS,
@@ -18,14 +18,14 @@ from playmart.schema import (
     USERS,
 )
 from playmart.sources.dataset import Dataset
-from playmart.sources.files import cut_records
+from playmart.sources.files import archived_records
 from playmart.sources.records import LOG_SOURCE, SONG_SOURCE, accepted
 from playmart.warehouse import Warehouse
 
 
-def audit_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The values that break the declared, unenforced primary keys."""
-    star = Star.from_folder(spark, data_dir)
+    star = Star.of(spark, source)
     tables = {
         STAGING_EVENTS: star.events,
         STAGING_SONGS: star.catalog,
@@ -35,15 +35,15 @@ def audit_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(constraints.repeated_keys(rows, table) for table, rows in tables.items())
 
 
-def audit_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_not_null(spark: SparkSession, source: Source) -> DataFrame:
     """How many rows would break each required column of the star tables."""
-    star = Star.from_folder(spark, data_dir)
+    star = Star.of(spark, source)
     return union_all(constraints.missing_values(star.candidates(t), t) for t in STAR_TABLES)
 
 
-def audit_text_widths(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_text_widths(spark: SparkSession, source: Source) -> DataFrame:
     """How much text would overflow each declared width of the star tables."""
-    star = Star.from_folder(spark, data_dir)
+    star = Star.of(spark, source)
     return union_all(constraints.text_widths(star.candidates(t), t) for t in STAR_TABLES)
 
 
@@ -60,9 +60,9 @@ def load_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_json_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and JSON types found in the delivered files, and which of them a load reads."""
     data = Dataset(spark, data_dir)
-    logs = deliveries.json_keys(cut_records(data.log_files), LOG_SOURCE, data.field_map)
+    logs = deliveries.json_keys(archived_records(data.log_files), LOG_SOURCE, data.field_map)
     song_keys = STAGING_SONGS.value_columns
-    return logs.union(deliveries.json_keys(cut_records(data.song_files), SONG_SOURCE, song_keys))
+    return logs.union(deliveries.json_keys(archived_records(data.song_files), SONG_SOURCE, song_keys))
 
 
 def audit_log_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,28 +71,28 @@ def audit_log_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.log_lateness(data.log_files, accepted(data.log_records))
 
 
-def audit_star_joins(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_star_joins(spark: SparkSession, source: Source) -> DataFrame:
     """How many facts a plain join with each dimension would lose or count several times."""
-    star = Star.from_folder(spark, data_dir)
-    facts = star.facts()
+    star = Star.of(spark, source)
+    facts = star.facts("user_id", "song_id", "artist_id", "start_time")
     return union_all(
         reconciliation.join_coverage(facts, star.rows(table), table)
         for table in (USERS, SONGS, ARTISTS, TIME)
     )
 
 
-def reconcile_daily_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_daily_plays(spark: SparkSession, source: Source) -> DataFrame:
     """Why each day's facts differ in number from its logged plays."""
-    return reconciliation.daily_plays(Star.from_folder(spark, data_dir))
+    return reconciliation.daily_plays(Star.of(spark, source))
 
 
-def audit_session_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_session_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """The sessions in which events were lost or fired twice."""
-    return staging.session_gaps(Dataset(spark, data_dir).events)
+    return staging.session_gaps(Star.of(spark, source).events)
 
 
-def profile_staging_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_staging_columns(spark: SparkSession, source: Source) -> DataFrame:
     """Nulls, empty text, distinct values and skew of every staged column."""
-    data = Dataset(spark, data_dir)
-    events = staging.profile_columns(data.events, STAGING_EVENTS)
-    return events.union(staging.profile_columns(data.catalog, STAGING_SONGS))
+    star = Star.of(spark, source)
+    events = staging.profile_columns(star.events, STAGING_EVENTS)
+    return events.union(staging.profile_columns(star.catalog, STAGING_SONGS))

@@ -32,12 +32,14 @@ def join_coverage(facts: DataFrame, dimension: DataFrame, table: Table) -> DataF
 
 def daily_plays(star: Star) -> DataFrame:
     """For each day, the way from logged plays to facts: repeats, misses and several matches."""
-    logged = fingerprinted(star.events.where(IS_PLAY).drop(EVENT_ID), [*SONG_KEY, "ts"])
-    plays = logged.groupBy(*logged.columns).agg(F.count("*").alias("copies"))
     song_ids = catalog_entries(star.catalog).groupBy(*SONG_KEY).agg(F.count_distinct("song_id").alias("songs"))
+    logged = fingerprinted(star.events.where(IS_PLAY), [EVENT_ID, *SONG_KEY, "ts"])
+    matched = lookup(logged, song_ids, SONG_KEY, "left", spread_by=[EVENT_ID]).drop(EVENT_ID)
+    plays = fingerprinted(matched.withColumn("play_date", utc_date("ts")), ["play_date", "songs"])
     outcomes = (
-        lookup(plays, song_ids, SONG_KEY, "left", spread_by=logged.columns)
-        .groupBy(utc_date("ts").alias("play_date"))
+        plays.groupBy(*plays.columns)
+        .agg(F.count("*").alias("copies"))
+        .groupBy("play_date")
         .agg(
             F.sum("copies").alias("staged_rows"),
             F.count("*").alias("plays"),
@@ -47,5 +49,5 @@ def daily_plays(star: Star) -> DataFrame:
         )
     )
     play_date = F.col("start_time").cast("date").alias("play_date")
-    facts = star.facts().groupBy(play_date).agg(F.count("*").alias("facts"))
+    facts = star.facts("start_time").groupBy(play_date).agg(F.count("*").alias("facts"))
     return outcomes.join(facts, "play_date", "left").fillna(0, ["facts"])

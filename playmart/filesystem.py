@@ -36,3 +36,16 @@ def touch(spark: SparkSession, location: str) -> None:
     """Create an empty marker file."""
     system, path = resolve(spark, location)
     system.createNewFile(path)
+
+
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder, with any missing folders above it."""
+    system, path = resolve(spark, location)
+    system.mkdirs(path)
+
+
+def rename(spark: SparkSession, location: str, new_location: str) -> None:
+    """Give a file or folder a new, unused name on the same file system."""
+    system, path = resolve(spark, location)
+    if not system.rename(path, resolve(spark, new_location)[1]):
+        raise OSError(f"cannot rename {location} to {new_location}")

@@ -45,7 +45,8 @@ def object_key_types(text: Column) -> Column:
         last_written = F.filter(
             entries, lambda entry, no: F.array_position(entries["key"], entry["key"]) == no + 1
         )
-        return F.transform(last_written, _key_and_type)
+        repeats_a_key = F.size(F.array_distinct(F.map_keys(found))) < F.size(found)
+        return F.transform(F.when(repeats_a_key, last_written).otherwise(entries), _key_and_type)
 
     return F.get(F.transform(_only_object(marked, MapType(StringType(), StringType())), key_types), 0)
 

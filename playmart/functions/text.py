@@ -11,6 +11,10 @@ _UNICODE_NORMALIZER = "com.ibm.icu.text.Normalizer"
 
 def normalized(column: str) -> Column:
     """Compose to NFC, lower the case and reduce white space to single inner spaces."""
-    composed = F.java_method(F.lit(_UNICODE_NORMALIZER), F.lit("compose"), column, F.lit(False))
-    spaced = F.regexp_replace(F.lower(composed), r"\p{IsWhite_Space}+", " ")
-    return F.when(F.col(column).isNotNull(), F.trim(spaced))
+    # ASCII text is composed already, which spares most rows the slow reflective call.
+    beyond_ascii = F.octet_length(column) > F.length(column)
+    compose = F.java_method(F.lit(_UNICODE_NORMALIZER), F.lit("compose"), column, F.lit(False))
+    composed = F.when(beyond_ascii, compose).otherwise(F.col(column))
+    # Under this collation the case rules are Unicode's own, whatever the machine's locale.
+    lowered = F.collate(F.lower(F.collate(composed, "UNICODE")), "UTF8_BINARY")
+    return F.trim(F.regexp_replace(lowered, r"\p{IsWhite_Space}+", " "))

@@ -2,23 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart import scratch
 from playmart.operators.joins import lookup
+from playmart.operators.repeats import fingerprinted
 from playmart.plans.star import EVENT_ID, IS_PLAY, SONG_KEY, catalog_entries, distinct_events
 
 
-def played_pairs(events: DataFrame) -> DataFrame:
-    """Each artist and title as logged, with its `plays`; a repeated row counts once."""
-    plays = distinct_events(events.where(IS_PLAY), *SONG_KEY)
+def plays_per_title(plays: DataFrame) -> DataFrame:
+    """Each artist and title as logged, with its number of `plays`."""
     return plays.groupBy(*SONG_KEY).agg(F.count("*").alias("plays"))
 
 
-def missed_plays(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The plays whose artist and title no catalog record has exactly."""
+def missed_plays(events: DataFrame, catalog: DataFrame, *columns: str) -> DataFrame:
+    """The artist, title and `columns` of the distinct plays that no catalog record matches exactly."""
     known = catalog_entries(catalog).select(*SONG_KEY).distinct()
-    return lookup(events.where(IS_PLAY), known, SONG_KEY, "left_anti", spread_by=[EVENT_ID])
+    return _distinct_plays(events, known, "left_anti", columns)
+
+
+def _distinct_plays(events: DataFrame, titles: DataFrame, how: str, columns: Sequence[str] = ()) -> DataFrame:
+    """The plays that a semi or anti join with `titles` leaves. They are narrowed before the join."""
+    plays = fingerprinted(events.where(IS_PLAY), [EVENT_ID, *SONG_KEY, *columns])
+    return distinct_events(lookup(plays, titles, SONG_KEY, how, spread_by=[EVENT_ID]), *SONG_KEY, *columns)
 
 
 def unplayed_songs(facts: DataFrame, songs: DataFrame) -> DataFrame:
@@ -29,7 +38,7 @@ def unplayed_songs(facts: DataFrame, songs: DataFrame) -> DataFrame:
 def unmatched_plays(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """The played artists and titles that the fact table loses, with the reason and their audience."""
     pairs = (
-        distinct_events(missed_plays(events, catalog), *SONG_KEY, "user_id", "ts")
+        missed_plays(events, catalog, "user_id", "ts")
         .groupBy(*SONG_KEY)
         .agg(
             F.count("*").alias("plays"),
@@ -48,7 +57,7 @@ def unmatched_plays(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def ambiguous_titles(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """The artists and titles that stand for several song ids, and the surplus facts they cause."""
-    ambiguous = (
+    ambiguous = scratch.materialize(
         catalog.dropna(subset=["artist_name", "title", "song_id"])
         .groupBy("artist_name", "title")
         .agg(
@@ -59,7 +68,8 @@ def ambiguous_titles(events: DataFrame, catalog: DataFrame) -> DataFrame:
         )
         .where("songs > 1")
     )
-    plays = played_pairs(events).toDF("artist_name", "title", "plays")
+    titles = ambiguous.select("artist_name", "title").toDF(*SONG_KEY)
+    plays = plays_per_title(_distinct_plays(events, titles, "left_semi")).toDF("artist_name", "title", "plays")
     return (
         ambiguous.join(plays, ["artist_name", "title"], "left")
         .fillna(0, ["plays"])

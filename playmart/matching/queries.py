@@ -1,51 +1,50 @@
-"""Each matching job on a data folder."""
+"""Each matching job, on a warehouse or on the staging tables of a data folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.matching import duration, gaps, identity, recovery
-from playmart.plans.star import Star
+from playmart.plans.star import Source, Star
 from playmart.schema import SONGS
-from playmart.sources.dataset import Dataset
 
 
-def unplayed_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+def unplayed_songs(spark: SparkSession, source: Source) -> DataFrame:
     """The catalog songs that nobody has played."""
-    star = Star.from_folder(spark, data_dir)
+    star = Star.of(spark, source)
     return gaps.unplayed_songs(star.matches(), star.rows(SONGS))
 
 
-def unmatched_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmatched_plays(spark: SparkSession, source: Source) -> DataFrame:
     """The played artists and titles that the catalog lacks, which the fact table loses."""
-    data = Dataset(spark, data_dir)
-    return gaps.unmatched_plays(data.events, data.catalog)
+    star = Star.of(spark, source)
+    return gaps.unmatched_plays(star.events, star.catalog)
 
 
-def ambiguous_catalog_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+def ambiguous_catalog_titles(spark: SparkSession, source: Source) -> DataFrame:
     """The artists and titles with several song ids, and how many plays each multiplies."""
-    data = Dataset(spark, data_dir)
-    return gaps.ambiguous_titles(data.events, data.catalog)
+    star = Star.of(spark, source)
+    return gaps.ambiguous_titles(star.events, star.catalog)
 
 
-def match_plays_by_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_plays_by_duration(spark: SparkSession, source: Source) -> DataFrame:
     """Exactly one song for each matched play, chosen by track length."""
-    data = Dataset(spark, data_dir)
-    return duration.match_by_duration(data.events, data.catalog)
+    star = Star.of(spark, source)
+    return duration.match_by_duration(star.events, star.catalog)
 
 
-def match_plays_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_plays_normalized(spark: SparkSession, source: Source) -> DataFrame:
     """The plays that miss the catalog only by case, white space or Unicode form."""
-    data = Dataset(spark, data_dir)
-    return recovery.match_normalized(data.events, data.catalog)
+    star = Star.of(spark, source)
+    return recovery.match_normalized(star.events, star.catalog)
 
 
-def match_plays_fuzzy(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_plays_fuzzy(spark: SparkSession, source: Source) -> DataFrame:
     """The likely song of unmatched plays whose artist or title has a small typo."""
-    data = Dataset(spark, data_dir)
-    return recovery.match_fuzzy(data.events, data.catalog)
+    star = Star.of(spark, source)
+    return recovery.match_fuzzy(star.events, star.catalog)
 
 
-def artist_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def artist_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
     """The artist ids that belong together through chains of shared names."""
-    return identity.artist_identity_groups(Dataset(spark, data_dir).catalog)
+    return identity.artist_identity_groups(Star.of(spark, source).catalog)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from playmart import scratch
 from playmart.functions.text import normalized
-from playmart.matching.gaps import missed_plays, played_pairs
+from playmart.matching.gaps import missed_plays, plays_per_title
 from playmart.operators.edit_distance import near_matches
 from playmart.operators.ranking import top_per_key
+from playmart.operators.sizing import on_all_cores
 from playmart.plans.star import SONG_KEY
 
 _CATALOG_KEY = ("artist_name", "title")
@@ -17,7 +18,7 @@ _CATALOG_KEY = ("artist_name", "title")
 
 def _missed_pairs(events: DataFrame, catalog: DataFrame) -> DataFrame:
     named = events.where("artist IS NOT NULL AND song IS NOT NULL")
-    return played_pairs(missed_plays(named, catalog))
+    return plays_per_title(missed_plays(named, catalog))
 
 
 def match_normalized(events: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -27,8 +28,9 @@ def match_normalized(events: DataFrame, catalog: DataFrame) -> DataFrame:
     def with_key(rows: DataFrame, texts: tuple[str, str]) -> DataFrame:
         return rows.withColumns({name: normalized(text) for name, text in zip(key, texts)})
 
+    songs = on_all_cores(catalog.select(*_CATALOG_KEY, "song_id", "staging_song_id").dropna(), "staging_song_id")
     candidates = (
-        with_key(catalog.dropna(subset=[*_CATALOG_KEY, "song_id"]), _CATALOG_KEY)
+        with_key(songs, _CATALOG_KEY)
         .groupBy(*key)
         .agg(F.min("song_id").alias("song_id"), F.count_distinct("song_id").alias("candidate_songs"))
     )

@@ -1,39 +1,38 @@
-"""Each model, trained and applied on a data folder."""
+"""Each model, trained and applied on a warehouse or on the staging tables of a data folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.models import listeners, recommendations, songs
-from playmart.plans.star import Star
-from playmart.sources.dataset import Dataset
+from playmart.plans.star import Source, Star
 
 
-def song_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def song_flow_rank(spark: SparkSession, source: Source) -> DataFrame:
     """Songs scored by how much listening flows into them from other songs."""
-    return songs.song_flow_rank(Star.from_folder(spark, data_dir).matches())
+    return songs.song_flow_rank(Star.of(spark, source).matches())
 
 
-def learn_song_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_song_vectors(spark: SparkSession, source: Source) -> DataFrame:
     """A vector for each song from the order of plays, for song radio and similar-song search."""
-    return songs.song_vectors(Star.from_folder(spark, data_dir).matches())
+    return songs.song_vectors(Star.of(spark, source).matches())
 
 
-def recommend_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_songs(spark: SparkSession, source: Source) -> DataFrame:
     """Ten unheard songs for each listener, tested on the plays of the last two weeks."""
-    return recommendations.backtest(Star.from_folder(spark, data_dir).facts())
+    return recommendations.backtest(Star.of(spark, source).facts("user_id", "song_id", "start_time"))
 
 
-def similar_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_listeners(spark: SparkSession, source: Source) -> DataFrame:
     """The pairs of accounts that play nearly the same songs."""
-    return listeners.similar_listeners(Star.from_folder(spark, data_dir).matches())
+    return listeners.similar_listeners(Star.of(spark, source).matches())
 
 
-def segment_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_listeners(spark: SparkSession, source: Source) -> DataFrame:
     """Four listener segments, by the times of day and week at which people play."""
-    return listeners.segment_listeners(Star.from_folder(spark, data_dir).facts())
+    return listeners.segment_listeners(Star.of(spark, source).facts("user_id", "start_time"))
 
 
-def predict_listener_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_listener_churn(spark: SparkSession, source: Source) -> DataFrame:
     """Which listeners will stay away for four weeks, learned from earlier activity."""
-    return listeners.predict_churn(Dataset(spark, data_dir).events)
+    return listeners.predict_churn(Star.of(spark, source).events)

@@ -11,7 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart import scratch
 from playmart.operators.joins import lookup
+from playmart.operators.numbering import store_with_codes
 
 LONGEST_SHORT_BASKET = 512
 
@@ -21,10 +23,21 @@ def basket_sizes(contents: DataFrame, basket: Sequence[str]) -> DataFrame:
     return contents.groupBy(*basket).agg(F.count("*").alias("size"))
 
 
+def encode_items(contents: DataFrame, basket: Sequence[str], items: DataFrame) -> DataFrame:
+    """Replace each item by its `code` among `items`, and leave out those that have none."""
+    coded = lookup(contents, items.select("item", "code"), ["item"], spread_by=basket)
+    return coded.selectExpr(*basket, "code AS item")
+
+
 def split_baskets(contents: DataFrame, basket: Sequence[str], long: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The contents of the baskets that are not among the `long` ones, and of those that are."""
-    marked = lookup(contents, long.select(*basket, F.lit(True).alias("_long")), basket, "left", spread_by=["item"])
-    return marked.where("_long IS NULL").drop("_long"), marked.where("_long").drop("_long")
+    """The contents of the short baskets, and of the `long` ones, which are rows of `basket_sizes`.
+
+    The latter come as (long_basket, item), with basket numbers that rise with the size.
+    """
+    numbered = store_with_codes(long.orderBy("size", *basket).drop("size"), "long_basket")
+    marked = lookup(contents, numbered, basket, "left", spread_by=["item"])
+    in_long = marked.where("long_basket IS NOT NULL").select("long_basket", "item")
+    return marked.where("long_basket IS NULL").drop("long_basket"), scratch.materialize(in_long)
 
 
 def ascending_pairs(rows: DataFrame, group: Sequence[str], value: str, names: tuple[str, str]) -> DataFrame:

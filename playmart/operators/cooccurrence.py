@@ -1,9 +1,13 @@
 """Each item's exact nearest partners by the baskets they share, however long a basket is.
 
-Items that lie in exactly the same long baskets form a cohort. Long baskets are compared cohort by
-cohort, never item by item, so one basket that holds everything costs a single comparison. Among the
-items with which an item shares a given number of long baskets and no short one, the rarest are the
-most similar. A handful of those, with the pairs from short baskets, must contain every winner.
+Short baskets list their pairs. Long ones never do; three observations account for them exactly.
+
+- Items that lie in the same long baskets form a cohort, and are compared cohort by cohort. Two
+  baskets that hold everything cost a single comparison.
+- Two cohorts that share several long baskets share one that is the longest of neither. Cohorts look
+  for each other only there, so the longest basket of all brings none together.
+- Among the items with which an item shares a given number of long baskets and no short one, the
+  rarest are the most similar. A handful of those, with the short pairs, contain every winner.
 """
 
 from __future__ import annotations
@@ -14,83 +18,106 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart import scratch
-from playmart.operators.baskets import LONGEST_SHORT_BASKET, ascending_pairs, basket_sizes, split_baskets
-from playmart.operators.joins import lookup
+from playmart.operators import baskets
+from playmart.operators.joins import lookup, lookup_each
+from playmart.operators.numbering import store_with_codes
 from playmart.operators.ranking import top_per_key
 from playmart.operators.repeats import set_fingerprint
 
+_PAIR = ("item", "partner")
+_COHORT_PAIR = ("item_cohort", "partner_cohort")
+
 
 def closest_partners(
     contents: DataFrame,
     basket: Sequence[str],
     limit: int,
     min_shared: int,
-    longest_short: int = LONGEST_SHORT_BASKET,
+    longest_short: int = baskets.LONGEST_SHORT_BASKET,
 ) -> DataFrame:
     """For each `item`, the `limit` most similar `partner`s in at least `min_shared` of its baskets.
 
     `contents` has one row per basket and item. `similarity` is the `shared` baskets divided by those
     holding either item; `rank` runs from 1, and ties go to the smaller partner.
     """
+    if min_shared < 2:
+        raise ValueError("partners must share at least two baskets")
+    qualifies = f"shared >= {min_shared}"
     contents = scratch.materialize(contents)
     frequency = contents.groupBy("item").agg(F.count("*").alias("baskets"))
-    frequency = scratch.materialize(frequency.where(f"baskets >= {min_shared}"))
-    long = basket_sizes(contents, basket).where(f"size > {longest_short}")
-    eligible = lookup(contents, frequency, ["item"], "left_semi", spread_by=basket)
+    items = store_with_codes(frequency.where(f"baskets >= {min_shared}"), "code")
+    coded = baskets.encode_items(contents, basket, items)
 
+    long = baskets.basket_sizes(contents, basket).where(f"size > {longest_short}")
     if long.isEmpty():
-        pairs = _shared_short_baskets(eligible, basket, min_shared)
+        pairs = _both_ways(_short_pairs(coded, basket).where(qualifies))
     else:
-        in_short, in_long = split_baskets(eligible, basket, scratch.materialize(long))
-        short_pairs = scratch.materialize(_shared_short_baskets(in_short, basket, 1))
-        pairs = _add_long_baskets(short_pairs, in_long, basket, frequency, limit)
-
-    scored = scratch.materialize(pairs.where(f"shared >= {min_shared}"))
-    for side, other in (("item", "partner"), ("partner", "item")):
-        scored = lookup(scored, frequency.toDF(side, f"{side}_baskets"), [side], spread_by=[other])
-    similarity = "shared / (item_baskets + partner_baskets - shared) AS similarity"
-    scored = scored.selectExpr("item", "partner", "shared", similarity)
+        in_short, in_long = baskets.split_baskets(coded, basket, long)
+        pairs = _with_long_baskets(_short_pairs(in_short, basket), in_long, items, qualifies, limit)
+
+    named = items.selectExpr("code", "item AS name", "baskets")
+    scored = lookup_each(scratch.materialize(pairs), named, _PAIR).selectExpr(
+        "item_name AS item",
+        "partner_name AS partner",
+        "shared",
+        "shared / (item_baskets + partner_baskets - shared) AS similarity",
+    )
     return top_per_key(scored, ["item"], [F.desc("similarity"), "partner"], limit)
 
 
-def _shared_short_baskets(contents: DataFrame, basket: Sequence[str], at_least: int) -> DataFrame:
-    """The (item, partner, shared) of short baskets, in both directions."""
-    return (
-        ascending_pairs(contents, basket, "item", ("low", "high"))
-        .groupBy("low", "high")
-        .agg(F.count("*").alias("shared"))
-        .where(f"shared >= {at_least}")
-        .selectExpr("stack(2, low, high, high, low) AS (item, partner)", "shared")
-    )
+def _short_pairs(contents: DataFrame, basket: Sequence[str]) -> DataFrame:
+    """Each pair of items in a short basket, once, with the number of `shared` short baskets."""
+    pairs = baskets.ascending_pairs(contents, basket, "item", _PAIR)
+    return pairs.groupBy(*_PAIR).agg(F.count("*").alias("shared"))
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("stack(2, item, partner, partner, item) AS (item, partner)", "shared")
 
 
-def _add_long_baskets(
-    short_pairs: DataFrame, in_long: DataFrame, basket: Sequence[str], frequency: DataFrame, limit: int
+def _with_long_baskets(
+    short_pairs: DataFrame, in_long: DataFrame, items: DataFrame, qualifies: str, limit: int
 ) -> DataFrame:
     """Complete the counts of `short_pairs`, and add the pairs that can win by long baskets alone."""
-    cohorts = scratch.materialize(in_long.groupBy("item").agg(set_fingerprint(basket).alias("cohort")))
-    places = lookup(in_long, cohorts, ["item"], spread_by=basket).select(*basket, "cohort").distinct()
-    places = scratch.materialize(places)
-    overlaps = scratch.materialize(
-        lookup(places, places.withColumnRenamed("cohort", "partner_cohort"), basket, spread_by=["cohort"])
-        .groupBy("cohort", "partner_cohort")
-        .agg(F.count("*").alias("overlap"))
-    )
+    cohort = F.struct(F.max("long_basket").alias("longest"), set_fingerprint(["long_basket"]).alias("id"))
+    cohorts = scratch.materialize(in_long.groupBy("item").agg(cohort.alias("cohort")))
+    places = lookup(in_long, cohorts, ["item"], spread_by=["long_basket"]).drop("item").distinct()
 
-    completed = lookup(short_pairs, cohorts, ["item"], "left", spread_by=["partner"])
-    completed = lookup(completed, cohorts.toDF("partner", "partner_cohort"), ["partner"], "left", spread_by=["item"])
-    completed = lookup(completed, overlaps, ["cohort", "partner_cohort"], "left", spread_by=["item", "partner"])
-    completed = completed.selectExpr("item", "partner", "shared + coalesce(overlap, 0) AS shared")
+    short_pairs = lookup_each(scratch.materialize(short_pairs), cohorts, _PAIR, "left")
+    overlaps = _overlaps(scratch.materialize(places), short_pairs.select(*_COHORT_PAIR).dropna())
+    completed = lookup(short_pairs, overlaps, _COHORT_PAIR, "left", spread_by=_PAIR)
+    completed = completed.selectExpr(*_PAIR, "shared + coalesce(overlap, 0) AS shared").where(qualifies)
 
     # One more than the limit, because an item can find itself among the rarest.
-    rarest_first = ["baskets", "partner"]
-    members = cohorts.join(frequency, "item").toDF("partner", "partner_cohort", "baskets")
-    rarest = top_per_key(members, ["partner_cohort"], rarest_first, limit + 1)
-    offers = lookup(overlaps, scratch.materialize(rarest), ["partner_cohort"], spread_by=["cohort"])
-    offers = scratch.materialize(top_per_key(offers, ["cohort", "overlap"], rarest_first, limit + 1))
-    by_long_alone = (
-        lookup(cohorts, offers, ["cohort"], spread_by=["item"])
-        .where("item <> partner")
-        .selectExpr("item", "partner", "overlap AS shared")
+    def rarest(rows: DataFrame, *group: str) -> DataFrame:
+        return scratch.materialize(top_per_key(rows, group, ["baskets", "name"], limit + 1))
+
+    members = cohorts.toDF("partner", "partner_cohort").join(
+        items.selectExpr("code AS partner", "item AS name", "baskets"), "partner"
+    )
+    enough = overlaps.withColumnRenamed("overlap", "shared").where(qualifies)
+    offers = lookup(enough, rarest(members, "partner_cohort"), ["partner_cohort"], spread_by=["item_cohort"])
+    offers = rarest(offers, "item_cohort", "shared")
+    offered = lookup(cohorts.toDF("item", "item_cohort"), offers, ["item_cohort"], spread_by=["item"])
+    found = _both_ways(completed).union(offered.where("item <> partner").select(*_PAIR, "shared"))
+    return found.groupBy(*_PAIR).agg(F.max("shared").alias("shared"))
+
+
+def _overlaps(places: DataFrame, asked: DataFrame) -> DataFrame:
+    """How many long baskets two cohorts share, for the `asked` pairs and all that share several."""
+    before_longest = places.where("long_basket < cohort.longest")
+    ours, theirs = (before_longest.withColumnRenamed("cohort", name) for name in _COHORT_PAIR)
+    meetings = lookup(ours, theirs, ["long_basket"], spread_by=["item_cohort"])
+    counted = scratch.materialize(
+        meetings.selectExpr(*_COHORT_PAIR, "1 AS met")
+        .union(asked.withColumn("met", F.lit(0)))
+        .groupBy(*_COHORT_PAIR)
+        .agg(F.sum("met").alias("met"))
+    )
+    # That leaves one basket to look at: the shorter of their two longest.
+    last_chance = counted.withColumns(
+        {"cohort": F.greatest(*_COHORT_PAIR), "long_basket": F.least(*_COHORT_PAIR)["longest"]}
     )
-    return completed.union(by_long_alone).groupBy("item", "partner").agg(F.max("shared").alias("shared"))
+    held = places.withColumn("held", F.lit(1))
+    checked = lookup(last_chance, held, ["cohort", "long_basket"], "left", spread_by=_COHORT_PAIR)
+    return scratch.materialize(checked.selectExpr(*_COHORT_PAIR, "met + coalesce(held, 0) AS overlap"))

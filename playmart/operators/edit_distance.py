@@ -18,7 +18,8 @@ from playmart.operators.sizing import shuffle_partitions
 
 MAX_EDITS = 2
 
-# Comparing a row with this many others costs about as much as shuffling its deletion variants.
+# Comparing a row with this many others costs about as much as shuffling its deletion variants. A block
+# is crowded if it needs more comparisons than one with this many rows on either side.
 CROWDED_BLOCK = 256
 
 _EDIT_SPLITS = ((2, 0), (0, 2), (1, 1))
@@ -39,12 +40,10 @@ def near_matches(
     probe_blocks = _blocks(probes, probe_texts, length_slack=1)
     target_blocks = _blocks(targets, target_texts, length_slack=0)
 
-    def crowded_in(blocks: DataFrame) -> DataFrame:
-        return blocks.groupBy("_block").count().where(f"count > {crowded_block}").select("_block")
-
-    crowded = crowded_in(probe_blocks).join(crowded_in(target_blocks), "_block")
+    sides = probe_blocks.selectExpr("_block", "true AS probe").union(target_blocks.selectExpr("_block", "false"))
+    work = sides.groupBy("_block").agg(F.expr("double(count_if(probe)) * count_if(NOT probe) AS comparisons"))
+    crowded = scratch.materialize(work.where(f"comparisons > {crowded_block**2}").select("_block"))
     if not crowded.isEmpty():
-        crowded = scratch.materialize(crowded)
         probe_blocks = _break_up(probe_blocks, probe_texts, crowded)
         target_blocks = _break_up(target_blocks, target_texts, crowded)
 

@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart import scratch
-from playmart.operators.baskets import LONGEST_SHORT_BASKET, ascending_pairs, basket_sizes, split_baskets
-from playmart.operators.joins import lookup
-from playmart.operators.numbering import number_stored_rows
+from playmart.operators import baskets
+from playmart.operators.joins import lookup, lookup_each
+from playmart.operators.numbering import store_with_codes
 
 
 def frequent_pairs_and_triples(
@@ -27,7 +27,7 @@ def frequent_pairs_and_triples(
     basket: Sequence[str],
     min_baskets: int,
     one_in: int,
-    longest_short: int = LONGEST_SHORT_BASKET,
+    longest_short: int = baskets.LONGEST_SHORT_BASKET,
 ) -> DataFrame:
     """The sets of two or three items in at least `min_baskets` baskets, and one in `one_in`.
 
@@ -35,38 +35,34 @@ def frequent_pairs_and_triples(
     `support` (the share of all baskets) and `lift` (support over that of independent items).
     """
     contents = scratch.materialize(contents)
-    sizes = basket_sizes(contents, basket)
+    sizes = baskets.basket_sizes(contents, basket)
     is_long = f"size > {longest_short}"
     total, long_baskets = sizes.selectExpr("count(*)", f"count_if({is_long})").first()
     needed = max(min_baskets, math.ceil(total / one_in))
 
-    frequent = contents.groupBy("item").count().where(f"count >= {needed}").orderBy("count", "item")
-    items = scratch.materialize(number_stored_rows(scratch.materialize(frequent), "code"))
-    coded = lookup(contents, items, ["item"], spread_by=basket).selectExpr(*basket, "code AS item")
-
+    items = store_with_codes(_at_least(contents, ["item"], needed).orderBy("baskets", "item"), "code")
+    coded = baskets.encode_items(contents, basket, items)
     if long_baskets:
-        in_short, in_long = split_baskets(coded, basket, scratch.materialize(sizes.where(is_long)))
-        held = ascending_pairs(in_short, basket, "item", ("a", "b"))
-        in_long = scratch.materialize(in_long)
-        held = held.unionByName(_held_by_long_baskets(held, in_long, basket, needed))
+        in_short, in_long = baskets.split_baskets(coded, basket, sizes.where(is_long))
+        held = baskets.ascending_pairs(in_short, basket, "item", ("a", "b"))
+        held = held.unionByName(_held_by_long_baskets(held, in_long, needed), allowMissingColumns=True)
+        basket = [*basket, "long_basket"]
     else:
-        held = ascending_pairs(coded, basket, "item", ("a", "b"))
+        held = baskets.ascending_pairs(coded, basket, "item", ("a", "b"))
     pairs = scratch.materialize(_at_least(held, ["a", "b"], needed))
 
     # Each pair of a frequent triple is frequent, so only frequent partners of `a` are combined.
-    partners = lookup(held, pairs, ["a", "b"], "left_semi", spread_by=basket)
-    proposed = ascending_pairs(partners.withColumnRenamed("b", "partner"), [*basket, "a"], "partner", ("b", "c"))
+    partners = lookup(held, pairs, ["a", "b"], "left_semi", spread_by=basket).withColumnRenamed("b", "with_a")
+    proposed = baskets.ascending_pairs(partners, [*basket, "a"], "with_a", ("b", "c"))
     triples = _at_least(proposed, ["a", "b", "c"], needed)
 
     sets = scratch.materialize(pairs.unionByName(triples, allowMissingColumns=True))
-    for place in "abc":
-        named = items.selectExpr(f"code AS {place}", f"item AS item_{place}", f"double(count) AS count_{place}")
-        sets = lookup(sets, named, [place], "left", spread_by=["a", "b", "c"])
-    return sets.selectExpr(
-        "sort_array(array_compact(array(item_a, item_b, item_c))) AS items",
+    named = items.selectExpr("code", "item", "double(baskets) AS baskets")
+    return lookup_each(sets, named, ["a", "b", "c"], "left").selectExpr(
+        "sort_array(array_compact(array(a_item, b_item, c_item))) AS items",
         "baskets",
         f"baskets / {total} AS support",
-        f"baskets * pow({total}, nvl2(c, 2, 1)) / (count_a * count_b * nvl(count_c, 1)) AS lift",
+        f"baskets * pow({total}, nvl2(c, 2, 1)) / (a_baskets * b_baskets * nvl(c_baskets, 1)) AS lift",
     )
 
 
@@ -74,23 +70,16 @@ def _at_least(held: DataFrame, items: Sequence[str], needed: int) -> DataFrame:
     return held.groupBy(*items).agg(F.count("*").alias("baskets")).where(f"baskets >= {needed}")
 
 
-def _held_by_long_baskets(
-    held_by_short: DataFrame, in_long: DataFrame, basket: Sequence[str], needed: int
-) -> DataFrame:
-    """The (basket, a, b) of long baskets, for every pair that can still reach `needed` baskets."""
-    reach = in_long.groupBy("item").count()
-    seen = scratch.materialize(_at_least(held_by_short, ["a", "b"], 1))
-    for place, other in ("ab", "ba"):
-        seen = lookup(seen, reach.toDF(place, f"long_{place}"), [place], spread_by=[other])
-    hopeful = seen.where(f"baskets + least(long_a, long_b) >= {needed} AND least(long_a, long_b) < {needed}")
-    with_a = lookup(
-        in_long.withColumnRenamed("item", "a"), scratch.materialize(hopeful.select("a", "b")), ["a"], spread_by=basket
-    )
-    confirmed = with_a.join(in_long.withColumnRenamed("item", "b"), [*basket, "b"], "left_semi")
+def _held_by_long_baskets(held_by_short: DataFrame, in_long: DataFrame, needed: int) -> DataFrame:
+    """The (long_basket, a, b) of every pair that can still reach `needed` baskets."""
+    reach = in_long.groupBy("item").agg(F.count("*").alias("long"))
+    seen = lookup_each(scratch.materialize(_at_least(held_by_short, ["a", "b"], 1)), reach, ["a", "b"])
+    hopeful = seen.where(f"least(a_long, b_long) BETWEEN {needed} - baskets AND {needed} - 1")
+    hopeful = scratch.materialize(hopeful.select("a", "b"))
+    with_a = lookup(in_long.withColumnRenamed("item", "a"), hopeful, ["a"], spread_by=["long_basket"])
+    confirmed = with_a.join(in_long.withColumnRenamed("item", "b"), ["long_basket", "b"], "left_semi")
 
     # Only items that long baskets alone make frequent can pair up without any short basket.
-    staples = lookup(in_long, reach.where(f"count >= {needed}"), ["item"], "left_semi", spread_by=basket)
-    among_staples = lookup(
-        staples.withColumnRenamed("item", "a"), staples.withColumnRenamed("item", "b"), basket, spread_by=["a"]
-    )
-    return confirmed.unionByName(among_staples.where("a < b"))
+    staples = lookup(in_long, reach.where(f"long >= {needed}"), ["item"], "left_semi", spread_by=["long_basket"])
+    first, second = (staples.withColumnRenamed("item", name) for name in "ab")
+    return confirmed.unionByName(lookup(first, second, ["long_basket"], spread_by=["a"]).where("a < b"))

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,38 +19,39 @@ SALT = "_salt"
 # partition, the copies this needs add at most an eighth to the lookup table.
 _PIECES_PER_PARTITION = 4
 _BUCKETS_PER_PARTITION = 32
+_HOT_BUCKETS = pa.schema({"_bucket": pa.int64(), "_pieces": pa.int32()})
 
 
 @dataclass(frozen=True)
 class Salting:
-    """How many pieces each overfull hash bucket of a join key is cut into."""
+    """The overfull hash buckets of a join key, and how many pieces each is cut into."""
 
-    bucket: str
-    pieces: Mapping[int, int]
+    bucket: Column
+    hot: DataFrame
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> Salting:
         """Count the rows by key hash; the histogram's size depends on the cluster alone."""
-        partitions = shuffle_partitions(rows.sparkSession)
-        bucket = f"pmod(xxhash64({', '.join(keys)}), {partitions * _BUCKETS_PER_PARTITION})"
-        counts = dict(rows.groupBy(F.expr(bucket)).count().collect())
+        spark = rows.sparkSession
+        partitions = shuffle_partitions(spark)
+        bucket = F.pmod(F.xxhash64(*keys), F.lit(partitions * _BUCKETS_PER_PARTITION))
+        counts = dict(rows.groupBy(bucket).count().collect())
         piece = sum(counts.values()) / (partitions * _PIECES_PER_PARTITION)
-        return cls(bucket, {no: math.ceil(n / piece) for no, n in counts.items() if n > piece})
+        hot = [{"_bucket": no, "_pieces": math.ceil(n / piece)} for no, n in counts.items() if n > piece]
+        return cls(bucket, spark.createDataFrame(pa.Table.from_pylist(hot, _HOT_BUCKETS)))
 
     def spread(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
         """Give each row one salt. It is a hash of `by`, so a retried task finds the same one."""
-        return rows.withColumn(SALT, F.pmod(F.hash(*by), self._piece_count()))
+        return self._salted(rows, F.pmod(F.hash(*by), "_pieces"))
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Repeat each row once for every salt that its key can have."""
-        return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._piece_count() - 1)))
+        return self._salted(table, F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
 
-    def _piece_count(self) -> Column:
-        if not self.pieces:
-            return F.lit(1)
-        hot = ", ".join(f"{no}L" for no in self.pieces)
-        entries = ", ".join(f"{no}L, {count}" for no, count in self.pieces.items())
-        return F.expr(f"IF({self.bucket} IN ({hot}), map({entries})[{self.bucket}], 1)")
+    def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
+        # Fewer than _PIECES_PER_PARTITION buckets per shuffle partition can be hot.
+        joined = rows.withColumn("_bucket", self.bucket).join(F.broadcast(self.hot), "_bucket", "left")
+        return joined.fillna(1, ["_pieces"]).select(*rows.columns, salt.alias(SALT))
 
 
 def lookup(
@@ -59,20 +61,36 @@ def lookup(
     how: str = "inner",
     *,
     spread_by: Sequence[str],
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join many rows to a lookup table with the same key names and types.
 
     The table is broadcast if it passes the size check. Otherwise both sides are shuffled, and the
     rows of hot keys are spread over many tasks by the `spread_by` columns, which should vary among
     the rows of one key. `how` is inner, left, left_semi or left_anti.
+
+    Finding the hot keys takes a pass over the key columns. Where `rows` are costly to compute, pass
+    as `skewed_like` a cheaper frame in which the keys are about as frequent.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
-    salting = Salting.measure(rows, on)
+    salting = Salting.measure(rows if skewed_like is None else skewed_like, on)
     salted = salting.spread(rows, spread_by).join(salting.replicate(table), [*on, SALT], how)
     return salted.drop(SALT)
 
 
+def lookup_each(rows: DataFrame, table: DataFrame, columns: Sequence[str], how: str = "inner") -> DataFrame:
+    """Look up several columns, such as both ends of a pair, in a table keyed by its first column.
+
+    Each other column of the table is added once for each of `columns`, as `<column>_<name>`.
+    """
+    joined = rows
+    for column in columns:
+        renamed = table.toDF(column, *[f"{column}_{name}" for name in table.columns[1:]])
+        joined = lookup(joined, renamed, [column], how, spread_by=columns, skewed_like=rows)
+    return joined
+
+
 def missing_from(rows: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows that no stored row equals in the `on` columns, nulls counting as equal.
 

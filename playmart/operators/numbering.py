@@ -1,14 +1,21 @@
-"""Gapless row numbers without sorting or shuffling the rows."""
+"""Row numbers that need no sort or shuffle, and that stay the same when a task runs again."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart import scratch
+
 # An offset takes 16 bytes, so this many make a broadcast of 64 MB.
 MAX_BROADCAST_FILES = 4_000_000
 
 
+def store_with_codes(rows: DataFrame, column: str) -> DataFrame:
+    """Store rows in working space with a unique number each, rising in their order but with gaps."""
+    return scratch.materialize(rows.withColumn(column, F.monotonically_increasing_id()))
+
+
 def number_stored_rows(stored: DataFrame, column: str, first: int = 0) -> DataFrame:
     """Number the rows of a scan of whole Parquet files consecutively from `first`.
 

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart import scratch
-from playmart.operators.joins import SALT, Salting, lookup
-from playmart.operators.numbering import number_stored_rows
+from playmart.operators.joins import SALT, Salting, lookup_each
+from playmart.operators.numbering import store_with_codes
 from playmart.operators.sizing import shuffle_partitions
+from playmart.session import cached
 
 _POOL = "-1L"
 _ITERATIONS_PER_WRITE = 5
@@ -24,22 +25,22 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
 
     Scores sum to 1. The edges are partitioned once, with hubs spread out; after that only scores move.
     """
+    spark = nodes.sparkSession
     edges = scratch.materialize(edges)
     outflows = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("outflow"))
-    nodes = scratch.materialize(number_stored_rows(scratch.materialize(nodes.join(outflows, "node", "left")), "id"))
+    nodes = store_with_codes(nodes.join(outflows, "node", "left"), "id")
     node_count, source_count = nodes.selectExpr("count(*)", "count(outflow)").first()
     if not node_count:
         return nodes.select("node", F.lit(0.0).alias("score"))
 
+    first_pool = (1 - damping * source_count / node_count) / node_count
+    scores = nodes.selectExpr("id", f"{1 / node_count}D AS score")
+    scores = scores.union(spark.sql(f"SELECT {_POOL}, {first_pool}D"))
+
     links = scratch.materialize(_links(nodes, edges, node_count, damping))
     salting = Salting.measure(links, ["id"])
-    links = salting.spread(links, ["target"]).repartition(shuffle_partitions(nodes.sparkSession), "id", SALT)
-    first_pool = (1 - damping * source_count / node_count) / node_count
-    scores = nodes.selectExpr("id", f"{1 / node_count}D AS score").union(
-        nodes.sparkSession.sql(f"SELECT {_POOL}, {first_pool}D")
-    )
-    links.persist()
-    try:
+    links = salting.spread(links, ["target"]).repartition(shuffle_partitions(spark), "id", SALT)
+    with cached(links):
         for done in range(1, iterations + 1):
             scores = (
                 links.join(salting.replicate(scores).hint("shuffle_hash"), ["id", SALT])
@@ -48,23 +49,24 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
             )
             if done % _ITERATIONS_PER_WRITE == 0 or done == iterations:
                 scores = scratch.materialize(scores)
-    finally:
-        links.unpersist()
     return nodes.join(scores, "id").select("node", "score")
 
 
 def _links(nodes: DataFrame, edges: DataFrame, node_count: int, damping: float) -> DataFrame:
     """The `share` of the score of each `id` that becomes part of the next score of a `target`."""
-    sources = nodes.selectExpr("node AS source", "id", "outflow")
-    targets = nodes.selectExpr("node AS target", "id AS target_id", "outflow IS NOT NULL AS passes_on")
-    numbered = lookup(lookup(edges, sources, ["source"], spread_by=["target"]), targets, ["target"], spread_by=["id"])
-    along_edges = numbered.selectExpr("id", "target_id", "passes_on", f"{damping}D * weight / outflow AS share")
-    to_nodes = along_edges.union(targets.selectExpr(_POOL, "target_id", "passes_on", "1D"))
+    along_edges = lookup_each(edges, nodes, ["source", "target"]).selectExpr(
+        "source_id AS id",
+        "target_id AS target",
+        f"{damping}D * weight / source_outflow AS share",
+        "target_outflow",
+    )
+    to_nodes = along_edges.union(nodes.selectExpr(_POOL, "id", "1D", "outflow"))
     # The next pool is the whole score, less what its receivers will pass along their own edges.
+    passed_on = to_nodes.where("target_outflow IS NOT NULL").selectExpr("id", f"-{damping}D * share")
     to_pool = (
         nodes.selectExpr("id", "1D AS share")
-        .union(to_nodes.where("passes_on").selectExpr("id", f"-{damping}D * share"))
+        .union(passed_on)
         .groupBy("id")
         .agg((F.sum("share") / node_count).alias("share"))
     )
-    return to_nodes.selectExpr("id", "target_id AS target", "share").union(to_pool.selectExpr("id", _POOL, "share"))
+    return to_nodes.drop("target_outflow").union(to_pool.selectExpr("id", _POOL, "share"))

@@ -31,3 +31,11 @@ def partitions_for(rows: DataFrame) -> int:
     spark = rows.sparkSession
     splits = estimated_bytes(rows) // _sql_settings(spark).filesMaxPartitionBytes() + 1
     return min(max(splits, spark.sparkContext.defaultParallelism), _MAX_PARTITIONS)
+
+
+def on_all_cores(rows: DataFrame, *by: str) -> DataFrame:
+    """Before costly work on each row, deal out a table too small to be read by every core."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    smallest_split = _sql_settings(spark).filesOpenCostInBytes()
+    return rows.repartition(cores, *by) if estimated_bytes(rows) < cores * smallest_split else rows

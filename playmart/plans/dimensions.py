@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart import scratch
-from playmart.functions.clock import HOUR_MS, weekday_text
+from playmart.functions.clock import HOUR_MS, utc_date, weekday_text
 from playmart.operators.joins import lookup
 from playmart.operators.ordered import running_sum, with_next, with_preceding, with_previous
 from playmart.operators.ranking import latest_per_key
@@ -66,11 +68,7 @@ def artists_latest(catalog: DataFrame) -> DataFrame:
 
 def user_level_history(events: DataFrame) -> DataFrame:
     """Each listener's unbroken periods of one subscription level, with their validity times."""
-    readings = (
-        events.dropna(subset=["user_id", "ts", "level"])
-        .groupBy("user_id", "ts")
-        .agg(F.max_by("level", EVENT_ID).alias("level"))
-    )
+    readings = _level_readings(events)
     hour = F.expr(f"ts DIV {HOUR_MS}")
     in_time = {"keys": ["user_id"], "order": ["ts"]}
     compared = with_previous(readings, ["level"], slice_by=hour, **in_time)
@@ -86,6 +84,24 @@ def user_level_history(events: DataFrame) -> DataFrame:
     )
 
 
+def _level_readings(events: DataFrame) -> DataFrame:
+    """Enough (user_id, ts, level) to show every change of level, with one level for each time.
+
+    On nearly all days a listener has one level, and the day's first event stands for the rest. Only
+    the other days are looked at event by event.
+    """
+    user_day = ["user_id", "day"]
+    logged = events.select("user_id", "ts", "level", EVENT_ID, utc_date("ts").alias("day")).dropna()
+    levels = logged.groupBy(*user_day, "level").agg(F.min("ts").alias("ts"))
+    levels = scratch.materialize(levels.withColumn("mixed", F.count("*").over(Window.partitionBy(user_day)) > 1))
+    in_detail = (
+        lookup(logged, levels.where("mixed").select(user_day), user_day, "left_semi", spread_by=[EVENT_ID])
+        .groupBy("user_id", "ts")
+        .agg(F.max_by("level", EVENT_ID).alias("level"))
+    )
+    return in_detail.unionByName(levels.where("NOT mixed").select(in_detail.columns))
+
+
 def upsert_users(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     """Merge accepted log records into the current listeners; a late event overwrites nothing.
 
@@ -124,16 +140,20 @@ def _merge(warehouse: Warehouse, table: Table, source: DataFrame, update_if: str
     return merged
 
 
-def wide_songplays(facts: DataFrame, star: Star) -> DataFrame:
-    """Add listener, song, artist and time attributes to facts, without multiplying any fact."""
-    attributes = {
-        "user_id": users_latest(star.events).select("user_id", "gender"),
-        "artist_id": artists_latest(star.catalog).selectExpr("artist_id", "name AS artist_name"),
-        "song_id": songs_latest(star.catalog).selectExpr(
-            "song_id", "title", "year AS release_year", "duration"
-        ),
-    }
-    wide = facts.withColumns({"hour": F.hour("start_time"), "weekday": weekday_text("start_time")})
-    for key, dimension in attributes.items():
-        wide = lookup(wide, dimension, [key], "left", spread_by=["start_time", "session_id"])
-    return wide.select(*WIDE_SONGPLAYS.columns)
+def wide_songplays(star: Star) -> DataFrame:
+    """The facts with listener, song, artist and time attributes, without multiplying any fact."""
+    ids = ["song_id", "artist_id"]
+    songs = songs_latest(star.catalog).selectExpr("song_id", "title", "year AS release_year", "duration")
+    artists = artists_latest(star.catalog).selectExpr("artist_id", "name AS artist_name")
+    genders = scratch.materialize(users_latest(star.events).select("user_id", "gender"))
+
+    # Songs and artists are put together first, so that the facts meet both in one join.
+    pairs = star.catalog.select(ids).distinct()
+    for key, dimension in zip(ids, (songs, artists)):
+        pairs = lookup(pairs, dimension, [key], spread_by=ids, skewed_like=star.catalog)
+
+    attach = partial(lookup, how="left", spread_by=["start_time", "session_id"])
+    wide = attach(star.rows(SONGPLAYS), genders, ["user_id"], skewed_like=star.events)
+    wide = attach(wide, scratch.materialize(pairs), ids, skewed_like=star.matches())
+    timed = wide.withColumns({"hour": F.hour("start_time"), "weekday": weekday_text("start_time")})
+    return timed.select(*WIDE_SONGPLAYS.columns)

@@ -14,7 +14,7 @@ from playmart.operators.joins import union_all
 from playmart.operators.numbering import number_stored_rows
 from playmart.operators.sizing import shuffle_partitions
 from playmart.plans import dimensions, etl, refresh, summaries
-from playmart.plans.star import Star
+from playmart.plans.star import Source, Star, plays_of, songplay_rows
 from playmart.schema import (
     ARTISTS,
     CORE_TABLES,
@@ -155,7 +155,7 @@ def build_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all five star tables in order, and count their rows, keys and rejects."""
     warehouse = Warehouse.in_scratch(spark)
-    etl.build(warehouse, Star.from_folder(spark, data_dir), INITIAL)
+    etl.build(warehouse, Star.of(spark, data_dir), INITIAL)
     counts = summaries.table_counts(warehouse, STAR_TABLES, "row_count", "distinct_keys")
     return summaries.with_rejected(counts, warehouse)
 
@@ -163,7 +163,7 @@ def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_star_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the star tables up to the first with a bad row, and report how each step fared."""
     warehouse = Warehouse.in_scratch(spark)
-    steps = etl.build_strict(warehouse, Star.from_folder(spark, data_dir), INITIAL)
+    steps = etl.build_strict(warehouse, Star.of(spark, data_dir), INITIAL)
     return union_all(
         warehouse.read(step.table).selectExpr(
             f"{step_no} AS step_no",
@@ -210,7 +210,8 @@ def replace_songplay_months(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.in_scratch(spark, refresh.SONGPLAYS_BY_MONTH)
     warehouse.replace(refresh.SONGPLAYS_BY_MONTH, Star(data.events, data.catalog).rows(SONGPLAYS))
     before = scratch.materialize(refresh.facts_per_month(warehouse, "rows_before"))
-    delivered = Star(accepted(data.log_records), data.catalog).rows(SONGPLAYS)
+    plays = scratch.materialize(plays_of(accepted(data.log_records)))
+    delivered = intake.acceptable(songplay_rows(plays, data.catalog), SONGPLAYS)
     replaced = in_months(refresh.fold_into_months(warehouse, delivered))
     return (
         refresh.facts_per_month(warehouse, "rows_after")
@@ -237,31 +238,30 @@ def upsert_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.upsert_songs(warehouse, accepted(data.song_records))
 
 
-def users_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def users_latest(spark: SparkSession, source: Source) -> DataFrame:
     """One row per listener, with the name and level of their latest play."""
-    return dimensions.users_latest(Dataset(spark, data_dir).events)
+    return dimensions.users_latest(Star.of(spark, source).events)
 
 
-def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_level_history(spark: SparkSession, source: Source) -> DataFrame:
     """Each listener's free and paid periods, with validity times."""
-    return dimensions.user_level_history(Dataset(spark, data_dir).events)
+    return dimensions.user_level_history(Star.of(spark, source).events)
 
 
-def artists_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def artists_latest(spark: SparkSession, source: Source) -> DataFrame:
     """One row per artist id, with the latest known values."""
-    return dimensions.artists_latest(Dataset(spark, data_dir).catalog)
+    return dimensions.artists_latest(Star.of(spark, source).catalog)
 
 
-def denormalize_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
+def denormalize_songplays(spark: SparkSession, source: Source) -> DataFrame:
     """Store one wide table of plays with listener, song, artist and time attributes."""
-    star, table = Star.from_folder(spark, data_dir), dimensions.WIDE_SONGPLAYS
-    wide = dimensions.wide_songplays(star.rows(SONGPLAYS), star)
+    table, wide = dimensions.WIDE_SONGPLAYS, dimensions.wide_songplays(Star.of(spark, source))
     return Warehouse.in_scratch(spark, table).append(table, wide, INITIAL)
 
 
 def layout_by_artist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store facts and artists bucketed alike by artist id, and total each artist from there."""
-    star, warehouse = Star.from_folder(spark, data_dir), Warehouse.in_scratch(spark)
+    star, warehouse = Star.of(spark, data_dir), Warehouse.in_scratch(spark)
 
     def distribute(table: Table) -> DataFrame:
         layout.store_distributed(warehouse, table, star.rows(table), shuffle_partitions(spark))
@@ -280,7 +280,7 @@ def layout_by_artist(spark: SparkSession, data_dir: str) -> DataFrame:
 def layout_sorted_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the star tables in the order of their sort keys, and verify it on the files."""
     tables = [table for table in STAR_TABLES if table.sort_key]
-    star, warehouse = Star.from_folder(spark, data_dir), Warehouse.in_scratch(spark, *tables)
+    star, warehouse = Star.of(spark, data_dir), Warehouse.in_scratch(spark, *tables)
 
     def store(table: Table) -> DataFrame:
         with scratch.temporary_folder(spark) as folder:
@@ -330,5 +330,5 @@ def _load(spark: SparkSession, table: Table, records: DataFrame) -> DataFrame:
 
 
 def _build(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    star = Star.from_folder(spark, data_dir)
+    star = Star.of(spark, data_dir)
     return etl.build(Warehouse.in_scratch(spark), star, INITIAL, (table,))[table]

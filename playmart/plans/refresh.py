@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from playmart import scratch
 from playmart.operators.joins import missing_from
-from playmart.plans.star import ENTRY, IS_PLAY, Star, catalog_entries, match_plays
+from playmart.plans.star import ENTRY, Star, catalog_entries, match_plays, plays_of
 from playmart.schema import (
     CORE_TABLES,
     QUARANTINE_TABLES,
@@ -40,7 +40,7 @@ def refresh(
     new = Star(staged[STAGING_EVENTS], staged[STAGING_SONGS])
     earlier = ~in_load(load_id)
     old = Star(warehouse.read(STAGING_EVENTS, earlier), warehouse.read(STAGING_SONGS, earlier))
-    new_plays = match_plays(new.events.where(IS_PLAY), catalog_entries(warehouse.read(STAGING_SONGS)))
+    new_plays = match_plays(plays_of(new.events), catalog_entries(warehouse.read(STAGING_SONGS)))
     facts = new_plays.unionByName(late_matches(old, new.catalog)).distinct()
     dimensions = {table: new.candidates(table) for table in STAR_TABLES if table != SONGPLAYS}
     return add_missing(warehouse, {SONGPLAYS: facts, **dimensions}, load_id)
@@ -55,7 +55,8 @@ def backfill(warehouse: Warehouse, old: Star, new_songs: DataFrame, load_id: str
 def late_matches(old: Star, new_songs: DataFrame) -> DataFrame:
     """Match earlier plays with the catalog entries that are really new, not merely sent again."""
     unseen = missing_from(catalog_entries(new_songs), catalog_entries(old.catalog), ENTRY)
-    return match_plays(old.events.where(IS_PLAY), unseen)
+    # Their true size decides whether the whole history of plays must be shuffled or only scanned.
+    return match_plays(plays_of(old.events), scratch.materialize(unseen))
 
 
 def add_missing(

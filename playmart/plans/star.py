@@ -6,18 +6,31 @@ has several versions of a listener, song or artist; `playmart.plans.dimensions`
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.functions.clock import calendar_fields, whole_second
 from playmart.operators.joins import lookup
-from playmart.operators.repeats import drop_repeats
-from playmart.schema import ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, TIME, USERS, Table
+from playmart.operators.repeats import drop_repeats, fingerprinted
+from playmart.schema import (
+    ARTISTS,
+    CORE_TABLES,
+    SONGPLAYS,
+    SONGS,
+    STAGING_EVENTS,
+    STAGING_SONGS,
+    TIME,
+    USERS,
+    Table,
+)
 from playmart.sources.dataset import Dataset
+from playmart.warehouse import Warehouse
 from playmart.warehouse.intake import acceptable, with_verdict
 
+# What a report reads: the path of a data folder, or a warehouse that a run has filled.
+Source = str | Warehouse
+
 EVENT_ID = STAGING_EVENTS.identity
 IS_PLAY = "page = 'NextSong'"
 IS_ERROR = "status >= 400"
@@ -26,8 +39,9 @@ IS_PAID = "level = 'paid'"
 # A play names its song by these two event columns.
 SONG_KEY = ("artist", "song")
 ENTRY = (*SONG_KEY, "song_id", "artist_id")
+PLAY_COLUMNS = (*SONG_KEY, "ts", "user_id", "level", "session_id", "location", "user_agent")
 
-_FACT_KEYS = ("start_time", "user_id", "level", "song_id", "artist_id", "session_id")
+_LONG_TEXTS = ("location", "user_agent")
 
 
 def distinct_events(events: DataFrame, *columns: str) -> DataFrame:
@@ -41,17 +55,24 @@ def catalog_entries(catalog: DataFrame) -> DataFrame:
     return named.dropna(subset=SONG_KEY).distinct()
 
 
-def match_plays(plays: DataFrame, entries: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """Pair each play with every catalog entry of exactly its artist and title, repeats included."""
+def plays_of(events: DataFrame) -> DataFrame:
+    """The plays among the events: the columns that facts are made of, and the id if they have one."""
+    return events.where(IS_PLAY).select(*[c for c in events.columns if c in (EVENT_ID, *PLAY_COLUMNS)])
+
+
+def match_plays(plays: DataFrame, entries: DataFrame) -> DataFrame:
+    """Pair each play with every catalog entry of exactly its artist and title, repeats included.
+
+    The names give way to the entry's ids, and `ts` to `start_time`. Other columns pass through.
+    """
     spread_by = [EVENT_ID] if EVENT_ID in plays.columns else ["ts", "session_id"]
     matched = lookup(plays, entries, SONG_KEY, spread_by=spread_by)
-    timed = matched.withColumn("start_time", whole_second("ts"))
-    return timed.select(*SONGPLAYS.value_columns, *extra)
+    return matched.withColumn("start_time", whole_second("ts")).drop(EVENT_ID, *SONG_KEY, "ts")
 
 
-def songplay_rows(events: DataFrame, catalog: DataFrame) -> DataFrame:
+def songplay_rows(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     """One fact per play and matching song. Equal plays within one second merge."""
-    return match_plays(events.where(IS_PLAY), catalog_entries(catalog)).distinct()
+    return match_plays(plays, catalog_entries(catalog)).select(*SONGPLAYS.value_columns).distinct()
 
 
 def user_rows(events: DataFrame) -> DataFrame:
@@ -83,15 +104,19 @@ class Star:
     events: DataFrame
     catalog: DataFrame
 
-    @classmethod
-    def from_folder(cls, spark: SparkSession, data_dir: str) -> Star:
-        data = Dataset(spark, data_dir)
-        return cls(data.events, data.catalog)
+    @staticmethod
+    def of(spark: SparkSession, source: Source) -> Star:
+        """The star that a warehouse holds, or the one that follows from a folder's staging tables."""
+        if isinstance(source, Warehouse):
+            source.create(*CORE_TABLES)
+            return StoredStar(source.read(STAGING_EVENTS), source.read(STAGING_SONGS), source)
+        data = Dataset(spark, source)
+        return Star(data.events, data.catalog)
 
     def candidates(self, table: Table) -> DataFrame:
         """The table's distinct rows before any constraint is applied, without surrogate ids."""
         builders = {
-            SONGPLAYS: lambda: songplay_rows(self.events, self.catalog),
+            SONGPLAYS: lambda: songplay_rows(plays_of(self.events), self.catalog),
             USERS: lambda: user_rows(self.events),
             SONGS: lambda: song_rows(self.catalog),
             ARTISTS: lambda: artist_rows(self.catalog),
@@ -109,13 +134,33 @@ class Star:
 
     def matches(self) -> DataFrame:
         """The facts before repeats are removed. This saves a shuffle where repeats do no harm."""
-        matched = match_plays(self.events.where(IS_PLAY), catalog_entries(self.catalog))
-        return acceptable(matched, SONGPLAYS)
+        return self._matches_of(plays_of(self.events))
 
-    def facts(self, *texts: str) -> DataFrame:
-        """The fact table for reports: the same rows, but of its long texts only those named.
+    def facts(self, *columns: str) -> DataFrame:
+        """One row per fact, with only the given columns.
 
-        `location` and `user_agent` are most of a fact's bytes. Here they still tell facts apart,
-        without passing through the shuffle.
+        The others still tell facts apart, but as a fingerprint. That keeps most of a fact's bytes,
+        above all `location` and `user_agent`, out of the shuffles.
         """
-        return drop_repeats(self.matches(), [*_FACT_KEYS, *texts])
+        plays = plays_of(self.events)
+        kept = [name for name in plays.columns if name in columns or name not in _LONG_TEXTS]
+        return drop_repeats(self._matches_of(fingerprinted(plays, kept)), columns)
+
+    def _matches_of(self, plays: DataFrame) -> DataFrame:
+        return acceptable(match_plays(plays, catalog_entries(self.catalog)), SONGPLAYS)
+
+
+@dataclass(frozen=True)
+class StoredStar(Star):
+    """A star whose tables are read from a warehouse instead of being computed."""
+
+    warehouse: Warehouse
+
+    def rows(self, table: Table) -> DataFrame:
+        return self.warehouse.read(table).select(*table.value_columns)
+
+    def matches(self) -> DataFrame:
+        return self.rows(SONGPLAYS)
+
+    def facts(self, *columns: str) -> DataFrame:
+        return self.rows(SONGPLAYS).select(*columns)

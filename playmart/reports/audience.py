@@ -41,9 +41,10 @@ def audience_cube(facts: DataFrame, current_users: DataFrame, catalog: DataFrame
 
     `rolled_up` tells which are totalled over: 4 for level, plus 2 for gender, plus 1 for decade.
     """
-    decades = catalog.where("year > 0").groupBy("song_id").agg(F.expr("int(max(year) DIV 10 * 10) AS decade"))
+    decade = F.expr("int(max(year) DIV 10 * 10) AS decade")
+    decades = catalog.where("year > 0").groupBy("song_id").agg(decade)
     per_listener = (
-        lookup(facts, decades, ["song_id"], "left", spread_by=["start_time", "session_id"])
+        lookup(facts, decades, ["song_id"], "left", spread_by=["start_time", "user_id"])
         .groupBy("user_id", "level", "decade")
         .count()
     )

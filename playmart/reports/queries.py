@@ -1,113 +1,115 @@
-"""Each report on a data folder, with the facts derived from its staging tables."""
+"""Each report, on a warehouse or on the staging tables of a data folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.plans.dimensions import users_latest
-from playmart.plans.star import Star
+from playmart.plans.star import Source, Star
 from playmart.reports import audience, charts, engagement, estimates, sessions
 from playmart.schema import ARTISTS, SONGS
-from playmart.sources.dataset import Dataset
 from playmart.warehouse import Warehouse
 
 
-def top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_songs(spark: SparkSession, source: Source) -> DataFrame:
     """The 100 most played songs, with their titles and audience."""
-    star = Star.from_folder(spark, data_dir)
-    return charts.top_songs(star.facts(), star.rows(SONGS))
+    star = Star.of(spark, source)
+    return charts.top_songs(star.facts("song_id", "user_id"), star.rows(SONGS))
 
 
-def top_artist_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_artist_by_location(spark: SparkSession, source: Source) -> DataFrame:
     """The most played artist in each listener location."""
-    star = Star.from_folder(spark, data_dir)
-    return charts.top_artist_by_location(star.facts("location"), star.rows(ARTISTS))
+    star = Star.of(spark, source)
+    return charts.top_artist_by_location(star.facts("location", "artist_id"), star.rows(ARTISTS))
 
 
-def weekly_song_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_song_chart(spark: SparkSession, source: Source) -> DataFrame:
     """A weekly top 20, with last week's rank and the weeks on the chart."""
-    return charts.weekly_song_chart(Star.from_folder(spark, data_dir).facts())
+    return charts.weekly_song_chart(Star.of(spark, source).facts("start_time", "song_id"))
 
 
-def artist_monthly_listening(spark: SparkSession, data_dir: str) -> DataFrame:
+def artist_monthly_listening(spark: SparkSession, source: Source) -> DataFrame:
     """Each artist's monthly plays, audience, share of all plays and growth."""
-    return charts.artist_monthly_listening(Star.from_folder(spark, data_dir).facts())
+    facts = Star.of(spark, source).facts("start_time", "user_id", "level", "song_id", "artist_id")
+    return charts.artist_monthly_listening(facts)
 
 
-def plays_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+def plays_by_level(spark: SparkSession, source: Source) -> DataFrame:
     """Free against paid listening: plays, listeners and sessions."""
-    return audience.plays_by_level(Star.from_folder(spark, data_dir).facts())
+    return audience.plays_by_level(Star.of(spark, source).facts("level", "user_id", "session_id"))
 
 
-def plays_by_hour_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+def plays_by_hour_weekday(spark: SparkSession, source: Source) -> DataFrame:
     """When people listen, by weekday and hour."""
-    return audience.plays_by_hour_weekday(Star.from_folder(spark, data_dir).facts())
+    return audience.plays_by_hour_weekday(Star.of(spark, source).facts("start_time", "level", "user_id"))
 
 
-def audience_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def audience_cube(spark: SparkSession, source: Source) -> DataFrame:
     """Plays and listeners over every combination of level, gender and release decade."""
-    star = Star.from_folder(spark, data_dir)
-    return audience.audience_cube(star.facts(), users_latest(star.events), star.catalog)
+    star = Star.of(spark, source)
+    facts = star.facts("start_time", "user_id", "level", "song_id")
+    return audience.audience_cube(facts, users_latest(star.events), star.catalog)
 
 
-def listener_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def listener_profiles(spark: SparkSession, source: Source) -> DataFrame:
     """What each listener plays: volume, variety, active days and favourite artist."""
-    return audience.listener_profiles(Star.from_folder(spark, data_dir).facts())
+    columns = ("start_time", "user_id", "level", "song_id", "artist_id", "session_id")
+    return audience.listener_profiles(Star.of(spark, source).facts(*columns))
 
 
-def active_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_listeners(spark: SparkSession, source: Source) -> DataFrame:
     """Exact daily, seven-day and 28-day active listeners."""
-    return engagement.active_listeners(Dataset(spark, data_dir).events)
+    return engagement.active_listeners(Star.of(spark, source).events)
 
 
-def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+def retention_cohorts(spark: SparkSession, source: Source) -> DataFrame:
     """How many listeners keep playing in each week after their first."""
-    return engagement.retention_cohorts(Dataset(spark, data_dir).events)
+    return engagement.retention_cohorts(Star.of(spark, source).events)
 
 
-def upgrade_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def upgrade_funnel(spark: SparkSession, source: Source) -> DataFrame:
     """From a free play through the upgrade pages to a paid play."""
-    return engagement.upgrade_funnel(Dataset(spark, data_dir).events)
+    return engagement.upgrade_funnel(Star.of(spark, source).events)
 
 
-def session_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_summaries(spark: SparkSession, source: Source) -> DataFrame:
     """Each session's span, plays, errors, and entry and exit pages."""
-    return sessions.session_summaries(Dataset(spark, data_dir).events)
+    return sessions.session_summaries(Star.of(spark, source).events)
 
 
-def song_skip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def song_skip_rates(spark: SparkSession, source: Source) -> DataFrame:
     """How often each song is cut short by the session's next play."""
-    return sessions.song_skip_rates(Dataset(spark, data_dir).events)
+    return sessions.song_skip_rates(Star.of(spark, source).events)
 
 
-def next_song_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_song_transitions(spark: SparkSession, source: Source) -> DataFrame:
     """The five songs most often played right after each song."""
-    return sessions.next_song_transitions(Star.from_folder(spark, data_dir).matches())
+    return sessions.next_song_transitions(Star.of(spark, source).matches())
 
 
-def songs_played_together(spark: SparkSession, data_dir: str) -> DataFrame:
+def songs_played_together(spark: SparkSession, source: Source) -> DataFrame:
     """The ten songs that most typically share a session with each song."""
-    return sessions.songs_played_together(Star.from_folder(spark, data_dir).matches())
+    return sessions.songs_played_together(Star.of(spark, source).matches())
 
 
-def frequent_artist_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_artist_sets(spark: SparkSession, source: Source) -> DataFrame:
     """Pairs and triples of artists often heard in one session, as material for playlists."""
-    return sessions.frequent_artist_sets(Star.from_folder(spark, data_dir).matches())
+    return sessions.frequent_artist_sets(Star.of(spark, source).matches())
 
 
-def approx_artist_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_artist_listeners(spark: SparkSession, source: Source) -> DataFrame:
     """Store a listener sketch per artist and month; estimate monthly and overall audiences."""
     table = estimates.LISTENER_SKETCHES
-    sketches = estimates.listener_sketches(Star.from_folder(spark, data_dir).matches())
+    sketches = estimates.listener_sketches(Star.of(spark, source).matches())
     stored = Warehouse.in_scratch(spark, table).append(table, sketches, "initial")
     return estimates.artist_listeners(stored)
 
 
-def approx_session_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_session_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """The median and tail of session length for free and paid sessions."""
-    return estimates.session_quantiles(Dataset(spark, data_dir).events)
+    return estimates.session_quantiles(Star.of(spark, source).events)
 
 
-def approx_heavy_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_songs(spark: SparkSession, source: Source) -> DataFrame:
     """Each month's dominant songs in the raw log, without counting the long tail."""
-    return estimates.heavy_songs(Dataset(spark, data_dir).events)
+    return estimates.heavy_songs(Star.of(spark, source).events)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart import filesystem
 from playmart.schema import STAGING_EVENTS, STAGING_SONGS
 from playmart.sources.field_map import read_field_map
-from playmart.sources.files import ARCHIVE_DDL, cut_records
+from playmart.sources.files import ARCHIVE_DDL, archived_records
 from playmart.sources.records import parse_events, parse_songs
 
 
@@ -53,12 +53,12 @@ class Dataset:
     @cached_property
     def log_records(self) -> DataFrame:
         """Every delivered log record, parsed and with its verdict."""
-        return parse_events(cut_records(self.log_files), self.field_map)
+        return parse_events(archived_records(self.log_files), self.field_map)
 
     @cached_property
     def song_records(self) -> DataFrame:
         """Every delivered song record, parsed and with its verdict."""
-        return parse_songs(cut_records(self.song_files))
+        return parse_songs(archived_records(self.song_files))
 
     def _location(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

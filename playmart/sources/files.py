@@ -9,23 +9,40 @@ Files come from a folder, or from an archive: a table with one row per file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import posixpath
+import re
+import uuid
+from collections.abc import Iterable
+
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from playmart import filesystem
 from playmart.operators.ordered import running_min, running_sum, with_preceding
-from playmart.operators.sizing import partitions_for
+from playmart.operators.sizing import on_all_cores, partitions_for
 
 ARCHIVE_DDL = "path string, arrived_at timestamp_ntz, body string"
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
+# Left to itself, a file stream skips files that are a week older than the newest one.
+ANY_FILE_AGE = "36500d"
+
 _LISTING_DDL = "path string, modificationTime timestamp, length bigint, content binary"
 _OPENS_RECORD = r"[ \t\r]*\{"
 _NOT_BLANK = r"[^ \t\r\n]"
 
 
-def cut_records(files: DataFrame) -> DataFrame:
-    """Replace each file's `body` by its records: `record_no`, from 1, and `raw_text`."""
+def archived_records(archive: DataFrame) -> DataFrame:
+    """Replace each archived file's `body` by its records: `record_no`, from 1, and `raw_text`.
+
+    A file is one row here and cannot be split while reading, however much of the delivery it holds.
+    Parsing costs far more than cutting, so the records are dealt out evenly in between.
+    """
+    return _cut(archive).repartition(partitions_for(archive), "path", "record_no")
+
+
+def _cut(files: DataFrame) -> DataFrame:
     pieces = F.filter(F.split("body", rf"\n(?={_OPENS_RECORD})"), lambda text: text.rlike(_NOT_BLANK))
     others = [name for name in files.columns if name != "body"]
     records = files.select(*others, F.posexplode(pieces).alias("position", "raw_text"))
@@ -50,7 +67,7 @@ class JsonFolder:
 
     def watch(self, max_files_per_batch: int | None = None) -> DataFrame:
         """A stream of the files that land in the folder; pass its batches to `records_of`."""
-        reader = self.spark.readStream.option("maxFileAge", "36500d")
+        reader = self.spark.readStream.option("maxFileAge", ANY_FILE_AGE)
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         return self._files(reader)
@@ -60,7 +77,7 @@ class JsonFolder:
         large = [row.path for row in files.where("is_large").select("path").collect()]
         small = files.where("NOT is_large").select("path", "body")
         # Spark counts megabytes for opening a file, which leaves tasks on tiny files nearly empty.
-        records = cut_records(small.coalesce(partitions_for(files)))
+        records = _cut(small.coalesce(partitions_for(files)))
         if large:
             records = records.unionByName(self._records_by_line(large))
         return records.withColumn("path", F.substr("path", F.lit(len(self.root) + 2)))
@@ -115,14 +132,10 @@ def unpack_archive(archive: DataFrame, root: str) -> str:
     root = filesystem.qualified(spark, root)
     system, root_path = filesystem.resolve(spark, root)
     system.mkdirs(root_path)
-    root_uri = root_path.toUri().toASCIIString()
-
-    def write_files(rows) -> None:
-        import posixpath
-        import uuid
-
-        from pyarrow.fs import FileSystem
+    # Arrow knows Hadoop's object store connector under a shorter name.
+    root_uri = re.sub(r"\As3a:", "s3:", root_path.toUri().toASCIIString())
 
+    def write_files(rows: Iterable[Row]) -> None:
         files, base = FileSystem.from_uri(root_uri)
         for path, body in rows:
             # This refuses paths that leave the root, and names that Spark would silently skip.
@@ -135,5 +148,5 @@ def unpack_archive(archive: DataFrame, root: str) -> str:
                 file.write(body.encode())
             files.move(unfinished, f"{base}/{path}")
 
-    archive.select("path", "body").foreachPartition(write_files)
+    on_all_cores(archive.select("path", "body"), "path").foreachPartition(write_files)
     return root

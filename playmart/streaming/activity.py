@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart import scratch
 from playmart.functions.clock import HOUR_MS, MINUTE_MS, whole_second
 from playmart.operators.joins import missing_from
 from playmart.operators.ranking import top_per_key
@@ -16,7 +16,7 @@ from playmart.plans.star import EVENT_ID, IS_ERROR, IS_PLAY, SONG_KEY
 from playmart.schema import Table, fields
 from playmart.streaming.job import StreamJob
 from playmart.warehouse import Warehouse
-from playmart.warehouse.pruning import covering, days_of, in_months, since
+from playmart.warehouse.pruning import around, covering, days_of, in_months, since
 
 VISIT_GAP_MS = 30 * MINUTE_MS
 CHART_STEP_HOURS = 6
@@ -75,13 +75,17 @@ def _first_seen(warehouse: Warehouse, seen: Table, batch: DataFrame, load_id: st
     return warehouse.append(seen, unseen, load_id), days
 
 
-def _replace_periods(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
-    """Put rows in the place of the stored ones with the same clock value, in a calendar-sized table."""
-    with scratch.temporary_folder(warehouse.spark) as folder:
-        rows = scratch.materialize(rows, folder)
-        months = in_months((day.year, day.month) for day in days_of(rows, table.clock))
-        others = warehouse.read(table, months).join(rows, table.clock, "left_anti")
-        warehouse.replace(table, others.unionByName(rows))
+def _replace_periods(
+    warehouse: Warehouse, table: Table, periods: DataFrame, rows: DataFrame, days: Iterable[date]
+) -> None:
+    """Put `rows` in the place of the stored rows of `periods`, all of which begin on one of `days`."""
+    stored = warehouse.read(table, in_months((day.year, day.month) for day in days))
+    warehouse.replace(table, stored.join(periods, table.clock, "left_anti").unionByName(rows))
+
+
+def _periods(rows: DataFrame, start: Column) -> DataFrame:
+    """The distinct periods that rows fall in. There are at most 24 to a calendar day."""
+    return F.broadcast(rows.select(start).distinct())
 
 
 class HourlyActivity(StreamJob):
@@ -96,7 +100,7 @@ class HourlyActivity(StreamJob):
     def apply(self, batch: DataFrame, load_id: str) -> None:
         fresh, days = _first_seen(self.warehouse, HOURLY_EVENTS, batch, load_id)
         hour_start = whole_second(f"ts - pmod(ts, {HOUR_MS})").alias("hour_start")
-        touched_hours = F.broadcast(fresh.select(hour_start).distinct())
+        touched_hours = _periods(fresh, hour_start)
         recounted = (
             self.warehouse.read(HOURLY_EVENTS, covering(days))
             .select("*", hour_start)
@@ -109,7 +113,7 @@ class HourlyActivity(StreamJob):
                 F.count_distinct("user_id").alias("listeners"),
             )
         )
-        _replace_periods(self.warehouse, HOURLY_ACTIVITY, recounted)
+        _replace_periods(self.warehouse, HOURLY_ACTIVITY, touched_hours, recounted, days)
 
     def result(self) -> DataFrame:
         return self.warehouse.read(HOURLY_ACTIVITY)
@@ -135,17 +139,17 @@ class TrendingSongs(StreamJob):
         counts = self.warehouse.append(TRENDING_COUNTS, counts, load_id)
 
         starts = [f"step_start - INTERVAL {hours} HOURS" for hours in range(0, 24, CHART_STEP_HOURS)]
-        window_start = f"explode(array({', '.join(starts)})) AS window_start"
-        touched_windows = F.broadcast(counts.selectExpr(window_start).distinct())
+        window_start = F.expr(f"explode(array({', '.join(starts)})) AS window_start")
+        touched_windows, nearby_days = _periods(counts, window_start), around(days, 1)
         totals = (
-            self.warehouse.read(TRENDING_COUNTS, covering(days, margin=1))
-            .selectExpr("*", window_start)
+            self.warehouse.read(TRENDING_COUNTS, covering(nearby_days))
+            .select("*", window_start)
             .join(touched_windows, "window_start", "left_semi")
             .groupBy("window_start", *SONG_KEY)
             .agg(F.sum("plays").alias("plays"))
         )
         charts = top_per_key(totals, ["window_start"], [F.desc("plays"), *SONG_KEY], CHART_PLACES)
-        _replace_periods(self.warehouse, TRENDING_SONGS, charts)
+        _replace_periods(self.warehouse, TRENDING_SONGS, touched_windows, charts, nearby_days)
 
     def result(self) -> DataFrame:
         return self.warehouse.read(TRENDING_SONGS)
@@ -175,7 +179,7 @@ class ListeningVisits(StreamJob):
             F.expr(f"count_if({IS_PLAY}) AS plays"),
         )
         reach = pieces.groupBy("user_id").agg((F.min("start_ts") - VISIT_GAP_MS).alias("reach"))
-        recent = self.warehouse.read(VISIT_CHANGES, since(days[0] - timedelta(days=1)))
+        recent = self.warehouse.read(VISIT_CHANGES, since(around(days, 1)[0]))
         within_reach = _net(recent.join(reach, "user_id").where("end_ts >= reach"))
 
         merged = _merge_visits(within_reach.drop("sign").unionByName(pieces.drop("slot")))

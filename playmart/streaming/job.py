@@ -4,24 +4,34 @@ from __future__ import annotations
 
 import time
 from abc import ABC, abstractmethod
+from contextlib import nullcontext
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from playmart import filesystem
 from playmart.schema import Table
+from playmart.session import cached, changed_settings
+from playmart.sources.files import ANY_FILE_AGE
 from playmart.warehouse import Warehouse
 
 _STARTED = "_STARTED-"
 
 
+def parquet_stream(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """The rows of the Parquet files that land at any depth below a folder."""
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
+    return reader.parquet(filesystem.literal(folder))
+
+
 class StreamJob(ABC):
     """A restartable job that folds a stream into warehouse tables, one micro-batch at a time."""
 
     name: ClassVar[str]
     tables: ClassVar[tuple[Table, ...]]
-    rereads_batches: ClassVar[bool] = True
+    caches_batches: ClassVar[bool] = True
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
@@ -35,22 +45,18 @@ class StreamJob(ABC):
         prefix = f"{self.name}-{_first_started(self.warehouse.spark, checkpoint)}"
 
         def on_batch(batch: DataFrame, batch_no: int) -> None:
-            if self.rereads_batches:
-                batch.persist()
-            try:
+            with cached(batch) if self.caches_batches else nullcontext():
                 self.apply(batch, f"{prefix}-{batch_no:010d}")
-            finally:
-                batch.unpersist()
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.prepare(stream)
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", checkpoint)
-            .foreachBatch(on_batch)
-            .trigger(**trigger)
-            .start()
-        )
+        writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(on_batch)
+        # A query keeps the settings that it started with.
+        with changed_settings(stream.sparkSession, self.settings()):
+            return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+    def settings(self) -> dict[str, str]:
+        """Session settings that apply to this job alone."""
+        return {}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Transform the stream before it is cut into batches; filters here reach the source."""

@@ -8,12 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart import scratch
 from playmart.functions.clock import HOUR_MS
 from playmart.operators.ordered import running_max, with_preceding
 from playmart.plans.star import EVENT_ID
 from playmart.schema import LOAD_ERRORS, STAGING_EVENTS, Table, fields
-from playmart.session import side_by_side
+from playmart.session import cached, side_by_side
 from playmart.sources.files import JsonFolder
 from playmart.sources.records import parse_events
 from playmart.streaming.job import StreamJob
@@ -38,6 +37,11 @@ class LogLoader(StreamJob):
         self.folder = folder
         self.field_map = field_map
 
+    def settings(self) -> dict[str, str]:
+        """Look a batch's files up with one task per core instead of one per file."""
+        cores = self.warehouse.spark.sparkContext.defaultParallelism
+        return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
+
     def apply(self, batch: DataFrame, load_id: str) -> None:
         records = parse_events(self.folder.records_of(batch), self.field_map)
         intake.store(self.warehouse, {LOGGED_EVENTS: records}, load_id)
@@ -55,6 +59,7 @@ class LateEventRouter(StreamJob):
 
     name = "late_event_router"
     tables = (TIMELY_EVENTS, LATE_EVENTS, ROUTING_MARKS)
+    caches_batches = False
 
     def __init__(self, warehouse: Warehouse, tolerance_ms: int = HOUR_MS):
         super().__init__(warehouse)
@@ -63,31 +68,26 @@ class LateEventRouter(StreamJob):
     def apply(self, batch: DataFrame, load_id: str) -> None:
         marks = self.warehouse.read(ROUTING_MARKS, ~in_load(load_id))
         last_id, newest_ts = marks.agg(F.max("last_id"), F.max("newest_ts")).first()
-        if last_id is not None and not batch.where(f"{EVENT_ID} <= {last_id}").isEmpty():
-            raise ValueError(f"events came out of order: ids up to {last_id} were routed already")
-
-        # Ids are unique, so no window sees more than 2^24 rows, however the ids are spaced.
-        compared = with_preceding(
-            batch.select(EVENT_ID, "ts"),
-            {"newest_in_batch": running_max("ts")},
-            keys=[],
-            order=[EVENT_ID],
-            slices=[F.shiftright(EVENT_ID, bits) for bits in (16, 40)],
-        )
-        delays = (
-            compared.withColumn("newest_ts", F.greatest("newest_in_batch", F.lit(newest_ts)))
-            .selectExpr(EVENT_ID, "newest_ts", "newest_ts - ts AS late_by_ms")
-            .where(f"late_by_ms > {self.tolerance_ms}")
-        )
-        with scratch.temporary_folder(self.warehouse.spark) as folder:
-            delays = scratch.materialize(delays, folder)
+        with cached(_with_delay(batch, newest_ts)) as events:
+            if last_id is not None and not events.where(f"{EVENT_ID} <= {last_id}").isEmpty():
+                raise ValueError(f"events came out of order: ids up to {last_id} were routed already")
+            is_late = F.expr(f"(late_by_ms > {self.tolerance_ms}) IS TRUE")
             routed = {
-                LATE_EVENTS: batch.join(delays, EVENT_ID),
-                TIMELY_EVENTS: batch.join(delays, EVENT_ID, "left_anti"),
-                ROUTING_MARKS: batch.selectExpr(f"max({EVENT_ID}) AS last_id", "max(ts) AS newest_ts"),
+                LATE_EVENTS: events.where(is_late),
+                TIMELY_EVENTS: events.where(~is_late),
+                ROUTING_MARKS: events.selectExpr(f"max({EVENT_ID}) AS last_id", "max(ts) AS newest_ts"),
             }
-            appends = [partial(self.warehouse.append, table, rows, load_id) for table, rows in routed.items()]
+            appends = [partial(self.warehouse.append, *part, load_id) for part in routed.items()]
             side_by_side(self.warehouse.spark, appends)
 
     def result(self) -> DataFrame:
         return self.warehouse.read(LATE_EVENTS)
+
+
+def _with_delay(events: DataFrame, newest_before: int | None) -> DataFrame:
+    """Add `newest_ts`, the greatest time of any smaller id, and the event's `late_by_ms` behind it."""
+    # Ids are unique, so no window sees more than 2^24 rows, however the ids are spaced.
+    slices = [F.shiftright(EVENT_ID, bits) for bits in (16, 40)]
+    compared = with_preceding(events, {"newest_ts": running_max("ts")}, keys=[], order=[EVENT_ID], slices=slices)
+    newest_ts = F.greatest("newest_ts", F.lit(newest_before))
+    return compared.withColumns({"newest_ts": newest_ts, "late_by_ms": newest_ts - F.col("ts")})

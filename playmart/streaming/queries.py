@@ -14,7 +14,7 @@ from playmart.sources.files import JsonFolder, unpack_archive
 from playmart.streaming.activity import HourlyActivity, ListeningVisits, TrendingSongs
 from playmart.streaming.job import StreamJob
 from playmart.streaming.loading import LateEventRouter, LogLoader
-from playmart.streaming.replay import DELIVERIES, delivery_filters, replay, run_deliveries
+from playmart.streaming.replay import delivery_number, replay, run_deliveries
 from playmart.streaming.star import PlaysAwaitingSongs, SongplayStream, UserStream, both_feeds
 from playmart.warehouse import Warehouse
 
@@ -22,13 +22,15 @@ from playmart.warehouse import Warehouse
 def stream_load_event_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load log files as they land in their year and month folders, each exactly once."""
     data = Dataset(spark, data_dir)
-    deliveries = delivery_filters([data.log_files], epoch_millis("arrived_at"), DELIVERIES)
+    delivery = delivery_number([data.log_files], epoch_millis("arrived_at"))
     with scratch.temporary_folder(spark) as root:
+
+        def land(no: int) -> None:
+            unpack_archive(data.log_files.where(delivery == no), root)
+
         folder = JsonFolder(spark, root)
         job = LogLoader(Warehouse.in_scratch(spark), folder, data.field_map)
-        return run_deliveries(
-            job, folder.watch(), lambda files: unpack_archive(data.log_files.where(files), root), deliveries
-        )
+        return run_deliveries(job, folder.watch(), land)
 
 
 def stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,26 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart import filesystem, scratch
 from playmart.operators.joins import union_all
-from playmart.streaming.job import StreamJob
+from playmart.streaming.job import StreamJob, parquet_stream
 
 DELIVERIES = 3
 
+# Small row groups let many tasks read a delivery that came in few files.
+_ROW_GROUP_BYTES = 4 * 1024 * 1024
 
-def delivery_filters(tables: Sequence[DataFrame], order: Column, deliveries: int) -> list[Column]:
-    """Conditions that cut tables into runs of about equal size along a non-null, whole number."""
+
+def delivery_number(tables: Sequence[DataFrame], order: Column, deliveries: int = DELIVERIES) -> Column:
+    """Each row's delivery, from 0: runs of about equal size along a non-null, whole number."""
     positions = union_all(table.select(order.alias("position")) for table in tables)
-    fractions = [no / deliveries for no in range(1, deliveries)]
-    cuts = sorted({int(cut) for cut in positions.approxQuantile("position", fractions, 0.01)})
-    after = [F.lit(True), *[order > cut for cut in cuts]]
-    up_to = [*[order <= cut for cut in cuts], F.lit(True)]
-    return [low & high for low, high in zip(after, up_to)]
+    cuts = positions.approxQuantile("position", [no / deliveries for no in range(1, deliveries)], 0.01)
+    return sum(((order > int(cut)).cast("int") for cut in cuts), F.lit(0))
 
 
 def replay(
@@ -34,26 +33,29 @@ def replay(
 ) -> DataFrame:
     """Deliver tables in `order` as Parquet file streams, which `combine` makes the job's input."""
     spark = job.warehouse.spark
-    with ExitStack() as stack:
-        folders = [stack.enter_context(scratch.temporary_folder(spark)) for _ in tables]
-        streams = [
-            spark.readStream.schema(table.schema).parquet(filesystem.literal(folder))
-            for table, folder in zip(tables, folders)
-        ]
+    delivery = delivery_number(tables, order, deliveries)
+    with scratch.temporary_folder(spark) as folder:
+        feeds = [f"{folder}/{no}" for no in range(len(tables))]
+        for table, feed in zip(tables, feeds):
+            writer = table.withColumn("delivery", delivery).write.partitionBy("delivery")
+            writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(f"{feed}/waiting")
+            filesystem.make_folder(spark, f"{feed}/landed")
 
-        def land(delivery: Column) -> None:
-            for table, folder in zip(tables, folders):
-                table.where(delivery).write.mode("append").parquet(folder)
+        def land(no: int) -> None:
+            for feed in feeds:
+                for name in filesystem.find(spark, f"{feed}/waiting", f"delivery={no}"):
+                    filesystem.rename(spark, f"{feed}/waiting/{name}", f"{feed}/landed/{no}")
 
-        return run_deliveries(job, combine(*streams), land, delivery_filters(tables, order, deliveries))
+        streams = [parquet_stream(spark, f"{feed}/landed", t.schema) for t, feed in zip(tables, feeds)]
+        return run_deliveries(job, combine(*streams), land, deliveries)
 
 
 def run_deliveries(
-    job: StreamJob, stream: DataFrame, land: Callable[[Column], object], deliveries: Sequence[Column]
+    job: StreamJob, stream: DataFrame, land: Callable[[int], object], deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Land each delivery, restart the job from its checkpoint to catch up, and return its result."""
     with scratch.temporary_folder(job.warehouse.spark) as checkpoint:
-        for delivery in deliveries:
-            land(delivery)
+        for no in range(deliveries):
+            land(no)
             job.start(stream, checkpoint).awaitTermination()
     return job.result()

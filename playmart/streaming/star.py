@@ -7,10 +7,20 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart import scratch
 from playmart.operators.joins import missing_from
 from playmart.operators.ranking import latest_per_key
 from playmart.plans.refresh import add_missing
-from playmart.plans.star import ENTRY, EVENT_ID, IS_PLAY, SONG_KEY, catalog_entries, match_plays, songplay_rows
+from playmart.plans.star import (
+    ENTRY,
+    EVENT_ID,
+    IS_PLAY,
+    PLAY_COLUMNS,
+    catalog_entries,
+    match_plays,
+    plays_of,
+    songplay_rows,
+)
 from playmart.schema import (
     LOAD_ERRORS,
     REJECTED_ROWS,
@@ -21,17 +31,16 @@ from playmart.schema import (
     Table,
     fields,
 )
-from playmart.sources.files import cut_records
+from playmart.sources.files import archived_records
 from playmart.sources.records import parse_events, parse_songs
 from playmart.streaming.job import StreamJob, batch_number
 from playmart.warehouse import Warehouse, intake
 from playmart.warehouse.pruning import in_load
 
-_PLAY_COLUMNS = (*SONG_KEY, "ts", "user_id", "level", "session_id", "location", "user_agent")
 _ARRIVAL = fields(arrived_at="timestamp_ntz")
 
 ARRIVED_PLAYS = Table(
-    "arrived_plays", tuple(field for field in STAGING_EVENTS.fields if field.name in _PLAY_COLUMNS) + _ARRIVAL
+    "arrived_plays", tuple(field for field in STAGING_EVENTS.fields if field.name in PLAY_COLUMNS) + _ARRIVAL
 )
 ARRIVED_SONGS = Table("arrived_songs", STAGING_SONGS.value_fields + _ARRIVAL)
 READY_SONGPLAYS = Table(
@@ -54,7 +63,7 @@ class SongplayStream(StreamJob):
         self.catalog = catalog
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(IS_PLAY).select(EVENT_ID, "page", *_PLAY_COLUMNS)
+        return plays_of(stream)
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
         add_missing(self.warehouse, {SONGPLAYS: songplay_rows(batch, self.catalog)}, load_id)
@@ -84,18 +93,20 @@ class PlaysAwaitingSongs(StreamJob):
         self.field_map = field_map
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
-        events = parse_events(cut_records(batch.where("is_log")), self.field_map)
+        events = parse_events(archived_records(batch.where("is_log")), self.field_map)
         delivered = {
             ARRIVED_PLAYS: events.where(f"reason IS NOT NULL OR {IS_PLAY}"),
-            ARRIVED_SONGS: parse_songs(cut_records(batch.where("NOT is_log"))),
+            ARRIVED_SONGS: parse_songs(archived_records(batch.where("NOT is_log"))),
         }
         new = intake.store(self.warehouse, delivered, load_id)
         earlier = partial(self.warehouse.read, where=~in_load(load_id))
 
         known = catalog_entries(self.catalog).unionByName(_first_arrivals(earlier(ARRIVED_SONGS)), True)
-        unseen = missing_from(_first_arrivals(new[ARRIVED_SONGS]), known, ENTRY)
-        pairs = _pair(new[ARRIVED_PLAYS], known.union(unseen)).union(_pair(earlier(ARRIVED_PLAYS), unseen))
-        facts = pairs.groupBy(*SONGPLAYS.value_columns).agg(F.expr("min(greatest(arrived_at, known_at)) AS ready_at"))
+        unseen = scratch.materialize(missing_from(_first_arrivals(new[ARRIVED_SONGS]), known, ENTRY))
+        of_new_plays = match_plays(new[ARRIVED_PLAYS], known.union(unseen))
+        of_waiting_plays = match_plays(earlier(ARRIVED_PLAYS), unseen)
+        ready_at = F.expr("min(greatest(arrived_at, known_at)) AS ready_at")
+        facts = of_new_plays.union(of_waiting_plays).groupBy(*SONGPLAYS.value_columns).agg(ready_at)
         add_missing(self.warehouse, {READY_SONGPLAYS: facts}, load_id, ignoring=("ready_at",))
 
     def result(self) -> DataFrame:
@@ -107,10 +118,6 @@ def _first_arrivals(songs: DataFrame) -> DataFrame:
     return entries.groupBy(*ENTRY).agg(F.min("arrived_at").alias("known_at"))
 
 
-def _pair(plays: DataFrame, entries: DataFrame) -> DataFrame:
-    return match_plays(plays, entries, extra=("arrived_at", "known_at"))
-
-
 class UserStream(StreamJob):
     """Keeps one row per listener: their latest play's name and level, and their first and last time.
 
@@ -121,7 +128,7 @@ class UserStream(StreamJob):
 
     name = "users"
     tables = (USER_SNAPSHOT, USER_CHANGES)
-    rereads_batches = False
+    caches_batches = False
 
     def __init__(self, warehouse: Warehouse, fold_every: int = 100):
         super().__init__(warehouse)

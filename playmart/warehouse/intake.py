@@ -56,6 +56,7 @@ class PendingLoad:
     table: Table
     accepted: DataFrame
     rejected: DataFrame
+    has_rejects: bool
 
     def publish(self, warehouse: Warehouse, load_id: str) -> DataFrame:
         """Append the accepted rows, quarantine the others, and return the load as stored."""
@@ -66,8 +67,9 @@ class PendingLoad:
                 rows = number_stored_rows(rows, table.identity, warehouse.next_id(table))
             return warehouse.append(table, rows, load_id)
 
-        def append_rejected() -> DataFrame:
-            return warehouse.append(*self._quarantine(), f"{load_id}.{self.table.name}")
+        def append_rejected() -> None:
+            if self.has_rejects:
+                warehouse.append(*self._quarantine(), f"{load_id}.{self.table.name}")
 
         stored, _ = side_by_side(warehouse.spark, [append_accepted, append_rejected])
         return stored
@@ -83,10 +85,12 @@ class PendingLoad:
 
 
 def _write_pending(table: Table, checked: DataFrame, folder: str) -> PendingLoad:
+    spark = checked.sparkSession
     split = checked.selectExpr("*", "reason IS NOT NULL AS rejected")
     split.write.partitionBy("rejected").parquet(folder)
-    written = checked.sparkSession.read.schema(split.schema).parquet(filesystem.literal(folder))
-    return PendingLoad(table, written.where("NOT rejected"), written.where("rejected"))
+    written = spark.read.schema(split.schema).parquet(filesystem.literal(folder))
+    has_rejects = bool(filesystem.find(spark, folder, "rejected=true"))
+    return PendingLoad(table, written.where("NOT rejected"), written.where("rejected"), has_rejects)
 
 
 @contextmanager

@@ -33,10 +33,15 @@ def since(day: date) -> Column:
     return F.expr(f"{_MONTH} >= {day.year * 100 + day.month} AND day >= DATE '{day}'")
 
 
-def covering(days: Iterable[date], margin: int = 0) -> Column:
-    """The rows whose clock is within `margin` days of a given one. Scattered days add a few more."""
+def around(days: Iterable[date], margin: int) -> list[date]:
+    """The dates within `margin` days of a given one, in order."""
     ordinals = {day.toordinal() + shift for day in days for shift in range(-margin, margin + 1)}
-    days = [date.fromordinal(no) for no in sorted(ordinals) if 1 <= no <= date.max.toordinal()]
+    return [date.fromordinal(no) for no in sorted(ordinals) if 1 <= no <= date.max.toordinal()]
+
+
+def covering(days: Iterable[date]) -> Column:
+    """The rows whose clock is on one of the given days. Widely scattered days add some in between."""
+    days = sorted(set(days))
     if not days:
         return F.lit(False)
     gaps = [((days[no] - days[no - 1]).days, no) for no in range(1, len(days))]

@@ -3,10 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from playmart.session import build_session
+from playmart.session import build_session, changed_settings
 from playmart.warehouse import Warehouse
 from tests import awkward_data
-from tests.support import settings, write_dataset
+from tests.support import write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -56,5 +56,5 @@ def warehouse(spark, tmp_path):
 @pytest.fixture
 def no_broadcast(spark):
     """Plan as if every table were too large to broadcast."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

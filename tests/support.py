@@ -3,7 +3,7 @@
 import io
 import json
 from collections import Counter
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 from urllib.parse import urlparse
@@ -122,19 +122,6 @@ def values(rows, column):
     return [row[0] for row in rows.select(column).orderBy(column).collect()]
 
 
-@contextmanager
-def settings(spark, changes):
-    """Change session settings for one block."""
-    before = {name: spark.conf.get(name) for name in changes}
-    try:
-        for name, value in changes.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def edit_distance(left, right):
     """The Levenshtein distance in code points, by the textbook table."""
     row = list(range(len(right) + 1))

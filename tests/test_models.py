@@ -93,7 +93,7 @@ def test_listeners_who_heard_nearly_everything_get_all_that_is_left(spark, tmp_p
 
 
 def test_song_vectors_predict_the_next_song_of_unseen_sessions(spark, sample_dir):
-    training = Star.from_folder(spark, sample_dir).matches().where("session_id % 4 > 0")
+    training = Star.of(spark, sample_dir).matches().where("session_id % 4 > 0")
     learned = songs.song_vectors(training).cache()
     vectors = {row.song_id: np.array(row.vector) for row in learned.collect()}
     assert {round(float(np.linalg.norm(vector)), 4) for vector in vectors.values()} <= {0, 1}
@@ -125,7 +125,7 @@ def test_segments_are_tight(spark, sample_dir):
 def test_each_of_a_few_habits_gets_its_own_segment(spark, habits):
     hours = [0] * 50 + [6 * no for no in range(habits)]
     events = events_of(spark, *[play(user_id=no, ts=hour * HOUR_MS) for no, hour in enumerate(hours)])
-    found = listeners.segment_listeners(Star(events, catalog_of(spark, song())).facts())
+    found = listeners.segment_listeners(Star(events, catalog_of(spark, song())).matches())
     assert len(bag(found.drop("user_id"))) == len(bag(found, "segment")) == habits
 
 

@@ -14,7 +14,8 @@ from playmart.operators.ordered import running_max, running_sum, with_next, with
 from playmart.operators.ranking import latest_per_key, top_per_key
 from playmart.operators.repeats import drop_repeats
 from playmart.operators.sizing import estimated_bytes
-from tests.support import bag, settings, values
+from playmart.session import changed_settings
+from tests.support import bag, values
 
 
 @pytest.fixture
@@ -45,7 +46,7 @@ def test_missing_from_treats_nulls_as_equal(spark):
 
 def test_missing_from_narrows_a_large_table_first(spark):
     rows, stored = spark.range(99_998, 100_002), spark.range(100_000)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(estimated_bytes(stored) // 2)}):
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(estimated_bytes(stored) // 2)}):
         assert values(missing_from(rows, stored, ["id"]), "id") == [100_000, 100_001]
 
 
@@ -102,7 +103,7 @@ def test_running_totals_do_not_depend_on_the_slices(spark, timeline, shifts):
 def test_row_numbers_are_gapless_and_the_same_however_files_are_split(spark):
     stored = scratch.materialize(spark.range(1000).repartition(7, "id"))
     first = bag(number_stored_rows(stored, "no", 40))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         assert bag(number_stored_rows(stored, "no", 40)) == first
     assert sorted(no for no, _ in first.elements()) == list(range(40, 1040))
 

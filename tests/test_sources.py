@@ -8,11 +8,12 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from playmart.audits.deliveries import json_keys as audit_json_keys
+from playmart.session import changed_settings
 from playmart.sources.dataset import Dataset
 from playmart.sources.field_map import json_keys, read_field_map
-from playmart.sources.files import JsonFolder, cut_records, unpack_archive
+from playmart.sources.files import JsonFolder, archived_records, unpack_archive
 from playmart.sources.records import parse_events, parse_songs
-from tests.support import FIELD_MAP, archive_of, bag, settings, write_files
+from tests.support import FIELD_MAP, archive_of, bag, write_files
 
 MALFORMED = [
     '{"song": "torn',
@@ -139,8 +140,8 @@ def test_an_unpacked_archive_gives_the_same_records(spark, awkward_dir, tmp_path
     root = unpack_archive(archive, str(tmp_path / "with space"))
     for file in archive.collect():
         assert Path(tmp_path, "with space", file.path).read_bytes() == file.body.encode()
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
-        assert trimmed(JsonFolder(spark, root, whole_file_bytes).records()) == trimmed(cut_records(archive))
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        assert trimmed(JsonFolder(spark, root, whole_file_bytes).records()) == trimmed(archived_records(archive))
 
 
 @pytest.mark.parametrize("path", ["../outside.json", "/outside.json", "a/_hidden.json"])

@@ -26,7 +26,8 @@ def test_facts_merge_within_a_second_and_multiply_by_song_id(spark):
     events = [play(ts=1000), play(ts=1000), play(ts=1999), play(ts=2000), play(ts=2000, user_agent="other")]
     star = star_of(spark, events, [song(), song(), song(song_id="S2")])
     assert values(star.rows(SONGPLAYS), "song_id") == ["S1"] * 3 + ["S2"] * 3
-    assert bag(star.facts()) == bag(star.rows(SONGPLAYS), *star.facts().columns)
+    for columns in (["song_id"], ["start_time", "user_agent"], SONGPLAYS.value_columns):
+        assert bag(star.facts(*columns)) == bag(star.rows(SONGPLAYS), *columns)
 
 
 def test_dimensions_keep_every_version(spark):
@@ -79,14 +80,14 @@ def test_a_strict_build_of_clean_rows_commits_everything(spark, warehouse):
 
 
 def test_the_fact_scan_is_filtered_and_pruned(spark, sample_dir):
-    plan = physical_plan(Star.from_folder(spark, sample_dir).rows(SONGPLAYS), "formatted")
+    plan = physical_plan(Star.of(spark, sample_dir).rows(SONGPLAYS), "formatted")
     assert "EqualTo(page,NextSong)" in plan
     assert not re.search(r"ReadSchema:.*(first_name|registration|duration)", plan)
     assert "BroadcastHashJoin" in plan
 
 
 def test_a_large_catalog_is_joined_with_salt_instead_of_broadcast(spark, sample_dir, no_broadcast):
-    plan = physical_plan(Star.from_folder(spark, sample_dir).rows(SONGPLAYS))
+    plan = physical_plan(Star.of(spark, sample_dir).rows(SONGPLAYS))
     assert "Broadcast" not in plan
     assert re.search(r"hashpartitioning\(artist#\d+, song#\d+, _salt", plan)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from playmart import scratch
 from playmart.schema import Table, fields
 from playmart.warehouse import Warehouse, layout
-from playmart.warehouse.pruning import covering, since
+from playmart.warehouse.pruning import around, covering, since
 from tests.support import bag, local_path, physical_plan, values
 
 NOTES = Table("notes", fields(id="bigint", text="string"), sort_key="text", distribution_key="id")
@@ -101,7 +101,7 @@ def test_reading_by_day_finds_every_row_of_those_days(spark, warehouse):
 
     assert read(covering([])) == set()
     assert read(covering([days[70], days[300], days[301]])) == {days[70], days[300], days[301]}
-    assert read(covering([days[31]], margin=1)) == set(days[30:33])
+    assert read(covering(around([days[31]], 1))) == set(days[30:33])
     assert set(days[::5]) <= read(covering(days[::5])) < set(days)
     assert read(since(days[360])) == set(days[360:])
 
