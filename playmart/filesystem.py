@@ -32,6 +32,12 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(location.split("/")[-depth:]) for location in found)
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at a location."""
+    system, path = resolve(spark, location)
+    return system.exists(path)
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty marker file."""
     system, path = resolve(spark, location)

@@ -3,55 +3,60 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart import scratch
 from playmart.operators.sizing import fits_broadcast, shuffle_partitions
 
 SALT = "_salt"
 
-# A hot bucket is cut into pieces of a quarter of an even shuffle partition. With 32 buckets to a
-# partition, the copies this needs add at most an eighth to the lookup table.
+# A hot bucket is cut into pieces of at most a quarter of an even shuffle partition. With 32 buckets
+# to a partition, the copies this needs add at most a quarter to the lookup table.
 _PIECES_PER_PARTITION = 4
 _BUCKETS_PER_PARTITION = 32
-_HOT_BUCKETS = pa.schema({"_bucket": pa.int64(), "_pieces": pa.int32()})
 
 
 @dataclass(frozen=True)
 class Salting:
-    """The overfull hash buckets of a join key, and how many pieces each is cut into."""
+    """The overfull hash buckets of a join key, listed under the number of pieces each is cut into."""
 
     bucket: Column
-    hot: DataFrame
+    hot: Mapping[int, Sequence[int]]
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> Salting:
         """Count the rows by key hash; the histogram's size depends on the cluster alone."""
-        spark = rows.sparkSession
-        partitions = shuffle_partitions(spark)
+        partitions = shuffle_partitions(rows.sparkSession)
         bucket = F.pmod(F.xxhash64(*keys), F.lit(partitions * _BUCKETS_PER_PARTITION))
         counts = dict(rows.groupBy(bucket).count().collect())
         piece = sum(counts.values()) / (partitions * _PIECES_PER_PARTITION)
-        hot = [{"_bucket": no, "_pieces": math.ceil(n / piece)} for no, n in counts.items() if n > piece]
-        return cls(bucket, spark.createDataFrame(pa.Table.from_pylist(hot, _HOT_BUCKETS)))
+        hot = defaultdict(list)
+        for bucket_no, count in sorted(counts.items()):
+            if count > piece:
+                # Powers of two leave only a few lists for each row to be looked up in.
+                hot[2 ** math.ceil(math.log2(count / piece))].append(bucket_no)
+        return cls(bucket, hot)
 
     def spread(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
         """Give each row one salt. It is a hash of `by`, so a retried task finds the same one."""
-        return self._salted(rows, F.pmod(F.hash(*by), "_pieces"))
+        return self._salted(rows, F.pmod(F.hash(*by), self._pieces()))
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Repeat each row once for every salt that its key can have."""
-        return self._salted(table, F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
+        return self._salted(table, F.explode(F.sequence(F.lit(0), self._pieces() - 1)))
+
+    def _pieces(self) -> Column:
+        cases = [f"WHEN _bucket IN ({', '.join(map(str, nos))}) THEN {n}" for n, nos in self.hot.items()]
+        return F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if cases else F.lit(1)
 
     def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
-        # Fewer than _PIECES_PER_PARTITION buckets per shuffle partition can be hot.
-        joined = rows.withColumn("_bucket", self.bucket).join(F.broadcast(self.hot), "_bucket", "left")
-        return joined.fillna(1, ["_pieces"]).select(*rows.columns, salt.alias(SALT))
+        return rows.withColumn("_bucket", self.bucket).select(*rows.columns, salt.alias(SALT))
 
 
 def lookup(
@@ -62,6 +67,7 @@ def lookup(
     *,
     spread_by: Sequence[str],
     skewed_like: DataFrame | None = None,
+    costly: bool = False,
 ) -> DataFrame:
     """Join many rows to a lookup table with the same key names and types.
 
@@ -69,14 +75,18 @@ def lookup(
     rows of hot keys are spread over many tasks by the `spread_by` columns, which should vary among
     the rows of one key. `how` is inner, left, left_semi or left_anti.
 
-    Finding the hot keys takes a pass over the key columns. Where `rows` are costly to compute, pass
-    as `skewed_like` a cheaper frame in which the keys are about as frequent.
+    Finding the hot keys takes a pass over the key columns. So that `rows` are not computed twice for
+    it, pass as `skewed_like` a cheaper frame in which the keys are about as frequent, or call them
+    `costly` to have them stored in working space first.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
+    if costly:
+        rows = scratch.materialize(rows)
     salting = Salting.measure(rows if skewed_like is None else skewed_like, on)
-    salted = salting.spread(rows, spread_by).join(salting.replicate(table), [*on, SALT], how)
-    return salted.drop(SALT)
+    if not salting.hot:
+        return rows.join(table, list(on), how)
+    return salting.spread(rows, spread_by).join(salting.replicate(table), [*on, SALT], how).drop(SALT)
 
 
 def lookup_each(rows: DataFrame, table: DataFrame, columns: Sequence[str], how: str = "inner") -> DataFrame:
@@ -91,17 +101,26 @@ def lookup_each(rows: DataFrame, table: DataFrame, columns: Sequence[str], how:
     return joined
 
 
-def missing_from(rows: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows that no stored row equals in the `on` columns, nulls counting as equal.
+def narrowed_to(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Spare a large table the shuffle of a join with few rows, such as a delivery or a micro-batch.
 
-    Few rows are checked against a large table without shuffling that table: it is first narrowed
-    to the rows in question.
+    If the hashes of the rows' keys pass the size check, they are broadcast and the table is filtered
+    by them as it is scanned. Every row of the table that has a partner stays, null keys included.
     """
-    renamed = stored.selectExpr(*[f"{name} AS _stored_{name}" for name in on])
+    if fits_broadcast(table):
+        return table
+    types = dict(table.dtypes)
+    key_hash = F.expr(f"xxhash64({', '.join(f'CAST({name} AS {types[name]})' for name in on)})")
+    wanted = rows.select(key_hash.alias("_wanted")).distinct()
+    if not fits_broadcast(wanted):
+        return table
+    return table.join(F.broadcast(wanted), key_hash == F.col("_wanted"), "left_semi")
+
+
+def missing_from(rows: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows that no stored row equals in the `on` columns, nulls counting as equal."""
+    renamed = narrowed_to(stored.select(*on), rows, on).toDF(*[f"_stored_{name}" for name in on])
     equal = F.expr(" AND ".join(f"{name} <=> _stored_{name}" for name in on))
-    wanted = rows.select(*on)
-    if fits_broadcast(wanted) and not fits_broadcast(renamed):
-        renamed = renamed.join(F.broadcast(wanted), equal, "left_semi")
     return rows.join(renamed, equal, "left_anti")
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart import scratch
@@ -17,25 +18,19 @@ def store_with_codes(rows: DataFrame, column: str) -> DataFrame:
 
 
 def number_stored_rows(stored: DataFrame, column: str, first: int = 0) -> DataFrame:
-    """Number the rows of a scan of whole Parquet files consecutively from `first`.
+    """Number all rows of one folder of Parquet files consecutively from `first`.
 
-    A row's number is its position in its file plus the rows of all files whose path sorts before.
-    Files do not change, so a task that runs again after a failure gives the same numbers.
+    A row's number is its position in its file plus the rows of all files whose name sorts before.
+    Files do not change, so a task that runs again after a failure gives the same numbers. Only one
+    count per file leaves the executors.
     """
-    rows = stored.selectExpr(
-        "*", "_metadata.file_path AS _path", "_metadata.row_index AS _position"
-    )
-    # This window sees one row per file.
-    before = Window.orderBy("_path").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        rows.groupBy("_path")
-        .count()
-        .select(
-            F.xxhash64("_path").alias("_file"),
-            (F.zeroifnull(F.sum("count").over(before)) + first).alias("_offset"),
-        )
-    )
-    if len(stored.inputFiles()) <= MAX_BROADCAST_FILES:
+    rows = stored.selectExpr("*", "_metadata.file_name AS _name", "_metadata.row_index AS _position")
+    file_key = F.xxhash64("_name")
+    files = rows.groupBy("_name").count().withColumn("_file", file_key).toArrow().sort_by("_name")
+    counts = files["count"].to_numpy()
+    starts = pa.table({"_file": files["_file"], "_start": first + counts.cumsum() - counts})
+    offsets = stored.sparkSession.createDataFrame(starts)
+    if len(starts) <= MAX_BROADCAST_FILES:
         offsets = F.broadcast(offsets)
-    numbered = rows.withColumn("_file", F.xxhash64("_path")).join(offsets, "_file")
-    return numbered.selectExpr(f"_offset + _position AS {column}", *stored.columns)
+    numbered = rows.withColumn("_file", file_key).join(offsets, "_file")
+    return numbered.selectExpr(f"_start + _position AS {column}", *stored.columns)

@@ -2,34 +2,41 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 _MAX_PARTITIONS = 2**31 - 1
+_BYTE_SIZE = re.compile(r"(-?\d+)([kmgtp]?)b?")
+_UNITS = ("", "k", "m", "g", "t", "p")
 
 
-def _sql_settings(spark: SparkSession):
-    return spark._jsparkSession.sessionState().conf()
+def bytes_setting(spark: SparkSession, name: str) -> int:
+    """A size setting of the session, such as `10MB` or `-1`, in bytes."""
+    number, unit = _BYTE_SIZE.fullmatch(spark.conf.get(name).strip().lower()).groups()
+    return int(number) * 1024 ** _UNITS.index(unit)
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's size estimate: close for scans, far too high for the results of joins."""
+    """The planner's size estimate: from file sizes for scans, far too high for the results of joins."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    return estimated_bytes(rows) <= _sql_settings(rows.sparkSession).autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= bytes_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
-    return _sql_settings(spark).numShufflePartitions()
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def partitions_for(rows: DataFrame) -> int:
     """Enough partitions to use every core and to keep each to the size of one file split."""
     spark = rows.sparkSession
-    splits = estimated_bytes(rows) // _sql_settings(spark).filesMaxPartitionBytes() + 1
+    splits = estimated_bytes(rows) // bytes_setting(spark, "spark.sql.files.maxPartitionBytes") + 1
     return min(max(splits, spark.sparkContext.defaultParallelism), _MAX_PARTITIONS)
 
 
@@ -37,5 +44,5 @@ def on_all_cores(rows: DataFrame, *by: str) -> DataFrame:
     """Before costly work on each row, deal out a table too small to be read by every core."""
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    smallest_split = _sql_settings(spark).filesOpenCostInBytes()
+    smallest_split = bytes_setting(spark, "spark.sql.files.openCostInBytes")
     return rows.repartition(cores, *by) if estimated_bytes(rows) < cores * smallest_split else rows

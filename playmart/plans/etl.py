@@ -25,6 +25,7 @@ from playmart.schema import (
     Table,
     fields,
 )
+from playmart.session import side_by_side
 from playmart.sources.field_map import read_field_map
 from playmart.sources.files import JsonFolder
 from playmart.sources.records import parse_events, parse_songs
@@ -130,21 +131,16 @@ class StrictStep:
 def build_strict(warehouse: Warehouse, star: Star, load_id: str) -> list[StrictStep]:
     """Append the star tables in order, up to the first that has a bad row.
 
-    That table and all later ones stay as they were. They are still checked, so that one run shows
-    everything that needs repair.
+    All five are checked before anything is written, so that one run shows everything that needs
+    repair. The failing table and all later ones stay as they were.
     """
-    warehouse.create(*STAR_TABLES, REJECTED_ROWS)
-    steps: list[StrictStep] = []
-    with intake.pending_loads(warehouse, star.checked(*STAR_TABLES)) as futures:
-        for future in futures:
-            load = future.result()
-            violating = load.rejected.count()
-            if any(step.status == "failed" for step in steps):
-                status = "skipped"
-            elif violating:
-                status = "failed"
-            else:
-                load.publish(warehouse, load_id)
-                status = "committed"
-            steps.append(StrictStep(load.table, load.accepted.count() + violating, violating, status))
+    warehouse.create(*STAR_TABLES)
+    checks = [rows.selectExpr("count(*)", "count(reason)") for rows in star.checked(*STAR_TABLES).values()]
+    counts = side_by_side(warehouse.spark, [check.first for check in checks])
+    steps, stopped = [], False
+    for table, (candidates, violating) in zip(STAR_TABLES, counts):
+        status = "skipped" if stopped else "failed" if violating else "committed"
+        stopped = status != "committed"
+        steps.append(StrictStep(table, candidates, violating, status))
+    build(warehouse, star, load_id, tuple(step.table for step in steps if step.status == "committed"))
     return steps

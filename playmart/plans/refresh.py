@@ -41,22 +41,26 @@ def refresh(
     earlier = ~in_load(load_id)
     old = Star(warehouse.read(STAGING_EVENTS, earlier), warehouse.read(STAGING_SONGS, earlier))
     new_plays = match_plays(plays_of(new.events), catalog_entries(warehouse.read(STAGING_SONGS)))
-    facts = new_plays.unionByName(late_matches(old, new.catalog)).distinct()
     dimensions = {table: new.candidates(table) for table in STAR_TABLES if table != SONGPLAYS}
-    return add_missing(warehouse, {SONGPLAYS: facts, **dimensions}, load_id)
+    with scratch.temporary_folder(warehouse.spark) as folder:
+        facts = new_plays.unionByName(_late_matches(old, new.catalog, folder)).distinct()
+        return add_missing(warehouse, {SONGPLAYS: facts, **dimensions}, load_id)
 
 
 def backfill(warehouse: Warehouse, old: Star, new_songs: DataFrame, load_id: str) -> DataFrame:
     """Add and return the facts of earlier plays whose songs were delivered only now."""
-    recovered = late_matches(old, new_songs).distinct()
-    return add_missing(warehouse, {SONGPLAYS: recovered}, load_id)[SONGPLAYS]
+    with scratch.temporary_folder(warehouse.spark) as folder:
+        recovered = _late_matches(old, new_songs, folder).distinct()
+        return add_missing(warehouse, {SONGPLAYS: recovered}, load_id)[SONGPLAYS]
 
 
-def late_matches(old: Star, new_songs: DataFrame) -> DataFrame:
+def _late_matches(old: Star, new_songs: DataFrame, folder: str) -> DataFrame:
     """Match earlier plays with the catalog entries that are really new, not merely sent again."""
     unseen = missing_from(catalog_entries(new_songs), catalog_entries(old.catalog), ENTRY)
     # Their true size decides whether the whole history of plays must be shuffled or only scanned.
-    return match_plays(plays_of(old.events), scratch.materialize(unseen))
+    unseen = scratch.materialize(unseen, folder)
+    # Without any, it need not even be scanned.
+    return match_plays(plays_of(old.events), unseen.limit(0) if unseen.isEmpty() else unseen)
 
 
 def add_missing(

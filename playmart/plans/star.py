@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.functions.clock import calendar_fields, whole_second
-from playmart.operators.joins import lookup
+from playmart.operators.joins import lookup, narrowed_to
 from playmart.operators.repeats import drop_repeats, fingerprinted
 from playmart.schema import (
     ARTISTS,
@@ -66,7 +66,7 @@ def match_plays(plays: DataFrame, entries: DataFrame) -> DataFrame:
     The names give way to the entry's ids, and `ts` to `start_time`. Other columns pass through.
     """
     spread_by = [EVENT_ID] if EVENT_ID in plays.columns else ["ts", "session_id"]
-    matched = lookup(plays, entries, SONG_KEY, spread_by=spread_by)
+    matched = lookup(plays, narrowed_to(entries, plays, SONG_KEY), SONG_KEY, spread_by=spread_by)
     return matched.withColumn("start_time", whole_second("ts")).drop(EVENT_ID, *SONG_KEY, "ts")
 
 

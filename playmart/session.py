@@ -21,25 +21,19 @@ SETTINGS = {
 }
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("playmart").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-@contextmanager
-def changed_settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for one block."""
-    before = {name: spark.conf.get(name) for name in changes}
-    try:
-        for name, value in changes.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+def with_settings(spark: SparkSession, changes: Mapping[str, str | int]) -> SparkSession:
+    """A session like the given one but for some settings, which then reach no other job."""
+    sibling = spark.newSession()
+    inherited = {name: value for name, value in spark.conf.getAll.items() if spark.conf.isModifiable(name)}
+    for name, value in {**inherited, **changes}.items():
+        sibling.conf.set(name, value)
+    return sibling
 
 
 @contextmanager
@@ -52,9 +46,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def in_background(
-    spark: SparkSession, jobs: Iterable[Callable[[], T]]
-) -> Iterator[list[Future[T]]]:
+def in_background(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> Iterator[list[Future[T]]]:
     """Submit independent Spark jobs at once; leaving the block waits for all of them."""
     jobs = list(jobs)
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:

@@ -1,11 +1,4 @@
-"""From delivered files to the text of their records.
-
-A file holds JSON objects without commas between them, each on one line or indented over many. A
-record starts at every line whose first non-blank character is `{`, so a torn record never takes its
-neighbours with it.
-
-Files come from a folder, or from an archive: a table with one row per file.
-"""
+"""Delivered JSON files, from a folder or from an archive: a table with one row per file."""
 
 from __future__ import annotations
 
@@ -15,22 +8,27 @@ import uuid
 from collections.abc import Iterable
 
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from playmart import filesystem
-from playmart.operators.ordered import running_min, running_sum, with_preceding
 from playmart.operators.sizing import on_all_cores, partitions_for
+from playmart.session import with_settings
+from playmart.sources.cutting import cut_bodies, cut_large_files
 
 ARCHIVE_DDL = "path string, arrived_at timestamp_ntz, body string"
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
 # Left to itself, a file stream skips files that are a week older than the newest one.
-ANY_FILE_AGE = "36500d"
+_ANY_FILE_AGE = "36500d"
+# What opening a file costs, in bytes of JSON that could be parsed meanwhile. With Spark's default of
+# megabytes, tasks on tiny files are nearly empty.
+_OPEN_COST_BYTES = 8 * 1024
+# More folders than this on one level are listed by the executors.
+_FOLDERS_LISTED_IN_TURN = 8
 
 _LISTING_DDL = "path string, modificationTime timestamp, length bigint, content binary"
-_OPENS_RECORD = r"[ \t\r]*\{"
-_NOT_BLANK = r"[^ \t\r\n]"
 
 
 def archived_records(archive: DataFrame) -> DataFrame:
@@ -39,50 +37,62 @@ def archived_records(archive: DataFrame) -> DataFrame:
     A file is one row here and cannot be split while reading, however much of the delivery it holds.
     Parsing costs far more than cutting, so the records are dealt out evenly in between.
     """
-    return _cut(archive).repartition(partitions_for(archive), "path", "record_no")
+    return cut_bodies(archive).repartition(partitions_for(archive), "path", "record_no")
 
 
-def _cut(files: DataFrame) -> DataFrame:
-    pieces = F.filter(F.split("body", rf"\n(?={_OPENS_RECORD})"), lambda text: text.rlike(_NOT_BLANK))
-    others = [name for name in files.columns if name != "body"]
-    records = files.select(*others, F.posexplode(pieces).alias("position", "raw_text"))
-    return records.selectExpr(*others, "position + 1 AS record_no", "raw_text")
+def stream_reader(spark: SparkSession, max_files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of landing files that skips none for being old."""
+    reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
+    return reader.option("maxFilesPerTrigger", max_files_per_batch) if max_files_per_batch else reader
 
 
 class JsonFolder:
     """All files at any depth below a root folder, whose paths are reported relative to that root.
 
-    Files up to `whole_file_bytes` are read whole, many to a task, and cut without a shuffle. Larger
-    ones are read line by line by many tasks and put together again record by record.
+    Files up to `whole_file_bytes` are read whole, many to a task. Larger ones are read in blocks, by
+    many tasks each. Like every Spark reader, this skips names that start with `.` or `_`.
     """
 
     def __init__(self, spark: SparkSession, root: str, whole_file_bytes: int = WHOLE_FILE_BYTES):
-        self.spark = spark
         self.root = filesystem.qualified(spark, root).rstrip("/")
         self.whole_file_bytes = whole_file_bytes
+        self._cores = spark.sparkContext.defaultParallelism
+        self._spark = with_settings(
+            spark,
+            {
+                "spark.sql.files.openCostInBytes": _OPEN_COST_BYTES,
+                # Fixed, so that files are split alike in every pass while executors come and go.
+                "spark.sql.files.minPartitionNum": self._cores,
+                "spark.sql.sources.parallelPartitionDiscovery.threshold": _FOLDERS_LISTED_IN_TURN,
+                "spark.sql.sources.parallelPartitionDiscovery.parallelism": self._cores,
+            },
+        )
 
     def records(self) -> DataFrame:
         """The `path`, `record_no` and `raw_text` of every record now in the folder."""
-        return self.records_of(self._files(self.spark.read))
+        return self.records_of(self._files(self._spark.read))
 
     def watch(self, max_files_per_batch: int | None = None) -> DataFrame:
         """A stream of the files that land in the folder; pass its batches to `records_of`."""
-        reader = self.spark.readStream.option("maxFileAge", ANY_FILE_AGE)
-        if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        return self._files(reader)
+        return self._files(stream_reader(self._spark, max_files_per_batch))
 
     def records_of(self, files: DataFrame) -> DataFrame:
         """The records of some of the folder's files."""
-        large = [row.path for row in files.where("is_large").select("path").collect()]
-        small = files.where("NOT is_large").select("path", "body")
-        # Spark counts megabytes for opening a file, which leaves tasks on tiny files nearly empty.
-        records = _cut(small.coalesce(partitions_for(files)))
+        is_large = f"length > {self.whole_file_bytes}"
+        large, uneven = files.selectExpr(
+            f"collect_list(path) FILTER (WHERE {is_large})",
+            f"max(length) FILTER (WHERE NOT {is_large}) > sum(length) / {self._cores}",
+        ).first()
+        records = cut_bodies(files.where(f"NOT {is_large}").select("path", "body"))
+        if uneven:
+            # One file is more than a core's share of the parsing, which only a small delivery allows.
+            records = records.repartition(self._cores, "path", "record_no")
         if large:
-            records = records.unionByName(self._records_by_line(large))
+            records = records.unionByName(cut_large_files(self._spark, large))
         return records.withColumn("path", F.substr("path", F.lit(len(self.root) + 2)))
 
-    def _files(self, reader) -> DataFrame:
+    def _files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        """Each file's `path` and `length`, and its `body` unless it is large."""
         listing = (
             reader.format("binaryFile")
             .schema(_LISTING_DDL)
@@ -91,35 +101,8 @@ class JsonFolder:
         )
         small = listing.where(f"length <= {self.whole_file_bytes}")
         large = listing.where(f"length > {self.whole_file_bytes}")
-        return small.selectExpr("path", "false AS is_large", "string(content) AS body").union(
-            large.selectExpr("path", "true", "NULL")
-        )
-
-    def _records_by_line(self, locations: list[str]) -> DataFrame:
-        text = self.spark.read.text([filesystem.literal(path) for path in locations], lineSep="\n")
-        lines = text.select(
-            F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))").alias("path"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("line"),
-            F.col("value").rlike(rf"\A{_OPENS_RECORD}").cast("int").alias("opens"),
-            "value",
-        )
-        filled_line = F.when(F.col("value").rlike(_NOT_BLANK), F.struct("block", "line", "opens"))
-        placed = with_preceding(
-            lines,
-            {"opened": running_sum("opens"), "first_filled": running_min(filled_line)},
-            keys=["path"],
-            order=["line"],
-            slices=[F.col("block")],
-        )
-        # Text before the first `{` is a record of its own; blank lines before it belong to none.
-        stray_text = 1 - F.coalesce("first_filled", filled_line)["opens"]
-        record_no = (F.col("opened") + F.col("opens") + stray_text).cast("int")
-        in_order = F.array_sort(F.collect_list(F.struct("block", "line", "value")))
-        return (
-            placed.groupBy("path", record_no.alias("record_no"))
-            .agg(F.array_join(in_order["value"], "\n").alias("raw_text"))
-            .where("record_no IS NOT NULL")
+        return small.selectExpr("path", "length", "string(content) AS body").union(
+            large.selectExpr("path", "length", "NULL")
         )
 
 

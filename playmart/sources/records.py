@@ -38,24 +38,26 @@ def accepted(parsed: DataFrame) -> DataFrame:
 
 def _parse(records: DataFrame, table: Table, keys: Sequence[str], source: str) -> DataFrame:
     """Add the table's columns, `source`, `reason` and `column_name`; only rejects keep their text."""
-    written = {field: f"_values[{no}]" for no, field in enumerate(table.value_fields)}
     # Filters do not move below a generator, so each record is parsed once whatever is asked of it.
     values = F.explode(F.array(object_values(F.col("raw_text"), keys)))
+    written = {field: f"_values[{no}]" for no, field in enumerate(table.value_fields)}
+    faults = ", ".join(f"IF({_unfit(field, text)}, '{field.name}', NULL)" for field, text in written.items())
+    # With CASE instead of array_compact, Spark fuses all these checks into one method that is too
+    # long for the JVM to compile, and they run several times slower.
     typed = records.withColumn("_values", values).selectExpr(
-        "*", *[f"{_typed(field, text)} AS {field.name}" for field, text in written.items()]
+        *records.columns,
+        *[f"{_typed(field, text)} AS {field.name}" for field, text in written.items()],
+        f"get(array_compact(array({faults})), 0) AS column_name",
+        "_values IS NULL AS _malformed",
     )
-    faults = " ".join(f"WHEN {_unfit(field, text)} THEN '{field.name}'" for field, text in written.items())
     text_columns = ", ".join(f"'{field.name}'" for field in written if field.type == "string")
-    judged = typed.selectExpr("*", f"CASE {faults} END AS column_name").selectExpr(
-        "*",
-        f"""CASE WHEN _values IS NULL THEN 'malformed'
+    return typed.selectExpr(
+        "* EXCEPT (_malformed, raw_text)",
+        f"""CASE WHEN _malformed THEN 'malformed'
                  WHEN column_name IN ({text_columns}) THEN 'too_wide'
                  WHEN column_name IS NOT NULL THEN 'bad_type' END AS reason""",
-    )
-    return judged.selectExpr(
-        "* EXCEPT (_values, raw_text)",
         f"'{source}' AS source",
-        r"IF(reason IS NULL, NULL, btrim(raw_text, ' \t\r\n')) AS raw_text",
+        r"IF(_malformed OR column_name IS NOT NULL, btrim(raw_text, ' \t\r\n'), NULL) AS raw_text",
     )
 
 
@@ -72,4 +74,4 @@ def _typed(field: Field, text: str) -> str:
 def _unfit(field: Field, text: str) -> str:
     if field.type == "string":
         return f"octet_length({text}) > {field.width}"
-    return f"{text} <> '' AND {field.name} IS NULL"
+    return f"{_typed(field, text)} IS NULL AND {text} <> ''"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.clock import HOUR_MS, MINUTE_MS, whole_second
@@ -14,7 +14,7 @@ from playmart.operators.ranking import top_per_key
 from playmart.operators.repeats import FINGERPRINT, fingerprinted
 from playmart.plans.star import EVENT_ID, IS_ERROR, IS_PLAY, SONG_KEY
 from playmart.schema import Table, fields
-from playmart.streaming.job import StreamJob
+from playmart.streaming.job import EventJob
 from playmart.warehouse import Warehouse
 from playmart.warehouse.pruning import around, covering, days_of, in_months, since
 
@@ -88,7 +88,7 @@ def _periods(rows: DataFrame, start: Column) -> DataFrame:
     return F.broadcast(rows.select(start).distinct())
 
 
-class HourlyActivity(StreamJob):
+class HourlyActivity(EventJob):
     """Counts distinct events, plays, errors and listeners for each hour and subscription level."""
 
     name = "hourly_activity"
@@ -119,7 +119,7 @@ class HourlyActivity(StreamJob):
         return self.warehouse.read(HOURLY_ACTIVITY)
 
 
-class TrendingSongs(StreamJob):
+class TrendingSongs(EventJob):
     """Keeps the top ten songs of each 24-hour window, with a new window every six hours.
 
     Plays are counted once per six-hour step; a chart is the sum of its four steps.
@@ -155,7 +155,7 @@ class TrendingSongs(StreamJob):
         return self.warehouse.read(TRENDING_SONGS)
 
 
-class ListeningVisits(StreamJob):
+class ListeningVisits(EventJob):
     """Groups each listener's events into visits, which end after more than 30 idle minutes.
 
     A batch writes only the visits it changes, and cancels those that they replace.

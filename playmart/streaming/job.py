@@ -8,26 +8,39 @@ from contextlib import nullcontext
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from playmart import filesystem
-from playmart.schema import Table
-from playmart.session import cached, changed_settings
-from playmart.sources.files import ANY_FILE_AGE
+from playmart.schema import STAGING_EVENTS, Table
+from playmart.session import cached
+from playmart.sources.files import stream_reader
 from playmart.warehouse import Warehouse
 
 _STARTED = "_STARTED-"
 
 
-def parquet_stream(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+def parquet_stream(
+    spark: SparkSession, folder: str, schema: StructType | str, max_files_per_batch: int | None = None
+) -> DataFrame:
     """The rows of the Parquet files that land at any depth below a folder."""
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
-    return reader.parquet(filesystem.literal(folder))
+    reader = stream_reader(spark, max_files_per_batch).schema(schema)
+    return reader.parquet(filesystem.literal(folder), recursiveFileLookup=True)
+
+
+def both_feeds(log_files: DataFrame, song_files: DataFrame) -> DataFrame:
+    """Two streams of files as one, told apart by `is_log`, so that they advance together."""
+    logs = log_files.withColumn("is_log", F.lit(True))
+    return logs.unionByName(song_files.withColumn("is_log", F.lit(False)))
 
 
 class StreamJob(ABC):
-    """A restartable job that folds a stream into warehouse tables, one micro-batch at a time."""
+    """A restartable job that folds a stream into warehouse tables, one micro-batch at a time.
+
+    A job names itself and the `tables` it writes. One that reads each batch only once or twice turns
+    `caches_batches` off.
+    """
 
     name: ClassVar[str]
     tables: ClassVar[tuple[Table, ...]]
@@ -50,13 +63,7 @@ class StreamJob(ABC):
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(on_batch)
-        # A query keeps the settings that it started with.
-        with changed_settings(stream.sparkSession, self.settings()):
-            return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-
-    def settings(self) -> dict[str, str]:
-        """Session settings that apply to this job alone."""
-        return {}
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Transform the stream before it is cut into batches; filters here reach the source."""
@@ -71,6 +78,17 @@ class StreamJob(ABC):
         """The job's output so far."""
 
 
+class EventJob(StreamJob):
+    """A job whose stream is of staged events, of which it reads the given `columns`."""
+
+    columns: ClassVar[tuple[str, ...]] = tuple(STAGING_EVENTS.columns)
+
+    def watch(self, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
+        """The job's stream, from a folder in which Parquet files of events land."""
+        events = parquet_stream(self.warehouse.spark, folder, STAGING_EVENTS.ddl, max_files_per_batch)
+        return events.select(*self.columns)
+
+
 def batch_number(load_id: str) -> int:
     """The number, from 0, of the micro-batch that a load id stands for."""
     return int(load_id.rpartition("-")[2])

@@ -1,21 +1,30 @@
-"""Continuous intake: log files as they land, and late events set aside."""
+"""Continuous intake: files as they land, and late events set aside."""
 
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.clock import HOUR_MS
+from playmart.operators.joins import union_all
 from playmart.operators.ordered import running_max, with_preceding
+from playmart.plans import summaries
+from playmart.plans.refresh import refresh
 from playmart.plans.star import EVENT_ID
-from playmart.schema import LOAD_ERRORS, STAGING_EVENTS, Table, fields
-from playmart.session import cached, side_by_side
+from playmart.schema import (
+    CORE_TABLES,
+    LOAD_ERRORS,
+    QUARANTINE_TABLES,
+    STAGING_EVENTS,
+    STAGING_SONGS,
+    Table,
+    fields,
+)
 from playmart.sources.files import JsonFolder
-from playmart.sources.records import parse_events
-from playmart.streaming.job import StreamJob
+from playmart.sources.records import parse_events, parse_songs
+from playmart.streaming.job import EventJob, StreamJob
 from playmart.warehouse import Warehouse, intake
 from playmart.warehouse.pruning import in_load
 
@@ -23,8 +32,12 @@ LOGGED_EVENTS = Table("logged_events", fields(path="string", record_no="int") +
 
 TIMELY_EVENTS = replace(STAGING_EVENTS, name="timely_events")
 LATE_EVENTS = Table("late_events", STAGING_EVENTS.fields + fields(newest_ts="bigint", late_by_ms="bigint"))
+# One row per batch: the greatest id and time of all events routed up to then.
 ROUTING_MARKS = Table("routing_marks", fields(last_id="bigint", newest_ts="bigint"))
 
+# Ids are unique, so no window over these slices sees more than 2^26 rows, however the ids are spaced.
+_ID_SLICE_BITS = (13, 38)
+
 
 class LogLoader(StreamJob):
     """Loads each file of a watched folder exactly once. The stream is `folder.watch()`."""
@@ -37,11 +50,6 @@ class LogLoader(StreamJob):
         self.folder = folder
         self.field_map = field_map
 
-    def settings(self) -> dict[str, str]:
-        """Look a batch's files up with one task per core instead of one per file."""
-        cores = self.warehouse.spark.sparkContext.defaultParallelism
-        return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
-
     def apply(self, batch: DataFrame, load_id: str) -> None:
         records = parse_events(self.folder.records_of(batch), self.field_map)
         intake.store(self.warehouse, {LOGGED_EVENTS: records}, load_id)
@@ -50,7 +58,33 @@ class LogLoader(StreamJob):
         return self.warehouse.read(LOGGED_EVENTS)
 
 
-class LateEventRouter(StreamJob):
+class StarRefresher(StreamJob):
+    """The whole job, run continuously: new log and song files are staged and the star is refreshed.
+
+    The stream is `both_feeds` of the two watched folders.
+    """
+
+    name = "star_refresher"
+    tables = (*CORE_TABLES, *QUARANTINE_TABLES)
+
+    def __init__(self, warehouse: Warehouse, logs: JsonFolder, songs: JsonFolder, field_map: list[str]):
+        super().__init__(warehouse)
+        self.logs = logs
+        self.songs = songs
+        self.field_map = field_map
+
+    def apply(self, batch: DataFrame, load_id: str) -> None:
+        delivery = {
+            STAGING_EVENTS: parse_events(self.logs.records_of(batch.where("is_log")), self.field_map),
+            STAGING_SONGS: parse_songs(self.songs.records_of(batch.where("NOT is_log"))),
+        }
+        refresh(self.warehouse, delivery, load_id)
+
+    def result(self) -> DataFrame:
+        return summaries.table_counts(self.warehouse, CORE_TABLES, "row_count", "distinct_rows")
+
+
+class LateEventRouter(EventJob):
     """Sends events that lag behind the newest earlier event to a side table, and the rest on.
 
     Events must come in the order of their ids. Unlike a watermark, which moves only between batches,
@@ -66,28 +100,31 @@ class LateEventRouter(StreamJob):
         self.tolerance_ms = tolerance_ms
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
-        marks = self.warehouse.read(ROUTING_MARKS, ~in_load(load_id))
-        last_id, newest_ts = marks.agg(F.max("last_id"), F.max("newest_ts")).first()
-        with cached(_with_delay(batch, newest_ts)) as events:
-            if last_id is not None and not events.where(f"{EVENT_ID} <= {last_id}").isEmpty():
-                raise ValueError(f"events came out of order: ids up to {last_id} were routed already")
-            is_late = F.expr(f"(late_by_ms > {self.tolerance_ms}) IS TRUE")
-            routed = {
-                LATE_EVENTS: events.where(is_late),
-                TIMELY_EVENTS: events.where(~is_late),
-                ROUTING_MARKS: events.selectExpr(f"max({EVENT_ID}) AS last_id", "max(ts) AS newest_ts"),
-            }
-            appends = [partial(self.warehouse.append, *part, load_id) for part in routed.items()]
-            side_by_side(self.warehouse.spark, appends)
+        warehouse = self.warehouse
+        earlier = [load for load in warehouse.loads(ROUTING_MARKS) if load != load_id]
+        mark = warehouse.read(ROUTING_MARKS, in_load(*earlier[-1:]))
+        if not warehouse.has_load(TIMELY_EVENTS, load_id):
+            timely, late = warehouse.draft(TIMELY_EVENTS, load_id), warehouse.draft(LATE_EVENTS, load_id)
+            events = _with_delay(batch, *(mark.first() or (None, None)))
+            timely.write_split(events, late, f"late_by_ms > {self.tolerance_ms}")
+            warehouse.commit(late, timely)
+        routed = union_all(
+            warehouse.read(table, in_load(load_id)).select(EVENT_ID, "ts")
+            for table in (TIMELY_EVENTS, LATE_EVENTS)
+        )
+        reached = mark.union(routed).selectExpr("max(last_id) AS last_id", "max(newest_ts) AS newest_ts")
+        warehouse.append(ROUTING_MARKS, reached, load_id)
 
     def result(self) -> DataFrame:
         return self.warehouse.read(LATE_EVENTS)
 
 
-def _with_delay(events: DataFrame, newest_before: int | None) -> DataFrame:
+def _with_delay(events: DataFrame, last_id: int | None, newest_before: int | None) -> DataFrame:
     """Add `newest_ts`, the greatest time of any smaller id, and the event's `late_by_ms` behind it."""
-    # Ids are unique, so no window sees more than 2^24 rows, however the ids are spaced.
-    slices = [F.shiftright(EVENT_ID, bits) for bits in (16, 40)]
-    compared = with_preceding(events, {"newest_ts": running_max("ts")}, keys=[], order=[EVENT_ID], slices=slices)
+    refusal = F.raise_error(f"events came out of order: ids up to {last_id} were routed already")
+    slices = [F.shiftright(EVENT_ID, bits) for bits in _ID_SLICE_BITS]
+    totals = {"newest_ts": running_max("ts")}
+    compared = with_preceding(events, totals, keys=[], order=[EVENT_ID], slices=slices)
     newest_ts = F.greatest("newest_ts", F.lit(newest_before))
-    return compared.withColumns({"newest_ts": newest_ts, "late_by_ms": newest_ts - F.col("ts")})
+    delay = F.when(F.col(EVENT_ID) <= last_id, refusal).otherwise(newest_ts - F.col("ts"))
+    return compared.withColumns({"newest_ts": newest_ts, "late_by_ms": delay})

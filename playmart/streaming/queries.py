@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart import scratch
@@ -12,25 +15,30 @@ from playmart.schema import SONGPLAYS
 from playmart.sources.dataset import Dataset
 from playmart.sources.files import JsonFolder, unpack_archive
 from playmart.streaming.activity import HourlyActivity, ListeningVisits, TrendingSongs
-from playmart.streaming.job import StreamJob
-from playmart.streaming.loading import LateEventRouter, LogLoader
-from playmart.streaming.replay import delivery_number, replay, run_deliveries
-from playmart.streaming.star import PlaysAwaitingSongs, SongplayStream, UserStream, both_feeds
+from playmart.streaming.job import EventJob, StreamJob, both_feeds
+from playmart.streaming.loading import LateEventRouter, LogLoader, StarRefresher
+from playmart.streaming.replay import delivery_filters, replay, run_deliveries
+from playmart.streaming.star import PlaysAwaitingSongs, SongplayStream, UserStream
 from playmart.warehouse import Warehouse
 
 
 def stream_load_event_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load log files as they land in their year and month folders, each exactly once."""
     data = Dataset(spark, data_dir)
-    delivery = delivery_number([data.log_files], epoch_millis("arrived_at"))
     with scratch.temporary_folder(spark) as root:
+        logs = JsonFolder(spark, root)
+        job = LogLoader(Warehouse.in_scratch(spark), logs, data.field_map)
+        return _replay_files(job, logs.watch(), {logs: data.log_files})
 
-        def land(no: int) -> None:
-            unpack_archive(data.log_files.where(delivery == no), root)
 
-        folder = JsonFolder(spark, root)
-        job = LogLoader(Warehouse.in_scratch(spark), folder, data.field_map)
-        return run_deliveries(job, folder.watch(), land)
+def stream_refresh_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep all seven tables current as log and song files land, and count their rows."""
+    data = Dataset(spark, data_dir)
+    with scratch.temporary_folder(spark) as log_root, scratch.temporary_folder(spark) as song_root:
+        logs, songs = JsonFolder(spark, log_root), JsonFolder(spark, song_root)
+        job = StarRefresher(Warehouse.in_scratch(spark), logs, songs, data.field_map)
+        stream = both_feeds(logs.watch(), songs.watch())
+        return _replay_files(job, stream, {logs: data.log_files, songs: data.song_files})
 
 
 def stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,5 +80,17 @@ def stream_late_event_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     return late.select(EVENT_ID, "user_id", "page", "ts", "newest_ts", "late_by_ms")
 
 
-def _replay_events(job: StreamJob, data_dir: str) -> DataFrame:
-    return replay(job, [Dataset(job.warehouse.spark, data_dir).events], F.col(EVENT_ID))
+def _replay_events(job: EventJob, data_dir: str) -> DataFrame:
+    events = Dataset(job.warehouse.spark, data_dir).events
+    return replay(job, [events.select(*job.columns)], F.col(EVENT_ID))
+
+
+def _replay_files(job: StreamJob, stream: DataFrame, archives: Mapping[JsonFolder, DataFrame]) -> DataFrame:
+    """Unpack archived files into the watched folders in the order of their arrival."""
+
+    def land(delivery: Column) -> None:
+        for folder, archive in archives.items():
+            unpack_archive(archive.where(delivery), folder.root)
+
+    deliveries = delivery_filters(list(archives.values()), epoch_millis("arrived_at"))
+    return run_deliveries(job, stream, [partial(land, delivery) for delivery in deliveries])

@@ -3,25 +3,33 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart import filesystem, scratch
 from playmart.operators.joins import union_all
+from playmart.session import in_background
 from playmart.streaming.job import StreamJob, parquet_stream
 
 DELIVERIES = 3
 
-# Small row groups let many tasks read a delivery that came in few files.
-_ROW_GROUP_BYTES = 4 * 1024 * 1024
+# A delivery is read once and whole, so dictionaries and statistics would not repay their cost. Small
+# row groups let many tasks read one that came in few files.
+_FEED_OPTIONS = {
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.block.size": str(4 * 1024 * 1024),
+}
 
 
-def delivery_number(tables: Sequence[DataFrame], order: Column, deliveries: int = DELIVERIES) -> Column:
-    """Each row's delivery, from 0: runs of about equal size along a non-null, whole number."""
+def delivery_filters(tables: Sequence[DataFrame], order: Column, count: int = DELIVERIES) -> list[Column]:
+    """One filter per delivery: runs of about equal size along a non-null, whole number."""
     positions = union_all(table.select(order.alias("position")) for table in tables)
-    cuts = positions.approxQuantile("position", [no / deliveries for no in range(1, deliveries)], 0.01)
-    return sum(((order > int(cut)).cast("int") for cut in cuts), F.lit(0))
+    cuts = positions.approxQuantile("position", [no / count for no in range(1, count)], 0.01)
+    beyond = [F.lit(True), *[order > int(cut) for cut in cuts], F.lit(False)]
+    return [begun & ~ended for begun, ended in zip(beyond, beyond[1:])]
 
 
 def replay(
@@ -33,29 +41,31 @@ def replay(
 ) -> DataFrame:
     """Deliver tables in `order` as Parquet file streams, which `combine` makes the job's input."""
     spark = job.warehouse.spark
-    delivery = delivery_number(tables, order, deliveries)
+    filters = delivery_filters(tables, order, deliveries)
     with scratch.temporary_folder(spark) as folder:
-        feeds = [f"{folder}/{no}" for no in range(len(tables))]
-        for table, feed in zip(tables, feeds):
-            writer = table.withColumn("delivery", delivery).write.partitionBy("delivery")
-            writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(f"{feed}/waiting")
+        feeds = {f"{folder}/{no}": table for no, table in enumerate(tables)}
+        for feed in feeds:
             filesystem.make_folder(spark, f"{feed}/landed")
+        streams = [parquet_stream(spark, f"{feed}/landed", table.schema) for feed, table in feeds.items()]
 
-        def land(no: int) -> None:
-            for feed in feeds:
-                for name in filesystem.find(spark, f"{feed}/waiting", f"delivery={no}"):
-                    filesystem.rename(spark, f"{feed}/waiting/{name}", f"{feed}/landed/{no}")
+        def pack(no: int) -> None:
+            for feed, table in feeds.items():
+                table.where(filters[no]).write.options(**_FEED_OPTIONS).parquet(f"{feed}/waiting/{no}")
 
-        streams = [parquet_stream(spark, f"{feed}/landed", t.schema) for t, feed in zip(tables, feeds)]
-        return run_deliveries(job, combine(*streams), land, deliveries)
+        with in_background(spark, [partial(pack, no) for no in range(len(filters))]) as packed:
 
+            def land(no: int) -> None:
+                packed[no].result()
+                for feed in feeds:
+                    filesystem.rename(spark, f"{feed}/waiting/{no}", f"{feed}/landed/{no}")
 
-def run_deliveries(
-    job: StreamJob, stream: DataFrame, land: Callable[[int], object], deliveries: int = DELIVERIES
-) -> DataFrame:
-    """Land each delivery, restart the job from its checkpoint to catch up, and return its result."""
+            return run_deliveries(job, combine(*streams), [partial(land, no) for no in range(len(filters))])
+
+
+def run_deliveries(job: StreamJob, stream: DataFrame, landings: Sequence[Callable[[], object]]) -> DataFrame:
+    """After each landing, restart the job from its checkpoint to catch up; return its result."""
     with scratch.temporary_folder(job.warehouse.spark) as checkpoint:
-        for no in range(deliveries):
-            land(no)
+        for land in landings:
+            land()
             job.start(stream, checkpoint).awaitTermination()
     return job.result()

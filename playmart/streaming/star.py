@@ -33,7 +33,7 @@ from playmart.schema import (
 )
 from playmart.sources.files import archived_records
 from playmart.sources.records import parse_events, parse_songs
-from playmart.streaming.job import StreamJob, batch_number
+from playmart.streaming.job import EventJob, StreamJob, batch_number
 from playmart.warehouse import Warehouse, intake
 from playmart.warehouse.pruning import in_load
 
@@ -52,11 +52,13 @@ USER_SNAPSHOT = Table("user_snapshot", _LISTENER_FIELDS, primary_key="user_id")
 USER_CHANGES = Table("user_changes", _LISTENER_FIELDS)
 
 
-class SongplayStream(StreamJob):
+class SongplayStream(EventJob):
     """Appends the facts of streamed events to `songplays`, each once, against a stored catalog."""
 
     name = "songplays"
     tables = (SONGPLAYS, REJECTED_ROWS)
+    columns = (EVENT_ID, "page", *PLAY_COLUMNS)
+    caches_batches = False
 
     def __init__(self, warehouse: Warehouse, catalog: DataFrame):
         super().__init__(warehouse)
@@ -72,11 +74,6 @@ class SongplayStream(StreamJob):
         return self.warehouse.read(SONGPLAYS)
 
 
-def both_feeds(log_files: DataFrame, song_files: DataFrame) -> DataFrame:
-    """Join two streams of archived files into one query, so that they advance together."""
-    return log_files.selectExpr("*", "true AS is_log").unionByName(song_files.selectExpr("*", "false AS is_log"))
-
-
 class PlaysAwaitingSongs(StreamJob):
     """Makes a play a fact as soon as both it and its song have arrived, however far apart.
 
@@ -101,13 +98,17 @@ class PlaysAwaitingSongs(StreamJob):
         new = intake.store(self.warehouse, delivered, load_id)
         earlier = partial(self.warehouse.read, where=~in_load(load_id))
 
-        known = catalog_entries(self.catalog).unionByName(_first_arrivals(earlier(ARRIVED_SONGS)), True)
-        unseen = scratch.materialize(missing_from(_first_arrivals(new[ARRIVED_SONGS]), known, ENTRY))
-        of_new_plays = match_plays(new[ARRIVED_PLAYS], known.union(unseen))
-        of_waiting_plays = match_plays(earlier(ARRIVED_PLAYS), unseen)
-        ready_at = F.expr("min(greatest(arrived_at, known_at)) AS ready_at")
-        facts = of_new_plays.union(of_waiting_plays).groupBy(*SONGPLAYS.value_columns).agg(ready_at)
-        add_missing(self.warehouse, {READY_SONGPLAYS: facts}, load_id, ignoring=("ready_at",))
+        known = catalog_entries(self.catalog).unionByName(
+            _first_arrivals(earlier(ARRIVED_SONGS)), allowMissingColumns=True
+        )
+        with scratch.temporary_folder(self.warehouse.spark) as folder:
+            unseen = missing_from(_first_arrivals(new[ARRIVED_SONGS]), known, ENTRY)
+            unseen = scratch.materialize(unseen, folder)
+            of_new_plays = match_plays(new[ARRIVED_PLAYS], known.union(unseen))
+            of_waiting_plays = match_plays(earlier(ARRIVED_PLAYS), unseen)
+            ready_at = F.expr("min(greatest(arrived_at, known_at)) AS ready_at")
+            facts = of_new_plays.union(of_waiting_plays).groupBy(*SONGPLAYS.value_columns).agg(ready_at)
+            add_missing(self.warehouse, {READY_SONGPLAYS: facts}, load_id, ignoring=("ready_at",))
 
     def result(self) -> DataFrame:
         return self.warehouse.read(READY_SONGPLAYS)
@@ -118,7 +119,7 @@ def _first_arrivals(songs: DataFrame) -> DataFrame:
     return entries.groupBy(*ENTRY).agg(F.min("arrived_at").alias("known_at"))
 
 
-class UserStream(StreamJob):
+class UserStream(EventJob):
     """Keeps one row per listener: their latest play's name and level, and their first and last time.
 
     Spark's state store holds one entry per listener and passes on those that a batch touches. Only
@@ -128,6 +129,7 @@ class UserStream(StreamJob):
 
     name = "users"
     tables = (USER_SNAPSHOT, USER_CHANGES)
+    columns = (EVENT_ID, "page", "ts", *USERS.columns)
     caches_batches = False
 
     def __init__(self, warehouse: Warehouse, fold_every: int = 100):

@@ -1,8 +1,9 @@
 """Parquet tables in the Spark catalog whose writes are complete or without effect.
 
 Every write goes to a new folder, `<location>/<table>/<load id>/<write time>/`, and becomes visible
-only when the finished folder is registered in the catalog. Files are never changed afterwards, so
-readers, retried tasks and stopped jobs cannot disturb each other. A table has one writer at a time.
+only when the finished folder is added to the table as a partition. Files are never changed
+afterwards, so readers, retried tasks and stopped jobs cannot disturb each other. A table has one
+writer at a time.
 """
 
 from __future__ import annotations
@@ -13,15 +14,15 @@ import re
 import time
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from playmart import filesystem, scratch
 from playmart.schema import Table
+from playmart.warehouse.drafts import Draft
 from playmart.warehouse.pruning import in_load
 
 log = logging.getLogger(__name__)
 
-_COMPLETE = "_COMPLETE"
+_COMMITTED = "_COMMITTED"
 _DROPPED = "_DROPPED-"
 _SNAPSHOT = "snapshot"
 _LOAD_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
@@ -60,7 +61,7 @@ class Warehouse:
         """Create the tables that are absent.
 
         Without a metastore the catalog ends with the session. A table that an earlier session left
-        at this location is then attached again, as an external table, with its finished writes.
+        at this location is then attached again, as an external table, with its committed writes.
         """
         for table in tables:
             if self.spark.catalog.tableExists(self.name_of(table)):
@@ -75,8 +76,8 @@ class Warehouse:
                 self.spark.sql(statement)
                 continue
             self.spark.sql(f"{statement} LOCATION :folder", {"folder": self._folder(table)})
-            for load_id, written_at in self._finished_writes(table):
-                self._register(table, load_id, written_at)
+            for write in self._committed(table):
+                self._add_partitions(write)
 
     def drop(self, *tables: Table) -> None:
         """Drop the tables that are present.
@@ -92,80 +93,104 @@ class Warehouse:
 
     def read(self, table: Table, where: Column | str | None = None) -> DataFrame:
         """Read a table's declared columns. `where` may also use the other ones; see `pruning`."""
-        rows = self.spark.table(self.name_of(table))
+        # Only a filter on the partitions makes the planner take the table's size from its files.
+        rows = self.spark.table(self.name_of(table)).where("load_id IS NOT NULL")
         return (rows if where is None else rows.where(where)).select(*table.columns)
 
+    def loads(self, table: Table) -> list[str]:
+        """The ids of the loads appended to a table, oldest first."""
+        return [write.load_id for write in self._committed(table)]
+
     def has_load(self, table: Table, load_id: str) -> bool:
-        """Whether a load has been written in full."""
-        return bool(self._finished_writes(table, load_id))
+        """Whether a load was committed. If a stop cut that commit short, this finishes it."""
+        writes = self._committed(table, _checked(load_id))
+        for write in writes:
+            self._add_partitions(write)
+        return bool(writes)
 
     def next_id(self, table: Table) -> int:
-        """The first unused surrogate id: one above the greatest, or 0."""
-        if not self.spark.sql(f"SHOW PARTITIONS {self.name_of(table)}").head():
-            return 0
-        return self.read(table).selectExpr(f"coalesce(max({table.identity}) + 1, 0)").first()[0]
+        """The first unused surrogate id. Ids rise from load to load, so the newest rows tell."""
+        for load_id in reversed(self.loads(table)):
+            greatest = self.read(table, in_load(load_id)).selectExpr(f"max({table.identity})").first()[0]
+            if greatest is not None:
+                return greatest + 1
+        return 0
 
     def append(self, table: Table, rows: DataFrame, load_id: str) -> DataFrame:
         """Append rows by column name as one load, and return that load as stored.
 
         A load is stored at most once: repeating a `load_id` keeps the first rows and computes
-        nothing. That makes restarted jobs and replayed micro-batches harmless.
+        nothing. That makes restarted jobs and replayed micro-batches harmless. Rows that bring their
+        own surrogate ids must start at `next_id` or above.
         """
-        if not _LOAD_ID.fullmatch(load_id) or load_id == _SNAPSHOT:
-            raise ValueError(f"not a load id: {load_id!r}")
-        finished = self._finished_writes(table, load_id)
-        written_at = finished[0][1] if finished else self._write(table, rows, load_id)
-        self._register(table, load_id, written_at)
+        if not self.has_load(table, load_id):
+            draft = self.draft(table, load_id)
+            draft.write(rows)
+            self.commit(draft)
         return self.read(table, in_load(load_id))
 
+    def draft(self, table: Table, load_id: str) -> Draft:
+        """A new folder for a load, for callers that write now and `commit` later."""
+        return self._new_write(table, _checked(load_id))
+
+    def commit(self, *drafts: Draft) -> None:
+        """Make written drafts visible, in order. One whose load is stored already has no effect."""
+        for draft in drafts:
+            if not self.has_load(draft.table, draft.load_id):
+                self._publish(draft)
+
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Swap in new contents, which may be computed from the old, for a table not appended to.
 
         Of a table with a clock, only the months that `rows` touch are replaced, each on its own.
         """
-        self._register(table, _SNAPSHOT, self._write(table, rows, _SNAPSHOT))
+        draft = self._new_write(table, _SNAPSHOT)
+        draft.write(rows)
+        self._publish(draft)
 
     def _folder(self, table: Table, *below: str) -> str:
         return "/".join((self.location, table.name, *below))
 
-    def _write(self, table: Table, rows: DataFrame, load_id: str) -> str:
-        written_at = str(time.time_ns())
-        folder = self._folder(table, load_id, written_at)
-        columns = [f"CAST(`{f.name}` AS {f.type}) AS `{f.name}`" for f in table.fields]
-        months = ["year", "month"] if table.clock else []
-        if table.clock:
-            columns += [f"CAST({table.clock} AS DATE) AS day"]
-            columns += [f"{unit}({table.clock}) AS {unit}" for unit in months]
-        rows = rows.selectExpr(*columns)
-        if sort_key := table.sort_key or table.clock:
-            rows = rows.sortWithinPartitions(*months, F.asc_nulls_last(sort_key))
-        rows.write.partitionBy(months).parquet(folder)
-        filesystem.touch(self.spark, f"{folder}/{_COMPLETE}")
-        return written_at
-
-    def _finished_writes(self, table: Table, load_id: str = "*") -> list[tuple[str, str]]:
-        """The (load id, write time) of the writes finished since the last drop, oldest first."""
+    def _new_write(self, table: Table, load_id: str) -> Draft:
+        return Draft(table, load_id, self._folder(table, load_id, str(time.time_ns())))
+
+    def _publish(self, draft: Draft) -> None:
+        filesystem.touch(self.spark, f"{draft.folder}/{_COMMITTED}")
+        self._add_partitions(draft)
+        log.info("stored %s, load %s", draft.table.name, draft.load_id)
+
+    def _committed(self, table: Table, load_id: str = "*") -> list[Draft]:
+        """The writes committed since the last drop, oldest first."""
         folder = self._folder(table)
-        drops = filesystem.find(self.spark, folder, f"{_DROPPED}*")
+        markers = filesystem.find(self.spark, folder, f"{load_id}/*/{_COMMITTED}")
+        drops = filesystem.find(self.spark, folder, f"{_DROPPED}*") if markers else []
         dropped_at = drops[-1].removeprefix(_DROPPED) if drops else ""
-        markers = filesystem.find(self.spark, folder, f"{load_id}/*/{_COMPLETE}")
         writes = sorted((at, load) for load, at, _ in (marker.split("/") for marker in markers))
-        return [(load, at) for at, load in writes if at > dropped_at]
-
-    def _register(self, table: Table, load_id: str, written_at: str) -> None:
-        folder = self._folder(table, load_id, written_at)
-        partitions = {f"load_id = '{load_id}'": folder}
-        if table.clock:
-            partitions = {
-                f"load_id = '{load_id}', {month.replace('/', ', ')}": f"{folder}/{month}"
-                for month in filesystem.find(self.spark, folder, "year=*/month=*")
-            }
+        return [Draft(table, load, self._folder(table, load, at)) for at, load in writes if at > dropped_at]
+
+    def _partitions(self, write: Draft) -> dict[str, str]:
+        """The folder of each partition that a write has files for, by the partition's SQL."""
+        load, folder = f"load_id = '{write.load_id}'", write.data_folder
+        if not write.table.clock:
+            return {load: folder} if filesystem.exists(self.spark, folder) else {}
+        months = filesystem.find(self.spark, folder, "year=*/month=*")
+        return {f"{load}, {month.replace('/', ', ')}": f"{folder}/{month}" for month in months}
+
+    def _add_partitions(self, write: Draft) -> None:
+        partitions = self._partitions(write)
         if not partitions:
             return
-        alter = f"ALTER TABLE {self.name_of(table)}"
+        alter = f"ALTER TABLE {self.name_of(write.table)}"
         clauses = [f"PARTITION ({spec}) LOCATION :folder{no}" for no, spec in enumerate(partitions)]
         folders = {f"folder{no}": location for no, location in enumerate(partitions.values())}
         self.spark.sql(f"{alter} ADD IF NOT EXISTS {' '.join(clauses)}", folders)
-        if load_id == _SNAPSHOT:
+        if write.load_id == _SNAPSHOT:
             for spec, location in partitions.items():
                 self.spark.sql(f"{alter} PARTITION ({spec}) SET LOCATION :to", {"to": location})
+
+
+def _checked(load_id: str) -> str:
+    """A load id becomes part of paths and SQL, so it must be a plain word."""
+    if not _LOAD_ID.fullmatch(load_id) or load_id == _SNAPSHOT:
+        raise ValueError(f"not a load id: {load_id!r}")
+    return load_id

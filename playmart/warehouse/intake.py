@@ -1,16 +1,13 @@
-"""Checked loading: write, audit, then publish.
+"""Checked loading: good rows enter their table, bad ones a quarantine table.
 
 Rows arrive with a verdict in the columns `reason` and `column_name`, both null if all is well. They
-are computed once into working space, split by that verdict. From there the accepted rows get their
-surrogate ids and enter their table, and the others enter a quarantine table.
+are computed once, and one write fills both tables. Only rows that need surrogate ids pass through
+working space first, because gapless ids take a count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import Future
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -18,8 +15,12 @@ from pyspark.sql import DataFrame
 from playmart import filesystem, scratch
 from playmart.operators.numbering import number_stored_rows
 from playmart.schema import LOAD_ERRORS, REJECTED_ROWS, Table
-from playmart.session import in_background, side_by_side
+from playmart.session import in_background
 from playmart.warehouse.catalog import Warehouse
+from playmart.warehouse.drafts import Draft
+from playmart.warehouse.pruning import in_load
+
+IS_REJECTED = "reason IS NOT NULL"
 
 
 def _violations(table: Table) -> list[tuple[str, str, str]]:
@@ -49,75 +50,51 @@ def acceptable(rows: DataFrame, table: Table) -> DataFrame:
     return rows.where(" AND ".join(f"NOT ({broken})" for broken, _, _ in _violations(table)))
 
 
-@dataclass(frozen=True)
-class PendingLoad:
-    """Checked rows of a table in working space, not yet visible to readers."""
-
-    table: Table
-    accepted: DataFrame
-    rejected: DataFrame
-    has_rejects: bool
-
-    def publish(self, warehouse: Warehouse, load_id: str) -> DataFrame:
-        """Append the accepted rows, quarantine the others, and return the load as stored."""
-
-        def append_accepted() -> DataFrame:
-            rows, table = self.accepted, self.table
-            if table.identity:
-                rows = number_stored_rows(rows, table.identity, warehouse.next_id(table))
-            return warehouse.append(table, rows, load_id)
-
-        def append_rejected() -> None:
-            if self.has_rejects:
-                warehouse.append(*self._quarantine(), f"{load_id}.{self.table.name}")
-
-        stored, _ = side_by_side(warehouse.spark, [append_accepted, append_rejected])
-        return stored
-
-    def _quarantine(self) -> tuple[Table, DataFrame]:
-        """Delivered records are kept as they were written, built rows as JSON."""
-        if "raw_text" in self.rejected.columns:
-            return LOAD_ERRORS, self.rejected
-        row_json = f"to_json(struct({', '.join(self.table.value_columns)})) AS row_json"
-        return REJECTED_ROWS, self.rejected.selectExpr(
-            f"'{self.table.name}' AS table_name", "reason", "column_name", row_json
-        )
-
-
-def _write_pending(table: Table, checked: DataFrame, folder: str) -> PendingLoad:
-    spark = checked.sparkSession
-    split = checked.selectExpr("*", "reason IS NOT NULL AS rejected")
-    split.write.partitionBy("rejected").parquet(folder)
-    written = spark.read.schema(split.schema).parquet(filesystem.literal(folder))
-    has_rejects = bool(filesystem.find(spark, folder, "rejected=true"))
-    return PendingLoad(table, written.where("NOT rejected"), written.where("rejected"), has_rejects)
-
-
-@contextmanager
-def pending_loads(
-    warehouse: Warehouse, checked: Mapping[Table, DataFrame]
-) -> Iterator[list[Future[PendingLoad]]]:
-    """Compute the rows of several tables side by side; they are kept until the block ends."""
-    with scratch.temporary_folder(warehouse.spark) as folder:
-        jobs = [
-            partial(_write_pending, table, rows, f"{folder}/{table.name}")
-            for table, rows in checked.items()
-        ]
-        with in_background(warehouse.spark, jobs) as futures:
-            yield futures
-
-
 def store(
     warehouse: Warehouse,
     checked: Mapping[Table, DataFrame],
     load_id: str,
     on_stored: Callable[[Table], None] | None = None,
 ) -> dict[Table, DataFrame]:
-    """Append checked rows to their tables in the given order, and return each load as stored."""
-    stored = {}
-    with pending_loads(warehouse, checked) as futures:
-        for table, future in zip(checked, futures):
-            stored[table] = future.result().publish(warehouse, load_id)
+    """Append checked rows to their tables, and return each load as stored.
+
+    The tables are written side by side, but become visible one by one in the given order, and none
+    after the first that fails. A table that has the load already is not computed again.
+    """
+    writes = [partial(_write, warehouse, table, rows, load_id) for table, rows in checked.items()]
+    with in_background(warehouse.spark, writes) as written:
+        for table, drafts in zip(checked, written):
+            warehouse.commit(*drafts.result())
             if on_stored:
                 on_stored(table)
-    return stored
+    return {table: warehouse.read(table, in_load(load_id)) for table in checked}
+
+
+def _write(warehouse: Warehouse, table: Table, checked: DataFrame, load_id: str) -> list[Draft]:
+    """The drafts to commit. The rejects come first, so a stored load never lacks them."""
+    if warehouse.has_load(table, load_id):
+        return []
+    with scratch.temporary_folder(warehouse.spark) as folder:
+        if table.identity:
+            checked = _with_ids(warehouse, table, checked, f"{folder}/unnumbered")
+        quarantine, checked = _for_quarantine(table, checked)
+        good, bad = warehouse.draft(table, load_id), warehouse.draft(quarantine, f"{load_id}.{table.name}")
+        good.write_split(checked, bad, IS_REJECTED)
+    return [bad, good]
+
+
+def _with_ids(warehouse: Warehouse, table: Table, checked: DataFrame, folder: str) -> DataFrame:
+    """Give the accepted rows the table's next surrogate ids."""
+    split = checked.selectExpr("*", f"{IS_REJECTED} AS rejected")
+    split.write.partitionBy("rejected").parquet(folder)
+    written = warehouse.spark.read.schema(split.schema).parquet(filesystem.literal(folder))
+    numbered = number_stored_rows(written.where("NOT rejected"), table.identity, warehouse.next_id(table))
+    return numbered.unionByName(written.where("rejected"), allowMissingColumns=True)
+
+
+def _for_quarantine(table: Table, checked: DataFrame) -> tuple[Table, DataFrame]:
+    """Choose the quarantine and add its columns: records are kept as written, built rows as JSON."""
+    if "raw_text" in checked.columns:
+        return LOAD_ERRORS, checked
+    row_json = f"to_json(struct({', '.join(table.value_columns)})) AS row_json"
+    return REJECTED_ROWS, checked.selectExpr("*", f"'{table.name}' AS table_name", row_json)

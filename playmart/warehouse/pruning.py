@@ -18,9 +18,9 @@ def days_of(rows: DataFrame, clock: str) -> list[date]:
     return sorted(row.day for row in days.collect())
 
 
-def in_load(load_id: str) -> Column:
-    """The rows of one load."""
-    return F.col("load_id") == load_id
+def in_load(*load_ids: str) -> Column:
+    """The rows of the given loads."""
+    return F.col("load_id").isin(*load_ids)
 
 
 def in_months(months: Iterable[tuple[int, int]]) -> Column:

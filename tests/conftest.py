@@ -3,10 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from playmart.session import build_session, changed_settings
+from playmart.session import build_session
 from playmart.warehouse import Warehouse
 from tests import awkward_data
-from tests.support import write_dataset
+from tests.support import changed_settings, write_dataset
 
 
 @pytest.fixture(scope="session")

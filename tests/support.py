@@ -3,7 +3,7 @@
 import io
 import json
 from collections import Counter
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 from urllib.parse import urlparse
@@ -132,6 +132,19 @@ def edit_distance(left, right):
     return row[-1]
 
 
+@contextmanager
+def changed_settings(spark, changes):
+    """Change session settings for one block."""
+    before = {name: spark.conf.get(name) for name in changes}
+    try:
+        for name, value in changes.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def local_path(location):
     return Path(urlparse(location).path)
 

@@ -8,14 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart import scratch
-from playmart.operators.joins import SALT, Salting, lookup, missing_from
+from playmart.operators.joins import SALT, Salting, lookup, missing_from, narrowed_to
 from playmart.operators.numbering import number_stored_rows
 from playmart.operators.ordered import running_max, running_sum, with_next, with_preceding, with_previous
 from playmart.operators.ranking import latest_per_key, top_per_key
 from playmart.operators.repeats import drop_repeats
 from playmart.operators.sizing import estimated_bytes
-from playmart.session import changed_settings
-from tests.support import bag, values
+from tests.support import bag, changed_settings, values
 
 
 @pytest.fixture
@@ -50,6 +49,14 @@ def test_missing_from_narrows_a_large_table_first(spark):
         assert values(missing_from(rows, stored, ["id"]), "id") == [100_000, 100_001]
 
 
+def test_narrowing_keeps_null_keys_and_keys_of_a_wider_type(spark):
+    table = spark.range(100_000).selectExpr("nullif(id, 0) AS id")
+    rows = spark.range(3).selectExpr("int(nullif(id, 0)) AS id")
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1KB"}):
+        assert values(narrowed_to(table, rows, ["id"]), "id") == [None, 1, 2]
+        assert narrowed_to(table, table, ["id"]) is table
+
+
 def test_drop_repeats_tells_apart_what_it_does_not_keep(spark):
     rows = [(5, "x", None), (3, "x", None), (4, None, "x"), (6, "", "x"), (7, "x", ""), (8, None, None)]
     table = spark.createDataFrame(rows, "id int, a string, b string").withColumn("kept", F.lit(1))

@@ -1,19 +1,20 @@
 """Reading files and records. The broken records here are made up for the tests."""
 
 import json
+import re
 from collections import Counter
 from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from playmart.audits.deliveries import json_keys as audit_json_keys
-from playmart.session import changed_settings
 from playmart.sources.dataset import Dataset
 from playmart.sources.field_map import json_keys, read_field_map
 from playmart.sources.files import JsonFolder, archived_records, unpack_archive
 from playmart.sources.records import parse_events, parse_songs
-from tests.support import FIELD_MAP, archive_of, bag, write_files
+from tests.support import FIELD_MAP, archive_of, bag, changed_settings, physical_plan, write_files
 
 MALFORMED = [
     '{"song": "torn',
@@ -149,3 +150,25 @@ def test_unsafe_archive_paths_are_refused(spark, tmp_path, path):
     with pytest.raises(Py4JJavaError, match="cannot unpack"):
         unpack_archive(archive_of(spark, {"path": path, "body": "{}"}), str(tmp_path / "root"))
     assert not list(tmp_path.rglob("*.json"))
+
+
+def test_large_files_of_one_record_per_line_are_numbered_without_a_shuffle(spark, tmp_path):
+    lines = [json.dumps({"no": no}) for no in range(1, 400)]
+    root = write_files(tmp_path, {"a.json": "\n".join(lines), "b.json": "\r\n".join(lines[:150]) + "\r\n"})
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        records = JsonFolder(spark, root, whole_file_bytes=100).records()
+    expected = [(path, no, lines[no - 1]) for path, n in (("a.json", 399), ("b.json", 150)) for no in range(1, n + 1)]
+    assert trimmed(records) == Counter(expected)
+    assert "hashpartitioning" not in physical_plan(records)
+
+
+def test_one_file_with_most_of_the_records_is_parsed_by_many_tasks(spark, tmp_path):
+    bodies = {f"{no}.json": "{}\n" * (3000 if no == 0 else 10) for no in range(50)}
+    per_task = bag(JsonFolder(spark, write_files(tmp_path, bodies)).records(), F.spark_partition_id())
+    assert max(per_task.values()) < 2 * per_task.total() / spark.sparkContext.defaultParallelism
+
+
+def test_parsing_generates_no_method_too_long_for_the_jvm_to_compile(spark, awkward_dir):
+    with changed_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        code = physical_plan(Dataset(spark, awkward_dir).log_records, "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000

@@ -14,8 +14,9 @@ from playmart.sources.dataset import Dataset
 from playmart.sources.files import JsonFolder
 from playmart.streaming import sql
 from playmart.streaming.activity import HourlyActivity, ListeningVisits, TrendingSongs
+from playmart.streaming.job import both_feeds
 from playmart.streaming.loading import TIMELY_EVENTS, LateEventRouter, LogLoader
-from playmart.streaming.star import USER_SNAPSHOT, PlaysAwaitingSongs, SongplayStream, UserStream, both_feeds
+from playmart.streaming.star import USER_SNAPSHOT, PlaysAwaitingSongs, SongplayStream, UserStream
 from playmart.warehouse import Warehouse
 from tests.support import (
     FIELD_MAP,
@@ -34,16 +35,16 @@ from tests.support import (
 
 
 class FailingWarehouse(Warehouse):
-    """Fails once, when told to, right after an append has taken effect."""
+    """Fails once, when told to, right after the first table of a commit has taken effect."""
 
     fail_next = False
 
-    def append(self, table, rows, load_id):
-        stored = super().append(table, rows, load_id)
-        if self.fail_next:
-            self.fail_next = False
-            raise OSError("lost the connection")
-        return stored
+    def commit(self, *drafts):
+        for draft in drafts:
+            super().commit(draft)
+            if self.fail_next:
+                self.fail_next = False
+                raise OSError("lost the connection")
 
 
 @pytest.fixture

@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from playmart import scratch
+from playmart.operators.sizing import fits_broadcast
 from playmart.schema import Table, fields
 from playmart.warehouse import Warehouse, layout
 from playmart.warehouse.pruning import around, covering, since
@@ -53,6 +54,33 @@ def test_a_failed_write_has_no_effect_and_can_be_retried(spark, warehouse):
     assert values(warehouse.append(NOTES, notes(spark, 1), "load"), "id") == [1]
 
 
+def test_a_split_write_fills_two_tables_and_shows_nothing_before_its_commit(spark, warehouse):
+    warehouse.create(DIARY, NOTES)
+    rows = diary(spark, "", date(2020, 1, 1), date(2020, 2, 2), date(2020, 3, 3)).withColumn("id", F.day("at"))
+    main, side = warehouse.draft(DIARY, "load"), warehouse.draft(NOTES, "load")
+    main.write_split(rows, side, "nullif(id, 1) > 0")
+    assert warehouse.read(DIARY).isEmpty() and warehouse.read(NOTES).isEmpty()
+    warehouse.commit(side, main)
+    assert values(warehouse.read(DIARY), "at") == [datetime(2020, 1, 1)]
+    warehouse.drop(DIARY)
+    assert values(warehouse.read(NOTES), "id") == [2, 3]
+
+
+def test_ids_continue_past_loads_without_rows(spark, warehouse):
+    table = replace(NOTES, identity="id")
+    warehouse.create(table)
+    assert warehouse.next_id(table) == 0
+    for load_id, ids in (("z", [3]), ("y", [7, 40]), ("x", [])):
+        warehouse.append(table, notes(spark, *ids), load_id)
+    assert warehouse.next_id(table) == 41
+
+
+def test_the_planner_knows_the_size_of_a_stored_table(spark, warehouse):
+    warehouse.create(NOTES)
+    warehouse.append(NOTES, notes(spark, 1), "load")
+    assert fits_broadcast(warehouse.read(NOTES))
+
+
 @pytest.mark.parametrize("load_id", ["", "../up", "a'b", "a*", "snapshot"])
 def test_unsafe_load_ids_are_refused(spark, warehouse, load_id):
     with pytest.raises(ValueError):
