@@ -24,6 +24,18 @@ def repeated_keys(rows: DataFrame, table: Table) -> DataFrame:
     )
 
 
+def conflicting_values(rows: DataFrame, table: Table) -> DataFrame:
+    """For each attribute of a dimension, how many keys have several values of it, null being one."""
+    key, *attributes = table.columns
+    differs = "min({0}) <> max({0}) OR count({0}) NOT IN (0, count(*)) AS {0}"
+    per_key = rows.groupBy(key).agg(*[F.expr(differs.format(name)) for name in attributes])
+    findings = [
+        f"'{name}' AS column_name, count(*) AS checked_keys, count_if({name}) AS conflicting_keys"
+        for name in attributes
+    ]
+    return _per_column(per_key, table, findings)
+
+
 def missing_values(rows: DataFrame, table: Table) -> DataFrame:
     """For each required column, how many rows hold null in it."""
     findings = [

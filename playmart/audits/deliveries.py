@@ -1,4 +1,4 @@
-"""Checks of delivered files: schema drift and lateness."""
+"""Checks of delivered files: schema drift, lateness and repeats."""
 
 from __future__ import annotations
 
@@ -7,8 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart import scratch
 from playmart.functions.clock import DAY_MS, epoch_millis
 from playmart.functions.json_text import object_key_types
+from playmart.operators.joins import lookup, narrowed_to
+from playmart.operators.repeats import FINGERPRINT, fingerprinted
+from playmart.schema import STAGING_EVENTS
+
+_ARRIVAL = ("arrived_at", "path")
 
 
 def json_keys(records: DataFrame, source: str, mapped_keys: Sequence[str]) -> DataFrame:
@@ -40,3 +46,44 @@ def log_lateness(archive: DataFrame, records: DataFrame) -> DataFrame:
             F.max("delay").alias("max_delay_ms"),
         )
     )
+
+
+def repeated_deliveries(archive: DataFrame, records: DataFrame, staged: DataFrame) -> DataFrame:
+    """For each archived log file, how much of it came before, in the order of arrival and path.
+
+    `copy_of` is the first file with the same, non-empty body. Of its accepted `records`, some are
+    `already_staged`, and others were `delivered_before` in another file. The rest make `new_events`,
+    where equal records count once.
+    """
+    files = scratch.materialize(archive.selectExpr(*_ARRIVAL, "sha2(nullif(body, ''), 256) AS digest"))
+    originals = files.groupBy("digest").agg(F.min(F.struct(*_ARRIVAL))["path"].alias("original"))
+    copies = lookup(files, originals, ["digest"], "left", spread_by=["path"])
+    return (
+        copies.selectExpr("path", "arrived_at", "nullif(original, path) AS copy_of")
+        .join(_novelty_per_file(records, staged), "path", "left")
+        .fillna(0)
+    )
+
+
+def _novelty_per_file(records: DataFrame, staged: DataFrame) -> DataFrame:
+    values = STAGING_EVENTS.value_columns
+    delivered = fingerprinted(records.select(*_ARRIVAL, *values), _ARRIVAL)
+    delivered = scratch.materialize(delivered.groupBy(*_ARRIVAL, *FINGERPRINT).count())
+    known = narrowed_to(fingerprinted(staged.select(*values), []), delivered, FINGERPRINT)
+    histories = (
+        delivered.select(*FINGERPRINT, F.struct(*_ARRIVAL).alias("arrival"))
+        .unionByName(known, allowMissingColumns=True)
+        .groupBy(*FINGERPRINT)
+        .agg(F.expr("bool_or(arrival IS NULL) AS staged"), F.expr("min(arrival).path AS first_path"))
+        .where("first_path IS NOT NULL")
+    )
+    return (
+        lookup(delivered, histories, FINGERPRINT, spread_by=["path"])
+        .groupBy("path")
+        .agg(
+            F.sum("count").alias("records"),
+            F.expr("sum(IF(staged, count, 0)) AS already_staged"),
+            F.expr("sum(IF(NOT staged AND first_path <> path, count, 0)) AS delivered_before"),
+            F.expr("count_if(NOT staged AND first_path = path) AS new_events"),
+        )
+    )

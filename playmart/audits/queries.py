@@ -35,6 +35,12 @@ def audit_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
     return union_all(constraints.repeated_keys(rows, table) for table, rows in tables.items())
 
 
+def audit_dimension_conflicts(spark: SparkSession, source: Source) -> DataFrame:
+    """Which attributes make listeners, songs and artists repeat in their dimensions."""
+    star = Star.of(spark, source)
+    return union_all(constraints.conflicting_values(star.rows(t), t) for t in (USERS, SONGS, ARTISTS))
+
+
 def audit_not_null(spark: SparkSession, source: Source) -> DataFrame:
     """How many rows would break each required column of the star tables."""
     star = Star.of(spark, source)
@@ -71,6 +77,12 @@ def audit_log_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.log_lateness(data.log_files, accepted(data.log_records))
 
 
+def audit_repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log files and records that were sent before, which a plain load would stage again."""
+    data = Dataset(spark, data_dir)
+    return deliveries.repeated_deliveries(data.log_files, accepted(data.log_records), data.events)
+
+
 def audit_star_joins(spark: SparkSession, source: Source) -> DataFrame:
     """How many facts a plain join with each dimension would lose or count several times."""
     star = Star.of(spark, source)

@@ -4,7 +4,7 @@ The tests hold the Spark code against these statements; the library does not run
 """
 
 from playmart.plans.sql import STAR, union
-from playmart.schema import STAGING_TABLES, STAR_TABLES
+from playmart.schema import ARTISTS, SONGS, STAGING_EVENTS, STAGING_TABLES, STAR_TABLES, USERS
 from playmart.sources.sql import LOG_KEYS, LOG_RECORDS, SONG_KEYS, SONG_RECORDS
 
 AUDIT_PRIMARY_KEYS_SQL = f"WITH {STAR}\n" + union(
@@ -19,6 +19,29 @@ FROM {table} GROUP BY {key} HAVING count(*) > 1"""
     )
 )
 
+AUDIT_DIMENSION_CONFLICTS_SQL = f"WITH {STAR}\n" + union(
+    f"""SELECT '{table.name}' AS table_name, '{name}' AS column_name, count(*) AS checked_keys,
+       count(*) FILTER (versions > 1) AS conflicting_keys
+FROM (SELECT count(DISTINCT [{name}]) AS versions FROM {table.name} GROUP BY {table.columns[0]})"""
+    for table in (USERS, SONGS, ARTISTS)
+    for name in table.columns[1:]
+)
+
+_EVENT = f"to_json(struct_pack({', '.join(STAGING_EVENTS.value_columns)}))::VARCHAR"
+
+AUDIT_REPEATED_DELIVERIES_SQL = f"""WITH {LOG_RECORDS},
+judged AS (
+    SELECT path, event, event IN (SELECT {_EVENT} FROM staging_events) AS staged,
+           rank() OVER (PARTITION BY event ORDER BY arrived_at, path) > 1 AS sent
+    FROM (SELECT path, arrived_at, {_EVENT} AS event FROM log_accepted)),
+files AS (
+    SELECT path, arrived_at, IF(body = '', NULL, nullif(first(path) OVER same_body, path)) AS copy_of
+    FROM log_files WINDOW same_body AS (PARTITION BY body ORDER BY arrived_at, path))
+SELECT path, arrived_at, copy_of, count(event) AS records, count(*) FILTER (staged) AS already_staged,
+       count(*) FILTER (NOT staged AND sent) AS delivered_before,
+       count(DISTINCT event) FILTER (NOT staged AND NOT sent) AS new_events
+FROM files LEFT JOIN judged USING (path) GROUP BY ALL"""
+
 AUDIT_NOT_NULL_SQL = f"WITH {STAR}\n" + union(
     f"""SELECT '{table.name}' AS table_name, '{field.name}' AS column_name, count(*) AS checked_rows,
        count(*) - count({field.name}) AS null_rows, null_rows = 0 AS passed

@@ -3,37 +3,22 @@
 from __future__ import annotations
 
 import argparse
-import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from playmart.audits import queries as audits
 from playmart.config import EtlConfig
-from playmart.matching import queries as matching
-from playmart.models import queries as models
+from playmart.named_queries import QUERIES, purpose_of, reads_warehouses
 from playmart.plans import etl, refresh, summaries
-from playmart.plans import queries as plans
-from playmart.reports import queries as reports
 from playmart.schema import CORE_TABLES, STAGING_TABLES
 from playmart.session import build_session
-from playmart.sources.field_map import read_field_map
-from playmart.sources.files import JsonFolder
-from playmart.streaming import queries as streaming
-from playmart.streaming.loading import LogLoader
+from playmart.streaming import launch
 from playmart.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    name: function
-    for module in (plans, audits, matching, reports, streaming, models)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
-
 
 def reset(args: argparse.Namespace) -> None:
     """Drop the staging and star tables and create them empty."""
@@ -43,45 +28,79 @@ def reset(args: argparse.Namespace) -> None:
 
 
 def run(args: argparse.Namespace) -> None:
-    """Load both JSON folders into staging and append the star tables."""
-    log.info("run %s; after a stop, pass this as --run-id to finish it", args.run_id)
+    """Load both JSON folders into staging, then append the star tables."""
     _show_counts(etl.run(build_session(), args.config, args.run_id))
 
 
+def load(args: argparse.Namespace) -> None:
+    """Only load both JSON folders into staging."""
+    warehouse = _warehouse(args.config)
+    etl.load(warehouse, args.config, args.run_id)
+    _show_counts(warehouse)
+
+
+def build(args: argparse.Namespace) -> None:
+    """Only append the star tables, from all staged rows."""
+    warehouse = _warehouse(args.config)
+    star = etl.staged_star(warehouse)
+    if args.strict:
+        for step in etl.build_strict(warehouse, star, args.run_id):
+            if step.status == "failed":
+                raise SystemExit(f"stopped at {step.table.name}: {step.violating_rows} bad rows")
+    else:
+        etl.build(warehouse, star, args.run_id)
+    _show_counts(warehouse)
+
+
 def refresh_star(args: argparse.Namespace) -> None:
     """Load both JSON folders as a new delivery and add only the star rows that are missing."""
-    log.info("refresh %s; after a stop, pass this as --run-id to finish it", args.run_id)
     warehouse = _warehouse(args.config)
-    delivery = {t: etl.read_delivered(warehouse.spark, args.config, t) for t in STAGING_TABLES}
+    delivery = {table: etl.read_delivered(warehouse.spark, args.config, table) for table in STAGING_TABLES}
     refresh.refresh(warehouse, delivery, args.run_id)
     _show_counts(warehouse)
 
 
 def watch(args: argparse.Namespace) -> None:
-    """Load each new log file exactly once, either continuously or until none is left."""
+    """Run a streaming job on the files that land, either continuously or until none is left."""
+    if (args.job in launch.EVENT_JOBS) != bool(args.events):
+        raise SystemExit(f"--events goes with exactly these jobs: {', '.join(launch.EVENT_JOBS)}")
+    warehouse = _warehouse(args.config)
+    if args.events:
+        job = launch.EVENT_JOBS[args.job](warehouse)
+        stream = job.watch(args.events, args.max_files)
+    else:
+        job, stream = launch.FILE_JOBS[args.job](warehouse, args.config, args.max_files)
+    job.start(stream, args.checkpoint, args.every).awaitTermination()
+    job.result().show()
+
+
+def sql(args: argparse.Namespace) -> None:
+    """Run a Spark SQL query over the warehouse's tables, by their plain names."""
     warehouse = _warehouse(args.config)
-    folder = JsonFolder(warehouse.spark, args.config.log_folder)
-    job = LogLoader(warehouse, folder, read_field_map(warehouse.spark, args.config.field_map))
-    job.start(folder.watch(args.max_files), args.checkpoint, args.every).awaitTermination()
+    warehouse.create_views(*etl.ALL_TABLES)
+    _output(warehouse.spark.sql(args.statement), args)
 
 
 def query(args: argparse.Namespace) -> None:
-    """Run one of the named queries on a data folder."""
-    result = QUERIES[args.name](build_session(), args.data)
-    if args.out:
-        result.write.parquet(args.out)
-    else:
-        result.show()
+    """Run one of the named queries."""
+    source = args.source
+    if source.endswith(".toml"):
+        if not reads_warehouses(args.name):
+            raise SystemExit(f"{args.name} needs a data folder, not a warehouse")
+        source = _warehouse(EtlConfig.from_file(source))
+    _output(QUERIES[args.name](build_session(), source), args)
 
 
 def list_queries(args: argparse.Namespace) -> None:
-    """List the named queries."""
-    for name, function in QUERIES.items():
-        print(f"{name:26} {inspect.getdoc(function).splitlines()[0]}")
+    """List the named queries. A star marks those that can also read a warehouse."""
+    for name in QUERIES:
+        print(f"{name:26} {'*' if reads_warehouses(name) else ' '} {purpose_of(name)}")
 
 
 def _warehouse(config: EtlConfig) -> Warehouse:
-    return Warehouse(build_session(), config.warehouse, config.database)
+    warehouse = Warehouse(build_session(), config.warehouse, config.database)
+    warehouse.create(*etl.ALL_TABLES)
+    return warehouse
 
 
 def _show_counts(warehouse: Warehouse) -> None:
@@ -89,34 +108,65 @@ def _show_counts(warehouse: Warehouse) -> None:
     summaries.with_rejected(counts, warehouse).orderBy("step_no").show()
 
 
+def _output(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.out:
+        result.write.parquet(args.out)
+    else:
+        result.show(args.show, truncate=40)
+
+
+def _config(path: str) -> EtlConfig:
+    try:
+        return EtlConfig.from_file(path)
+    except (OSError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="playmart")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, action: Callable, configured: bool = True) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+    configured = argparse.ArgumentParser(add_help=False)
+    configured.add_argument("config", type=_config, help="a TOML file that names the folders")
+    resumable = argparse.ArgumentParser(add_help=False, parents=[configured])
+    now = f"{datetime.now(UTC):%Y%m%dT%H%M%S}"
+    resumable.add_argument("--run-id", default=now, help="repeat the id of a stopped run to finish it")
+    printing = argparse.ArgumentParser(add_help=False)
+    printing.add_argument("--out", help="write the whole result to this new Parquet folder")
+    printing.add_argument("--show", type=int, default=20, help="without --out, print this many rows")
+
+    def add(name: str, action: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, parents=parents, help=action.__doc__, description=action.__doc__)
         command.set_defaults(action=action)
-        if configured:
-            command.add_argument("config", type=EtlConfig.from_file, help="a TOML file")
         return command
 
-    add("reset", reset)
-    for command in (add("run", run), add("refresh", refresh_star)):
-        command.add_argument("--run-id", default=f"{datetime.now(UTC):%Y%m%dT%H%M%S}")
-    command = add("watch", watch)
-    command.add_argument("--checkpoint", required=True, help="a folder on shared storage")
-    command.add_argument("--every", help="keep running at this interval, such as '1 minute'")
-    command.add_argument("--max-files", type=int, help="the most files to load in one batch")
-    command = add("query", query, configured=False)
+    add("reset", reset, configured)
+    add("run", run, resumable)
+    add("load", load, resumable)
+    command = add("build", build, resumable)
+    command.add_argument("--strict", action="store_true", help="stop at the first table with a bad row")
+    add("refresh", refresh_star, resumable)
+
+    command = add("watch", watch, configured)
+    command.add_argument("job", choices=[*launch.FILE_JOBS, *launch.EVENT_JOBS])
+    command.add_argument("--checkpoint", required=True, help="the job's own folder on shared storage")
+    command.add_argument("--events", help="for jobs on events, the folder where their Parquet files land")
+    command.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    command.add_argument("--max-files", type=int, help="the most files to take in one batch")
+
+    add("sql", sql, configured, printing).add_argument("statement")
+    command = add("query", query, printing)
     command.add_argument("name", choices=QUERIES, metavar="name")
-    command.add_argument("data", help="a folder of Parquet tables")
-    command.add_argument("--out", help="write the result to this new Parquet folder")
-    add("list", list_queries, configured=False)
+    command.add_argument("source", help="a data folder, or the TOML file of a warehouse")
+    add("list", list_queries)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("playmart").setLevel(logging.INFO)
+    if "run_id" in args:
+        log.info("run %s; after a stop, pass this as --run-id to finish it", args.run_id)
     args.action(args)

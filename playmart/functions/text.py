@@ -1,4 +1,4 @@
-"""Text comparison forms."""
+"""Reading meaning from free text: comparison forms of names, and user agents."""
 
 from __future__ import annotations
 
@@ -18,3 +18,12 @@ def normalized(column: str) -> Column:
     # Under this collation the case rules are Unicode's own, whatever the machine's locale.
     lowered = F.collate(F.lower(F.collate(composed, "UNICODE")), "UTF8_BINARY")
     return F.trim(F.regexp_replace(lowered, r"\p{IsWhite_Space}+", " "))
+
+
+def agent_platform(column: str) -> dict[str, Column]:
+    """The `device` and `system` of an agent like `Name/5.0 (Phone; Some OS 7_5)`; null if missing."""
+    patterns = {"device": r"^[^(]*\(([^;)]*)", "system": r"^[^(]*\([^;)]*;([^;)0-9]*)"}
+    return {
+        name: F.nullif(F.trim(F.regexp_extract(column, pattern, 1)), F.lit(""))
+        for name, pattern in patterns.items()
+    }

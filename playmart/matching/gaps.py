@@ -51,7 +51,7 @@ def unmatched_plays(events: DataFrame, catalog: DataFrame) -> DataFrame:
     reason = """CASE WHEN artist IS NULL OR song IS NULL THEN 'missing_name'
                      WHEN known THEN 'unknown_title'
                      ELSE 'unknown_artist' END AS reason"""
-    explained = lookup(pairs, artists, ["artist"], "left", spread_by=["song"])
+    explained = lookup(pairs, artists, ["artist"], "left", spread_by=["song"], costly=True)
     return explained.selectExpr(*SONG_KEY, reason, "plays", "listeners", "first_ts", "last_ts")
 
 

@@ -63,7 +63,7 @@ def recommend(plays: DataFrame, limit: int = 10) -> DataFrame:
         offered = offered.union(unheard(_most_popular(wanting, heard, limit))).distinct()
 
     scored = lookup(offered, basis.toDF("song_id", "vector"), ["song_id"], spread_by=["user_id"])
-    scored = lookup(scored, tastes, ["user_id"], spread_by=["song_id"])
+    scored = lookup(scored, tastes, ["user_id"], spread_by=["song_id"], skewed_like=offered)
     scored = scored.select("user_id", "song_id", dot("taste", "vector", TASTE_DIMENSIONS).alias("score"))
     best = top_per_key(scored, ["user_id"], [F.desc("score"), "song_id"], limit)
     return best.select("user_id", "rank", "song_id", "score")

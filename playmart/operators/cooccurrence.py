@@ -4,8 +4,8 @@ Short baskets list their pairs. Long ones never do; three observations account f
 
 - Items that lie in the same long baskets form a cohort, and are compared cohort by cohort. Two
   baskets that hold everything cost a single comparison.
-- Two cohorts that share several long baskets share one that is the longest of neither. Cohorts look
-  for each other only there, so the longest basket of all brings none together.
+- Two cohorts that share several long baskets share one besides the longest of all. So that basket
+  brings no cohorts together; it only adds one to the count of those that meet elsewhere.
 - Among the items with which an item shares a given number of long baskets and no short one, the
   rarest are the most similar. A handful of those, with the short pairs, contain every winner.
 """
@@ -23,6 +23,7 @@ from playmart.operators.joins import lookup, lookup_each
 from playmart.operators.numbering import store_with_codes
 from playmart.operators.ranking import top_per_key
 from playmart.operators.repeats import set_fingerprint
+from playmart.operators.sizing import shuffle_partitions
 
 _PAIR = ("item", "partner")
 _COHORT_PAIR = ("item_cohort", "partner_cohort")
@@ -45,7 +46,8 @@ def closest_partners(
     qualifies = f"shared >= {min_shared}"
     contents = scratch.materialize(contents)
     frequency = contents.groupBy("item").agg(F.count("*").alias("baskets"))
-    items = store_with_codes(frequency.where(f"baskets >= {min_shared}"), "code")
+    # Codes rise from the rarest item, so the least code is also the first choice among equals.
+    items = store_with_codes(frequency.where(f"baskets >= {min_shared}").orderBy("baskets", "item"), "code")
     coded = baskets.encode_items(contents, basket, items)
 
     long = baskets.basket_sizes(contents, basket).where(f"size > {longest_short}")
@@ -53,7 +55,7 @@ def closest_partners(
         pairs = _both_ways(_short_pairs(coded, basket).where(qualifies))
     else:
         in_short, in_long = baskets.split_baskets(coded, basket, long)
-        pairs = _with_long_baskets(_short_pairs(in_short, basket), in_long, items, qualifies, limit)
+        pairs = _with_long_baskets(_short_pairs(in_short, basket), in_long, qualifies, limit)
 
     named = items.selectExpr("code", "item AS name", "baskets")
     scored = lookup_each(scratch.materialize(pairs), named, _PAIR).selectExpr(
@@ -71,53 +73,73 @@ def _short_pairs(contents: DataFrame, basket: Sequence[str]) -> DataFrame:
     return pairs.groupBy(*_PAIR).agg(F.count("*").alias("shared"))
 
 
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    return pairs.selectExpr("stack(2, item, partner, partner, item) AS (item, partner)", "shared")
+def _both_ways(pairs: DataFrame, ends: tuple[str, str] = _PAIR) -> DataFrame:
+    return pairs.selectExpr("stack(2, {0}, {1}, {1}, {0}) AS ({0}, {1})".format(*ends), "shared")
 
 
-def _with_long_baskets(
-    short_pairs: DataFrame, in_long: DataFrame, items: DataFrame, qualifies: str, limit: int
-) -> DataFrame:
+def _with_long_baskets(short_pairs: DataFrame, in_long: DataFrame, qualifies: str, limit: int) -> DataFrame:
     """Complete the counts of `short_pairs`, and add the pairs that can win by long baskets alone."""
-    cohort = F.struct(F.max("long_basket").alias("longest"), set_fingerprint(["long_basket"]).alias("id"))
-    cohorts = scratch.materialize(in_long.groupBy("item").agg(cohort.alias("cohort")))
-    places = lookup(in_long, cohorts, ["item"], spread_by=["long_basket"]).drop("item").distinct()
-
-    short_pairs = lookup_each(scratch.materialize(short_pairs), cohorts, _PAIR, "left")
+    longest = in_long.agg(F.max("long_basket")).first()[0]
+    cohorts = scratch.materialize(_cohorts(in_long, longest))
+    elsewhere = in_long.where(F.col("long_basket") != longest)
+    places = lookup(elsewhere, cohorts, ["item"], spread_by=["long_basket"]).drop("item").distinct()
+
+    short_pairs = scratch.materialize(
+        lookup_each(scratch.materialize(short_pairs), cohorts, _PAIR, "left")
+        .selectExpr(*_PAIR, "shared", f"sort_array(array({', '.join(_COHORT_PAIR)})) AS cohorts")
+        .selectExpr(*_PAIR, "shared", "cohorts[0] AS item_cohort", "cohorts[1] AS partner_cohort")
+    )
     overlaps = _overlaps(scratch.materialize(places), short_pairs.select(*_COHORT_PAIR).dropna())
-    completed = lookup(short_pairs, overlaps, _COHORT_PAIR, "left", spread_by=_PAIR)
-    completed = completed.selectExpr(*_PAIR, "shared + coalesce(overlap, 0) AS shared").where(qualifies)
+    overlaps = scratch.materialize(overlaps.where(f"asked OR {qualifies}"))
+
+    answers = overlaps.where("asked").selectExpr(*_COHORT_PAIR, "shared AS shared_long")
+    completed = lookup(short_pairs, answers, _COHORT_PAIR, "left", spread_by=_PAIR)
+    completed = completed.selectExpr(*_PAIR, "shared + coalesce(shared_long, 0) AS shared").where(qualifies)
+    found = _both_ways(completed).union(_rarest_partners(overlaps.where(qualifies), cohorts, limit))
+    return found.groupBy(*_PAIR).agg(F.max("shared").alias("shared"))
 
-    # One more than the limit, because an item can find itself among the rarest.
-    def rarest(rows: DataFrame, *group: str) -> DataFrame:
-        return scratch.materialize(top_per_key(rows, group, ["baskets", "name"], limit + 1))
 
-    members = cohorts.toDF("partner", "partner_cohort").join(
-        items.selectExpr("code AS partner", "item AS name", "baskets"), "partner"
+def _cohorts(in_long: DataFrame, longest: int | None) -> DataFrame:
+    """Each `item` with the number of its `cohort`, which is odd if it lies in the `longest` basket."""
+    placed = in_long.groupBy("item").agg(
+        set_fingerprint(["long_basket"]).alias("places"),
+        F.count_if(F.col("long_basket") == longest).alias("in_longest"),
     )
-    enough = overlaps.withColumnRenamed("overlap", "shared").where(qualifies)
-    offers = lookup(enough, rarest(members, "partner_cohort"), ["partner_cohort"], spread_by=["item_cohort"])
-    offers = rarest(offers, "item_cohort", "shared")
-    offered = lookup(cohorts.toDF("item", "item_cohort"), offers, ["item_cohort"], spread_by=["item"])
-    found = _both_ways(completed).union(offered.where("item <> partner").select(*_PAIR, "shared"))
-    return found.groupBy(*_PAIR).agg(F.max("shared").alias("shared"))
+    numbers = placed.groupBy("places").agg(F.expr("min(2 * item + in_longest) AS cohort"))
+    return lookup(placed, numbers, ["places"], spread_by=["item"]).select("item", "cohort")
 
 
 def _overlaps(places: DataFrame, asked: DataFrame) -> DataFrame:
-    """How many long baskets two cohorts share, for the `asked` pairs and all that share several."""
-    before_longest = places.where("long_basket < cohort.longest")
-    ours, theirs = (before_longest.withColumnRenamed("cohort", name) for name in _COHORT_PAIR)
+    """The `shared` long baskets of two cohorts, the lesser first, that meet or are `asked` about."""
+    ours, theirs = (places.withColumnRenamed("cohort", name) for name in _COHORT_PAIR)
+    # With each cohort's places side by side, its meetings are summed before they are shuffled.
+    tasks = shuffle_partitions(places.sparkSession)
+    ours = ours.repartition(tasks, "item_cohort").sortWithinPartitions("item_cohort")
     meetings = lookup(ours, theirs, ["long_basket"], spread_by=["item_cohort"])
-    counted = scratch.materialize(
-        meetings.selectExpr(*_COHORT_PAIR, "1 AS met")
+    return (
+        meetings.where("item_cohort <= partner_cohort")
+        .selectExpr(*_COHORT_PAIR, "1 AS met")
         .union(asked.withColumn("met", F.lit(0)))
         .groupBy(*_COHORT_PAIR)
-        .agg(F.sum("met").alias("met"))
+        .agg(
+            F.expr("sum(met) + (item_cohort & partner_cohort & 1) AS shared"),
+            F.expr("min(met) = 0 AS asked"),
+        )
     )
-    # That leaves one basket to look at: the shorter of their two longest.
-    last_chance = counted.withColumns(
-        {"cohort": F.greatest(*_COHORT_PAIR), "long_basket": F.least(*_COHORT_PAIR)["longest"]}
+
+
+def _rarest_partners(overlaps: DataFrame, cohorts: DataFrame, limit: int) -> DataFrame:
+    """For each item and each number of `shared` long baskets, its rarest partners."""
+
+    # One more than the limit, because an item can find itself among the rarest.
+    def rarest(rows: DataFrame, *group: str) -> DataFrame:
+        return scratch.materialize(top_per_key(rows, group, ["partner"], limit + 1).drop("rank"))
+
+    members = rarest(cohorts.toDF("partner", "partner_cohort"), "partner_cohort")
+    directed = _both_ways(overlaps.where("item_cohort < partner_cohort"), _COHORT_PAIR).union(
+        overlaps.where("item_cohort = partner_cohort").select(*_COHORT_PAIR, "shared")
     )
-    held = places.withColumn("held", F.lit(1))
-    checked = lookup(last_chance, held, ["cohort", "long_basket"], "left", spread_by=_COHORT_PAIR)
-    return scratch.materialize(checked.selectExpr(*_COHORT_PAIR, "met + coalesce(held, 0) AS overlap"))
+    offers = lookup(directed, members, ["partner_cohort"], spread_by=["item_cohort"])
+    offers = rarest(offers, "item_cohort", "shared")
+    offered = lookup(cohorts.toDF("item", "item_cohort"), offers, ["item_cohort"], spread_by=["item"])
+    return offered.where("item <> partner").select(*_PAIR, "shared")

@@ -29,28 +29,43 @@ def similar_sets(contents: DataFrame, threshold: float, min_size: int) -> DataFr
     if not 0.5 <= threshold <= 1 or min_size < 2:
         raise ValueError("the threshold must be from 0.5 to 1, and the least size 2 or more")
     contents = scratch.materialize(contents)
-    owners = contents.groupBy("owner").agg(F.count("*").alias("size"), set_fingerprint(["item"]).alias("set_id"))
-    owners = scratch.materialize(owners.where(f"size >= {min_size}"))
-    sets = owners.groupBy("set_id", "size").agg(F.min("owner").alias("owner"), F.count("*").alias("copies"))
-    members = lookup(contents, sets, ["owner"], spread_by=["item"]).select("set_id", "item")
-
-    candidates = scratch.materialize(_candidates(members, threshold))
-    compared = (
-        lookup(members, candidates, ["set_id"], spread_by=["item"])
-        .join(members.toDF("other_id", "item"), ["other_id", "item"], "left_semi")
-        .groupBy("set_id", "other_id", "both_sizes")
-        .agg(F.count("*").alias("shared"))
-        .selectExpr("set_id", "other_id", "shared", "shared / (both_sizes - shared) AS similarity")
+    owners = scratch.materialize(
+        contents.groupBy("owner")
+        .agg(F.count("*").alias("size"), set_fingerprint(["item"]).alias("items"))
+        .where(f"size >= {min_size}")
     )
+    # A set goes by its least owner.
+    sets = owners.groupBy("items", "size").agg(F.min("owner").alias("set_id"), F.count("*").alias("copies"))
+    contents = contents.withColumnRenamed("owner", "set_id")
+    members = scratch.materialize(lookup(contents, sets, ["set_id"], "left_semi", spread_by=["item"]))
+
+    compared = _compared(members, scratch.materialize(_candidates(members, threshold)))
     identical = sets.where("copies > 1").selectExpr("set_id", "set_id", "size", "1D")
     matches = scratch.materialize(compared.where(F.col("similarity") >= threshold).union(identical))
 
-    firsts = lookup(owners.drop("size"), matches, ["set_id"], spread_by=["owner"])
-    others = owners.selectExpr("set_id AS other_id", "owner AS other")
+    holders = lookup(owners, sets, ["items", "size"], spread_by=["owner"]).select("set_id", "owner")
+    holders = scratch.materialize(holders)
+    firsts = lookup(holders, matches, ["set_id"], spread_by=["owner"])
     return (
-        lookup(firsts, others, ["other_id"], spread_by=["owner"])
+        lookup(firsts, holders.toDF("other_id", "other"), ["other_id"], spread_by=["owner"])
         .where("set_id <> other_id OR owner < other")
-        .selectExpr("least(owner, other) AS owner_a", "greatest(owner, other) AS owner_b", "shared", "similarity")
+        .select(
+            F.least("owner", "other").alias("owner_a"),
+            F.greatest("owner", "other").alias("owner_b"),
+            "shared",
+            "similarity",
+        )
+    )
+
+
+def _compared(members: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The exact `shared` items and `similarity` of candidate pairs, item by item."""
+    return (
+        lookup(members, candidates, ["set_id"], spread_by=["item"])
+        .join(members.toDF("other_id", "item"), ["other_id", "item"], "left_semi")
+        .groupBy("set_id", "other_id", "both_sizes")
+        .agg(F.count("*").alias("shared"))
+        .selectExpr("set_id", "other_id", "shared", "shared / (both_sizes - shared) AS similarity")
     )
 
 
@@ -95,8 +110,9 @@ def _candidates(members: DataFrame, threshold: float) -> DataFrame:
 
 def _with_rarer_items(members: DataFrame) -> DataFrame:
     """Add `rarer`, a lower bound of each item's position in its set, without sorting any set."""
-    rarity = members.groupBy("item").agg(F.expr(f"int({_RARITY_LEVELS_PER_DOUBLING} * log2(count(*))) AS level"))
-    levelled = lookup(members, scratch.materialize(rarity), ["item"], spread_by=["set_id"])
+    level = F.expr(f"int({_RARITY_LEVELS_PER_DOUBLING} * log2(count(*))) AS level")
+    rarity = members.groupBy("item").agg(level)
+    levelled = scratch.materialize(lookup(members, rarity, ["item"], spread_by=["set_id"]))
     levels = Window.partitionBy("set_id")
     positions = (
         levelled.groupBy("set_id", "level")

@@ -16,6 +16,7 @@ from playmart.config import EtlConfig
 from playmart.plans.star import Star
 from playmart.schema import (
     CORE_TABLES,
+    LOAD_ERRORS,
     QUARANTINE_TABLES,
     REJECTED_ROWS,
     STAGING_EVENTS,
@@ -82,6 +83,7 @@ class Attempt:
 
     @classmethod
     def begin(cls, warehouse: Warehouse, run_id: str) -> Attempt:
+        """Read what the run log knows of a run, and enter a new attempt in it."""
         entries = warehouse.read(RUN_LOG).where(F.col("run_id") == run_id)
         last, finished = entries.agg(F.max("attempt"), F.collect_set("table_name")).first()
         attempt = cls(warehouse, run_id, (last or 0) + 1, frozenset(finished))
@@ -89,9 +91,11 @@ class Attempt:
         return attempt
 
     def left_of(self, tables: tuple[Table, ...]) -> list[Table]:
+        """Those of the tables that are still to be filled."""
         return [table for table in tables if table.name not in self.finished]
 
     def record(self, step_no: int, table_name: str | None) -> None:
+        """Enter a finished step in the run log."""
         values = map(F.lit, (self.run_id, self.number, step_no, table_name))
         entry = self.warehouse.spark.range(1, numPartitions=1).select(*values).toDF(*RUN_LOG.columns)
         self.warehouse.append(RUN_LOG, entry, f"{self.run_id}.{self.number}.{step_no}")
@@ -105,6 +109,13 @@ def read_delivered(spark: SparkSession, config: EtlConfig, table: Table) -> Data
     return parse_events(JsonFolder(spark, config.log_folder).records(), field_map)
 
 
+def load(warehouse: Warehouse, config: EtlConfig, load_id: str) -> dict[Table, DataFrame]:
+    """Append both JSON folders to staging, quarantining bad records; return each load as stored."""
+    warehouse.create(*STAGING_TABLES, LOAD_ERRORS)
+    records = {table: read_delivered(warehouse.spark, config, table) for table in STAGING_TABLES}
+    return intake.store(warehouse, records, load_id)
+
+
 def staged_star(warehouse: Warehouse) -> Star:
     """The star schema over everything in the warehouse's staging tables."""
     return Star(warehouse.read(STAGING_EVENTS), warehouse.read(STAGING_SONGS))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.clock import weekday_text
+from playmart.functions.text import agent_platform
 from playmart.operators.joins import lookup
 from playmart.plans.star import IS_PAID
 
@@ -36,6 +37,19 @@ def plays_by_hour_weekday(facts: DataFrame) -> DataFrame:
     )
 
 
+def plays_by_device(facts: DataFrame) -> DataFrame:
+    """Plays and listeners for each kind of device and operating system that user agents name."""
+    return (
+        facts.withColumns(agent_platform("user_agent"))
+        .groupBy("device", "system")
+        .agg(
+            F.count("*").alias("plays"),
+            F.expr(f"count_if({IS_PAID}) AS paid_plays"),
+            F.count_distinct("user_id").alias("listeners"),
+        )
+    )
+
+
 def audience_cube(facts: DataFrame, current_users: DataFrame, catalog: DataFrame) -> DataFrame:
     """Plays and listeners for every combination of level, gender and release decade.
 
@@ -44,7 +58,7 @@ def audience_cube(facts: DataFrame, current_users: DataFrame, catalog: DataFrame
     decade = F.expr("int(max(year) DIV 10 * 10) AS decade")
     decades = catalog.where("year > 0").groupBy("song_id").agg(decade)
     per_listener = (
-        lookup(facts, decades, ["song_id"], "left", spread_by=["start_time", "user_id"])
+        lookup(facts, decades, ["song_id"], "left", spread_by=["start_time", "user_id"], costly=True)
         .groupBy("user_id", "level", "decade")
         .count()
     )

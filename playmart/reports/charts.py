@@ -47,15 +47,14 @@ def top_artist_by_location(facts: DataFrame, artists: DataFrame) -> DataFrame:
         )
     )
     names = artists.groupBy("artist_id").agg(F.min("name").alias("name"))
-    named = lookup(winners, names, ["artist_id"], "left", spread_by=["location"])
+    named = lookup(winners, names, ["artist_id"], "left", spread_by=["location"], costly=True)
     return named.select("location", "artist_id", "name", "plays", "location_plays")
 
 
 def weekly_song_chart(facts: DataFrame, places: int = 20) -> DataFrame:
     """Each week's top songs, with their rank the week before and their weeks on the chart."""
-    weekly = scratch.materialize(
-        facts.groupBy(week_start("start_time").alias("week_start"), "song_id").agg(F.count("*").alias("plays"))
-    )
+    week = week_start("start_time").alias("week_start")
+    weekly = scratch.materialize(facts.groupBy(week, "song_id").agg(F.count("*").alias("plays")))
     chart = top_per_key(weekly, ["week_start"], [F.desc("plays"), "song_id"], places)
     entry = ["week_start", "song_id"]
     last_week = weekly.withColumn("week_start", F.date_add("week_start", 7))
@@ -94,12 +93,13 @@ def artist_monthly_listening(facts: DataFrame) -> DataFrame:
             F.expr("count(user_id) FILTER (WHERE month_start = first_month) AS new_listeners"),
         )
     )
+    artist_months = scratch.materialize(audience.join(songs, key))
     # One row per calendar month.
-    totals = F.broadcast(monthly.groupBy("month_start").agg(F.count("*").alias("month_plays")))
-    last = F.lag(F.struct("month_start", "plays")).over(Window.partitionBy("artist_id").orderBy("month_start"))
+    totals = F.broadcast(artist_months.groupBy("month_start").agg(F.sum("plays").alias("month_plays")))
+    timeline = Window.partitionBy("artist_id").orderBy("month_start")
+    last = F.lag(F.struct("month_start", "plays")).over(timeline)
     return (
-        audience.join(songs, key)
-        .join(totals, "month_start")
+        artist_months.join(totals, "month_start")
         .withColumn("last", last)
         .selectExpr(
             *key,

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.plans.dimensions import users_latest
+from playmart.plans.dimensions import user_level_history, users_latest
 from playmart.plans.star import Source, Star
-from playmart.reports import audience, charts, engagement, estimates, sessions
+from playmart.reports import audience, charts, engagement, estimates, revenue, sessions
 from playmart.schema import ARTISTS, SONGS
 from playmart.warehouse import Warehouse
 
@@ -44,6 +44,11 @@ def plays_by_hour_weekday(spark: SparkSession, source: Source) -> DataFrame:
     return audience.plays_by_hour_weekday(Star.of(spark, source).facts("start_time", "level", "user_id"))
 
 
+def plays_by_device(spark: SparkSession, source: Source) -> DataFrame:
+    """What people listen on, by kind of device and operating system."""
+    return audience.plays_by_device(Star.of(spark, source).facts("user_agent", "level", "user_id"))
+
+
 def audience_cube(spark: SparkSession, source: Source) -> DataFrame:
     """Plays and listeners over every combination of level, gender and release decade."""
     star = Star.of(spark, source)
@@ -72,6 +77,16 @@ def upgrade_funnel(spark: SparkSession, source: Source) -> DataFrame:
     return engagement.upgrade_funnel(Star.of(spark, source).events)
 
 
+def subscription_changes(spark: SparkSession, source: Source) -> DataFrame:
+    """Weekly upgrades and downgrades, and the paying listeners that result."""
+    return revenue.subscription_changes(user_level_history(Star.of(spark, source).events))
+
+
+def artist_payouts(spark: SparkSession, source: Source) -> DataFrame:
+    """Each artist's monthly part of the fees, divided from one pool or listener by listener."""
+    return revenue.artist_payouts(Star.of(spark, source).facts("start_time", "user_id", "level", "artist_id"))
+
+
 def session_summaries(spark: SparkSession, source: Source) -> DataFrame:
     """Each session's span, plays, errors, and entry and exit pages."""
     return sessions.session_summaries(Star.of(spark, source).events)
@@ -82,6 +97,11 @@ def song_skip_rates(spark: SparkSession, source: Source) -> DataFrame:
     return sessions.song_skip_rates(Star.of(spark, source).events)
 
 
+def peak_concurrent_plays(spark: SparkSession, source: Source) -> DataFrame:
+    """The most plays running at once in each hour, for sizing the streaming service."""
+    return sessions.peak_concurrent_plays(Star.of(spark, source).events)
+
+
 def next_song_transitions(spark: SparkSession, source: Source) -> DataFrame:
     """The five songs most often played right after each song."""
     return sessions.next_song_transitions(Star.of(spark, source).matches())

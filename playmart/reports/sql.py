@@ -4,7 +4,7 @@ The tests hold the Spark code against these statements; the library does not run
 estimates, the `EXACT_` statements give the true values.
 """
 
-from playmart.plans.sql import DISTINCT_EVENTS, STAR, USERS_LATEST_SQL
+from playmart.plans.sql import DISTINCT_EVENTS, STAR, USER_LEVEL_HISTORY_SQL, USERS_LATEST_SQL
 
 TOP_SONGS_SQL = f"""WITH {STAR}
 SELECT (row_number() OVER (ORDER BY count(*) DESC, song_id))::INT AS rank, song_id,
@@ -55,6 +55,60 @@ SELECT weekday, hour, count(*) AS plays, count(*) FILTER (level = 'paid') AS pai
        count(DISTINCT user_id) AS listeners
 FROM songplays JOIN "time" USING (start_time) GROUP BY ALL"""
 
+PLAYS_BY_DEVICE_SQL = rf"""WITH {STAR}
+SELECT nullif(trim(parts[1], ' '), '') AS device,
+       nullif(trim(regexp_extract(parts[2], '^[^0-9]*'), ' '), '') AS system,
+       count(*) AS plays, count(*) FILTER (level = 'paid') AS paid_plays,
+       count(DISTINCT user_id) AS listeners
+FROM (SELECT *, string_split(regexp_extract(user_agent, '\(([^)]*)', 1), ';') AS parts FROM songplays)
+GROUP BY ALL"""
+
+SUBSCRIPTION_CHANGES_SQL = f"""
+WITH periods AS (
+    SELECT *, lag(level) OVER (PARTITION BY user_id ORDER BY version) AS level_before
+    FROM ({USER_LEVEL_HISTORY_SQL})),
+weeks AS (
+    SELECT date_trunc('week', make_timestamp(valid_from * 1000))::DATE AS week_start,
+           count(*) FILTER (level_before IS NULL) AS new_payers,
+           count(*) FILTER (level_before <> 'paid') AS upgrades,
+           count(*) FILTER (level_before = 'paid') AS downgrades
+    FROM periods WHERE 'paid' IN (level, level_before) GROUP BY ALL)
+SELECT * EXCLUDE (week_end),
+       (SELECT count(*) FROM periods
+        WHERE level = 'paid' AND valid_from < week_end AND (is_current OR valid_to >= week_end)) AS payers
+FROM (SELECT *, epoch_ms((week_start + 7)::TIMESTAMP) AS week_end FROM weeks)"""
+
+ARTIST_PAYOUTS_SQL = f"""WITH {STAR},
+heard AS (
+    SELECT date_trunc('month', start_time)::DATE AS month_start, user_id, artist_id, count(*) AS plays
+    FROM songplays WHERE level = 'paid' AND user_id IS NOT NULL GROUP BY ALL),
+shares AS (
+    SELECT *, plays * 1000000 // sum(plays) OVER (PARTITION BY month_start, user_id) AS micros,
+           count(DISTINCT user_id) OVER (PARTITION BY month_start) AS payers,
+           sum(plays) OVER (PARTITION BY month_start) AS month_plays
+    FROM heard)
+SELECT month_start, artist_id, sum(plays)::BIGINT AS paid_plays, count(*) AS paying_listeners,
+       sum(micros)::BIGINT AS per_listener_micros,
+       (sum(plays) * payers * 1000000 // month_plays)::BIGINT AS pooled_micros
+FROM shares GROUP BY month_start, artist_id, payers, month_plays"""
+
+PEAK_CONCURRENT_PLAYS_SQL = """
+WITH plays AS (
+    SELECT begins, least(begins + seconds, lead(begins) OVER session) AS ends
+    FROM (SELECT user_id, session_id, ts // 1000 AS begins,
+                 ceil(least(max(length), 86400))::BIGINT AS seconds
+          FROM staging_events
+          WHERE page = 'NextSong' AND session_id IS NOT NULL AND ts IS NOT NULL AND length > 0
+          GROUP BY ALL)
+    WINDOW session AS (PARTITION BY user_id, session_id ORDER BY begins)),
+running AS (
+    SELECT moment, begun, count(*) AS running
+    FROM (SELECT begins AS moment, count(*) AS begun FROM plays GROUP BY ALL)
+    JOIN plays ON begins <= moment AND moment < ends GROUP BY ALL)
+SELECT make_timestamp(moment // 3600 * 3600000000) AS hour_start, sum(begun)::BIGINT AS plays,
+       max(running) AS peak_plays
+FROM running GROUP BY ALL"""
+
 AUDIENCE_CUBE_SQL = f"""WITH {STAR},
 decades AS (
     SELECT song_id, max(year) // 10 * 10 AS decade FROM staging_songs WHERE year > 0 GROUP BY ALL)

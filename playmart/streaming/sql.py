@@ -3,11 +3,18 @@
 The tests hold the Spark code against these statements; the library does not run them.
 """
 
-from playmart.plans.sql import BUILD_SONGPLAYS_SQL, DISTINCT_EVENTS, USERS_LATEST_SQL
+from playmart.plans.sql import (
+    BUILD_SONGPLAYS_SQL,
+    DISTINCT_EVENTS,
+    RESUME_ETL_AFTER_STOP_SQL,
+    USERS_LATEST_SQL,
+)
 from playmart.sources.sql import LOG_RECORDS, SONG_RECORDS
 
 STREAM_LOAD_EVENT_LOGS_SQL = f"WITH {LOG_RECORDS} SELECT * EXCLUDE (arrived_at) FROM log_accepted"
 
+STREAM_REFRESH_STAR_SQL = f"SELECT * EXCLUDE (finished_in_attempt) FROM ({RESUME_ETL_AFTER_STOP_SQL})"
+
 STREAM_SONGPLAYS_SQL = BUILD_SONGPLAYS_SQL
 
 STREAM_PLAYS_AWAIT_SONGS_SQL = f"""WITH {LOG_RECORDS}, {SONG_RECORDS}

@@ -76,8 +76,12 @@ class Warehouse:
                 self.spark.sql(statement)
                 continue
             self.spark.sql(f"{statement} LOCATION :folder", {"folder": self._folder(table)})
-            for write in self._committed(table):
-                self._add_partitions(write)
+            self._add_partitions(table, self._committed(table))
+
+    def create_views(self, *tables: Table) -> None:
+        """Let this session's SQL find tables by their plain names, with just their declared columns."""
+        for table in tables:
+            self.read(table).createOrReplaceTempView(f"`{table.name}`")
 
     def drop(self, *tables: Table) -> None:
         """Drop the tables that are present.
@@ -104,8 +108,7 @@ class Warehouse:
     def has_load(self, table: Table, load_id: str) -> bool:
         """Whether a load was committed. If a stop cut that commit short, this finishes it."""
         writes = self._committed(table, _checked(load_id))
-        for write in writes:
-            self._add_partitions(write)
+        self._add_partitions(table, writes)
         return bool(writes)
 
     def next_id(self, table: Table) -> int:
@@ -146,7 +149,9 @@ class Warehouse:
         """
         draft = self._new_write(table, _SNAPSHOT)
         draft.write(rows)
-        self._publish(draft)
+        for spec, folder in self._publish(draft).items():
+            move = f"ALTER TABLE {self.name_of(table)} PARTITION ({spec}) SET LOCATION :folder"
+            self.spark.sql(move, {"folder": folder})
 
     def _folder(self, table: Table, *below: str) -> str:
         return "/".join((self.location, table.name, *below))
@@ -154,10 +159,10 @@ class Warehouse:
     def _new_write(self, table: Table, load_id: str) -> Draft:
         return Draft(table, load_id, self._folder(table, load_id, str(time.time_ns())))
 
-    def _publish(self, draft: Draft) -> None:
+    def _publish(self, draft: Draft) -> dict[str, str]:
         filesystem.touch(self.spark, f"{draft.folder}/{_COMMITTED}")
-        self._add_partitions(draft)
         log.info("stored %s, load %s", draft.table.name, draft.load_id)
+        return self._add_partitions(draft.table, [draft])
 
     def _committed(self, table: Table, load_id: str = "*") -> list[Draft]:
         """The writes committed since the last drop, oldest first."""
@@ -168,25 +173,15 @@ class Warehouse:
         writes = sorted((at, load) for load, at, _ in (marker.split("/") for marker in markers))
         return [Draft(table, load, self._folder(table, load, at)) for at, load in writes if at > dropped_at]
 
-    def _partitions(self, write: Draft) -> dict[str, str]:
-        """The folder of each partition that a write has files for, by the partition's SQL."""
-        load, folder = f"load_id = '{write.load_id}'", write.data_folder
-        if not write.table.clock:
-            return {load: folder} if filesystem.exists(self.spark, folder) else {}
-        months = filesystem.find(self.spark, folder, "year=*/month=*")
-        return {f"{load}, {month.replace('/', ', ')}": f"{folder}/{month}" for month in months}
-
-    def _add_partitions(self, write: Draft) -> None:
-        partitions = self._partitions(write)
-        if not partitions:
-            return
-        alter = f"ALTER TABLE {self.name_of(write.table)}"
-        clauses = [f"PARTITION ({spec}) LOCATION :folder{no}" for no, spec in enumerate(partitions)]
-        folders = {f"folder{no}": location for no, location in enumerate(partitions.values())}
-        self.spark.sql(f"{alter} ADD IF NOT EXISTS {' '.join(clauses)}", folders)
-        if write.load_id == _SNAPSHOT:
-            for spec, location in partitions.items():
-                self.spark.sql(f"{alter} PARTITION ({spec}) SET LOCATION :to", {"to": location})
+    def _add_partitions(self, table: Table, writes: list[Draft]) -> dict[str, str]:
+        """Add those partitions of the writes that the table lacks, and return them all."""
+        partitions = {spec: to for write in writes for spec, to in write.partitions(self.spark).items()}
+        if partitions:
+            clauses = [f"PARTITION ({spec}) LOCATION :folder{no}" for no, spec in enumerate(partitions)]
+            folders = {f"folder{no}": folder for no, folder in enumerate(partitions.values())}
+            add = f"ALTER TABLE {self.name_of(table)} ADD IF NOT EXISTS {' '.join(clauses)}"
+            self.spark.sql(add, folders)
+        return partitions
 
 
 def _checked(load_id: str) -> str:

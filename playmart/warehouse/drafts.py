@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart import filesystem
@@ -29,6 +29,14 @@ class Draft:
         """Where the Parquet files lie; below `year=/month=` if the table has a clock."""
         return f"{self.folder}/{_PART}={_MAIN}"
 
+    def partitions(self, spark: SparkSession) -> dict[str, str]:
+        """The folder of each table partition that has files here, by the partition's name in SQL."""
+        load, folder = f"load_id = '{self.load_id}'", self.data_folder
+        if not self.table.clock:
+            return {load: folder} if filesystem.exists(spark, folder) else {}
+        months = filesystem.find(spark, folder, "year=*/month=*")
+        return {f"{load}, {month.replace('/', ', ')}": f"{folder}/{month}" for month in months}
+
     def write(self, rows: DataFrame) -> None:
         """Write the table's columns, which are taken from `rows` by name."""
         _write(rows, self.table, self.data_folder, self.table.clock)

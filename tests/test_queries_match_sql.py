@@ -5,7 +5,7 @@ from importlib import import_module
 
 import pytest
 
-from playmart.cli import QUERIES
+from playmart.named_queries import QUERIES
 from tests.support import arrow_bag, run_sql
 
 DATASETS = ("sample_dir", "awkward_dir", "empty_dir")
