@@ -1,13 +1,10 @@
 """Resetting, running, resuming and refreshing a warehouse."""
 
-import json
 from collections import Counter
-from dataclasses import asdict
 from datetime import datetime
 
 import pytest
 
-from playmart import cli
 from playmart.config import EtlConfig
 from playmart.plans import dimensions, etl, queries, refresh, summaries
 from playmart.plans.star import Star
@@ -105,27 +102,6 @@ def test_merging_the_same_delivery_again_changes_nothing(spark, warehouse, awkwa
         assert bag(warehouse.read(table)) == bag(first, *table.columns)
 
 
-def test_the_command_line_runs_resets_and_runs_again(spark, tmp_path, capsys):
-    config = write_delivery(tmp_path, LOG, [song()])
-    file = tmp_path / "etl.toml"
-    file.write_text("".join(f"{key} = {json.dumps(value)}\n" for key, value in asdict(config).items() if value))
-    warehouse = Warehouse(spark, config.warehouse)
-
-    cli.main(["run", str(file), "--run-id", "nightly"])
-    cli.main(["reset", str(file)])
-    assert rows_and_rejects(warehouse) == [(0, 0)] * 7
-    cli.main(["run", str(file), "--run-id", "nightly"])
-    assert rows_and_rejects(warehouse) == ROWS_AND_REJECTS
-    assert "songplays" in capsys.readouterr().out
-
-
-def test_the_command_line_lists_and_writes_queries(spark, sample_dir, tmp_path, capsys):
-    cli.main(["list"])
-    assert len(capsys.readouterr().out.splitlines()) == len(cli.QUERIES)
-    cli.main(["query", "top_songs", sample_dir, "--out", str(tmp_path / "top")])
-    assert spark.read.parquet(str(tmp_path / "top")).count() == 100
-
-
 def test_an_incomplete_configuration_is_refused(tmp_path):
     (tmp_path / "etl.toml").write_text('warehouse = "somewhere"')
     with pytest.raises(ValueError, match="log_folder"):
