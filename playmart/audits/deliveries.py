@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playmart import scratch
 from playmart.functions.clock import DAY_MS, epoch_millis
-from playmart.functions.json_text import object_key_types
+from playmart.functions.json_text import key_and_type, marked_entries
 from playmart.operators.joins import lookup, narrowed_to
 from playmart.operators.repeats import FINGERPRINT, fingerprinted
 from playmart.schema import STAGING_EVENTS
@@ -19,7 +19,8 @@ _ARRIVAL = ("arrived_at", "path")
 
 def json_keys(records: DataFrame, source: str, mapped_keys: Sequence[str]) -> DataFrame:
     """Count the well-formed records and their files by top-level key and JSON type of its value."""
-    keys = records.select("path", F.inline(object_key_types(F.col("raw_text"))))
+    entries = records.select("path", F.inline(marked_entries(F.col("raw_text"))))
+    keys = entries.withColumns(key_and_type("key", "value"))
     return (
         keys.groupBy(F.lit(source).alias("source"), "json_key", "json_type")
         .agg(F.count("*").alias("records"), F.count_distinct("path").alias("files"))

@@ -32,7 +32,8 @@ def join_coverage(facts: DataFrame, dimension: DataFrame, table: Table) -> DataF
 
 def daily_plays(star: Star) -> DataFrame:
     """For each day, the way from logged plays to facts: repeats, misses and several matches."""
-    song_ids = catalog_entries(star.catalog).groupBy(*SONG_KEY).agg(F.count_distinct("song_id").alias("songs"))
+    entries = catalog_entries(star.catalog)
+    song_ids = entries.groupBy(*SONG_KEY).agg(F.count_distinct("song_id").alias("songs"))
     logged = fingerprinted(star.events.where(IS_PLAY), [EVENT_ID, *SONG_KEY, "ts"])
     matched = lookup(logged, song_ids, SONG_KEY, "left", spread_by=[EVENT_ID]).drop(EVENT_ID)
     plays = fingerprinted(matched.withColumn("play_date", utc_date("ts")), ["play_date", "songs"])

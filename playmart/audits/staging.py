@@ -21,9 +21,10 @@ def profile_columns(rows: DataFrame, table: Table) -> DataFrame:
         is_empty = "value = ''" if "string" in types else "false"
         if names:
             cells = rows.unpivot([], names, "column_name", "value")
-            counts = cells.groupBy("column_name", "value").count()
             value_counts.append(
-                counts.selectExpr("column_name", "value IS NULL AS is_null", f"{is_empty} AS is_empty", "count")
+                cells.groupBy("column_name", "value")
+                .count()
+                .selectExpr("column_name", "value IS NULL AS is_null", f"{is_empty} AS is_empty", "count")
             )
     # A zero count for every column keeps the columns of an empty table in the report.
     declared = rows.sparkSession.sql(

@@ -15,6 +15,7 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": _CORRUPT,
 }
+_STRING_MARK = "s"
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 
 
@@ -35,33 +36,37 @@ def object_values(text: Column, keys: Sequence[str]) -> Column:
     return F.get(F.transform(_only_object(text, shape), values), 0)
 
 
-def object_key_types(text: Column) -> Column:
-    """An array of (json_key, json_type) for the top-level keys of exactly one JSON object."""
-    # Parsing drops the quotes that tell "1" from 1, so every string first gets the prefix "s".
-    marked = F.regexp_replace(text, _STRING_TOKEN, '"s$1"')
+def marked_entries(text: Column) -> Column:
+    """An array of the top-level (key, value) of exactly one JSON object, for `key_and_type`.
 
-    def key_types(found: Column) -> Column:
+    Parsing drops the quotes that tell "1" from 1, so every string is first marked with a prefix. Of
+    a repeated key the last counts.
+    """
+    marked = F.regexp_replace(text, _STRING_TOKEN, f'"{_STRING_MARK}$1"')
+
+    def entries_of(found: Column) -> Column:
         entries = F.reverse(F.map_entries(found))
         last_written = F.filter(
             entries, lambda entry, no: F.array_position(entries["key"], entry["key"]) == no + 1
         )
         repeats_a_key = F.size(F.array_distinct(F.map_keys(found))) < F.size(found)
-        return F.transform(F.when(repeats_a_key, last_written).otherwise(entries), _key_and_type)
+        return F.when(repeats_a_key, last_written).otherwise(F.map_entries(found))
 
-    return F.get(F.transform(_only_object(marked, MapType(StringType(), StringType())), key_types), 0)
+    return F.get(F.transform(_only_object(marked, MapType(StringType(), StringType())), entries_of), 0)
 
 
-def _key_and_type(entry: Column) -> Column:
-    initial = F.substring(entry["value"], 1, 1)
+def key_and_type(key: str, value: str) -> dict[str, Column]:
+    """The `json_key`, and the `json_type` of its value as written, of one of `marked_entries`."""
+    initial = F.substring(value, 1, 1)
     json_type = (
         F.when(initial.isNull(), "null")
-        .when(initial == "s", "string")
+        .when(initial == _STRING_MARK, "string")
         .when(initial == "{", "object")
         .when(initial == "[", "array")
         .when(initial.isin("t", "f"), "boolean")
         .otherwise("number")
     )
-    return F.struct(F.substr(entry["key"], F.lit(2)).alias("json_key"), json_type.alias("json_type"))
+    return {"json_key": F.substr(key, F.lit(2)), "json_type": json_type}
 
 
 def _only_object(text: Column, shape: DataType) -> Column:

@@ -47,7 +47,11 @@ def match_by_duration(
     best = """array_min(transform(versions, v -> struct(
         v.duration - length IS NULL AS unknown, abs(v.duration - length) AS gap, v AS version)))"""
     return listed.withColumn("best", F.expr(best)).selectExpr(
-        EVENT_ID, "best.version.song_id", "best.version.artist_id", "best.gap AS gap_seconds", "candidate_songs"
+        EVENT_ID,
+        "best.version.song_id",
+        "best.version.artist_id",
+        "best.gap AS gap_seconds",
+        "candidate_songs",
     )
 
 
@@ -58,7 +62,8 @@ def _nearest_versions(lengths: DataFrame, durations: DataFrame) -> DataFrame:
     """
     asked = lengths.selectExpr(*SONG_KEY, "length AS seconds").distinct()
     offered = durations.selectExpr(*SONG_KEY, "duration AS seconds", f"{_VERSION} AS version")
-    points = scratch.materialize(asked.unionByName(offered, allowMissingColumns=True).dropna(subset=["seconds"]))
+    points = asked.unionByName(offered, allowMissingColumns=True)
+    points = scratch.materialize(points.where("seconds IS NOT NULL"))
 
     def sweep(direction: int) -> DataFrame:
         position = F.col("seconds") * direction

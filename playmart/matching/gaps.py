@@ -69,9 +69,9 @@ def ambiguous_titles(events: DataFrame, catalog: DataFrame) -> DataFrame:
         .where("songs > 1")
     )
     titles = ambiguous.select("artist_name", "title").toDF(*SONG_KEY)
-    plays = plays_per_title(_distinct_plays(events, titles, "left_semi")).toDF("artist_name", "title", "plays")
+    plays = plays_per_title(_distinct_plays(events, titles, "left_semi"))
     return (
-        ambiguous.join(plays, ["artist_name", "title"], "left")
+        ambiguous.join(plays.toDF("artist_name", "title", "plays"), ["artist_name", "title"], "left")
         .fillna(0, ["plays"])
         .withColumn("surplus_matches", F.expr("plays * (songs - 1)"))
     )

@@ -12,8 +12,8 @@ from playmart.operators.joins import lookup
 
 def artist_identity_groups(catalog: DataFrame) -> DataFrame:
     """Each artist id with its group: all ids that a chain of shared, non-empty names connects."""
-    credits = catalog.where("artist_id IS NOT NULL").selectExpr("artist_id", "nullif(artist_name, '') AS name")
-    credits = scratch.materialize(credits.distinct())
+    credits = catalog.selectExpr("artist_id", "nullif(artist_name, '') AS name")
+    credits = scratch.materialize(credits.where("artist_id IS NOT NULL").distinct())
     # Linking each id to the least id of its name connects as much as linking every two ids would.
     first_ids = credits.groupBy("name").agg(F.min("artist_id").alias("first_id"))
     links = lookup(credits, first_ids, ["name"], spread_by=["artist_id"]).select("artist_id", "first_id")

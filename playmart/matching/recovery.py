@@ -28,9 +28,9 @@ def match_normalized(events: DataFrame, catalog: DataFrame) -> DataFrame:
     def with_key(rows: DataFrame, texts: tuple[str, str]) -> DataFrame:
         return rows.withColumns({name: normalized(text) for name, text in zip(key, texts)})
 
-    songs = on_all_cores(catalog.select(*_CATALOG_KEY, "song_id", "staging_song_id").dropna(), "staging_song_id")
+    songs = catalog.select(*_CATALOG_KEY, "song_id", "staging_song_id").dropna()
     candidates = (
-        with_key(songs, _CATALOG_KEY)
+        with_key(on_all_cores(songs, "staging_song_id"), _CATALOG_KEY)
         .groupBy(*key)
         .agg(F.min("song_id").alias("song_id"), F.count_distinct("song_id").alias("candidate_songs"))
     )
@@ -42,8 +42,9 @@ def match_fuzzy(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """The nearest song within two typos of each missed artist and title; the older wins a tie."""
     songs = (
         catalog.dropna(subset=[*_CATALOG_KEY, "song_id"])
+        .withColumnRenamed("staging_song_id", "loaded")
         .groupBy(*_CATALOG_KEY)
-        .agg(F.min("staging_song_id").alias("loaded"), F.min_by("song_id", "staging_song_id").alias("song_id"))
+        .agg(F.min("loaded").alias("loaded"), F.min_by("song_id", "loaded").alias("song_id"))
     )
     missed = scratch.materialize(_missed_pairs(events, catalog))
     near = near_matches(missed, songs, SONG_KEY, _CATALOG_KEY)

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart import scratch
@@ -75,32 +75,43 @@ def predict_churn(events: DataFrame, horizon_days: int = 28) -> DataFrame:
     A listener is described only by earlier events. Every listener is scored, but the model does not
     see the outcome of the `test` split: those whose id is divisible by five.
     """
+    listeners = scratch.materialize(_churn_examples(events, horizon_days))
+    probability = _churn_model(listeners.where("split = 'train'"))
+    return listeners.select("user_id", "split", "churned", probability.alias("churn_probability"))
+
+
+def _churn_examples(events: DataFrame, horizon_days: int) -> DataFrame:
+    """Each listener seen before the cutoff, with their features, `split` and whether they `churned`."""
     timed = events.where("user_id IS NOT NULL AND ts IS NOT NULL")
     cutoff = (timed.agg(F.max("ts")).first()[0] or 0) - horizon_days * DAY_MS
-    days = timed.groupBy("user_id", F.expr(f"IF(ts < {cutoff}, ({cutoff} - ts) DIV {DAY_MS}, NULL) AS age")).agg(
-        F.count("*").alias("events"),
-        F.expr(f"count_if({IS_PLAY}) AS plays"),
-        F.expr(f"count_if({IS_PAID}) AS paid"),
-        F.expr(f"count_if({IS_ERROR}) AS errors"),
+    age = F.expr(f"IF(ts < {cutoff}, ({cutoff} - ts) DIV {DAY_MS}, NULL) AS age")
+    days = scratch.materialize(
+        timed.groupBy("user_id", age).agg(
+            F.count("*").alias("events"),
+            F.expr(f"count_if({IS_PLAY}) AS plays"),
+            F.expr(f"count_if({IS_PAID}) AS paid"),
+            F.expr(f"count_if({IS_ERROR}) AS errors"),
+        )
     )
-    days = scratch.materialize(days)
     returned = days.where("age IS NULL").selectExpr("user_id", "true AS returned")
-    listeners = scratch.materialize(
+    return (
         days.where("age IS NOT NULL")
         .groupBy("user_id")
         .agg(*[F.expr(f"double({value}) AS {name}") for name, value in CHURN_FEATURES.items()])
         .join(returned, "user_id", "left")
-        .selectExpr("*", "IF(user_id % 5 = 0, 'test', 'train') AS split", "double(returned IS NULL) AS label")
+        .selectExpr("*", "IF(user_id % 5 = 0, 'test', 'train') AS split", "returned IS NULL AS churned")
     )
-    assembler = VectorAssembler(inputCols=list(CHURN_FEATURES), outputCol="features")
-    train = assembler.transform(listeners.where("split = 'train'"))
-
-    examples, churners = train.selectExpr("count(*)", "count_if(label = 1)").first()
-    if 0 < churners < examples:
-        model = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(train)
-        terms = [f"{weight}D * {name}" for name, weight in zip(CHURN_FEATURES, model.coefficients.toArray())]
-        probability = F.expr(f"1 / (1 + exp(-({model.intercept}D + {' + '.join(terms)})))")
-    else:
+
+
+def _churn_model(train: DataFrame) -> Column:
+    """Fit a logistic regression, and return it as an expression over the features."""
+    examples, churners = train.selectExpr("count(*)", "count_if(churned)").first()
+    if churners in (0, examples):
         # With only one outcome there is nothing to tell apart, so everyone gets the smoothed rate.
-        probability = F.lit((churners + 1) / (examples + 2))
-    return listeners.select("user_id", "split", F.expr("label = 1 AS churned"), probability.alias("churn_probability"))
+        return F.lit((churners + 1) / (examples + 2))
+    assembler = VectorAssembler(inputCols=list(CHURN_FEATURES), outputCol="features")
+    labelled = assembler.transform(train).selectExpr("features", "double(churned) AS label")
+    model = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(labelled)
+    weights = zip(CHURN_FEATURES, model.coefficients.toArray().tolist())
+    log_odds = sum((F.col(name) * weight for name, weight in weights), F.lit(model.intercept))
+    return 1 / (1 + F.exp(-log_odds))

@@ -25,6 +25,7 @@ from playmart.operators.ranking import top_per_key
 TASTE_DIMENSIONS = 16
 FAVOURITES_PER_CLUSTER = 100
 
+_LISTENER_SONG = ["user_id", "song_id"]
 _PASSES = 2
 _MAX_CLUSTERS = 256
 _PLACES_PER_ROW = 4096
@@ -32,68 +33,80 @@ _PLACES_PER_ROW = 4096
 
 def backtest(facts: DataFrame, limit: int = 10, holdout_days: int = 14) -> DataFrame:
     """Recommend from the facts before the last `holdout_days`; `hit` tells what was then played."""
-    plays = facts.where("user_id IS NOT NULL").select("user_id", "song_id", epoch_millis("start_time").alias("ts"))
-    plays = scratch.materialize(plays)
+    ts = epoch_millis("start_time").alias("ts")
+    plays = scratch.materialize(facts.where("user_id IS NOT NULL").select(*_LISTENER_SONG, ts))
     cutoff = (plays.agg(F.max("ts")).first()[0] or 0) - holdout_days * DAY_MS
-    later = plays.where(f"ts >= {cutoff}").selectExpr("user_id", "song_id", "true AS hit").distinct()
+    later = plays.where(f"ts >= {cutoff}").selectExpr(*_LISTENER_SONG, "true AS hit").distinct()
     lists = recommend(plays.where(f"ts < {cutoff}"), limit)
-    return lists.join(later, ["user_id", "song_id"], "left").selectExpr(*lists.columns, "hit IS NOT NULL AS hit")
+    return lists.join(later, _LISTENER_SONG, "left").selectExpr(*lists.columns, "hit IS NOT NULL AS hit")
 
 
 def recommend(plays: DataFrame, limit: int = 10) -> DataFrame:
     """For each listener, `limit` songs that others played and they did not, or all if fewer exist."""
-    heard = plays.groupBy("user_id", "song_id").agg(F.log1p(F.count("*")).alias("weight"))
+    heard = plays.groupBy(*_LISTENER_SONG).agg(F.log1p(F.count("*")).alias("weight"))
     heard = scratch.materialize(heard.where("user_id IS NOT NULL"))
     volumes = heard.groupBy("user_id").agg(F.count("*").alias("songs"))
+    tastes, vectors = _factorized(heard, volumes)
+
+    def scored_if_unheard(offers: DataFrame) -> DataFrame:
+        scored = offers.select(*_LISTENER_SONG, dot("taste", "vector", TASTE_DIMENSIONS).alias("score"))
+        return scored.join(heard, _LISTENER_SONG, "left_anti")
+
+    def best(scored: DataFrame) -> DataFrame:
+        return top_per_key(scored, ["user_id"], [F.desc("score"), "song_id"], limit)
+
+    lists = scratch.materialize(best(scored_if_unheard(_cluster_favourites(tastes, vectors, heard))))
+    wanting = volumes.join(lists.where(f"rank = {limit}"), "user_id", "left_anti")
+    wanting = scratch.materialize(wanting.join(tastes, "user_id"))
+    if not wanting.isEmpty():
+        more = scored_if_unheard(_most_popular(wanting, vectors, heard, limit))
+        lists = best(lists.drop("rank").unionByName(more).dropDuplicates(_LISTENER_SONG))
+    return lists.select("user_id", "rank", "song_id", "score")
+
+
+def _factorized(heard: DataFrame, volumes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each listener's `taste` and each song's `vector`, whose inner product is the preference."""
     # Heavy accounts are damped, so that a venue that plays everything does not define taste.
     entries = lookup(heard, volumes, ["user_id"], spread_by=["song_id"]).selectExpr(
         "user_id AS row", "song_id AS column", "weight / sqrt(songs) AS weight"
     )
     entries = scratch.materialize(entries)
     basis = column_basis(entries, TASTE_DIMENSIONS, _PASSES)
-    tastes = scratch.materialize(multiply(entries, basis, TASTE_DIMENSIONS).toDF("user_id", "taste"))
-
-    def unheard(offers: DataFrame) -> DataFrame:
-        return offers.select("user_id", "song_id").join(heard, ["user_id", "song_id"], "left_anti")
+    tastes = scratch.materialize(multiply(entries, basis, TASTE_DIMENSIONS))
+    return tastes.toDF("user_id", "taste"), basis.toDF("song_id", "vector")
 
-    offered = scratch.materialize(unheard(_cluster_favourites(tastes, heard)))
-    served = offered.groupBy("user_id").count().where(f"count >= {limit}")
-    wanting = scratch.materialize(volumes.join(served, "user_id", "left_anti"))
-    if not wanting.isEmpty():
-        offered = offered.union(unheard(_most_popular(wanting, heard, limit))).distinct()
 
-    scored = lookup(offered, basis.toDF("song_id", "vector"), ["song_id"], spread_by=["user_id"])
-    scored = lookup(scored, tastes, ["user_id"], spread_by=["song_id"], skewed_like=offered)
-    scored = scored.select("user_id", "song_id", dot("taste", "vector", TASTE_DIMENSIONS).alias("score"))
-    best = top_per_key(scored, ["user_id"], [F.desc("score"), "song_id"], limit)
-    return best.select("user_id", "rank", "song_id", "score")
+def _with_cluster(tastes: DataFrame) -> DataFrame:
+    """Add each listener's `cluster`, by the direction of their taste."""
+    clusters = min(math.isqrt(tastes.count()) // 2, _MAX_CLUSTERS)
+    if clusters < 2:
+        return tastes.withColumn("cluster", F.lit(0))
+    normalizer = Normalizer(inputCol="raw", outputCol="features")
+    features = normalizer.transform(tastes.withColumn("raw", array_to_vector(F.col("taste"))))
+    model = KMeans(k=clusters, initMode="random", maxIter=8, seed=0, predictionCol="cluster").fit(features)
+    return scratch.materialize(model.transform(features).drop("raw", "features"))
 
 
-def _cluster_favourites(tastes: DataFrame, heard: DataFrame) -> DataFrame:
+def _cluster_favourites(tastes: DataFrame, vectors: DataFrame, heard: DataFrame) -> DataFrame:
     """Each listener beside the songs with most listeners in their taste cluster."""
-    listeners = tastes.count()
-    if not listeners:
-        return heard
-    features = Normalizer(inputCol="raw", outputCol="features").transform(
-        tastes.select("user_id", array_to_vector(F.col("taste")).alias("raw"))
-    )
-    k = min(max(math.isqrt(listeners) // 2, 2), _MAX_CLUSTERS)
-    model = KMeans(k=k, initMode="random", maxIter=8, seed=0, predictionCol="cluster").fit(features)
-    clusters = model.transform(features).select("user_id", "cluster")
-    audiences = lookup(heard, clusters, ["user_id"], spread_by=["song_id"]).groupBy("cluster", "song_id").count()
+    members = _with_cluster(tastes)
+    clustered = lookup(heard, members.drop("taste"), ["user_id"], spread_by=["song_id"])
+    audiences = clustered.groupBy("cluster", "song_id").count()
     favourites = top_per_key(audiences, ["cluster"], [F.desc("count"), "song_id"], FAVOURITES_PER_CLUSTER)
     # At most _MAX_CLUSTERS times FAVOURITES_PER_CLUSTER rows.
-    return clusters.join(F.broadcast(favourites), "cluster")
+    return members.join(F.broadcast(favourites.join(vectors, "song_id")), "cluster")
 
 
-def _most_popular(wanting: DataFrame, heard: DataFrame, limit: int) -> DataFrame:
+def _most_popular(wanting: DataFrame, vectors: DataFrame, heard: DataFrame, limit: int) -> DataFrame:
     """Each listener beside the top songs: `limit` more than they have heard, so enough are new."""
-    popularity = heard.groupBy("song_id").count().orderBy(F.desc("count"), "song_id")
-    chart = scratch.materialize(number_stored_rows(scratch.materialize(popularity), "place"))
+    popularity = heard.groupBy("song_id").count().join(vectors, "song_id")
+    in_order = scratch.materialize(popularity.orderBy(F.desc("count"), "song_id"))
+    chart = scratch.materialize(number_stored_rows(in_order, "place"))
+    # A listener who has heard millions of songs has their places listed by many tasks.
     places = (
-        wanting.selectExpr("user_id", f"songs + {limit - 1} AS last")
+        wanting.selectExpr("user_id", "taste", f"songs + {limit - 1} AS last")
         .selectExpr("*", f"explode(sequence(0L, last, {_PLACES_PER_ROW})) AS first")
         .repartition("user_id", "first")
-        .selectExpr("user_id", f"explode(sequence(first, least(first + {_PLACES_PER_ROW - 1}, last))) AS place")
+        .selectExpr("*", f"explode(sequence(first, least(first + {_PLACES_PER_ROW - 1}, last))) AS place")
     )
     return lookup(places, chart, ["place"], spread_by=["user_id"])

@@ -40,23 +40,34 @@ def near_matches(
     probe_blocks = _blocks(probes, probe_texts, length_slack=1)
     target_blocks = _blocks(targets, target_texts, length_slack=0)
 
-    sides = probe_blocks.selectExpr("_block", "true AS probe").union(target_blocks.selectExpr("_block", "false"))
-    work = sides.groupBy("_block").agg(F.expr("double(count_if(probe)) * count_if(NOT probe) AS comparisons"))
-    crowded = scratch.materialize(work.where(f"comparisons > {crowded_block**2}").select("_block"))
-    if not crowded.isEmpty():
-        probe_blocks = _break_up(probe_blocks, probe_texts, crowded)
-        target_blocks = _break_up(target_blocks, target_texts, crowded)
-
-    first, second = (f"levenshtein({a}, {b}, {MAX_EDITS})" for a, b in zip(probe_texts, target_texts))
+    large = scratch.materialize(_large_blocks(probe_blocks, target_blocks, crowded_block**2))
+    if not large.isEmpty():
+        probe_blocks = _break_up(probe_blocks, probe_texts, large)
+        target_blocks = _break_up(target_blocks, target_texts, large)
+
+    # Beyond its threshold, levenshtein gives up and returns -1.
+    edits = [f"nullif(levenshtein({a}, {b}, {MAX_EDITS}), -1)" for a, b in zip(probe_texts, target_texts)]
     return (
         probe_blocks.drop("_edits")
         .join(target_blocks.drop("_edits").hint("merge"), "_block")
-        .selectExpr(*probes.columns, *targets.columns, f"nullif({first}, -1) + nullif({second}, -1) AS distance")
+        .selectExpr(*probes.columns, *targets.columns, f"{' + '.join(edits)} AS distance")
         .where(f"distance <= {MAX_EDITS}")
         .distinct()
     )
 
 
+def _large_blocks(probe_blocks: DataFrame, target_blocks: DataFrame, most_work: int) -> DataFrame:
+    """The blocks with too many comparisons or rows. One that only one side reaches is not `_crowded`."""
+    probes = probe_blocks.selectExpr("_block", "true AS probe")
+    return (
+        probes.union(target_blocks.selectExpr("_block", "false"))
+        .groupBy("_block")
+        .agg(F.expr("double(count_if(probe)) * count_if(NOT probe) AS pairs"), F.count("*").alias("rows"))
+        .where(f"greatest(pairs, rows) > {most_work}")
+        .selectExpr("_block", "pairs > 0 AS _crowded")
+    )
+
+
 def _blocks(rows: DataFrame, texts: tuple[str, str], length_slack: int) -> DataFrame:
     """Repeat each row for each of its `_block`s, with the `_edits` that block allows in each text."""
     groups = []
@@ -82,9 +93,9 @@ def _intact_parts(text: str, edits: int, length_slack: int) -> str:
     return f"array({', '.join(ends)})"
 
 
-def _break_up(blocks: DataFrame, texts: tuple[str, str], crowded: DataFrame) -> DataFrame:
-    """Replace each crowded block by one block for each deletion variant of its rows."""
-    marked = lookup(blocks, crowded.withColumn("_crowded", F.lit(True)), ["_block"], "left", spread_by=texts)
+def _break_up(blocks: DataFrame, texts: tuple[str, str], large: DataFrame) -> DataFrame:
+    """Replace each crowded block by one for each deletion variant of its rows; drop one-sided ones."""
+    marked = lookup(blocks, large, ["_block"], "left", spread_by=texts)
     first, second = (_deletion_variants(text, f"_edits[{no}]") for no, text in enumerate(texts))
     finer = (
         marked.where("_crowded")
@@ -101,7 +112,8 @@ def _deletion_variants(text: str, edits: str) -> str:
     without = f"concat(left({text}, i - 1), substr({text}, i + 1, j - i - 1), substr({text}, j + 1))"
     second_cuts = f"sequence(IF({edits} > 1, least(i + 1, {past_end}), {past_end}), {past_end})"
     first_cuts = f"sequence(IF({edits} > 0, 1, {past_end}), {past_end})"
-    return f"array_distinct(flatten(transform({first_cuts}, i -> transform({second_cuts}, j -> xxhash64({without})))))"
+    variants = f"transform({first_cuts}, i -> transform({second_cuts}, j -> xxhash64({without})))"
+    return f"array_distinct(flatten({variants}))"
 
 
 def _hash_product(first: str, second: str, seed: str) -> str:

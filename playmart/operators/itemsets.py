@@ -80,6 +80,7 @@ def _held_by_long_baskets(held_by_short: DataFrame, in_long: DataFrame, needed:
     confirmed = with_a.join(in_long.withColumnRenamed("item", "b"), ["long_basket", "b"], "left_semi")
 
     # Only items that long baskets alone make frequent can pair up without any short basket.
-    staples = lookup(in_long, reach.where(f"long >= {needed}"), ["item"], "left_semi", spread_by=["long_basket"])
+    frequent = reach.where(f"long >= {needed}")
+    staples = lookup(in_long, frequent, ["item"], "left_semi", spread_by=["long_basket"])
     first, second = (staples.withColumnRenamed("item", name) for name in "ab")
     return confirmed.unionByName(lookup(first, second, ["long_basket"], spread_by=["a"]).where("a < b"))

@@ -85,7 +85,8 @@ def _candidates(members: DataFrame, threshold: float) -> DataFrame:
         .selectExpr("*", "explode(array(own_band, own_band DIV 2)) AS band")
         .selectExpr("*", "greatest(band DIV 4, 1) AS classes", "greatest(band DIV 8, 1) AS meetings")
         .where(in_prefix("rarer", f"greatest(band, {threshold}D * size)"))
-        .selectExpr("*", "pmod(hash(item), classes) AS class", "struct(rarer, xxhash64(item) AS item) AS token")
+        .selectExpr("*", "pmod(hash(item), classes) AS class")
+        .selectExpr("*", "struct(rarer, xxhash64(item) AS item) AS token")
     )
     group = ["set_id", "size", "band", "classes", "meetings", "class"]
     signatures = ascending_pairs(prefixes, group, "token", ("early", "late")).selectExpr(

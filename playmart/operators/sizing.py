@@ -6,7 +6,6 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-_MAX_PARTITIONS = 2**31 - 1
 _BYTE_SIZE = re.compile(r"(-?\d+)([kmgtp]?)b?")
 _UNITS = ("", "k", "m", "g", "t", "p")
 
@@ -33,13 +32,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def partitions_for(rows: DataFrame) -> int:
-    """Enough partitions to use every core and to keep each to the size of one file split."""
-    spark = rows.sparkSession
-    splits = estimated_bytes(rows) // bytes_setting(spark, "spark.sql.files.maxPartitionBytes") + 1
-    return min(max(splits, spark.sparkContext.defaultParallelism), _MAX_PARTITIONS)
-
-
 def on_all_cores(rows: DataFrame, *by: str) -> DataFrame:
     """Before costly work on each row, deal out a table too small to be read by every core."""
     spark = rows.sparkSession

@@ -93,7 +93,8 @@ def _level_readings(events: DataFrame) -> DataFrame:
     user_day = ["user_id", "day"]
     logged = events.select("user_id", "ts", "level", EVENT_ID, utc_date("ts").alias("day")).dropna()
     levels = logged.groupBy(*user_day, "level").agg(F.min("ts").alias("ts"))
-    levels = scratch.materialize(levels.withColumn("mixed", F.count("*").over(Window.partitionBy(user_day)) > 1))
+    mixed = F.count("*").over(Window.partitionBy(user_day)) > 1
+    levels = scratch.materialize(levels.withColumn("mixed", mixed))
     in_detail = (
         lookup(logged, levels.where("mixed").select(user_day), user_day, "left_semi", spread_by=[EVENT_ID])
         .groupBy("user_id", "ts")

@@ -34,7 +34,7 @@ from playmart.sources.dataset import Dataset
 from playmart.sources.files import JsonFolder, unpack_archive
 from playmart.sources.records import accepted, parse_events, parse_songs
 from playmart.warehouse import Warehouse, intake, layout
-from playmart.warehouse.pruning import in_load, in_months
+from playmart.warehouse.pruning import in_months
 
 INITIAL = "initial"
 DELIVERY = "delivery"

@@ -44,8 +44,9 @@ def with_rejected(counts: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add `rejected_rows`: how much of what was meant for each table lies in quarantine."""
     warehouse.create(LOAD_ERRORS, REJECTED_ROWS)
     fed = f"IF(source = '{LOG_SOURCE}', '{STAGING_EVENTS.name}', '{STAGING_SONGS.name}')"
-    rejects = warehouse.read(REJECTED_ROWS).select("table_name").union(warehouse.read(LOAD_ERRORS).selectExpr(fed))
-    per_table = rejects.groupBy("table_name").agg(F.count("*").alias("rejected_rows"))
+    rows = warehouse.read(REJECTED_ROWS).select("table_name")
+    records = warehouse.read(LOAD_ERRORS).selectExpr(fed)
+    per_table = rows.union(records).groupBy("table_name").agg(F.count("*").alias("rejected_rows"))
     joined = counts.join(per_table, "table_name", "left").fillna(0, ["rejected_rows"])
     return joined.select(*counts.columns, "rejected_rows")
 

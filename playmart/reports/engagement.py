@@ -62,8 +62,12 @@ def retention_cohorts(events: DataFrame) -> DataFrame:
     )
     # Every member is active in the cohort's first week, so no week has more.
     members = F.max("active_users").over(Window.partitionBy("cohort_week"))
-    return active.select("cohort_week", "week_offset", members.alias("cohort_users"), "active_users").withColumn(
-        "retention", F.expr("active_users / cohort_users")
+    return active.withColumn("cohort_users", members).selectExpr(
+        "cohort_week",
+        "week_offset",
+        "cohort_users",
+        "active_users",
+        "active_users / cohort_users AS retention",
     )
 
 

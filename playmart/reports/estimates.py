@@ -65,7 +65,8 @@ def heavy_songs(events: DataFrame, share: float = 0.002) -> DataFrame:
     """Each month's songs with at least `share` of its logged plays, and none with under half that."""
     plays = events.where(f"{IS_PLAY} AND ts IS NOT NULL AND artist IS NOT NULL AND song IS NOT NULL")
     # The sketch takes one text per row. The artist's length in front keeps the two names apart.
-    named = plays.select(utc_date("ts").alias("day"), F.expr("concat(length(artist), ':', artist, song) AS name"))
+    name = F.expr("concat(length(artist), ':', artist, song) AS name")
+    named = plays.select(utc_date("ts").alias("day"), name)
     cut = 0.75 * share
     counters = math.ceil(_COUNTERS_PER_INVERSE_SHARE / share)
     months = named.groupBy(month_start("day").alias("month_start")).agg(

@@ -22,10 +22,10 @@ _BLOCK = ("path", "block")
 
 def cut_bodies(files: DataFrame) -> DataFrame:
     """Replace each file's `body` by its records, without a shuffle. Other columns pass through."""
-    pieces = F.filter(F.split("body", rf"\n(?={_OPENS_RECORD})"), lambda text: text.rlike(_NOT_BLANK))
+    pieces = F.split(F.ltrim("body", F.lit(" \t\r\n")), rf"\n(?={_OPENS_RECORD})")
     others = [name for name in files.columns if name != "body"]
     records = files.select(*others, F.posexplode(pieces).alias("position", "raw_text"))
-    return records.selectExpr(*others, "position + 1 AS record_no", "raw_text")
+    return records.where("raw_text <> ''").selectExpr(*others, "position + 1 AS record_no", "raw_text")
 
 
 def cut_large_files(spark: SparkSession, locations: Sequence[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from playmart import filesystem
-from playmart.operators.sizing import on_all_cores, partitions_for
+from playmart.operators.sizing import bytes_setting, estimated_bytes, on_all_cores
 from playmart.session import with_settings
 from playmart.sources.cutting import cut_bodies, cut_large_files
 
@@ -27,6 +27,8 @@ _ANY_FILE_AGE = "36500d"
 _OPEN_COST_BYTES = 8 * 1024
 # More folders than this on one level are listed by the executors.
 _FOLDERS_LISTED_IN_TURN = 8
+# Neighbouring records are much alike, so they compress and aggregate better side by side.
+_RECORDS_DEALT_TOGETHER = 32
 
 _LISTING_DDL = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -34,10 +36,18 @@ _LISTING_DDL = "path string, modificationTime timestamp, length bigint, content
 def archived_records(archive: DataFrame) -> DataFrame:
     """Replace each archived file's `body` by its records: `record_no`, from 1, and `raw_text`.
 
-    A file is one row here and cannot be split while reading, however much of the delivery it holds.
-    Parsing costs far more than cutting, so the records are dealt out evenly in between.
+    A file is one row here and cannot be split while reading. In an archive that gives every core a
+    split of its own, no row can be much of the work. In a smaller one it can, and since parsing costs
+    far more than cutting, the records are dealt out in between.
     """
-    return cut_bodies(archive).repartition(partitions_for(archive), "path", "record_no")
+    spark, records = archive.sparkSession, cut_bodies(archive)
+    splits = estimated_bytes(archive) / bytes_setting(spark, "spark.sql.files.maxPartitionBytes")
+    return records if splits >= spark.sparkContext.defaultParallelism else _dealt_out(records)
+
+
+def _dealt_out(records: DataFrame) -> DataFrame:
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    return records.repartition(cores, "path", F.expr(f"record_no DIV {_RECORDS_DEALT_TOGETHER}"))
 
 
 def stream_reader(spark: SparkSession, max_files_per_batch: int | None = None) -> DataStreamReader:
@@ -86,7 +96,7 @@ class JsonFolder:
         records = cut_bodies(files.where(f"NOT {is_large}").select("path", "body"))
         if uneven:
             # One file is more than a core's share of the parsing, which only a small delivery allows.
-            records = records.repartition(self._cores, "path", "record_no")
+            records = _dealt_out(records)
         if large:
             records = records.unionByName(cut_large_files(self._spark, large))
         return records.withColumn("path", F.substr("path", F.lit(len(self.root) + 2)))

@@ -58,7 +58,9 @@ TRENDING_SONGS = Table(
 VISIT_EVENTS = _seen_events("visit_events", user_id="bigint", page="string")
 _VISIT = fields(user_id="bigint", start_ts="bigint", end_ts="bigint", events="bigint", plays="bigint")
 # `sign` is 1 for a visit that begins to hold, and -1 for one that is superseded.
-VISIT_CHANGES = Table("visit_changes", _VISIT + fields(sign="int", end_time="timestamp_ntz"), clock="end_time")
+VISIT_CHANGES = Table(
+    "visit_changes", _VISIT + fields(sign="int", end_time="timestamp_ntz"), clock="end_time"
+)
 
 
 def _narrowed(events: DataFrame, seen: Table) -> DataFrame:
@@ -68,7 +70,9 @@ def _narrowed(events: DataFrame, seen: Table) -> DataFrame:
     return rows.withColumn("event_time", whole_second("ts"))
 
 
-def _first_seen(warehouse: Warehouse, seen: Table, batch: DataFrame, load_id: str) -> tuple[DataFrame, list[date]]:
+def _first_seen(
+    warehouse: Warehouse, seen: Table, batch: DataFrame, load_id: str
+) -> tuple[DataFrame, list[date]]:
     """Remember and return the batch's events that never came before, and the days it touches."""
     days = days_of(batch, seen.clock)
     unseen = missing_from(batch.distinct(), warehouse.read(seen, covering(days)), seen.columns)
@@ -183,7 +187,8 @@ class ListeningVisits(EventJob):
         within_reach = _net(recent.join(reach, "user_id").where("end_ts >= reach"))
 
         merged = _merge_visits(within_reach.drop("sign").unionByName(pieces.drop("slot")))
-        changes = _net(merged.withColumn("sign", F.lit(1)).unionByName(within_reach.withColumn("sign", F.lit(-1))))
+        superseded = within_reach.withColumn("sign", F.lit(-1))
+        changes = _net(merged.withColumn("sign", F.lit(1)).unionByName(superseded))
         self.warehouse.append(VISIT_CHANGES, changes.withColumn("end_time", whole_second("end_ts")), load_id)
 
     def result(self) -> DataFrame:

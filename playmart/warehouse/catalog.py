@@ -45,6 +45,8 @@ class Warehouse:
             raise ValueError(f"not a database name: {self.database!r}")
         create = f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :folder"
         spark.sql(create, {"folder": self.location})
+        if database and spark.catalog.getDatabase(database).locationUri != self.location:
+            raise ValueError(f"the database {database} exists already, but not at {self.location}")
 
     @classmethod
     def in_scratch(cls, spark: SparkSession, *tables: Table) -> Warehouse:

@@ -107,6 +107,10 @@ def _files(rng, folder, rows, to_text, numbers, text_column):
     bodies.append(bodies[-1])
     first_arrival = datetime(2021, 1, 25, 12)
     return [
-        {"path": f"{folder}/file {no}+%.json", "arrived_at": first_arrival + timedelta(rng.randrange(7)), "body": body}
+        {
+            "path": f"{folder}/file {no}+%.json",
+            "arrived_at": first_arrival + timedelta(rng.randrange(7)),
+            "body": body,
+        }
         for no, body in enumerate(bodies)
     ]

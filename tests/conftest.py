@@ -11,10 +11,10 @@ from tests.support import changed_settings, write_dataset
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session that is deliberately not in UTC: no result may depend on the time zone."""
+    """A session that retries a failed task, and is not in UTC: no result may depend on the zone."""
     root = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.checkpoint.dir": str(root / "checkpoints"),
             "spark.sql.warehouse.dir": str(root / "warehouse"),

@@ -48,7 +48,7 @@ def test_load_and_build_fill_a_warehouse_for_sql_and_reports(spark, warehouse, f
     cli.main(["build", file, "--run-id", "nightly"])
     assert rows_and_rejects(warehouse) == ROWS_AND_REJECTS
 
-    statement = "SELECT year, month, count(*) AS plays FROM songplays JOIN time USING (start_time) GROUP BY ALL"
+    statement = "SELECT year, month, count(*) n FROM songplays JOIN time USING (start_time) GROUP BY ALL"
     cli.main(["sql", file, statement, "--out", str(tmp_path / "months")])
     assert bag(spark.read.parquet(str(tmp_path / "months"))) == Counter([(2020, "11", 2)])
     cli.main(["query", "top_songs", file, "--out", str(tmp_path / "top")])

@@ -27,7 +27,8 @@ def test_session_percentiles_are_within_half_a_percent_in_rank(spark, data_dir):
     for row in run_sql(sql.EXACT_SESSION_LENGTHS_SQL, data_dir).to_pylist():
         lengths[row["tier"]].append(row["length_ms"])
     found = queries.approx_session_quantiles(spark, data_dir).collect()
-    assert sorted(row[:2] for row in found) == [(tier, p) for tier in sorted(lengths) for p in (25, 50, 75, 90, 99)]
+    expected = [(tier, percentile) for tier in sorted(lengths) for percentile in (25, 50, 75, 90, 99)]
+    assert sorted(row[:2] for row in found) == expected
     for tier, percentile, sessions, length in found:
         assert sessions == len(lengths[tier]) and length in lengths[tier]
         assert sum(other < length for other in lengths[tier]) <= (percentile + 0.5) / 100 * sessions

@@ -18,7 +18,8 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     links = [*zip(chain, chain[1:]), *[(max(hub), node) for node in hub], *zip(ring, ring[1:] + ring[:1])]
     found = component_roots(spark.createDataFrame([*links, *links[:5], (5000, 5000)], "a int, b int"))
     groups = (chain, hub, ring)
-    assert bag(found) == Counter((node, min(group)) for group in groups for node in group if node > min(group))
+    expected = [(node, min(group)) for group in groups for node in group if node > min(group)]
+    assert bag(found) == Counter(expected)
 
 
 @pytest.mark.parametrize("iterations", [1, 7])

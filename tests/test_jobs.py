@@ -65,7 +65,8 @@ def test_refresh_equals_a_full_build_and_keeps_old_ids(spark, warehouse, tmp_pat
     refresh_from(warehouse, write_delivery(tmp_path / "one", LOG, [song()]), "one")
     old_facts = bag(warehouse.read(SONGPLAYS))
     log = [*LOG[:1], log_line(play(user_id=2, ts=0))]
-    added = refresh_from(warehouse, write_delivery(tmp_path / "two", log, [song(title="Later", song_id="S2")]), "two")
+    delivery = write_delivery(tmp_path / "two", log, [song(title="Later", song_id="S2")])
+    added = refresh_from(warehouse, delivery, "two")
 
     assert bag(added[SONGPLAYS], "user_id", "song_id") == Counter([(2, "S1"), (1, "S2")])
     assert old_facts < bag(warehouse.read(SONGPLAYS))
@@ -85,10 +86,12 @@ def test_folding_leaves_the_files_of_other_months_alone(spark, warehouse):
     refresh.fold_into_months(warehouse, facts("2020-11-05", "2020-12-05", "2020-12-20"))
     before = files()
     for _ in range(2):
-        assert refresh.fold_into_months(warehouse, facts("2020-12-05", "2021-01-05")) == [(2020, 12), (2021, 1)]
+        replaced = refresh.fold_into_months(warehouse, facts("2020-12-05", "2021-01-05"))
+        assert replaced == [(2020, 12), (2021, 1)]
     assert before & files() == {file for file in before if "month=11" in file}
     days = [(2020, 11, 5), (2020, 12, 5), (2020, 12, 20), (2021, 1, 5)]
-    assert values(warehouse.read(refresh.SONGPLAYS_BY_MONTH), "start_time") == [datetime(*day) for day in days]
+    stored = warehouse.read(refresh.SONGPLAYS_BY_MONTH)
+    assert values(stored, "start_time") == [datetime(*day) for day in days]
 
 
 def test_merging_the_same_delivery_again_changes_nothing(spark, warehouse, awkward_dir):

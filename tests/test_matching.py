@@ -7,7 +7,17 @@ import pytest
 
 from playmart.matching import duration, queries, recovery, sql
 from playmart.sources.dataset import Dataset
-from tests.support import arrow_bag, bag, catalog_of, edit_distance, events_of, play, run_sql, song, write_dataset
+from tests.support import (
+    arrow_bag,
+    bag,
+    catalog_of,
+    edit_distance,
+    events_of,
+    play,
+    run_sql,
+    song,
+    write_dataset,
+)
 
 
 def test_fuzzy_matches_equal_a_search_of_the_whole_catalog(spark, awkward_dir):

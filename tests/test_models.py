@@ -86,7 +86,9 @@ def test_recommendations_clearly_beat_popularity(spark, sample_dir):
 
 def test_listeners_who_heard_nearly_everything_get_all_that_is_left(spark, tmp_path):
     volumes = {1: 300, 2: 297, 3: 280, 4: 1}
-    events = [play(user_id=user, song=str(no), ts=no * 1000) for user, n in volumes.items() for no in range(n)]
+    events = [
+        play(user_id=user, song=str(no), ts=no * 1000) for user, n in volumes.items() for no in range(n)
+    ]
     events += [play(user_id=user, song="298", ts=20 * DAY_MS) for user in (2, 5, None)]
     catalog = [song(title=str(no), song_id=f"S{no}") for no in range(310)]
     assert check_lists(spark, write_dataset(tmp_path, events, catalog)) == (1, 1)
@@ -100,7 +102,7 @@ def test_song_vectors_predict_the_next_song_of_unseen_sessions(spark, sample_dir
 
     unseen = transitions_of(facts_of(sample_dir)).query("session_id % 4 == 0 and song_id != following")
     unseen = unseen[unseen.song_id.isin(vectors) & unseen.following.isin(vectors)]
-    first, second = (np.array([vectors[key] for key in column]) for column in (unseen.song_id, unseen.following))
+    first, second = (np.array([vectors[key] for key in ids]) for ids in (unseen.song_id, unseen.following))
     shuffled = np.random.default_rng(0).permutation(second)
     assert area_under_curve((first * second).sum(axis=1), (first * shuffled).sum(axis=1)) > 0.7
 
@@ -153,6 +155,6 @@ def test_what_test_listeners_do_later_does_not_reach_the_churn_model(spark):
 
 @pytest.mark.parametrize("user_id", [1, 5])
 def test_churn_with_nothing_to_learn_from_still_gives_a_probability(spark, user_id):
-    events = events_of(spark, play(user_id=user_id, ts=0), play(user_id=2, ts=40 * DAY_MS), play(user_id=None))
-    (row,) = listeners.predict_churn(events).collect()
+    plays = [play(user_id=user_id, ts=0), play(user_id=2, ts=40 * DAY_MS), play(user_id=None)]
+    (row,) = listeners.predict_churn(events_of(spark, *plays)).collect()
     assert row.churned and 0 < row.churn_probability < 1

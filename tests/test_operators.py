@@ -87,7 +87,8 @@ def test_neighbours_do_not_depend_on_the_slices(spark, timeline, width):
     expected = []
     for _, group in groupby(timeline, lambda row: row[0]):
         padded = [(None,) * 3, *group, (None,) * 3]
-        expected += [(row[1], *before[1:], after[1]) for before, row, after in zip(padded, padded[1:], padded[2:])]
+        for before, row, after in zip(padded, padded[1:], padded[2:]):
+            expected.append((row[1], *before[1:], after[1]))
     assert bag(found, "time", "previous.*", "next.time") == Counter(expected)
 
 

@@ -53,7 +53,9 @@ def test_two_baskets_that_hold_everything_are_not_paired_up(spark):
 
 @pytest.mark.parametrize("longest_short", [0, 4, 10, 50, 100])
 def test_frequent_sets_are_exact_wherever_long_begins(spark, baskets, longest_short):
-    counts = Counter(part for basket in baskets for n in (1, 2, 3) for part in combinations(sorted(basket), n))
+    counts = Counter(
+        part for basket in baskets for n in (1, 2, 3) for part in combinations(sorted(basket), n)
+    )
     support = {part: count / len(baskets) for part, count in counts.items()}
     expected = {
         part: pytest.approx((count, support[part], support[part] / prod(support[item,] for item in part)))

@@ -75,7 +75,8 @@ def parsed(spark, texts, field_map=FIELD_MAP):
 
 
 def test_anything_but_one_json_object_is_malformed(spark):
-    found = {text: (row.reason, row.column_name, row.raw_text) for text, row in parsed(spark, MALFORMED).items()}
+    rows = parsed(spark, MALFORMED)
+    found = {text: (row.reason, row.column_name, row.raw_text) for text, row in rows.items()}
     assert found == {text: ("malformed", None, text) for text in MALFORMED}
 
 
@@ -101,9 +102,13 @@ def test_song_keys_match_by_name_in_any_order(spark):
 
 
 def test_key_audit_reports_the_last_value_as_written(spark):
-    text = '{"a": 1, "a": "1", "": null, "q\\"": {"x": 1, "x": 2}, "b": [], "c": "true", "d": false, "e": -1e999}'
+    text = (
+        '{"a": 1, "a": "1", "": null, "q\\"": {"x": 1, "x": 2}, '
+        '"b": [], "c": "true", "d": false, "e": -1e999}'
+    )
     found = audit_json_keys(records_of(spark, [text, *MALFORMED]), "log", ["a"])
-    types = {"a": "string", "": "null", 'q"': "object", "b": "array", "c": "string", "d": "boolean", "e": "number"}
+    types = {"a": "string", "": "null", 'q"': "object", "b": "array"}
+    types |= {"c": "string", "d": "boolean", "e": "number"}
     expected = [(key, json_type, 1, key == "a") for key, json_type in types.items()]
     assert bag(found, "json_key", "json_type", "records", "mapped") == Counter(expected)
 
@@ -128,10 +133,15 @@ def trimmed(records):
 
 @pytest.mark.parametrize("whole_file_bytes", [0, 10, 10_000])
 def test_files_are_cut_before_each_line_that_opens_an_object(spark, tmp_path, whole_file_bytes):
-    bodies = {"a/b=1/c/deep.json": '\n  {\r\n "x": "} {"\r\n\r\n}\r\n\t{"torn\n{}', "[x]*.json": "so\n{}", "0": ""}
+    bodies = {
+        "a/b=1/c/deep.json": '\n  {\r\n "x": "} {"\r\n\r\n}\r\n\t{"torn\n{}',
+        "[x]*.json": "so\n{}",
+        "0": "",
+    }
     folder = JsonFolder(spark, write_files(tmp_path / "a {root}", bodies), whole_file_bytes)
     deep = enumerate(['{\r\n "x": "} {"\r\n\r\n}', '{"torn', "{}"], 1)
-    expected = [*[("a/b=1/c/deep.json", *record) for record in deep], ("[x]*.json", 1, "so"), ("[x]*.json", 2, "{}")]
+    expected = [("a/b=1/c/deep.json", *record) for record in deep]
+    expected += [("[x]*.json", 1, "so"), ("[x]*.json", 2, "{}")]
     assert trimmed(folder.records()) == Counter(expected)
 
 
@@ -142,7 +152,8 @@ def test_an_unpacked_archive_gives_the_same_records(spark, awkward_dir, tmp_path
     for file in archive.collect():
         assert Path(tmp_path, "with space", file.path).read_bytes() == file.body.encode()
     with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
-        assert trimmed(JsonFolder(spark, root, whole_file_bytes).records()) == trimmed(archived_records(archive))
+        records = JsonFolder(spark, root, whole_file_bytes).records()
+        assert trimmed(records) == trimmed(archived_records(archive))
 
 
 @pytest.mark.parametrize("path", ["../outside.json", "/outside.json", "a/_hidden.json"])
@@ -157,7 +168,8 @@ def test_large_files_of_one_record_per_line_are_numbered_without_a_shuffle(spark
     root = write_files(tmp_path, {"a.json": "\n".join(lines), "b.json": "\r\n".join(lines[:150]) + "\r\n"})
     with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         records = JsonFolder(spark, root, whole_file_bytes=100).records()
-    expected = [(path, no, lines[no - 1]) for path, n in (("a.json", 399), ("b.json", 150)) for no in range(1, n + 1)]
+    files = {"a.json": lines, "b.json": lines[:150]}
+    expected = [(path, *record) for path, texts in files.items() for record in enumerate(texts, 1)]
     assert trimmed(records) == Counter(expected)
     assert "hashpartitioning" not in physical_plan(records)
 

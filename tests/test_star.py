@@ -17,7 +17,8 @@ def star_of(spark, events=(), songs=()):
 
 
 def test_only_exact_plays_of_catalog_songs_become_facts(spark):
-    misses = [play(page="nextsong"), play(page=None), play(song="tune"), play(song="Tune "), play(artist=None)]
+    misses = [play(page="nextsong"), play(page=None), play(song="tune")]
+    misses += [play(song="Tune "), play(artist=None)]
     star = star_of(spark, [play(user_id=None), *misses], [song(), song(artist_name=None)])
     assert bag(star.rows(SONGPLAYS), "user_id", "song_id") == Counter([(None, "S1")])
 
@@ -53,7 +54,8 @@ def test_time_has_iso_weeks_calendar_years_and_sunday_zero(spark):
 def test_bad_rows_are_quarantined_whole_with_a_reason(spark, warehouse):
     wide_id = "é" * 11
     events = [play(), play(session_id=None), play(song="Wide"), play(song="None", user_id=None, ts=2**62)]
-    stored = etl.build(warehouse, star_of(spark, events, [song(), song(title="Wide", song_id=wide_id)]), "load")
+    star = star_of(spark, events, [song(), song(title="Wide", song_id=wide_id)])
+    stored = etl.build(warehouse, star, "load")
     rejected = warehouse.read(REJECTED_ROWS)
     assert bag(rejected, "table_name", "reason", "column_name") == Counter(
         [
@@ -69,7 +71,8 @@ def test_bad_rows_are_quarantined_whole_with_a_reason(spark, warehouse):
 
 
 def test_a_strict_build_stops_at_the_first_bad_table(spark, warehouse):
-    steps = etl.build_strict(warehouse, star_of(spark, [play()], [song(), song(title="B", song_id=None)]), "load")
+    star = star_of(spark, [play()], [song(), song(title="B", song_id=None)])
+    steps = etl.build_strict(warehouse, star, "load")
     assert [step.status for step in steps] == ["committed", "committed", "failed", "skipped", "skipped"]
     assert [warehouse.read(step.table).count() for step in steps] == [1, 1, 0, 0, 0]
 

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from playmart.functions.clock import MINUTE_MS
-from playmart.schema import LOAD_ERRORS, STAGING_EVENTS
+from playmart.schema import LOAD_ERRORS
 from playmart.sources.dataset import Dataset
 from playmart.sources.files import JsonFolder
 from playmart.streaming import sql
@@ -64,7 +64,7 @@ def catch_up(job, stream, tmp_path, fail_first=False):
 def deliver(job, events, tmp_path, fail_first=False):
     feed = str(tmp_path / "feed")
     events.write.mode("append").parquet(feed)
-    catch_up(job, events.sparkSession.readStream.schema(STAGING_EVENTS.ddl).parquet(feed), tmp_path, fail_first)
+    catch_up(job, job.watch(feed), tmp_path, fail_first)
 
 
 JOBS = {
@@ -77,7 +77,9 @@ JOBS = {
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_arrival_order_and_a_failure_in_mid_batch_change_nothing(spark, warehouse, awkward_dir, tmp_path, name):
+def test_arrival_order_and_a_failure_in_mid_batch_change_nothing(
+    spark, warehouse, awkward_dir, tmp_path, name
+):
     make_job, statement = JOBS[name]
     data = Dataset(spark, awkward_dir)
     job = make_job(warehouse, data)
@@ -109,7 +111,8 @@ def test_a_late_event_bridges_two_visits(spark, warehouse, tmp_path):
     deliver(job, events_of(spark, play(ts=0), play(ts=hour), play(ts=90 * MINUTE_MS + 1)), tmp_path)
     assert job.result().count() == 3
     deliver(job, events_of(spark, play(ts=hour // 2, page="Home"), play(ts=0)), tmp_path)
-    assert bag(job.result(), "end_ts", "events", "plays") == Counter([(hour, 3, 2), (90 * MINUTE_MS + 1, 1, 1)])
+    visits = [(hour, 3, 2), (90 * MINUTE_MS + 1, 1, 1)]
+    assert bag(job.result(), "end_ts", "events", "plays") == Counter(visits)
 
 
 def test_a_late_play_lowers_the_first_time_and_overwrites_nothing(spark, warehouse, tmp_path):
@@ -122,7 +125,8 @@ def test_a_late_play_lowers_the_first_time_and_overwrites_nothing(spark, warehou
 def test_each_log_file_is_loaded_once(spark, warehouse, tmp_path):
     # The second record is torn on purpose.
     body = f'{log_line(play(), indent=2)}\n{{"torn'
-    folder = JsonFolder(spark, write_files(tmp_path / "logs", {"2021/01/a.json": body}), whole_file_bytes=1000)
+    root = write_files(tmp_path / "logs", {"2021/01/a.json": body})
+    folder = JsonFolder(spark, root, whole_file_bytes=1000)
     job = LogLoader(warehouse, folder, FIELD_MAP)
     catch_up(job, folder.watch(), tmp_path)
     write_files(tmp_path / "logs", {"2021/02/same.json": body, "2021/02/large.json": body + "\n" * 1000})
@@ -137,8 +141,9 @@ def test_a_play_waits_for_its_song_and_still_gains_later_ones(spark, warehouse):
     job = PlaysAwaitingSongs(warehouse, catalog_of(spark), FIELD_MAP)
 
     def arrive(day, events=(), songs=()):
+        file = {"path": f"{day}.json", "arrived_at": datetime(2021, 1, day)}
         feeds = [
-            archive_of(spark, {"path": f"{day}.json", "arrived_at": datetime(2021, 1, day), "body": "\n".join(texts)})
+            archive_of(spark, {**file, "body": "\n".join(texts)})
             for texts in (map(log_line, events), map(json.dumps, songs))
         ]
         job.apply(both_feeds(*feeds), f"day{day}")

@@ -7,10 +7,12 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from playmart import scratch
+from playmart.operators.numbering import number_stored_rows
 from playmart.operators.sizing import fits_broadcast
 from playmart.schema import Table, fields
 from playmart.warehouse import Warehouse, layout
@@ -26,7 +28,8 @@ def notes(spark, *ids):
 
 
 def diary(spark, text, *days):
-    return spark.createDataFrame([(datetime(*day.timetuple()[:3]), text) for day in days], DIARY.ddl).coalesce(1)
+    rows = [(datetime(*day.timetuple()[:3]), text) for day in days]
+    return spark.createDataFrame(rows, DIARY.ddl).coalesce(1)
 
 
 def later_session(warehouse):
@@ -45,7 +48,8 @@ def test_rows_are_appended_by_column_name_and_once_per_load(spark, warehouse):
 
 def test_a_failed_write_has_no_effect_and_can_be_retried(spark, warehouse):
     warehouse.create(NOTES)
-    failing = spark.range(100, numPartitions=4).selectExpr("id", "IF(id = 99, raise_error('stop'), 'a') AS text")
+    text = "IF(id = 99, raise_error('stop'), 'a') AS text"
+    failing = spark.range(100, numPartitions=4).selectExpr("id", text)
     with pytest.raises(PySparkException, match="stop"):
         warehouse.append(NOTES, failing, "load")
     later = later_session(warehouse)
@@ -56,7 +60,7 @@ def test_a_failed_write_has_no_effect_and_can_be_retried(spark, warehouse):
 
 def test_a_split_write_fills_two_tables_and_shows_nothing_before_its_commit(spark, warehouse):
     warehouse.create(DIARY, NOTES)
-    rows = diary(spark, "", date(2020, 1, 1), date(2020, 2, 2), date(2020, 3, 3)).withColumn("id", F.day("at"))
+    rows = diary(spark, "", *[date(2020, no, no) for no in (1, 2, 3)]).withColumn("id", F.day("at"))
     main, side = warehouse.draft(DIARY, "load"), warehouse.draft(NOTES, "load")
     main.write_split(rows, side, "nullif(id, 1) > 0")
     assert warehouse.read(DIARY).isEmpty() and warehouse.read(NOTES).isEmpty()
@@ -66,6 +70,26 @@ def test_a_split_write_fills_two_tables_and_shows_nothing_before_its_commit(spar
     assert values(warehouse.read(NOTES), "id") == [2, 3]
 
 
+def test_tasks_that_fail_once_leave_each_row_once_with_the_same_id(spark, warehouse):
+    @F.udf("string")
+    def flaky(text):
+        if TaskContext.get().attemptNumber() == 0 and text.endswith("99"):
+            raise OSError("lost the executor")
+        return text
+
+    rows = scratch.materialize(spark.range(1000, numPartitions=4).selectExpr("string(id) AS text"))
+    numbered = number_stored_rows(rows, "id")
+    warehouse.create(NOTES)
+    stored = warehouse.append(NOTES, numbered.withColumn("text", flaky("text")), "load")
+    assert bag(stored) == bag(numbered)
+
+
+def test_the_name_of_a_database_elsewhere_is_refused(spark, warehouse, tmp_path):
+    assert Warehouse(spark, warehouse.location, warehouse.database).location == warehouse.location
+    with pytest.raises(ValueError, match="exists already"):
+        Warehouse(spark, str(tmp_path / "elsewhere"), warehouse.database)
+
+
 def test_ids_continue_past_loads_without_rows(spark, warehouse):
     table = replace(NOTES, identity="id")
     warehouse.create(table)
