@@ -98,7 +98,7 @@ def list_queries(args: argparse.Namespace) -> None:
 
 
 def _warehouse(config: EtlConfig) -> Warehouse:
-    warehouse = Warehouse(build_session(), config.warehouse, config.database)
+    warehouse = Warehouse.of(build_session(), config)
     warehouse.create(*etl.ALL_TABLES)
     return warehouse
 

@@ -1,8 +1,9 @@
 """Song recommendations from a low-rank model of who played what (Cremonesi et al., 2010).
 
-Scoring every song for every listener would be a cross join. Listeners are clustered by taste
-instead, and each is scored on the favourites of their cluster. Whoever has heard nearly all of those
-is offered the most popular songs overall, as far down that list as it takes.
+The model has two stages, so its cost grows with listeners plus songs, not with their product.
+Listeners are clustered by taste, and each one's own taste then ranks the favourites of their cluster.
+No list comes out short: whoever has heard nearly all of those is also offered the most popular songs
+overall, as far down that list as it takes.
 """
 
 from __future__ import annotations
@@ -49,8 +50,8 @@ def recommend(plays: DataFrame, limit: int = 10) -> DataFrame:
     tastes, vectors = _factorized(heard, volumes)
 
     def scored_if_unheard(offers: DataFrame) -> DataFrame:
-        scored = offers.select(*_LISTENER_SONG, dot("taste", "vector", TASTE_DIMENSIONS).alias("score"))
-        return scored.join(heard, _LISTENER_SONG, "left_anti")
+        score = dot(F.col("taste"), F.col("vector"), TASTE_DIMENSIONS).alias("score")
+        return offers.select(*_LISTENER_SONG, score).join(heard, _LISTENER_SONG, "left_anti")
 
     def best(scored: DataFrame) -> DataFrame:
         return top_per_key(scored, ["user_id"], [F.desc("score"), "song_id"], limit)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from playmart import scratch
 from playmart.operators.sizing import fits_broadcast, shuffle_partitions
+from playmart.session import cached
 
 SALT = "_salt"
 
@@ -101,6 +103,20 @@ def lookup_each(rows: DataFrame, table: DataFrame, columns: Sequence[str], how:
     return joined
 
 
+@contextmanager
+def repeated_lookup(
+    rows: DataFrame, on: Sequence[str], *, spread_by: Sequence[str]
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """For iterations: a function that joins the same rows to one lookup table after another.
+
+    The rows are salted and shuffled once and kept for the block. After that only the tables move.
+    """
+    salting, keys = Salting.measure(rows, on), [*on, SALT]
+    partitions = shuffle_partitions(rows.sparkSession)
+    with cached(salting.spread(rows, spread_by).repartition(partitions, *keys)) as placed:
+        yield lambda table: placed.join(salting.replicate(table).hint("shuffle_hash"), keys).drop(SALT)
+
+
 def narrowed_to(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """Spare a large table the shuffle of a join with few rows, such as a delivery or a micro-batch.
 

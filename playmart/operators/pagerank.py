@@ -11,10 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart import scratch
-from playmart.operators.joins import SALT, Salting, lookup_each
+from playmart.operators.joins import lookup_each, repeated_lookup
 from playmart.operators.numbering import store_with_codes
-from playmart.operators.sizing import shuffle_partitions
-from playmart.session import cached
 
 _POOL = "-1L"
 _ITERATIONS_PER_WRITE = 5
@@ -38,15 +36,10 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
     scores = scores.union(spark.sql(f"SELECT {_POOL}, {first_pool}D"))
 
     links = scratch.materialize(_links(nodes, edges, node_count, damping))
-    salting = Salting.measure(links, ["id"])
-    links = salting.spread(links, ["target"]).repartition(shuffle_partitions(spark), "id", SALT)
-    with cached(links):
+    with repeated_lookup(links, ["id"], spread_by=["target"]) as links_with:
         for done in range(1, iterations + 1):
-            scores = (
-                links.join(salting.replicate(scores).hint("shuffle_hash"), ["id", SALT])
-                .groupBy(F.col("target").alias("id"))
-                .agg(F.expr("sum(score * share) AS score"))
-            )
+            received = links_with(scores).groupBy(F.col("target").alias("id"))
+            scores = received.agg(F.expr("sum(score * share) AS score"))
             if done % _ITERATIONS_PER_WRITE == 0 or done == iterations:
                 scores = scratch.materialize(scores)
     return nodes.join(scores, "id").select("node", "score")

@@ -56,7 +56,7 @@ def run(
     `on_stored` is called when a table's rows are stored and before its step counts as finished. If
     it raises, the run stops there.
     """
-    warehouse = Warehouse(spark, config.warehouse, config.database)
+    warehouse = Warehouse.of(spark, config)
     warehouse.create(*ALL_TABLES)
     attempt = Attempt.begin(warehouse, run_id)
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from playmart import scratch
 from playmart.config import EtlConfig
 from playmart.operators.joins import union_all
-from playmart.operators.numbering import number_stored_rows
 from playmart.operators.sizing import shuffle_partitions
 from playmart.plans import dimensions, etl, refresh, summaries
 from playmart.plans.star import Source, Star, plays_of, songplay_rows
@@ -279,18 +278,10 @@ def layout_by_artist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layout_sorted_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the star tables in the order of their sort keys, and verify it on the files."""
-    tables = [table for table in STAR_TABLES if table.sort_key]
-    star, warehouse = Star.of(spark, data_dir), Warehouse.in_scratch(spark, *tables)
-
-    def store(table: Table) -> DataFrame:
-        with scratch.temporary_folder(spark) as folder:
-            rows = star.rows(table)
-            if table.identity:
-                rows = number_stored_rows(scratch.materialize(rows, folder), table.identity)
-            layout.store_sorted(warehouse, table, rows, INITIAL)
-        return layout.check_order(warehouse, table)
-
-    return union_all(side_by_side(spark, [partial(store, table) for table in tables]))
+    tables = tuple(table for table in STAR_TABLES if table.sort_key)
+    warehouse = Warehouse.in_scratch(spark, range_sorted=True)
+    etl.build(warehouse, Star.of(spark, data_dir), INITIAL, tables)
+    return union_all(layout.check_order(warehouse, table) for table in tables)
 
 
 def _unpacked(data: Dataset) -> EtlConfig:

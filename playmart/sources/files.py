@@ -89,6 +89,7 @@ class JsonFolder:
     def records_of(self, files: DataFrame) -> DataFrame:
         """The records of some of the folder's files."""
         is_large = f"length > {self.whole_file_bytes}"
+        # This reads only the listing, and fetches at most one path per `whole_file_bytes` of input.
         large, uneven = files.selectExpr(
             f"collect_list(path) FILTER (WHERE {is_large})",
             f"max(length) FILTER (WHERE NOT {is_large}) > sum(length) / {self._cores}",

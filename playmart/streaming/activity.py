@@ -12,6 +12,7 @@ from playmart.functions.clock import HOUR_MS, MINUTE_MS, whole_second
 from playmart.operators.joins import missing_from
 from playmart.operators.ranking import top_per_key
 from playmart.operators.repeats import FINGERPRINT, fingerprinted
+from playmart.operators.sizing import shuffle_partitions
 from playmart.plans.star import EVENT_ID, IS_ERROR, IS_PLAY, SONG_KEY
 from playmart.schema import Table, fields
 from playmart.streaming.job import EventJob
@@ -147,6 +148,8 @@ class TrendingSongs(EventJob):
         touched_windows, nearby_days = _periods(counts, window_start), around(days, 1)
         totals = (
             self.warehouse.read(TRENDING_COUNTS, covering(nearby_days))
+            # A step is shuffled once, not once for each of its windows. A hit is one row per step and load.
+            .repartition(shuffle_partitions(self.warehouse.spark), *SONG_KEY)
             .select("*", window_start)
             .join(touched_windows, "window_start", "left_semi")
             .groupBy("window_start", *SONG_KEY)

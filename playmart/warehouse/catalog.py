@@ -12,10 +12,12 @@ import hashlib
 import logging
 import re
 import time
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from playmart import filesystem, scratch
+from playmart.config import EtlConfig
 from playmart.schema import Table
 from playmart.warehouse.drafts import Draft
 from playmart.warehouse.pruning import in_load
@@ -34,10 +36,17 @@ class Warehouse:
     Besides its declared columns, each table has the partition column `load_id`. Tables with a clock
     also have the partition columns `year` and `month`, and a date column `day` by which Parquet can
     skip data. `read` leaves these out; SQL readers see them.
+
+    Every file is in the order of its table's sort key. With `range_sorted`, each file of a write also
+    covers its own range of that key. That costs a shuffle per write, lets readers skip whole files,
+    and keeps a load of many months from making a small file per task and month.
     """
 
-    def __init__(self, spark: SparkSession, location: str, database: str | None = None):
+    def __init__(
+        self, spark: SparkSession, location: str, database: str | None = None, range_sorted: bool = False
+    ):
         self.spark = spark
+        self.range_sorted = range_sorted
         self.location = filesystem.qualified(spark, location)
         digest = hashlib.sha256(self.location.encode()).hexdigest()
         self.database = database or f"playmart_{digest[:12]}"
@@ -45,13 +54,18 @@ class Warehouse:
             raise ValueError(f"not a database name: {self.database!r}")
         create = f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :folder"
         spark.sql(create, {"folder": self.location})
-        if database and spark.catalog.getDatabase(database).locationUri != self.location:
+        if database and unquote(spark.catalog.getDatabase(database).locationUri) != self.location:
             raise ValueError(f"the database {database} exists already, but not at {self.location}")
 
     @classmethod
-    def in_scratch(cls, spark: SparkSession, *tables: Table) -> Warehouse:
+    def of(cls, spark: SparkSession, config: EtlConfig) -> Warehouse:
+        """The warehouse that a configuration names."""
+        return cls(spark, config.warehouse, config.database, config.range_sorted)
+
+    @classmethod
+    def in_scratch(cls, spark: SparkSession, *tables: Table, range_sorted: bool = False) -> Warehouse:
         """A new warehouse with the given empty tables, whose files last as long as the application."""
-        warehouse = cls(spark, scratch.new_folder(spark))
+        warehouse = cls(spark, scratch.new_folder(spark), range_sorted=range_sorted)
         warehouse.create(*tables)
         return warehouse
 
@@ -159,7 +173,7 @@ class Warehouse:
         return "/".join((self.location, table.name, *below))
 
     def _new_write(self, table: Table, load_id: str) -> Draft:
-        return Draft(table, load_id, self._folder(table, load_id, str(time.time_ns())))
+        return Draft(table, load_id, self._folder(table, load_id, str(time.time_ns())), self.range_sorted)
 
     def _publish(self, draft: Draft) -> dict[str, str]:
         filesystem.touch(self.spark, f"{draft.folder}/{_COMMITTED}")

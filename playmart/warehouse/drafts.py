@@ -23,6 +23,7 @@ class Draft:
     table: Table
     load_id: str
     folder: str
+    range_sorted: bool = False
 
     @property
     def data_folder(self) -> str:
@@ -39,7 +40,7 @@ class Draft:
 
     def write(self, rows: DataFrame) -> None:
         """Write the table's columns, which are taken from `rows` by name."""
-        _write(rows, self.table, self.data_folder, self.table.clock)
+        self._save(rows, self.data_folder, self.table.clock)
 
     def write_split(self, rows: DataFrame, side: Draft, to_side: str) -> None:
         """Fill two drafts in one pass: `side` gets the rows that meet the SQL condition `to_side`.
@@ -52,26 +53,30 @@ class Draft:
         extra.append(f"IF({to_side}, {_SIDE}, {_MAIN}) AS {_PART}")
         # Without a time, all side rows land in one folder.
         clock = table.clock and f"IF({to_side}, NULL, {table.clock})"
-        _write(rows, table, self.folder, clock, extra, split_by=[_PART])
+        self._save(rows, self.folder, clock, extra, split_by=[_PART])
         for found in filesystem.find(spark, self.folder, f"{_PART}={_SIDE}{'/*/*' if clock else ''}"):
             filesystem.make_folder(spark, side.folder)
             filesystem.rename(spark, f"{self.folder}/{found}", side.data_folder)
 
-
-def _write(
-    rows: DataFrame,
-    table: Table,
-    folder: str,
-    clock: str | None,
-    extra: Sequence[str] = (),
-    split_by: Sequence[str] = (),
-) -> None:
-    columns = [f"CAST(`{field.name}` AS {field.type}) AS `{field.name}`" for field in table.fields]
-    partitions = list(split_by)
-    if clock:
-        columns += [f"CAST({clock} AS DATE) AS day", f"year({clock}) AS year", f"month({clock}) AS month"]
-        partitions += ["year", "month"]
-    rows = rows.selectExpr(*columns, *extra)
-    if sort_key := table.sort_key or table.clock:
-        rows = rows.sortWithinPartitions(*partitions, F.asc_nulls_last(sort_key))
-    rows.write.partitionBy(partitions).parquet(folder)
+    def _save(
+        self,
+        rows: DataFrame,
+        folder: str,
+        clock: str | None,
+        extra: Sequence[str] = (),
+        split_by: Sequence[str] = (),
+    ) -> None:
+        table = self.table
+        columns = [f"CAST(`{field.name}` AS {field.type}) AS `{field.name}`" for field in table.fields]
+        partitions = list(split_by)
+        if clock:
+            columns += [f"CAST({clock} AS DATE) AS day", f"year({clock}) AS year", f"month({clock}) AS month"]
+            partitions += ["year", "month"]
+        rows = rows.selectExpr(*columns, *extra)
+        if sort_key := table.sort_key or table.clock:
+            order = F.asc_nulls_last(sort_key)
+            if self.range_sorted:
+                # The hash lets a frequent key, such as the unknown year, be split between files.
+                rows = rows.repartitionByRange(order, F.hash(*table.columns))
+            rows = rows.sortWithinPartitions(*partitions, order)
+        rows.write.partitionBy(partitions).parquet(folder)

@@ -1,4 +1,4 @@
-"""Physical layout by the declared distribution and sort keys."""
+"""Copies of tables bucketed by their distribution key, and a check of the order of stored files."""
 
 from __future__ import annotations
 
@@ -42,13 +42,6 @@ def read_distributed(warehouse: Warehouse, table: Table) -> DataFrame:
     return bucketed
 
 
-def store_sorted(warehouse: Warehouse, table: Table, rows: DataFrame, load_id: str) -> None:
-    """Append rows so that each file is in sort key order and covers its own range of that key."""
-    # The hash lets a frequent key, such as the unknown year, be split between files.
-    ranges = rows.repartitionByRange(F.asc_nulls_last(table.sort_key), F.hash(*rows.columns))
-    warehouse.append(table, ranges, load_id)
-
-
 def check_order(warehouse: Warehouse, table: Table) -> DataFrame:
     """One row on the stored files: the sort key's range, and the rows that are out of order."""
     keys = warehouse.spark.table(warehouse.name_of(table)).selectExpr(

@@ -17,7 +17,7 @@ from playmart.operators.sizing import fits_broadcast
 from playmart.schema import Table, fields
 from playmart.warehouse import Warehouse, layout
 from playmart.warehouse.pruning import around, covering, since
-from tests.support import bag, local_path, physical_plan, values
+from tests.support import bag, changed_settings, local_path, physical_plan, values
 
 NOTES = Table("notes", fields(id="bigint", text="string"), sort_key="text", distribution_key="id")
 DIARY = Table("diary", fields(at="timestamp_ntz", text="string"), clock="at")
@@ -84,7 +84,8 @@ def test_tasks_that_fail_once_leave_each_row_once_with_the_same_id(spark, wareho
     assert bag(stored) == bag(numbered)
 
 
-def test_the_name_of_a_database_elsewhere_is_refused(spark, warehouse, tmp_path):
+def test_the_name_of_a_database_elsewhere_is_refused(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "with space+%20"))
     assert Warehouse(spark, warehouse.location, warehouse.database).location == warehouse.location
     with pytest.raises(ValueError, match="exists already"):
         Warehouse(spark, str(tmp_path / "elsewhere"), warehouse.database)
@@ -180,11 +181,23 @@ def test_the_order_check_notices_disorder(spark, warehouse):
     unsorted = Table("unsorted", NOTES.fields)
     warehouse.create(NOTES, unsorted)
     warehouse.append(unsorted, rows, "load")
-    layout.store_sorted(warehouse, NOTES, rows, "load")
+    Warehouse(spark, warehouse.location, range_sorted=True).append(NOTES, rows, "load")
     assert layout.check_order(warehouse, replace(unsorted, sort_key="text")).first().rows_out_of_order == 2
     assert tuple(layout.check_order(warehouse, NOTES).first()) == ("notes", "text", 4, 1, "a", "c", 0, 1)
 
 
+def test_range_sorted_files_do_not_overlap_and_share_a_frequent_key(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), range_sorted=True)
+    warehouse.create(NOTES)
+    rows = spark.range(9000).selectExpr("id", "IF(id % 3 = 0, '8', md5(string(id))) AS text")
+    with changed_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        stored = warehouse.append(NOTES, rows, "load").withColumn("file", F.input_file_name())
+    files = stored.groupBy("file").agg(F.min("text"), F.max("text"), F.count("*")).drop("file")
+    firsts, lasts, sizes = zip(*sorted(files.collect()))
+    assert all(last <= first for last, first in zip(lasts, firsts[1:]))
+    assert sum(sizes) == 9000 and max(sizes) < 2000
+
+
 def test_working_space_lies_in_the_shared_folder_and_is_given_back(spark):
     with scratch.temporary_folder(spark) as folder:
         assert scratch.materialize(spark.range(3), folder).count() == 3
