@@ -46,6 +46,8 @@ def recommend(plays: DataFrame, limit: int = 10) -> DataFrame:
     """For each listener, `limit` songs that others played and they did not, or all if fewer exist."""
     heard = plays.groupBy(*_LISTENER_SONG).agg(F.log1p(F.count("*")).alias("weight"))
     heard = scratch.materialize(heard.where("user_id IS NOT NULL"))
+    if heard.isEmpty():
+        return heard.selectExpr("user_id", "1 AS rank", "song_id", "weight AS score")
     volumes = heard.groupBy("user_id").agg(F.count("*").alias("songs"))
     tastes, vectors = _factorized(heard, volumes)
 
@@ -79,9 +81,7 @@ def _factorized(heard: DataFrame, volumes: DataFrame) -> tuple[DataFrame, DataFr
 
 def _with_cluster(tastes: DataFrame) -> DataFrame:
     """Add each listener's `cluster`, by the direction of their taste."""
-    clusters = min(math.isqrt(tastes.count()) // 2, _MAX_CLUSTERS)
-    if clusters < 2:
-        return tastes.withColumn("cluster", F.lit(0))
+    clusters = min(max(math.isqrt(tastes.count()) // 2, 2), _MAX_CLUSTERS)
     normalizer = Normalizer(inputCol="raw", outputCol="features")
     features = normalizer.transform(tastes.withColumn("raw", array_to_vector(F.col("taste"))))
     model = KMeans(k=clusters, initMode="random", maxIter=8, seed=0, predictionCol="cluster").fit(features)

@@ -15,6 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart import filesystem
 
+# Working files are read whole and soon, so dictionaries and statistics would not repay their cost.
+# Without dictionaries, their size is also a safer guide to what may be broadcast.
+PARQUET_OPTIONS = {"parquet.enable.dictionary": "false", "parquet.column.statistics.enabled": "false"}
+
 
 def shared_root(spark: SparkSession) -> str:
     """Return the session's shared folder. Only a local session may do without the setting."""
@@ -57,5 +61,5 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     location = f"{folder or new_folder(spark)}/{uuid.uuid4().hex}"
-    rows.write.parquet(location)
+    rows.write.options(**PARQUET_OPTIONS).parquet(location)
     return spark.read.schema(rows.schema).parquet(filesystem.literal(location))

@@ -15,13 +15,8 @@ from playmart.streaming.job import StreamJob, parquet_stream
 
 DELIVERIES = 3
 
-# A delivery is read once and whole, so dictionaries and statistics would not repay their cost. Small
-# row groups let many tasks read one that came in few files.
-_FEED_OPTIONS = {
-    "parquet.enable.dictionary": "false",
-    "parquet.column.statistics.enabled": "false",
-    "parquet.block.size": str(4 * 1024 * 1024),
-}
+# Small row groups let many tasks read a delivery that came in few files.
+_FEED_OPTIONS = {**scratch.PARQUET_OPTIONS, "parquet.block.size": str(4 * 1024 * 1024)}
 
 
 def delivery_filters(tables: Sequence[DataFrame], order: Column, count: int = DELIVERIES) -> list[Column]:

@@ -86,7 +86,7 @@ def _write(warehouse: Warehouse, table: Table, checked: DataFrame, load_id: str)
 def _with_ids(warehouse: Warehouse, table: Table, checked: DataFrame, folder: str) -> DataFrame:
     """Give the accepted rows the table's next surrogate ids."""
     split = checked.selectExpr("*", f"{IS_REJECTED} AS rejected")
-    split.write.partitionBy("rejected").parquet(folder)
+    split.write.options(**scratch.PARQUET_OPTIONS).partitionBy("rejected").parquet(folder)
     written = warehouse.spark.read.schema(split.schema).parquet(filesystem.literal(folder))
     numbered = number_stored_rows(written.where("NOT rejected"), table.identity, warehouse.next_id(table))
     return numbered.unionByName(written.where("rejected"), allowMissingColumns=True)

@@ -20,7 +20,12 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(root / "warehouse"),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
+            # A join that loses its condition fails instead of quietly pairing everything.
+            "spark.sql.crossJoin.enabled": "false",
             "spark.driver.memory": "6g",
+            # The same plans recur from test to test; these two let their compiled code be reused.
+            "spark.sql.codegen.cache.maxEntries": "3000",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
     )

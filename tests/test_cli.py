@@ -3,6 +3,7 @@
 import json
 from collections import Counter
 from dataclasses import asdict
+from pathlib import Path
 
 import pytest
 
@@ -82,6 +83,11 @@ def test_queries_are_listed_and_written(spark, sample_dir, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "top")).count() == 100
 
 
+def test_the_readme_describes_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}`" not in readme] == []
+
+
 def test_a_query_of_delivered_files_refuses_a_warehouse(file):
     assert not reads_warehouses("audit_json_keys")
     with pytest.raises(SystemExit, match="needs a data folder"):

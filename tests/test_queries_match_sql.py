@@ -1,14 +1,29 @@
-"""Every query with a fixed output against its statement in SQL, on ordinary, awkward and no data."""
+"""Every query with a fixed output against its statement in SQL, on ordinary, awkward and no data.
+
+Queries that can read a warehouse are also run as they would be on large data: on stored tables, with
+nothing small enough to pass the size check for broadcasts.
+"""
 
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
-from playmart.named_queries import QUERIES
+from playmart.named_queries import QUERIES, reads_warehouses
+from playmart.plans import etl
+from playmart.schema import STAGING_EVENTS, STAGING_SONGS, STAGING_TABLES
+from playmart.session import with_settings
+from playmart.sources.dataset import Dataset
+from playmart.warehouse import Warehouse
 from tests.support import arrow_bag, run_sql
 
-DATASETS = ("sample_dir", "awkward_dir", "empty_dir")
+# The fixture that a query reads, and the one with the same rows for SQL.
+SOURCES = {
+    "sample_dir": "sample_dir",
+    "awkward_dir": "awkward_dir",
+    "empty_dir": "empty_dir",
+    "large_warehouse": "awkward_dir",
+}
 
 SURROGATE_IDS = {
     "build_songplays": "songplay_id",
@@ -23,25 +38,42 @@ def statement_of(name):
     return getattr(import_module(f"{package}.sql"), f"{name.upper()}_SQL", None)
 
 
+CASES = [
+    (name, source)
+    for name in QUERIES
+    for source in SOURCES
+    if statement_of(name) and (source != "large_warehouse" or reads_warehouses(name))
+]
+
+
+@pytest.fixture(scope="module")
+def large_warehouse(spark, awkward_dir):
+    session = with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
+    data, warehouse = Dataset(session, awkward_dir), Warehouse.in_scratch(session, *STAGING_TABLES)
+    warehouse.append(STAGING_EVENTS, data.events, "load")
+    warehouse.append(STAGING_SONGS, data.catalog, "load")
+    etl.build(warehouse, etl.staged_star(warehouse), "load")
+    return warehouse
+
+
 @pytest.fixture(scope="module")
 def results(request, spark):
     """The selected cases, started a few at a time: on tiny data a single query leaves most cores idle."""
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    folders = {dataset: request.getfixturevalue(dataset) for dataset in DATASETS}
+    inputs = {case["source"]: request.getfixturevalue(case["source"]) for case in cases}
 
-    def run(name, dataset):
-        return QUERIES[name](spark, folders[dataset]).toArrow()
+    def run(name, source):
+        return QUERIES[name](spark, inputs[source]).toArrow()
 
     pool = ThreadPoolExecutor(4)
-    yield {(case["name"], case["dataset"]): pool.submit(run, **case) for case in cases}
+    yield {(case["name"], case["source"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("dataset", DATASETS)
-@pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
-def test_query_matches_its_statement(request, results, name, dataset):
-    found = results[name, dataset].result()
-    expected = run_sql(statement_of(name), request.getfixturevalue(dataset))
+@pytest.mark.parametrize(("name", "source"), CASES)
+def test_query_matches_its_statement(request, results, name, source):
+    found = results[name, source].result()
+    expected = run_sql(statement_of(name), request.getfixturevalue(SOURCES[source]))
     if name in SURROGATE_IDS:
         assert sorted(found[SURROGATE_IDS[name]].to_pylist()) == list(range(found.num_rows))
     if name in OPEN_COLUMNS:

@@ -180,6 +180,14 @@ def test_one_file_with_most_of_the_records_is_parsed_by_many_tasks(spark, tmp_pa
     assert max(per_task.values()) < 2 * per_task.total() / spark.sparkContext.defaultParallelism
 
 
+def test_an_archive_that_fills_every_core_is_parsed_without_a_shuffle(spark, awkward_dir):
+    archive = Dataset(spark, awkward_dir).log_files
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "1"}):
+        records = archived_records(archive)
+    assert "Exchange" not in physical_plan(records)
+    assert bag(records) == bag(archived_records(archive))
+
+
 def test_parsing_generates_no_method_too_long_for_the_jvm_to_compile(spark, awkward_dir):
     with changed_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         code = physical_plan(Dataset(spark, awkward_dir).log_records, "codegen")
