@@ -13,15 +13,19 @@ from playmart import scratch
 from playmart.operators.joins import lookup
 
 
-def component_roots(links: DataFrame) -> DataFrame:
+def component_roots(links: DataFrame, folder: str | None = None) -> DataFrame:
     """For a two-column table of links, each `node` beside `root`, the least node of its component.
 
-    Roots themselves, and nodes without links, are left out.
+    Roots themselves, and nodes without links, are left out. The passes are stored in the temporary
+    `folder` if one is given; otherwise only the result stays in working space.
     """
+    if folder is None:
+        with scratch.temporary_folder(links.sparkSession) as passes:
+            return scratch.materialize(component_roots(links, passes))
     edges = links.toDF("a", "b").where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
-    edges = scratch.materialize(edges.distinct())
+    edges = scratch.materialize(edges.distinct(), folder)
     while not _only_stars(edges):
-        edges = scratch.materialize(_small_star(scratch.materialize(_large_star(edges))))
+        edges = scratch.materialize(_small_star(scratch.materialize(_large_star(edges), folder)), folder)
     return edges
 
 
