@@ -15,7 +15,7 @@ _MAILBOX = r"[\p{L}\p{N}._%+-]"
 _EMAIL = rf"(?<!{_MAILBOX}){_MAILBOX}++@(?:[\p{{L}}\p{{N}}-]++\.){{1,8}}\p{{L}}{{2,}}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _IP = rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"
-_CARD = r"(?<!\d\.)(?:\d{16}|[3-6]\d{3}(?:[ -]\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5})"
+_CARD = r"(?<!\d\.)(?:(?:2[2-7]|35|4\d|5[1-5]|6\d)\d\d(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5})"
 _IBAN = r"[A-Z]{2}\d\d ?[A-Z0-9]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?(?!\.\d)"
 _SSN = r"\d{3}-\d\d-\d{4}"
 _PHONE = (
@@ -43,17 +43,23 @@ class Kind:
 
     `identify(mention)` is the value that all ways of writing one entity share. `invent(value, seed,
     slack)` draws another of the same shape, or of a looser one if `slack` is positive. `write(mention,
-    value)` spells a value the way the mention is spelt.
+    value)` spells a value the way the mention is spelt. A kind with check digits has `with_check(value)`,
+    which sets them, and a number that this would change is no entity.
     """
 
     pattern: str
     identify: Callable[[Column], Column]
     invent: Callable[[Column, Column, int], Column]
     write: Callable[[Column, Column], Column]
+    with_check: Callable[[Column], Column] | None = None
 
+    def matches(self, mention: Column) -> Column:
+        shaped, value = mention.rlike(f"^(?:{self.pattern})$"), self.identify(mention)
+        return F.when(shaped, self.with_check(value) == value) if self.with_check else shaped
 
-def has_entities(text: Column) -> Column:
-    """Whether a text mentions any entity; false for null. Cheap tests spare most texts two patterns."""
+
+def may_have_entities(text: Column) -> Column:
+    """Whether any pattern matches; false for null. Cheap tests spare most texts two of the three."""
     found = (text.contains("@") & text.rlike(_EMAIL)) | (text.rlike(r"\d") & text.rlike(_NUMBER))
     return F.coalesce(found | text.rlike(_PERSON), F.lit(False))
 
@@ -67,8 +73,8 @@ def mention_pattern(text: Column) -> Column:
 
 
 def kind_of(mention: Column) -> Column:
-    """The name of a mention's kind."""
-    return F.coalesce(*[F.when(mention.rlike(f"^(?:{kind.pattern})$"), name) for name, kind in KINDS.items()])
+    """The name of a mention's kind; null for a number that only looks like one."""
+    return F.coalesce(*[F.when(kind.matches(mention), name) for name, kind in KINDS.items()])
 
 
 def by_kind(name: Column, choose: Callable[[Kind], Column]) -> Column:
@@ -125,8 +131,12 @@ def _invent_ip(value: Column, seed: Column, slack: int) -> Column:
 
 
 def _invent_card(value: Column, seed: Column, slack: int) -> Column:
-    """Keep the two digits that name the network, and end with a Luhn check digit."""
-    body = F.concat(F.substring(value, 1, 2), _scramble(F.substring(value, 3, F.length(value) - 3), seed))
+    """The first two digits, which name the network, stay."""
+    return _with_luhn_check(F.concat(F.substring(value, 1, 2), _scramble(F.substr(value, F.lit(3)), seed)))
+
+
+def _with_luhn_check(number: Column) -> Column:
+    body = F.regexp_replace(number, ".$", "")
     digits = F.regexp_extract_all(F.reverse(body), F.lit(r"\d"), 0).cast("array<int>")
     doubled = F.lit([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
     terms = F.transform(digits, lambda digit, place: F.when(place % 2 == 0, doubled[digit]).otherwise(digit))
@@ -134,8 +144,12 @@ def _invent_card(value: Column, seed: Column, slack: int) -> Column:
 
 
 def _invent_iban(value: Column, seed: Column, slack: int) -> Column:
-    """Keep the country, and compute the check digits modulo 97."""
-    country, account = F.substring(value, 1, 2), F.upper(_scramble(F.substr(value, F.lit(5)), seed))
+    """The country stays."""
+    return _with_iban_check(F.concat(F.substring(value, 1, 4), F.upper(_scramble(F.substr(value, F.lit(5)), seed))))
+
+
+def _with_iban_check(number: Column) -> Column:
+    country, account = F.substring(number, 1, 2), F.substr(number, F.lit(5))
     characters = F.regexp_extract_all(F.concat(account, country, F.lit("00")), F.lit("."), 0)
     rest = F.aggregate(
         characters, F.lit(0), lambda rest, one: F.concat(rest.cast("string"), F.conv(one, 36, 10)).cast("int") % 97
@@ -172,8 +186,8 @@ def _in_same_case(mention: Column, value: Column) -> Column:
 
 KINDS = {
     "email": Kind(_EMAIL, F.lower, _invent_email, _in_same_case),
-    "iban": Kind(_IBAN, _bare, _invent_iban, _in_same_layout),
-    "card": Kind(_CARD, _bare, _invent_card, _in_same_layout),
+    "iban": Kind(_IBAN, _bare, _invent_iban, _in_same_layout, _with_iban_check),
+    "card": Kind(_CARD, _bare, _invent_card, _in_same_layout, _with_luhn_check),
     "ip": Kind(_IP, lambda mention: mention, _invent_ip, lambda mention, value: value),
     "ssn": Kind(_SSN, _bare, _invent_number, _in_same_layout),
     "phone": Kind(_PHONE, _subscriber, _invent_number, _in_same_layout),

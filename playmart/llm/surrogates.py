@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart import scratch
-from playmart.llm.entities import by_kind, has_entities, kind_of, mention_pattern
+from playmart.llm.entities import by_kind, kind_of, may_have_entities, mention_pattern
 from playmart.llm.person_names import GIVEN_NAMES
 from playmart.operators.joins import lookup, union_all
 
@@ -77,7 +77,7 @@ def _given_name_swaps(key: str) -> Column:
 def _rewritten(docs: DataFrame, key: str) -> DataFrame:
     """Each row as the struct `doc`, with its new text, beside its `replacements`."""
     rows, text = docs.select(F.struct("*").alias("doc")), F.col("doc.text")
-    numbered = rows.where(has_entities(text)).withColumn("row_no", F.monotonically_increasing_id())
+    numbered = rows.where(may_have_entities(text)).withColumn("row_no", F.monotonically_increasing_id())
     affected = scratch.materialize(numbered)
     between = F.split(text, mention_pattern(text), -1)
     pieces = F.zip_with(between, "replacements.surrogate", lambda gap, new: F.concat_ws("", gap, new))
@@ -86,12 +86,13 @@ def _rewritten(docs: DataFrame, key: str) -> DataFrame:
         affected.join(_replacements(affected, key), "row_no", "left")
         .withColumn("replacements", F.coalesce("replacements", none))
         .select(F.col("doc").withField("text", F.array_join(pieces, "")).alias("doc"), "replacements")
+        .withColumn("replacements", F.filter("replacements", lambda new: new.kind.isNotNull()))
     )
-    return rewritten.union(rows.where(~has_entities(text)).withColumn("replacements", none))
+    return rewritten.union(rows.where(~may_have_entities(text)).withColumn("replacements", none))
 
 
 def _replacements(affected: DataFrame, key: str) -> DataFrame:
-    """For each `row_no`, what takes the place of each of its mentions, in their order."""
+    """For each `row_no`, what takes the place of each of its mentions, in order. One of no kind stays."""
     text, mention, kind = F.col("doc.text"), F.col("mention"), F.col("kind")
     mentions = (
         affected.select("row_no", F.posexplode(F.regexp_extract_all(text, mention_pattern(text), 0)))
@@ -101,9 +102,9 @@ def _replacements(affected: DataFrame, key: str) -> DataFrame:
     )
     with scratch.temporary_folder(affected.sparkSession) as folder:
         mentions = scratch.materialize(mentions, folder)
-        surrogates = assign_surrogates(mentions.select("kind", "value").distinct(), key, folder)
-        joined = lookup(mentions, surrogates, ["kind", "value"], spread_by=["row_no", "place"])
-        written = by_kind(kind, lambda its: its.write(mention, F.col("surrogate")))
+        surrogates = assign_surrogates(mentions.select("kind", "value").dropna().distinct(), key, folder)
+        joined = lookup(mentions, surrogates, ["kind", "value"], "left", spread_by=["row_no", "place"])
+        written = F.coalesce(by_kind(kind, lambda its: its.write(mention, F.col("surrogate"))), mention)
         placed = joined.select("row_no", "place", F.struct(kind, written.alias("surrogate")).alias("new"))
         in_order = F.expr("sort_array(collect_list((place, new))).new AS replacements")
         return scratch.materialize(placed.groupBy("row_no").agg(in_order))

@@ -22,6 +22,11 @@ def digits(text):
     return [int(c) for c in text if c.isdigit()]
 
 
+def is_card(text):
+    checksum = sum(sum(divmod(digit << place % 2, 10)) for place, digit in enumerate(digits(text)[::-1]))
+    return checksum % 10 == 0 and re.match("2[2-7]|35|4|5[1-5]|6", text)
+
+
 def test_surrogates_keep_layout_check_digits_and_identity(spark):
     texts = ["Kim.Roe42@mail.example.com", "kim.roe42@MAIL.example.com", "+1 (202) 555-0143", "202-555-0143"]
     texts += ["4111 1111 1111 1111", "4111111111111111", "DE89 3704 0044 0532 0130 00", "192.0.2.17"]
@@ -31,7 +36,7 @@ def test_surrogates_keep_layout_check_digits_and_identity(spark):
     assert all(new != old and shape(new) == shape(old) for new, old in zip(found, texts))
     assert mail.lower() == same_mail.lower() and mail.endswith(".com")
     assert digits(phone) == [1, *digits(same_phone)] and digits(card) == digits(same_card)
-    assert sum(sum(divmod(digit << place % 2, 10)) for place, digit in enumerate(digits(card)[::-1])) % 10 == 0
+    assert is_card(card)
     assert int("".join(str(int(c, 36)) for c in (iban[4:] + iban[:4]).replace(" ", ""))) % 97 == 1
     assert ipaddress.ip_address(ip) and re.fullmatch("[а-я@.]+", cyrillic)
     assert rewritten(spark, *texts[::-1]) == found[::-1]
@@ -61,6 +66,7 @@ def test_crowded_shapes_stay_distinct_and_avoid_real_values(spark, no_broadcast)
 
 def test_clean_texts_and_other_columns_are_left_alone(spark):
     clean = ["", None, "Version 2.0.1 of 2021-03-04 cost 1,234.50", "Apache License", "3.2718281828459045"]
+    clean.append("order 4111111111111112 of DE00 3704 0044 0532 0130 00")
     rows = [*enumerate(clean), *[(None, "from 192.0.2.1.")] * 2, (9, f"{prose(1, 200_000)} a@example.org")]
     docs = rows_of(spark, *rows)
     replaced = replace_personal_data(docs, "test")
@@ -76,6 +82,7 @@ def test_the_query_changes_exactly_the_documents_with_personal_data(spark, sampl
     personal = re.compile(r"[\w.]+@[\w.]+\w|\(\d{3}\) \d{3}-\d{4}|\b\d+\.\d+\.\d+\.\d+|\b\d{16}\b")
     docs = by_id(recipe.documents(spark, sample_dir))
     for doc, row in zip(docs, by_id(queries.pii_surrogates(spark, sample_dir)), strict=True):
-        planted = personal.findall(doc.text)
+        planted = [value for value in personal.findall(doc.text) if not value.isdigit() or is_card(value)]
         assert row.n_replaced == len(planted) and not any(value in row.text for value in planted)
         assert personal.sub("", row.text) == personal.sub("", doc.text)
+        assert planted or row.text == doc.text
