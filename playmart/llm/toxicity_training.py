@@ -22,17 +22,17 @@ from playmart.llm.batches import strings
 from playmart.llm.toxicity import ENGLISH, LOGIT_PER_LOAD, Folding, Lexicon, Matcher, probability
 from playmart.operators.sizing import on_all_cores
 
-# Beforehand, about one term in 150 is taken to be toxic, and 95% of such a term's examples are.
-_PRIOR_LOGIT = -5.0
-_TOXIC_TERM_PRECISION = 0.95
-_SURE_WEIGHT = 2.0
-_LEAST_WEIGHT = 0.1
+# Beforehand, about one term in 3,000 is taken to be toxic, and 80% of such a term's examples are.
+_PRIOR_LOGIT = -8.0
+_TOXIC_TERM_PRECISION = 0.8
+_SURE_WEIGHT = 1.8
+_LEAST_WEIGHT = _SURE_WEIGHT / 20
 
 _STEM_LENGTHS = (3, 8)
 _STEM_WORDS = 3
 
 _FIT_STEPS = 200
-_PULL_TO_FIRST_WEIGHTS = 2.0
+_PULL_TO_FIRST_WEIGHTS = 4.0
 
 
 def learn_lexicon(
@@ -97,7 +97,7 @@ def _likely_terms(examples: DataFrame, toxic_share: float, seed: Lexicon, max_te
         + F.col("toxic") * math.log(_TOXIC_TERM_PRECISION / toxic_share)
         + F.col("clean") * math.log((1 - _TOXIC_TERM_PRECISION) / (1 - toxic_share))
     )
-    weight = _SURE_WEIGHT * F.expr("pow(toxic / (toxic + clean), 4)") / (1 + F.exp(-evidence))
+    weight = _SURE_WEIGHT * F.expr("pow(toxic / (toxic + clean), 2)") / (1 + F.exp(-evidence))
     likely = terms.where(weight >= _LEAST_WEIGHT).orderBy(evidence.desc(), "term").limit(max_terms)
     weights = dict(likely.select("term", weight).collect())
 
