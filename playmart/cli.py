@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame
 
 from playmart.config import EtlConfig
 from playmart.named_queries import QUERIES, purpose_of, reads_warehouses
-from playmart.plans import etl, refresh, summaries
-from playmart.schema import CORE_TABLES, STAGING_TABLES
+from playmart.plans import erasure, etl, progress, refresh, repairs, summaries, withdrawal
+from playmart.schema import CORE_TABLES, STAGING_TABLES, STAR_TABLES
 from playmart.session import build_session
+from playmart.sources.dataset import REPAIRS_DDL
+from playmart.sources.field_map import read_field_map
 from playmart.streaming import launch
-from playmart.warehouse import Warehouse
+from playmart.warehouse import Warehouse, layout
 
 log = logging.getLogger(__name__)
 
@@ -23,8 +25,10 @@ log = logging.getLogger(__name__)
 def reset(args: argparse.Namespace) -> None:
     """Drop the staging and star tables and create them empty."""
     warehouse = _warehouse(args.config)
-    etl.reset(warehouse)
+    left = etl.reset(warehouse)
     _show_counts(warehouse)
+    if _list_obsolete(left):
+        raise SystemExit("the tables are empty, but the reset is incomplete until the listed folders are deleted")
 
 
 def run(args: argparse.Namespace) -> None:
@@ -49,6 +53,7 @@ def build(args: argparse.Namespace) -> None:
                 raise SystemExit(f"stopped at {step.table.name}: {step.violating_rows} bad rows")
     else:
         etl.build(warehouse, star, args.run_id)
+    progress.mark_absorbed(warehouse, args.run_id)
     _show_counts(warehouse)
 
 
@@ -60,6 +65,40 @@ def refresh_star(args: argparse.Namespace) -> None:
     _show_counts(warehouse)
 
 
+def repair(args: argparse.Namespace) -> None:
+    """Stage corrected versions of rejected records, close their entries, and refresh the star."""
+    warehouse = _warehouse(args.config)
+    tries = warehouse.spark.read.schema(REPAIRS_DDL).parquet(args.repairs)
+    repairs.reload_repaired(warehouse, tries, read_field_map(warehouse.spark, args.config.field_map), args.run_id)
+    refresh.refresh(warehouse, {}, args.run_id)
+    _show_counts(warehouse)
+
+
+def withdraw(args: argparse.Namespace) -> None:
+    """Take delivered files back out of the staging and star tables."""
+    warehouse = _warehouse(args.config)
+    lists = (warehouse.spark.createDataFrame(list(zip(paths)), "path string") for paths in (args.logs, args.songs))
+    withdrawal.withdraw(warehouse, dict(zip(STAGING_TABLES, lists)))
+    _show_counts(warehouse)
+    _list_obsolete(warehouse.sweep(*etl.ALL_TABLES))
+
+
+def erase(args: argparse.Namespace) -> None:
+    """Erase the personal details of the listeners who have been inactive beyond the retention time."""
+    warehouse = _warehouse(args.config)
+    log.info("erased %d listeners", erasure.erase_inactive(warehouse, args.retention_days).count())
+    if _list_obsolete(warehouse.sweep(*erasure.ERASED_TABLES)):
+        raise SystemExit("the tables are clean, but the erasure is incomplete until the listed folders are deleted")
+
+
+def compact(args: argparse.Namespace) -> None:
+    """Merge the small files of the star tables into sorted ones."""
+    warehouse = _warehouse(args.config)
+    for table in STAR_TABLES:
+        layout.compact(warehouse, table, args.file_mb << 20)
+    _list_obsolete(warehouse.sweep(*STAR_TABLES))
+
+
 def watch(args: argparse.Namespace) -> None:
     """Run a streaming job on the files that land, either continuously or until none is left."""
     if (args.job in launch.EVENT_JOBS) != bool(args.events):
@@ -69,7 +108,7 @@ def watch(args: argparse.Namespace) -> None:
         job = launch.EVENT_JOBS[args.job](warehouse)
         stream = job.watch(args.events, args.max_files)
     else:
-        job, stream = launch.FILE_JOBS[args.job](warehouse, args.config, args.max_files)
+        job, stream = launch.FILE_JOBS[args.job](warehouse, args.config, args.checkpoint, args.max_files)
     job.start(stream, args.checkpoint, args.every).awaitTermination()
     job.result().show()
 
@@ -103,6 +142,13 @@ def _warehouse(config: EtlConfig) -> Warehouse:
     return warehouse
 
 
+def _list_obsolete(folders: list[str]) -> bool:
+    """Print the folders that no table uses any more but that earlier runs wrote; tell if there are any."""
+    for folder in folders:
+        print(f"obsolete: {folder}")
+    return bool(folders)
+
+
 def _show_counts(warehouse: Warehouse) -> None:
     counts = summaries.table_counts(warehouse, CORE_TABLES, "row_count")
     summaries.with_rejected(counts, warehouse).orderBy("step_no").show()
@@ -146,6 +192,13 @@ def _parser() -> argparse.ArgumentParser:
     command = add("build", build, resumable)
     command.add_argument("--strict", action="store_true", help="stop at the first table with a bad row")
     add("refresh", refresh_star, resumable)
+    add("repair", repair, resumable).add_argument("repairs", help="a Parquet table of corrected records")
+    command = add("withdraw", withdraw, configured)
+    for option in ("--logs", "--songs"):
+        command.add_argument(option, nargs="+", default=[], metavar="path", help="relative to their folder")
+    add("erase", erase, configured).add_argument("--retention-days", type=int, required=True)
+    command = add("compact", compact, configured)
+    command.add_argument("--file-mb", type=int, default=layout.FILE_BYTES >> 20, help="the target file size")
 
     command = add("watch", watch, configured)
     command.add_argument("job", choices=[*launch.FILE_JOBS, *launch.EVENT_JOBS])

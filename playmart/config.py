@@ -16,7 +16,7 @@ class EtlConfig:
     field_map: str
     warehouse: str
     database: str | None = None
-    range_sorted: bool = False
+    slices: int | None = None
 
     @classmethod
     def from_file(cls, path: str | Path) -> EtlConfig:

@@ -55,3 +55,10 @@ def rename(spark: SparkSession, location: str, new_location: str) -> None:
     system, path = resolve(spark, location)
     if not system.rename(path, resolve(spark, new_location)[1]):
         raise OSError(f"cannot rename {location} to {new_location}")
+
+
+def delete(spark: SparkSession, location: str) -> None:
+    """Remove a folder with all in it. Callers pass only folders that they made in this process."""
+    system, path = resolve(spark, location)
+    system.delete(path, True)
+    system.cancelDeleteOnExit(path)

@@ -9,6 +9,8 @@ SECOND_MS = 1000
 MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
+# The end of the year 9999, beyond which no clock reads.
+LAST_MS = 253_402_300_799_999
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 

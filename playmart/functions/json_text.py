@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
+# What an object or array reads as after `with_values_as_text`.
+NESTED = "nested value 6f1c0e52"
+
 _SEAL = "end of record 6f1c0e52"
 _CORRUPT = "corrupt"
 _STRICT = {
@@ -36,6 +40,18 @@ def object_values(text: Column, keys: Sequence[str]) -> Column:
     return F.get(F.transform(_only_object(text, shape), values), 0)
 
 
+def with_values_as_text(text: Column, keys: Sequence[str]) -> Column:
+    """Quote the numbers of `keys`, which parsing would respell, and give their objects and arrays as NESTED.
+
+    A nested value is moved to another key and not removed, so that text is valid JSON only if it was.
+    """
+    key = rf'("(?:{"|".join(map(re.escape, keys))})"\s*+:\s*+)'
+    number = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)"
+    quoted = F.regexp_replace(text, key + number, '$1"$2"')
+    rewritten = F.regexp_replace(quoted, key + r"(?=[\[{])", f'$1"{NESTED}", "{NESTED}": ')
+    return F.when(text.rlike(key + r"[-\d\[{]"), rewritten).otherwise(text)
+
+
 def marked_entries(text: Column) -> Column:
     """An array of the top-level (key, value) of exactly one JSON object, for `key_and_type`.
 

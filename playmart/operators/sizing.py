@@ -26,6 +26,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= bytes_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
 
 
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether the rows are fewer than Spark would ever split between tasks when reading them."""
+    return estimated_bytes(rows) <= bytes_setting(rows.sparkSession, "spark.sql.files.openCostInBytes")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -6,14 +6,18 @@ Every step appends. Running again under a new run id therefore doubles the rows,
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import time
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.config import EtlConfig
-from playmart.plans.star import Star
+from playmart.plans import progress
+from playmart.plans.play_index import index_of
+from playmart.plans.star import BUILT_OVER, Star
 from playmart.schema import (
     CORE_TABLES,
     LOAD_ERRORS,
@@ -31,6 +35,8 @@ from playmart.sources.field_map import read_field_map
 from playmart.sources.files import JsonFolder
 from playmart.sources.records import parse_events, parse_songs
 from playmart.warehouse import Warehouse, intake
+from playmart.warehouse.drafts import Draft
+from playmart.warehouse.pruning import in_load
 
 # One row for each finished step, and one with step 0 for the start of each attempt.
 RUN_LOG = Table("run_log", fields(run_id="string", attempt="int", step_no="int", table_name="string"))
@@ -38,11 +44,16 @@ RUN_LOG = Table("run_log", fields(run_id="string", attempt="int", step_no="int",
 ALL_TABLES = (*CORE_TABLES, *QUARANTINE_TABLES, RUN_LOG)
 
 
-def reset(warehouse: Warehouse) -> None:
-    """Drop the job's tables, with their quarantine and run log, and create them empty."""
+def reset(warehouse: Warehouse) -> list[str]:
+    """Drop the job's tables, with their quarantine and run log, and create them empty.
+
+    The data that this process wrote is deleted. That of earlier runs can no longer be read through the
+    warehouse, but stays on storage: its folders are returned, and the reset is complete only without any.
+    """
     # The log goes first: if the reset is cut short, no step may still count as finished.
-    warehouse.drop(*reversed(ALL_TABLES))
+    left = warehouse.drop(*reversed(ALL_TABLES), index_of(STAGING_EVENTS))
     warehouse.create(*ALL_TABLES)
+    return left
 
 
 def run(
@@ -67,8 +78,8 @@ def run(
 
     loads = {table: read_delivered(spark, config, table) for table in attempt.left_of(STAGING_TABLES)}
     intake.store(warehouse, loads, run_id, finish)
-    builds = staged_star(warehouse).checked(*attempt.left_of(STAR_TABLES))
-    intake.store(warehouse, builds, run_id, finish)
+    build(warehouse, staged_star(warehouse), run_id, attempt.left_of(STAR_TABLES), finish)
+    progress.mark_absorbed(warehouse, run_id)
     return warehouse
 
 
@@ -122,11 +133,23 @@ def staged_star(warehouse: Warehouse) -> Star:
 
 
 def build(
-    warehouse: Warehouse, star: Star, load_id: str, tables: tuple[Table, ...] = STAR_TABLES
+    warehouse: Warehouse,
+    star: Star,
+    load_id: str,
+    tables: Sequence[Table] = STAR_TABLES,
+    on_stored: Callable[[Table], None] | None = None,
 ) -> dict[Table, DataFrame]:
     """Append the star tables in order, quarantining bad rows; return each load as stored."""
     warehouse.create(*tables, REJECTED_ROWS)
-    return intake.store(warehouse, star.checked(*tables), load_id)
+    for table in tables:
+        _note_repeats(warehouse, table, load_id)
+    return intake.store(warehouse, star.checked(*tables), load_id, on_stored)
+
+
+def _note_repeats(warehouse: Warehouse, table: Table, load_id: str) -> None:
+    """Tell reports, ahead of a full build, if the table is about to hold rows twice."""
+    if set(warehouse.loads(table)) - {load_id} and not warehouse.has_load(table, load_id):
+        warehouse.stamp(table, BUILT_OVER, time.time_ns())
 
 
 @dataclass(frozen=True)
@@ -142,16 +165,27 @@ class StrictStep:
 def build_strict(warehouse: Warehouse, star: Star, load_id: str) -> list[StrictStep]:
     """Append the star tables in order, up to the first that has a bad row.
 
-    All five are checked before anything is written, so that one run shows everything that needs
-    repair. The failing table and all later ones stay as they were.
+    All five are computed once, into drafts, and counted there, so that one run shows everything that
+    needs repair. The failing table and all later ones stay as they were.
     """
+    spark = warehouse.spark
     warehouse.create(*STAR_TABLES)
-    checks = [rows.selectExpr("count(*)", "count(reason)") for rows in star.checked(*STAR_TABLES).values()]
-    counts = side_by_side(warehouse.spark, [check.first for check in checks])
+
+    def drafted(table: Table, checked: DataFrame) -> tuple[list[Draft], int, int]:
+        drafts = intake.write_drafts(warehouse, table, checked, load_id)
+        if not drafts:
+            return [], warehouse.read(table, in_load(load_id)).count(), 0
+        bad, good = drafts
+        return [good], good.count(spark), bad.count(spark)
+
+    written = side_by_side(spark, [partial(drafted, *checked) for checked in star.checked(*STAR_TABLES).items()])
     steps, stopped = [], False
-    for table, (candidates, violating) in zip(STAR_TABLES, counts):
+    for table, (drafts, sound, violating) in zip(STAR_TABLES, written):
         status = "skipped" if stopped else "failed" if violating else "committed"
         stopped = status != "committed"
-        steps.append(StrictStep(table, candidates, violating, status))
-    build(warehouse, star, load_id, tuple(step.table for step in steps if step.status == "committed"))
+        if not stopped:
+            _note_repeats(warehouse, table, load_id)
+            warehouse.commit(*drafts)
+        steps.append(StrictStep(table, sound + violating, violating, status))
+    warehouse.sweep(*STAR_TABLES, REJECTED_ROWS)
     return steps

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from playmart import scratch
 from playmart.config import EtlConfig
+from playmart.functions.clock import epoch_millis
 from playmart.operators.joins import union_all
-from playmart.operators.sizing import shuffle_partitions
-from playmart.plans import dimensions, etl, refresh, summaries
+from playmart.plans import dimensions, erasure, etl, progress, refresh, repairs, summaries, withdrawal
 from playmart.plans.star import Source, Star, plays_of, songplay_rows
 from playmart.schema import (
     ARTISTS,
@@ -30,14 +30,17 @@ from playmart.schema import (
 )
 from playmart.session import side_by_side
 from playmart.sources.dataset import Dataset
-from playmart.sources.files import JsonFolder, unpack_archive
+from playmart.sources.file_names import unpack_archive
+from playmart.sources.files import JsonFolder
 from playmart.sources.records import accepted, parse_events, parse_songs
+from playmart.streaming.replay import delivery_filters
 from playmart.warehouse import Warehouse, intake, layout
 from playmart.warehouse.pruning import in_months
 
 INITIAL = "initial"
 DELIVERY = "delivery"
 REPEAT = "repeat"
+RETENTION_DAYS = 56
 
 
 def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +156,7 @@ def build_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all five star tables in order, and count their rows, keys and rejects."""
-    warehouse = Warehouse.in_scratch(spark)
+    warehouse = _empty_warehouse(Dataset(spark, data_dir))
     etl.build(warehouse, Star.of(spark, data_dir), INITIAL)
     counts = summaries.table_counts(warehouse, STAR_TABLES, "row_count", "distinct_keys")
     return summaries.with_rejected(counts, warehouse)
@@ -161,7 +164,7 @@ def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_star_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the star tables up to the first with a bad row, and report how each step fared."""
-    warehouse = Warehouse.in_scratch(spark)
+    warehouse = _empty_warehouse(Dataset(spark, data_dir))
     steps = etl.build_strict(warehouse, Star.of(spark, data_dir), INITIAL)
     return union_all(
         warehouse.read(step.table).selectExpr(
@@ -197,7 +200,7 @@ def refresh_star_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_late_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the facts, then add and return those that the delivered songs make of earlier plays."""
     data = Dataset(spark, data_dir)
-    star, warehouse = Star(data.events, data.catalog), Warehouse.in_scratch(spark)
+    star, warehouse = Star(data.events, data.catalog), _empty_warehouse(data)
     etl.build(warehouse, star, INITIAL, (SONGPLAYS,))
     recovered = refresh.backfill(warehouse, star, accepted(data.song_records), DELIVERY)
     return recovered.drop(SONGPLAYS.identity)
@@ -260,30 +263,97 @@ def denormalize_songplays(spark: SparkSession, source: Source) -> DataFrame:
 
 def layout_by_artist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store facts and artists bucketed alike by artist id, and total each artist from there."""
-    star, warehouse = Star.of(spark, data_dir), Warehouse.in_scratch(spark)
+    warehouse = Warehouse.in_scratch(spark)
+    etl.build(warehouse, Star.of(spark, data_dir), INITIAL, (SONGPLAYS, ARTISTS))
 
-    def distribute(table: Table) -> DataFrame:
-        layout.store_distributed(warehouse, table, star.rows(table), shuffle_partitions(spark))
-        return layout.read_distributed(warehouse, table)
+    def totals(facts: DataFrame, artists: DataFrame) -> DataFrame:
+        plays = facts.groupBy("artist_id").agg(
+            F.count("*").alias("plays"),
+            F.min("start_time").alias("first_play"),
+            F.max("start_time").alias("last_play"),
+        )
+        versions = artists.groupBy("artist_id").agg(F.count("*").alias("artist_rows"))
+        return versions.join(plays.hint("merge"), "artist_id", "left").fillna(0, ["plays"])
 
-    facts, artists = side_by_side(spark, [partial(distribute, t) for t in (SONGPLAYS, ARTISTS)])
-    plays = facts.groupBy("artist_id").agg(
-        F.count("*").alias("plays"),
-        F.min("start_time").alias("first_play"),
-        F.max("start_time").alias("last_play"),
-    )
-    versions = artists.groupBy("artist_id").agg(F.count("*").alias("artist_rows"))
-    return versions.join(plays.hint("merge"), "artist_id", "left").fillna(0, ["plays"])
+    return layout.per_slice(warehouse, (SONGPLAYS, ARTISTS), totals)
 
 
 def layout_sorted_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the star tables in the order of their sort keys, and verify it on the files."""
     tables = tuple(table for table in STAR_TABLES if table.sort_key)
-    warehouse = Warehouse.in_scratch(spark, range_sorted=True)
+    warehouse = _empty_warehouse(Dataset(spark, data_dir))
     etl.build(warehouse, Star.of(spark, data_dir), INITIAL, tables)
     return union_all(layout.check_order(warehouse, table) for table in tables)
 
 
+def compact_star_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh a built star with two deliveries, merge its small files, and verify rows, slices and order."""
+    data = Dataset(spark, data_dir)
+    warehouse = _filled_warehouse(data, STAR_TABLES, least_slices=4)
+    for no, arrived in enumerate(delivery_filters([data.log_files, data.song_files], epoch_millis("arrived_at"), 2)):
+        delivery = {table: records.where(arrived) for table, records in _delivery(data).items()}
+        refresh.refresh(warehouse, delivery, f"{DELIVERY}{no}")
+
+    def compact() -> None:
+        side_by_side(spark, [partial(layout.compact, warehouse, table) for table in STAR_TABLES])
+
+    return summaries.layout_change(warehouse, STAR_TABLES, compact).withColumnRenamed("split_keys", "split_artists")
+
+
+def withdraw_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load and build everything, then take the first day's files back out, twice, and count what went."""
+    data = Dataset(spark, data_dir)
+    warehouse = _filled_warehouse(data)
+    intake.store(warehouse, _delivery(data), DELIVERY)
+    etl.build(warehouse, etl.staged_star(warehouse), INITIAL)
+    archives, day = (data.log_files, data.song_files), F.col("arrived_at").cast("date")
+    first_day = union_all(archives).agg(F.min(day)).first()[0]
+    files = {table: archive.where(day == first_day) for table, archive in zip(STAGING_TABLES, archives)}
+
+    def row_counts() -> dict[str, int]:
+        return dict(summaries.table_counts(warehouse, CORE_TABLES, "row_count").drop("step_no").collect())
+
+    counts = [row_counts()]
+    for _ in range(2):
+        withdrawal.withdraw(warehouse, files)
+        counts.append(row_counts())
+    before, between, after = counts
+    rows = [(name, n, n - between[name], between[name] - after[name], after[name]) for name, n in before.items()]
+    ddl = "table_name string, rows_before long, rows_removed long, rows_removed_again long, rows_after long"
+    return spark.createDataFrame(rows, ddl)
+
+
+def reload_repaired_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the delivery, apply the repairs of its rejected records twice, and show how each entry stands."""
+    data = Dataset(spark, data_dir)
+    warehouse = Warehouse.in_scratch(spark, *STAGING_TABLES, LOAD_ERRORS)
+    intake.store(warehouse, _delivery(data), INITIAL)
+    for load_id in (DELIVERY, REPEAT):
+        repairs.reload_repaired(warehouse, data.repairs, data.field_map, load_id)
+    shown = ("artist", "title", "ts")
+    staged = repairs.repaired_rows(warehouse).groupBy(repairs.ADDRESS)
+    staged = staged.agg(F.count("*").alias("staged_rows"), *[F.min(name).alias(name) for name in shown])
+    entries = warehouse.read(LOAD_ERRORS, notes=True).join(staged, repairs.ADDRESS, "left")
+    return entries.selectExpr(
+        *repairs.ADDRESS,
+        "IF(closed, 'closed', 'open') AS status",
+        "repair_id",
+        "reason",
+        "column_name",
+        "ifnull(staged_rows, 0) AS staged_rows",
+        *shown,
+    )
+
+
+def erase_inactive_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a warehouse, erase the listeners who have been away for eight weeks, and list them."""
+    warehouse = _filled_warehouse(Dataset(spark, data_dir), STAR_TABLES)
+    erased = erasure.erase_inactive(warehouse, RETENTION_DAYS)
+    warehouse.sweep(*erasure.ERASED_TABLES)
+    left = erasure.rows_per_listener(warehouse).selectExpr("user_id", "event_rows + fact_rows + user_rows AS rows_left")
+    return erased.join(left, "user_id", "left").fillna(0, ["rows_left"])
+
+
 def _unpacked(data: Dataset) -> EtlConfig:
     """Lay the archived delivery out as folders, beside an empty warehouse."""
     root = scratch.new_folder(data.spark)
@@ -294,16 +364,22 @@ def _unpacked(data: Dataset) -> EtlConfig:
             partial(unpack_archive, data.song_files, f"{root}/songs"),
         ],
     )
-    return EtlConfig(log_folder, song_folder, data.field_map_location, f"{root}/warehouse")
+    slices = layout.slices_for(data.log_files)
+    return EtlConfig(log_folder, song_folder, data.field_map_location, f"{root}/warehouse", slices=slices)
 
 
 def _delivery(data: Dataset) -> dict[Table, DataFrame]:
     return {STAGING_EVENTS: data.log_records, STAGING_SONGS: data.song_records}
 
 
-def _filled_warehouse(data: Dataset, star_tables: tuple[Table, ...] = ()) -> Warehouse:
+def _empty_warehouse(data: Dataset) -> Warehouse:
+    return Warehouse.in_scratch(data.spark, slices=layout.slices_for(data.events))
+
+
+def _filled_warehouse(data: Dataset, star_tables: tuple[Table, ...] = (), least_slices: int = 1) -> Warehouse:
     """A fresh warehouse with the folder's staging tables, and star tables built from them."""
-    warehouse = Warehouse.in_scratch(data.spark, *STAGING_TABLES, LOAD_ERRORS)
+    slices = max(layout.slices_for(data.events), least_slices)
+    warehouse = Warehouse.in_scratch(data.spark, *STAGING_TABLES, LOAD_ERRORS, slices=slices)
     side_by_side(
         data.spark,
         [
@@ -312,6 +388,8 @@ def _filled_warehouse(data: Dataset, star_tables: tuple[Table, ...] = ()) -> War
             partial(etl.build, warehouse, Star(data.events, data.catalog), INITIAL, star_tables),
         ],
     )
+    if star_tables:
+        progress.mark_absorbed(warehouse)
     return warehouse
 
 
@@ -321,5 +399,5 @@ def _load(spark: SparkSession, table: Table, records: DataFrame) -> DataFrame:
 
 
 def _build(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    star = Star.of(spark, data_dir)
-    return etl.build(Warehouse.in_scratch(spark), star, INITIAL, (table,))[table]
+    data = Dataset(spark, data_dir)
+    return etl.build(_empty_warehouse(data), Star(data.events, data.catalog), INITIAL, (table,))[table]

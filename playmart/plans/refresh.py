@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from playmart import scratch
 from playmart.operators.joins import missing_from
+from playmart.plans import progress
+from playmart.plans.play_index import loads_playing
 from playmart.plans.star import ENTRY, Star, catalog_entries, match_plays, plays_of
 from playmart.schema import (
     CORE_TABLES,
@@ -17,6 +19,7 @@ from playmart.schema import (
     SONGPLAYS,
     STAGING_EVENTS,
     STAGING_SONGS,
+    STAGING_TABLES,
     STAR_TABLES,
     Table,
 )
@@ -24,6 +27,9 @@ from playmart.session import side_by_side
 from playmart.warehouse import Warehouse, intake
 from playmart.warehouse.pruning import covering, days_of, in_load, in_months
 
+# Every delivery reads the whole catalog, so its small files are merged once it has more loads than this.
+CATALOG_LOADS = 16
+
 SONGPLAYS_BY_MONTH = Table("songplays_by_month", SONGPLAYS.value_fields, clock="start_time")
 
 
@@ -32,35 +38,42 @@ def refresh(
 ) -> dict[Table, DataFrame]:
     """Stage a delivery's parsed records, bring the star tables up to date, return the added rows.
 
-    Afterwards each star table equals a full build over all staged rows. Old events are read again
-    only to meet the delivered songs.
+    Afterwards each star table equals a full build over all staged rows. That includes loads that were
+    only staged, or whose refresh was stopped. Of the older events, only the loads that hold plays of
+    a new song are read again.
     """
     warehouse.create(*CORE_TABLES, *QUARANTINE_TABLES)
-    staged = intake.store(warehouse, delivery, load_id)
-    new = Star(staged[STAGING_EVENTS], staged[STAGING_SONGS])
-    earlier = ~in_load(load_id)
-    old = Star(warehouse.read(STAGING_EVENTS, earlier), warehouse.read(STAGING_SONGS, earlier))
+    intake.store(warehouse, delivery, load_id)
+    event_loads, song_loads = (progress.pending_loads(warehouse, table) for table in STAGING_TABLES)
+    new = Star(*map(warehouse.read, STAGING_TABLES, (in_load(*event_loads), in_load(*song_loads))))
     new_plays = match_plays(plays_of(new.events), catalog_entries(warehouse.read(STAGING_SONGS)))
     dimensions = {table: new.candidates(table) for table in STAR_TABLES if table != SONGPLAYS}
     with scratch.temporary_folder(warehouse.spark) as folder:
-        facts = new_plays.unionByName(_late_matches(old, new.catalog, folder)).distinct()
-        return add_missing(warehouse, {SONGPLAYS: facts, **dimensions}, load_id)
+        unseen = _unseen_entries(new.catalog, warehouse.read(STAGING_SONGS, ~in_load(*song_loads)), folder)
+        played_in = loads_playing(warehouse, STAGING_EVENTS, unseen, but_not=event_loads)
+        waiting = warehouse.read(STAGING_EVENTS, in_load(*played_in))
+        facts = new_plays.unionByName(match_plays(plays_of(waiting), unseen)).distinct()
+        added = add_missing(warehouse, {SONGPLAYS: facts, **dimensions}, load_id)
+    progress.mark_absorbed(warehouse, load_id)
+    if len(warehouse.loads(STAGING_SONGS)) > CATALOG_LOADS:
+        progress.rewrite_staging(warehouse, STAGING_SONGS, warehouse.read(STAGING_SONGS, notes=True).hint("rebalance"))
+        warehouse.sweep(STAGING_SONGS)
+    return added
 
 
 def backfill(warehouse: Warehouse, old: Star, new_songs: DataFrame, load_id: str) -> DataFrame:
     """Add and return the facts of earlier plays whose songs were delivered only now."""
     with scratch.temporary_folder(warehouse.spark) as folder:
-        recovered = _late_matches(old, new_songs, folder).distinct()
-        return add_missing(warehouse, {SONGPLAYS: recovered}, load_id)[SONGPLAYS]
+        recovered = match_plays(plays_of(old.events), _unseen_entries(new_songs, old.catalog, folder))
+        return add_missing(warehouse, {SONGPLAYS: recovered.distinct()}, load_id)[SONGPLAYS]
+
 
+def _unseen_entries(new_songs: DataFrame, old_songs: DataFrame, folder: str) -> DataFrame:
+    """The catalog entries that are really new, not merely sent again.
 
-def _late_matches(old: Star, new_songs: DataFrame, folder: str) -> DataFrame:
-    """Match earlier plays with the catalog entries that are really new, not merely sent again."""
-    unseen = missing_from(catalog_entries(new_songs), catalog_entries(old.catalog), ENTRY)
-    # Their true size decides whether the whole history of plays must be shuffled or only scanned.
-    unseen = scratch.materialize(unseen, folder)
-    # Without any, it need not even be scanned.
-    return match_plays(plays_of(old.events), unseen.limit(0) if unseen.isEmpty() else unseen)
+    They are stored, because their true size decides whether old plays are shuffled or only scanned.
+    """
+    return scratch.materialize(missing_from(catalog_entries(new_songs), catalog_entries(old_songs), ENTRY), folder)
 
 
 def add_missing(
@@ -71,15 +84,15 @@ def add_missing(
 ) -> dict[Table, DataFrame]:
     """Append the distinct candidates that each table lacks, and return the added rows.
 
-    Rows are compared in all columns but the surrogate id and those in `ignoring`. Facts are compared
-    only with the stored days on which candidates fall.
+    Rows are compared in all columns but the surrogate id and those in `ignoring`. Facts and times are
+    compared only with the stored days on which candidates fall.
     """
 
     def missing(table: Table, folder: str) -> DataFrame:
         rows, days = candidates[table], None
         if table.clock:
             rows = scratch.materialize(rows, folder)
-            days = covering(days_of(rows, table.clock))
+            days = covering(table, days_of(rows, table.clock))
         compared = [name for name in table.value_columns if name not in ignoring]
         return intake.with_verdict(missing_from(rows, warehouse.read(table, days), compared), table)
 
@@ -100,7 +113,7 @@ def fold_into_months(warehouse: Warehouse, facts: DataFrame) -> list[tuple[int,
         days = days_of(facts, table.clock)
         months = sorted({(day.year, day.month) for day in days})
         # Stored facts are distinct already, so they are copied across without a shuffle.
-        added = missing_from(facts, warehouse.read(table, covering(days)), table.columns)
+        added = missing_from(facts, warehouse.read(table, covering(table, days)), table.columns)
         warehouse.replace(table, warehouse.read(table, in_months(months)).unionByName(added))
     return months
 

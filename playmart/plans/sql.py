@@ -7,7 +7,7 @@ and numbers of files have no fixed value and are left out.
 from __future__ import annotations
 
 from playmart.schema import CORE_TABLES, STAR_TABLES
-from playmart.sources.sql import LOG_RECORDS, SONG_RECORDS
+from playmart.sources.sql import LOG_RECORDS, LOG_REPAIRS, SONG_RECORDS, SONG_REPAIRS
 
 _VALID_IDS = "strlen(song_id) <= 20 AND strlen(artist_id) <= 20"
 
@@ -233,3 +233,54 @@ FROM "{table}" """
         ("artists", "artist_id"),
     )
 )
+
+COMPACT_STAR_TABLES_SQL = f"""
+SELECT table_name, r.rows_after AS rows_before, r.rows_after, 0::BIGINT AS changed_rows,
+       0::BIGINT AS split_artists, 0::BIGINT AS rows_out_of_order, 0::BIGINT AS overlapping_files
+FROM ({REFRESH_STAR_INCREMENTAL_SQL}) r"""
+
+
+def _staged_with(prefix: str, delivered: str) -> str:
+    """Define the seven tables over the given rows and the delivered ones that meet a condition."""
+    return f"""
+{prefix}staging_events AS (FROM staging_events UNION ALL BY NAME FROM log_accepted WHERE {delivered}),
+{prefix}staging_songs AS (FROM staging_songs UNION ALL BY NAME FROM song_accepted WHERE {delivered}),
+{_star(f"{prefix}staging_events", f"{prefix}staging_songs", prefix)}"""
+
+
+WITHDRAW_DELIVERY_SQL = f"""WITH {LOG_RECORDS}, {SONG_RECORDS},
+first_day AS (SELECT min(arrived_at)::DATE FROM (FROM log_files UNION ALL FROM song_files)),
+{_staged_with("old_", "true")}, {_staged_with("new_", "arrived_at::DATE > (FROM first_day)")}
+""" + union(
+    f"""SELECT '{t.name}' AS table_name, {_count(f"old_{t.name}")} AS rows_before,
+       {_count(f"old_{t.name}")} - count(*) AS rows_removed, 0::BIGINT AS rows_removed_again,
+       count(*) AS rows_after
+FROM new_{t.name}"""
+    for t in CORE_TABLES
+)
+
+ERASE_INACTIVE_LISTENERS_SQL = f"""WITH {STAR}
+SELECT user_id, max(ts) AS last_ts, count(*) AS event_rows,
+       (SELECT count(*) FROM songplays f WHERE f.user_id = e.user_id) AS fact_rows,
+       (SELECT count(*) FROM users u WHERE u.user_id = e.user_id) AS user_rows, 0::BIGINT AS rows_left
+FROM staging_events e WHERE user_id IS NOT NULL
+GROUP BY user_id HAVING (SELECT max(ts) FROM staging_events) - max(ts) > 56 * 86400000::BIGINT"""
+
+RELOAD_REPAIRED_RECORDS_SQL = f"""WITH {LOG_RECORDS}, {SONG_RECORDS}, {LOG_REPAIRS}, {SONG_REPAIRS}
+""" + union(
+    f"""(SELECT '{source}' AS source, e.path, e.record_no,
+       IF(r.repair_id IS NOT NULL AND r.fault IS NULL, 'closed', 'open') AS status, r.repair_id,
+       IF(r.repair_id IS NULL, e.fault, r.fault)[1] AS reason,
+       IF(r.repair_id IS NULL, e.fault, r.fault)[2] AS column_name,
+       (r.repair_id IS NOT NULL AND r.fault IS NULL)::BIGINT AS staged_rows,
+       IF(r.fault IS NULL, {artist}, NULL) AS artist, IF(r.fault IS NULL, {title}, NULL) AS title,
+       IF(r.fault IS NULL, {ts}, NULL)::BIGINT AS ts
+FROM {source}_records e LEFT JOIN {source}_repairs r ON e.path = r.path AND e.record_no = r.record_no
+WHERE e.fault IS NOT NULL
+QUALIFY row_number() OVER (
+    PARTITION BY e.path, e.record_no ORDER BY r.fault IS NOT NULL, IF(r.fault IS NULL, 1, -1) * r.repair_id) = 1)"""
+    for source, artist, title, ts in (
+        ("log", "r.artist", "r.song", "r.ts"),
+        ("song", "r.artist_name", "r.title", "NULL"),
+    )
+)

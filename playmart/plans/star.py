@@ -25,7 +25,7 @@ from playmart.schema import (
     Table,
 )
 from playmart.sources.dataset import Dataset
-from playmart.warehouse import Warehouse
+from playmart.warehouse import Warehouse, layout
 from playmart.warehouse.intake import acceptable, with_verdict
 
 # What a report reads: the path of a data folder, or a warehouse that a run has filled.
@@ -41,6 +41,9 @@ SONG_KEY = ("artist", "song")
 ENTRY = (*SONG_KEY, "song_id", "artist_id")
 PLAY_COLUMNS = (*SONG_KEY, "ts", "user_id", "level", "session_id", "location", "user_agent")
 
+# The stamp of a star table to which a full build was appended when it had rows already.
+BUILT_OVER = "BUILT_OVER"
+
 _LONG_TEXTS = ("location", "user_agent")
 
 
@@ -152,15 +155,22 @@ class Star:
 
 @dataclass(frozen=True)
 class StoredStar(Star):
-    """A star whose tables are read from a warehouse instead of being computed."""
+    """A star whose tables are read from a warehouse. Rows that several full builds stored count once."""
 
     warehouse: Warehouse
 
     def rows(self, table: Table) -> DataFrame:
-        return self.warehouse.read(table).select(*table.value_columns)
+        return self._stored(table).distinct() if self._has_repeats(table) else self._stored(table)
 
     def matches(self) -> DataFrame:
-        return self.rows(SONGPLAYS)
+        return self._stored(SONGPLAYS)
 
     def facts(self, *columns: str) -> DataFrame:
-        return self.rows(SONGPLAYS).select(*columns)
+        stored = self._stored(SONGPLAYS)
+        return drop_repeats(stored, columns) if self._has_repeats(SONGPLAYS) else stored.select(*columns)
+
+    def _stored(self, table: Table) -> DataFrame:
+        return layout.evenly(self.warehouse.read(table), table).select(*table.value_columns)
+
+    def _has_repeats(self, table: Table) -> bool:
+        return self.warehouse.stamped(table, BUILT_OVER) > 0

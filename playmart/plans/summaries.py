@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart import scratch
 from playmart.operators.joins import union_all
+from playmart.operators.repeats import FINGERPRINT, fingerprinted
 from playmart.schema import LOAD_ERRORS, REJECTED_ROWS, STAGING_EVENTS, STAGING_SONGS, Table
 from playmart.sources.records import LOG_SOURCE
-from playmart.warehouse import Warehouse
+from playmart.warehouse import Warehouse, layout
+
+_LAYOUT_MEASURES = (
+    *("rows_before", "rows_after", "files_before", "files_after"),
+    *("changed_rows", "split_keys", "rows_out_of_order", "overlapping_files"),
+)
 
 
 def _measures(table: Table) -> dict[str, str]:
@@ -45,7 +53,7 @@ def with_rejected(counts: DataFrame, warehouse: Warehouse) -> DataFrame:
     warehouse.create(LOAD_ERRORS, REJECTED_ROWS)
     fed = f"IF(source = '{LOG_SOURCE}', '{STAGING_EVENTS.name}', '{STAGING_SONGS.name}')"
     rows = warehouse.read(REJECTED_ROWS).select("table_name")
-    records = warehouse.read(LOAD_ERRORS).selectExpr(fed)
+    records = warehouse.read(LOAD_ERRORS, "closed IS NOT TRUE").selectExpr(fed)
     per_table = rows.union(records).groupBy("table_name").agg(F.count("*").alias("rejected_rows"))
     joined = counts.join(per_table, "table_name", "left").fillna(0, ["rejected_rows"])
     return joined.select(*counts.columns, "rejected_rows")
@@ -65,3 +73,36 @@ def column_listing(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:
         )
 
     return union_all(listing(table) for table in tables)
+
+
+def layout_change(warehouse: Warehouse, tables: Sequence[Table], change: Callable[[], None]) -> DataFrame:
+    """Make a `change` that should only rearrange files, and report for each table on what it did.
+
+    Beside the rows and files before and after, four counts should be 0: `changed_rows`, `split_keys`,
+    `rows_out_of_order` and `overlapping_files`. Rows are compared by their 128-bit fingerprints.
+    """
+
+    def files() -> DataFrame:
+        return union_all(layout.check_files(warehouse, table) for table in tables)
+
+    def contents(sign: int) -> DataFrame:
+        prints = (fingerprinted(warehouse.read(t), []).withColumn("table_name", F.lit(t.name)) for t in tables)
+        return union_all(prints).withColumn("sign", F.lit(sign))
+
+    with scratch.temporary_folder(warehouse.spark) as folder:
+        before = files().selectExpr("table_name", "rows AS rows_before", "files AS files_before")
+        before = scratch.materialize(before, folder)
+        old_rows = scratch.materialize(contents(-1), folder)
+        change()
+        balance = old_rows.union(contents(1)).groupBy("table_name", *FINGERPRINT).agg(F.sum("sign").alias("sign"))
+        split = layout.split_keys(warehouse, [table for table in tables if table.distribution_key])
+        parts = (
+            before,
+            files().withColumnsRenamed({"rows": "rows_after", "files": "files_after"}),
+            balance.select("table_name", F.abs("sign").alias("changed_rows")),
+            split.withColumn("split_keys", F.lit(1)),
+            *(layout.check_order(warehouse, table) for table in tables if table.sort_key),
+        )
+        stacked = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
+        totals = stacked.groupBy("table_name").agg(*[F.sum(name).alias(name) for name in _LAYOUT_MEASURES])
+        return scratch.materialize(totals.fillna(0))

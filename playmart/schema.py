@@ -23,9 +23,10 @@ class Table:
     """A table.
 
     `identity` is a surrogate id that is filled in on storing. `primary_key` is declared and
-    audited, but not enforced. Files are ordered by `sort_key`, and the distributed copy of the
-    table is bucketed by `distribution_key`. A table with a `clock`, a timestamp column, is stored
-    by that column's year and month and can be read by day.
+    audited, but not enforced. Files are ordered by `sort_key` and bucketed by `distribution_key`.
+    A table with a `clock`, a timestamp column, is partitioned by that column's `periods` and can be
+    read by day. A `sharded` one is partitioned by a hash of its primary key. `notes` are optional
+    columns about a row, such as where it came from.
     """
 
     name: str
@@ -35,11 +36,22 @@ class Table:
     sort_key: str | None = None
     distribution_key: str | None = None
     clock: str | None = None
+    periods: tuple[str, ...] = ("year", "month")
+    sharded: bool = False
+    notes: tuple[Field, ...] = ()
 
     @property
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def stored_columns(self) -> list[str]:
+        return [field.name for field in self.fields + self.notes]
+
+    @property
+    def partition_columns(self) -> list[str]:
+        return [*(self.periods if self.clock else ()), *(["shard"] if self.sharded else ())]
+
     @property
     def value_fields(self) -> tuple[Field, ...]:
         """All fields but the surrogate id."""
@@ -59,6 +71,9 @@ def fields(**types: str) -> tuple[Field, ...]:
     return tuple(Field(name, type_name) for name, type_name in types.items())
 
 
+# The delivered file and record that a staged row came from, and the repair that corrected it.
+_ORIGIN = fields(path="string", record_no="int", repair_id="bigint")
+
 STAGING_EVENTS = Table(
     "staging_events",
     (
@@ -84,6 +99,7 @@ STAGING_EVENTS = Table(
     ),
     identity="staging_event_id",
     primary_key="staging_event_id",
+    notes=_ORIGIN,
 )
 
 STAGING_SONGS = Table(
@@ -103,6 +119,7 @@ STAGING_SONGS = Table(
     ),
     identity="staging_song_id",
     primary_key="staging_song_id",
+    notes=_ORIGIN,
 )
 
 SONGPLAYS = Table(
@@ -174,6 +191,8 @@ TIME = Table(
         Field("weekday", "string", 10),
     ),
     sort_key="start_time",
+    clock="start_time",
+    periods=(),
 )
 
 # In the order in which they are filled.
@@ -181,7 +200,7 @@ STAGING_TABLES = (STAGING_EVENTS, STAGING_SONGS)
 STAR_TABLES = (SONGPLAYS, USERS, SONGS, ARTISTS, TIME)
 CORE_TABLES = STAGING_TABLES + STAR_TABLES
 
-# Delivered records that could not be loaded.
+# Delivered records that could not be loaded. An entry is closed once a repair of it has been.
 LOAD_ERRORS = Table(
     "load_errors",
     fields(
@@ -192,6 +211,7 @@ LOAD_ERRORS = Table(
         column_name="string",
         raw_text="string",
     ),
+    notes=fields(repair_id="bigint", closed="boolean"),
 )
 
 # Built rows that break a constraint of their table.

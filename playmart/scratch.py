@@ -1,15 +1,17 @@
 """Working space on shared storage, so that intermediate results outlive a lost executor.
 
-Every folder is newly made under `spark.checkpoint.dir` with a random name. These are the only
-folders that the library ever deletes.
+Every folder is newly made under `spark.checkpoint.dir` with a random name, and is deleted only by the
+process that made it.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +21,9 @@ from playmart import filesystem
 # Without dictionaries, their size is also a safer guide to what may be broadcast.
 PARQUET_OPTIONS = {"parquet.enable.dictionary": "false", "parquet.column.statistics.enabled": "false"}
 
+# The temporary folder of the innermost `tidy` call that is under way.
+_tidy_folder: ContextVar[str | None] = ContextVar("tidy_folder", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """Return the session's shared folder. Only a local session may do without the setting."""
@@ -26,10 +31,15 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="playmart-"))
-    return context.getCheckpointDir()
+    return _local_root().name
+
+
+@cache
+def _local_root() -> tempfile.TemporaryDirectory:
+    """A folder for sessions whose one process is the whole cluster. It goes when that process ends."""
+    return tempfile.TemporaryDirectory(prefix="playmart-", ignore_cleanup_errors=True)
 
 
 def new_folder(spark: SparkSession) -> str:
@@ -48,18 +58,35 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
     try:
         yield folder
     finally:
-        system, path = filesystem.resolve(spark, folder)
-        system.delete(path, True)
-        system.cancelDeleteOnExit(path)
+        filesystem.delete(spark, folder)
 
 
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write rows to working space and read them back.
 
     This computes them once for several readers, cuts their lineage and tells the planner their
-    true size. Pass a temporary `folder` to get the space back before the application ends.
+    true size. Outside `tidy` calls they last until the application ends, or as long as `folder`.
     """
     spark = rows.sparkSession
-    location = f"{folder or new_folder(spark)}/{uuid.uuid4().hex}"
+    location = f"{folder or _tidy_folder.get() or new_folder(spark)}/{uuid.uuid4().hex}"
     rows.write.options(**PARQUET_OPTIONS).parquet(location)
     return spark.read.schema(rows.schema).parquet(filesystem.literal(location))
+
+
+def tidy[**P](operator: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make an operator store its result and give back all else that it materializes.
+
+    Its first argument must be a DataFrame.
+    """
+
+    @wraps(operator)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        with temporary_folder(args[0].sparkSession) as folder:
+            outer = _tidy_folder.set(folder)
+            try:
+                result = operator(*args, **kwargs)
+            finally:
+                _tidy_folder.reset(outer)
+            return materialize(result)
+
+    return run

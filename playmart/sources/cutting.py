@@ -2,40 +2,41 @@
 
 A file holds JSON objects without commas between them, each on one line or indented over many. A
 record starts at every line whose first non-blank character is `{`, so a torn record never takes its
-neighbours with it. Records come as `path`, `record_no` (from 1 in each file) and `raw_text`.
+neighbours with it. A byte-order mark is ignored.
+Records come as `path`, `record_no` (from 1 in each file) and `raw_text`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart import filesystem, scratch
+from playmart import scratch
 from playmart.operators.joins import lookup, union_all
 
 _OPENS_RECORD = r"[ \t\r]*\{"
 _NOT_BLANK = r"[^ \t\r\n]"
+_BYTE_ORDER_MARK = "\ufeff"
 _BLOCK = ("path", "block")
 
 
 def cut_bodies(files: DataFrame) -> DataFrame:
     """Replace each file's `body` by its records, without a shuffle. Other columns pass through."""
-    pieces = F.split(F.ltrim("body", F.lit(" \t\r\n")), rf"\n(?={_OPENS_RECORD})")
+    body = F.col("body")
+    body = F.when(body.startswith(_BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body)
+    pieces = F.split(F.ltrim(body, F.lit(" \t\r\n")), rf"\n(?={_OPENS_RECORD})")
     others = [name for name in files.columns if name != "body"]
     records = files.select(*others, F.posexplode(pieces).alias("position", "raw_text"))
     return records.where("raw_text <> ''").selectExpr(*others, "position + 1 AS record_no", "raw_text")
 
 
-def cut_large_files(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
-    """The records of files too large for one task, which Spark reads in blocks of whole lines.
+def cut_lines(text: DataFrame) -> DataFrame:
+    """The records of a scan by Spark's text reader, which decompresses and splits files into blocks.
 
     A first pass counts the records that open in each block. A file with one record on every line,
     the usual layout of large logs, then needs no shuffle. The lines of any other file are gathered
     record by record. The session must split the files alike in both passes.
     """
-    text = spark.read.text([filesystem.literal(location) for location in locations], lineSep="\n")
     lines = text.select(
         F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),

@@ -13,6 +13,8 @@ from playmart.sources.field_map import read_field_map
 from playmart.sources.files import ARCHIVE_DDL, archived_records
 from playmart.sources.records import parse_events, parse_songs
 
+REPAIRS_DDL = "repair_id bigint, source string, path string, record_no bigint, corrected_text string"
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -41,6 +43,11 @@ class Dataset:
         """The archive of delivered song files."""
         return self._read("song_files", ARCHIVE_DDL)
 
+    @cached_property
+    def repairs(self) -> DataFrame:
+        """The tries at correcting delivered records."""
+        return self._read("record_repairs", REPAIRS_DDL)
+
     @property
     def field_map_location(self) -> str:
         return self._location("log_field_map")

@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-import posixpath
-import re
-import uuid
-from collections.abc import Iterable
+from collections.abc import Callable
 
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from playmart import filesystem
-from playmart.operators.sizing import bytes_setting, estimated_bytes, on_all_cores
+from playmart import filesystem, scratch
+from playmart.operators.joins import union_all
+from playmart.operators.sizing import bytes_setting, estimated_bytes
 from playmart.session import with_settings
-from playmart.sources.cutting import cut_bodies, cut_large_files
+from playmart.sources.cutting import cut_bodies, cut_lines
+from playmart.sources.file_names import COMPRESSED, mirror_hidden_files, original_path
 
 ARCHIVE_DDL = "path string, arrived_at timestamp_ntz, body string"
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
@@ -60,12 +58,20 @@ class JsonFolder:
     """All files at any depth below a root folder, whose paths are reported relative to that root.
 
     Files up to `whole_file_bytes` are read whole, many to a task. Larger ones are read in blocks, by
-    many tasks each. Like every Spark reader, this skips names that start with `.` or `_`.
+    many tasks each, and compressed ones as a stream. The records are the same either way.
+
+    Spark cannot read names that start with `.` or `_`, so such files are read from copies in `mirror`,
+    by default in working space. A stream that outlasts the application needs a lasting one.
     """
 
-    def __init__(self, spark: SparkSession, root: str, whole_file_bytes: int = WHOLE_FILE_BYTES):
+    def __init__(
+        self, spark: SparkSession, root: str, whole_file_bytes: int = WHOLE_FILE_BYTES, mirror: str | None = None
+    ):
         self.root = filesystem.qualified(spark, root).rstrip("/")
+        self.mirror = filesystem.qualified(spark, mirror) if mirror else scratch.new_folder(spark)
+        filesystem.make_folder(spark, self.mirror)
         self.whole_file_bytes = whole_file_bytes
+        self._roots = [filesystem.literal(folder) for folder in (self.root, self.mirror)]
         self._cores = spark.sparkContext.defaultParallelism
         self._spark = with_settings(
             spark,
@@ -80,67 +86,54 @@ class JsonFolder:
 
     def records(self) -> DataFrame:
         """The `path`, `record_no` and `raw_text` of every record now in the folder."""
-        return self.records_of(self._files(self._spark.read))
+        self.update_mirror()
+
+        def lines() -> DataFrame:
+            text = self._spark.read.text(self._roots, lineSep="\n", recursiveFileLookup=True)
+            return text.where(self._read_by_line("_metadata.file_name", "_metadata.file_size"))
+
+        return self._records(self._files(self._spark.read, self._roots), lines)
 
     def watch(self, max_files_per_batch: int | None = None) -> DataFrame:
-        """A stream of the files that land in the folder; pass its batches to `records_of`."""
-        return self._files(stream_reader(self._spark, max_files_per_batch))
+        """A stream of the files that land in the folder or its mirror; pass its batches to `records_of`."""
+        return union_all(self._files(stream_reader(self._spark, max_files_per_batch), root) for root in self._roots)
+
+    def update_mirror(self) -> None:
+        """Copy the files that only the mirror can show."""
+        mirror_hidden_files(self._spark, self.root, self.mirror)
 
     def records_of(self, files: DataFrame) -> DataFrame:
-        """The records of some of the folder's files."""
-        is_large = f"length > {self.whole_file_bytes}"
-        # This reads only the listing, and fetches at most one path per `whole_file_bytes` of input.
-        large, uneven = files.selectExpr(
-            f"collect_list(path) FILTER (WHERE {is_large})",
-            f"max(length) FILTER (WHERE NOT {is_large}) > sum(length) / {self._cores}",
+        """The records of one batch of `watch`."""
+
+        def lines() -> DataFrame:
+            paths = files.where(self._read_by_line()).select("path").toLocalIterator()
+            return self._spark.read.text([filesystem.literal(row.path) for row in paths], lineSep="\n")
+
+        return self._records(files, lines)
+
+    def _records(self, files: DataFrame, lines: Callable[[], DataFrame]) -> DataFrame:
+        by_line = self._read_by_line()
+        # This reads only the listing.
+        any_by_line, uneven = files.selectExpr(
+            f"bool_or({by_line})", f"max(length) FILTER (WHERE NOT {by_line}) > sum(length) / {self._cores}"
         ).first()
-        records = cut_bodies(files.where(f"NOT {is_large}").select("path", "body"))
+        records = cut_bodies(files.where(f"NOT {by_line}").select("path", "body"))
         if uneven:
             # One file is more than a core's share of the parsing, which only a small delivery allows.
             records = _dealt_out(records)
-        if large:
-            records = records.unionByName(cut_large_files(self._spark, large))
-        return records.withColumn("path", F.substr("path", F.lit(len(self.root) + 2)))
+        if any_by_line:
+            records = records.unionByName(cut_lines(lines()))
+        base = F.when(F.col("path").startswith(f"{self.mirror}/"), len(self.mirror)).otherwise(len(self.root))
+        return records.withColumn("path", F.substr("path", base + 2)).withColumn("path", original_path(F.col("path")))
 
-    def _files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+    def _read_by_line(self, path: str = "path", length: str = "length") -> str:
+        return f"({length} > {self.whole_file_bytes} OR {path} RLIKE r'{COMPRESSED}')"
+
+    def _files(self, reader: DataFrameReader | DataStreamReader, roots: str | list[str]) -> DataFrame:
         """Each file's `path` and `length`, and its `body` unless it is large."""
-        listing = (
-            reader.format("binaryFile")
-            .schema(_LISTING_DDL)
-            .option("recursiveFileLookup", True)
-            .load(filesystem.literal(self.root))
-        )
+        listing = reader.format("binaryFile").schema(_LISTING_DDL).option("recursiveFileLookup", True).load(roots)
         small = listing.where(f"length <= {self.whole_file_bytes}")
         large = listing.where(f"length > {self.whole_file_bytes}")
         return small.selectExpr("path", "length", "string(content) AS body").union(
             large.selectExpr("path", "length", "NULL")
         )
-
-
-def unpack_archive(archive: DataFrame, root: str) -> str:
-    """Write each archived `body` to its `path` below `root`, on the executors; return the root.
-
-    A file appears under its name only once it is complete, and a repeated task writes it again.
-    """
-    spark = archive.sparkSession
-    root = filesystem.qualified(spark, root)
-    system, root_path = filesystem.resolve(spark, root)
-    system.mkdirs(root_path)
-    # Arrow knows Hadoop's object store connector under a shorter name.
-    root_uri = re.sub(r"\As3a:", "s3:", root_path.toUri().toASCIIString())
-
-    def write_files(rows: Iterable[Row]) -> None:
-        files, base = FileSystem.from_uri(root_uri)
-        for path, body in rows:
-            # This refuses paths that leave the root, and names that Spark would silently skip.
-            if any(not part or part[0] in "._" for part in path.split("/")):
-                raise ValueError(f"cannot unpack a file to {path!r}")
-            folder = posixpath.dirname(f"{base}/{path}")
-            unfinished = f"{folder}/.{uuid.uuid4().hex}"
-            files.create_dir(folder)
-            with files.open_output_stream(unfinished, compression=None) as file:
-                file.write(body.encode())
-            files.move(unfinished, f"{base}/{path}")
-
-    on_all_cores(archive.select("path", "body"), "path").foreachPartition(write_files)
-    return root

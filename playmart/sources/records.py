@@ -2,6 +2,7 @@
 
 A record is rejected as `malformed` if it is not one JSON object, as `bad_type` if a value does not
 fit its column, and as `too_wide` if text exceeds its column's bytes. Nothing is ever truncated.
+A text column takes numbers and booleans exactly as they are written, but no objects or arrays.
 """
 
 from __future__ import annotations
@@ -11,11 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.json_text import object_values
+from playmart.functions.json_text import NESTED, object_values, with_values_as_text
 from playmart.schema import STAGING_EVENTS, STAGING_SONGS, Field, Table
 
 LOG_SOURCE = "log"
 SONG_SOURCE = "song"
+SOURCES = {STAGING_EVENTS: LOG_SOURCE, STAGING_SONGS: SONG_SOURCE}
 
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
@@ -38,10 +40,12 @@ def accepted(parsed: DataFrame) -> DataFrame:
 
 def _parse(records: DataFrame, table: Table, keys: Sequence[str], source: str) -> DataFrame:
     """Add the table's columns, `source`, `reason` and `column_name`; only rejects keep their text."""
+    text_keys = [key for key, field in zip(keys, table.value_fields) if field.type == "string"]
     # Filters do not move below a generator, so each record is parsed once whatever is asked of it.
-    values = F.explode(F.array(object_values(F.col("raw_text"), keys)))
+    values = F.explode(F.array(object_values(with_values_as_text(F.col("raw_text"), text_keys), keys)))
     written = {field: f"_values[{no}]" for no, field in enumerate(table.value_fields)}
     faults = ", ".join(f"IF({_unfit(field, text)}, '{field.name}', NULL)" for field, text in written.items())
+    all_columns = ", ".join(f"'{field.name}'" for field in written)
     # With CASE instead of array_compact, Spark fuses all these checks into one method that is too
     # long for the JVM to compile, and they run several times slower.
     typed = records.withColumn("_values", values).selectExpr(
@@ -49,12 +53,13 @@ def _parse(records: DataFrame, table: Table, keys: Sequence[str], source: str) -
         *[f"{_typed(field, text)} AS {field.name}" for field, text in written.items()],
         f"get(array_compact(array({faults})), 0) AS column_name",
         "_values IS NULL AS _malformed",
+        f"get(array({all_columns}), int(array_position(_values, '{NESTED}')) - 1) AS _nested",
     )
     text_columns = ", ".join(f"'{field.name}'" for field in written if field.type == "string")
     return typed.selectExpr(
-        "* EXCEPT (_malformed, raw_text)",
+        "* EXCEPT (_malformed, _nested, raw_text)",
         f"""CASE WHEN _malformed THEN 'malformed'
-                 WHEN column_name IN ({text_columns}) THEN 'too_wide'
+                 WHEN column_name IN ({text_columns}) AND NOT column_name <=> _nested THEN 'too_wide'
                  WHEN column_name IS NOT NULL THEN 'bad_type' END AS reason""",
         f"'{source}' AS source",
         r"IF(_malformed OR column_name IS NOT NULL, btrim(raw_text, ' \t\r\n'), NULL) AS raw_text",
@@ -73,5 +78,5 @@ def _typed(field: Field, text: str) -> str:
 
 def _unfit(field: Field, text: str) -> str:
     if field.type == "string":
-        return f"octet_length({text}) > {field.width}"
+        return f"octet_length({text}) > {field.width} OR {text} = '{NESTED}'"
     return f"{_typed(field, text)} IS NULL AND {text} <> ''"

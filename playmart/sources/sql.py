@@ -12,21 +12,40 @@ _NUMBER_SHAPES = {
     "bigint": "[+-]?[0-9]+",
     "double": r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?",
 }
+_OBJECT = "CASE WHEN json_valid(raw_text) AND raw_text[1] = '{' THEN raw_text END AS object"
 
 
-def _records(source: str, table: Table, keys: str) -> str:
-    """Define `<source>_pieces`, `<source>_records` and `<source>_accepted`; `keys` is a SQL list."""
+def _judged(pieces: str, kept: str, table: Table, keys: str) -> str:
+    """Select the `kept` columns, the values and the `fault` of each `object`; `keys` is a SQL list."""
     values, faults = [], []
     for no, field in enumerate(table.value_fields, 1):
         text = f"texts[{no}]"
         if field.type == "string":
             values.append(f"{text} AS {field.name}")
+            nested = f"json_type(object, '/' || keys[{no}]) IN ('OBJECT', 'ARRAY')"
+            faults.append(f"WHEN {nested} THEN ['bad_type', '{field.name}']")
             faults.append(f"WHEN strlen({text}) > {field.width} THEN ['too_wide', '{field.name}']")
         else:
             number = f"TRY_CAST({text} AS {field.type})"
             fits = f"regexp_full_match({text}, '{_NUMBER_SHAPES[field.type]}') AND isfinite({number})"
             values.append(f"{number} AS {field.name}")
             faults.append(f"WHEN {text} <> '' AND ({fits}) IS NOT TRUE THEN ['bad_type', '{field.name}']")
+    return f"""
+    SELECT {kept}, {", ".join(values)},
+           CASE WHEN object IS NULL THEN ['malformed', NULL] {" ".join(faults)} END AS fault
+    FROM (SELECT *, list_transform(keys, lambda k: json_extract_string(object, '/' || k)) AS texts
+          FROM (SELECT *, {keys} AS keys FROM {pieces}))"""
+
+
+def _repairs(source: str, table: Table, keys: str) -> str:
+    """Define `<source>_repairs`."""
+    texts = rf"SELECT *, trim(corrected_text, e' \t\r\n') AS raw_text FROM record_repairs"
+    pieces = f"(SELECT *, {_OBJECT} FROM ({texts}) WHERE source = '{source}')"
+    return f"{source}_repairs AS ({_judged(pieces, 'repair_id, path, record_no', table, keys)})"
+
+
+def _records(source: str, table: Table, keys: str) -> str:
+    """Define `<source>_pieces`, `<source>_records` and `<source>_accepted`."""
     return rf"""
 {source}_cut AS (
     SELECT path, arrived_at, list_filter(
@@ -34,15 +53,11 @@ def _records(source: str, table: Table, keys: str) -> str:
         lambda piece: regexp_matches(piece, '[^ \t\r\n]')) AS pieces
     FROM {source}_files),
 {source}_pieces AS (
-    SELECT *, CASE WHEN json_valid(raw_text) AND raw_text[1] = '{{' THEN raw_text END AS object
+    SELECT *, {_OBJECT}
     FROM (SELECT path, arrived_at, generate_subscripts(pieces, 1)::INT AS record_no,
                  trim(unnest(pieces), e' \t\r\n') AS raw_text
           FROM {source}_cut)),
-{source}_records AS (
-    SELECT path, arrived_at, record_no, raw_text, {", ".join(values)},
-           CASE WHEN object IS NULL THEN ['malformed', NULL] {" ".join(faults)} END AS fault
-    FROM (SELECT *, list_transform(keys, lambda k: json_extract_string(object, '/' || k)) AS texts
-          FROM (SELECT *, {keys} AS keys FROM {source}_pieces))),
+{source}_records AS ({_judged(f"{source}_pieces", "path, arrived_at, record_no, raw_text", table, keys)}),
 {source}_accepted AS (SELECT * EXCLUDE (raw_text, fault) FROM {source}_records WHERE fault IS NULL)"""
 
 
@@ -51,3 +66,5 @@ SONG_KEYS = str(STAGING_SONGS.value_columns)
 
 LOG_RECORDS = _records("log", STAGING_EVENTS, LOG_KEYS)
 SONG_RECORDS = _records("song", STAGING_SONGS, SONG_KEYS)
+LOG_REPAIRS = _repairs("log", STAGING_EVENTS, LOG_KEYS)
+SONG_REPAIRS = _repairs("song", STAGING_SONGS, SONG_KEYS)

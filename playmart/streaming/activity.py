@@ -8,8 +8,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.clock import HOUR_MS, MINUTE_MS, whole_second
-from playmart.operators.joins import missing_from
+from playmart.functions.clock import DAY_MS, HOUR_MS, LAST_MS, MINUTE_MS, whole_second
+from playmart.operators.joins import missing_from, narrowed_to
 from playmart.operators.ranking import top_per_key
 from playmart.operators.repeats import FINGERPRINT, fingerprinted
 from playmart.operators.sizing import shuffle_partitions
@@ -17,7 +17,7 @@ from playmart.plans.star import EVENT_ID, IS_ERROR, IS_PLAY, SONG_KEY
 from playmart.schema import Table, fields
 from playmart.streaming.job import EventJob
 from playmart.warehouse import Warehouse
-from playmart.warehouse.pruning import around, covering, days_of, in_months, since
+from playmart.warehouse.pruning import around, covering, days_of, in_months
 
 VISIT_GAP_MS = 30 * MINUTE_MS
 CHART_STEP_HOURS = 6
@@ -58,9 +58,13 @@ TRENDING_SONGS = Table(
 
 VISIT_EVENTS = _seen_events("visit_events", user_id="bigint", page="string")
 _VISIT = fields(user_id="bigint", start_ts="bigint", end_ts="bigint", events="bigint", plays="bigint")
-# `sign` is 1 for a visit that begins to hold, and -1 for one that is superseded.
+# `sign` is 1 for a visit that begins to hold, and -1 for one that is superseded. A change is stored under
+# every day on which an event could join its visit.
 VISIT_CHANGES = Table(
-    "visit_changes", _VISIT + fields(sign="int", end_time="timestamp_ntz"), clock="end_time"
+    "visit_changes",
+    _VISIT + fields(sign="int", day_start="timestamp_ntz"),
+    clock="day_start",
+    periods=("year", "month", "day"),
 )
 
 
@@ -76,7 +80,7 @@ def _first_seen(
 ) -> tuple[DataFrame, list[date]]:
     """Remember and return the batch's events that never came before, and the days it touches."""
     days = days_of(batch, seen.clock)
-    unseen = missing_from(batch.distinct(), warehouse.read(seen, covering(days)), seen.columns)
+    unseen = missing_from(batch.distinct(), warehouse.read(seen, covering(seen, days)), seen.columns)
     return warehouse.append(seen, unseen, load_id), days
 
 
@@ -107,7 +111,7 @@ class HourlyActivity(EventJob):
         hour_start = whole_second(f"ts - pmod(ts, {HOUR_MS})").alias("hour_start")
         touched_hours = _periods(fresh, hour_start)
         recounted = (
-            self.warehouse.read(HOURLY_EVENTS, covering(days))
+            self.warehouse.read(HOURLY_EVENTS, covering(HOURLY_EVENTS, days))
             .select("*", hour_start)
             .join(touched_hours, "hour_start", "left_semi")
             .groupBy("hour_start", "level")
@@ -147,7 +151,7 @@ class TrendingSongs(EventJob):
         window_start = F.expr(f"explode(array({', '.join(starts)})) AS window_start")
         touched_windows, nearby_days = _periods(counts, window_start), around(days, 1)
         totals = (
-            self.warehouse.read(TRENDING_COUNTS, covering(nearby_days))
+            self.warehouse.read(TRENDING_COUNTS, covering(TRENDING_COUNTS, nearby_days))
             # A step is shuffled once, not once for each of its windows. A hit is one row per step and load.
             .repartition(shuffle_partitions(self.warehouse.spark), *SONG_KEY)
             .select("*", window_start)
@@ -165,7 +169,8 @@ class TrendingSongs(EventJob):
 class ListeningVisits(EventJob):
     """Groups each listener's events into visits, which end after more than 30 idle minutes.
 
-    A batch writes only the visits it changes, and cancels those that they replace.
+    A batch reads only the days of its events. It writes the visits that it changes, and cancels those
+    that they replace.
     """
 
     name = "listening_visits"
@@ -185,17 +190,31 @@ class ListeningVisits(EventJob):
             F.count("*").alias("events"),
             F.expr(f"count_if({IS_PLAY}) AS plays"),
         )
-        reach = pieces.groupBy("user_id").agg((F.min("start_ts") - VISIT_GAP_MS).alias("reach"))
-        recent = self.warehouse.read(VISIT_CHANGES, since(around(days, 1)[0]))
-        within_reach = _net(recent.join(reach, "user_id").where("end_ts >= reach"))
+        same_days = self.warehouse.read(VISIT_CHANGES, covering(VISIT_CHANGES, days))
+        user_days = fresh.select("user_id", _day_start(f"ts DIV {DAY_MS}")).distinct()
+        nearby = narrowed_to(same_days, fresh, ["user_id"]).join(user_days, user_days.columns, "left_semi")
+        within_reach = _current(nearby)
 
-        merged = _merge_visits(within_reach.drop("sign").unionByName(pieces.drop("slot")))
+        merged = _merge_visits(within_reach.unionByName(pieces.drop("slot")))
         superseded = within_reach.withColumn("sign", F.lit(-1))
         changes = _net(merged.withColumn("sign", F.lit(1)).unionByName(superseded))
-        self.warehouse.append(VISIT_CHANGES, changes.withColumn("end_time", whole_second("end_ts")), load_id)
+        earliest, latest = f"(start_ts - {VISIT_GAP_MS})", f"least(end_ts + {VISIT_GAP_MS}, {LAST_MS})"
+        reached = f"sequence({earliest} DIV {DAY_MS}, {latest} DIV {DAY_MS})"
+        daily = changes.selectExpr("*", f"explode({reached}) AS day_no").select("*", _day_start("day_no"))
+        self.warehouse.append(VISIT_CHANGES, daily, load_id)
 
     def result(self) -> DataFrame:
-        return _net(self.warehouse.read(VISIT_CHANGES)).drop("sign")
+        on_first_day = F.col("day_start") == _day_start(f"start_ts DIV {DAY_MS}")
+        return _current(self.warehouse.read(VISIT_CHANGES, on_first_day))
+
+
+def _day_start(day_no: str) -> Column:
+    return whole_second(f"({day_no}) * {DAY_MS}").alias("day_start")
+
+
+def _current(changes: DataFrame) -> DataFrame:
+    """The visits that still hold. Each day has all changes of its visits, so any days tell the same."""
+    return _net(changes).drop("sign")
 
 
 def _net(changes: DataFrame) -> DataFrame:

@@ -60,11 +60,16 @@ class StreamJob(ABC):
         def on_batch(batch: DataFrame, batch_no: int) -> None:
             with cached(batch) if self.caches_batches else nullcontext():
                 self.apply(batch, f"{prefix}-{batch_no:010d}")
+            self.look_ahead()
 
+        self.look_ahead()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(on_batch)
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
+    def look_ahead(self) -> None:
+        """Put before the stream what it would not find by itself. Called at the start and after each batch."""
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Transform the stream before it is cut into batches; filters here reach the source."""
         return stream
@@ -89,11 +94,6 @@ class EventJob(StreamJob):
         return events.select(*self.columns)
 
 
-def batch_number(load_id: str) -> int:
-    """The number, from 0, of the micro-batch that a load id stands for."""
-    return int(load_id.rpartition("-")[2])
-
-
 def _first_started(spark: SparkSession, checkpoint: str) -> str:
     """When a checkpoint was first used.
 

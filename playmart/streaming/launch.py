@@ -15,14 +15,24 @@ from playmart.streaming.star import SongplayStream, UserStream
 from playmart.warehouse import Warehouse
 
 
-def _star(warehouse: Warehouse, config: EtlConfig, max_files: int | None) -> tuple[StreamJob, DataFrame]:
-    logs, songs = (JsonFolder(warehouse.spark, root) for root in (config.log_folder, config.song_folder))
+def _folder(warehouse: Warehouse, root: str, checkpoint: str, name: str) -> JsonFolder:
+    """A folder whose mirror lasts as long as the checkpoint that remembers the files in it."""
+    return JsonFolder(warehouse.spark, root, mirror=f"{checkpoint}/mirrors/{name}")
+
+
+def _star(
+    warehouse: Warehouse, config: EtlConfig, checkpoint: str, max_files: int | None
+) -> tuple[StreamJob, DataFrame]:
+    logs = _folder(warehouse, config.log_folder, checkpoint, "logs")
+    songs = _folder(warehouse, config.song_folder, checkpoint, "songs")
     job = StarRefresher(warehouse, logs, songs, read_field_map(warehouse.spark, config.field_map))
     return job, both_feeds(logs.watch(max_files), songs.watch(max_files))
 
 
-def _logs(warehouse: Warehouse, config: EtlConfig, max_files: int | None) -> tuple[StreamJob, DataFrame]:
-    logs = JsonFolder(warehouse.spark, config.log_folder)
+def _logs(
+    warehouse: Warehouse, config: EtlConfig, checkpoint: str, max_files: int | None
+) -> tuple[StreamJob, DataFrame]:
+    logs = _folder(warehouse, config.log_folder, checkpoint, "logs")
     job = LogLoader(warehouse, logs, read_field_map(warehouse.spark, config.field_map))
     return job, logs.watch(max_files)
 

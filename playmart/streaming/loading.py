@@ -30,7 +30,7 @@ from playmart.warehouse.pruning import in_load
 
 LOGGED_EVENTS = Table("logged_events", fields(path="string", record_no="int") + STAGING_EVENTS.value_fields)
 
-TIMELY_EVENTS = replace(STAGING_EVENTS, name="timely_events")
+TIMELY_EVENTS = replace(STAGING_EVENTS, name="timely_events", notes=())
 LATE_EVENTS = Table("late_events", STAGING_EVENTS.fields + fields(newest_ts="bigint", late_by_ms="bigint"))
 # One row per batch: the greatest id and time of all events routed up to then.
 ROUTING_MARKS = Table("routing_marks", fields(last_id="bigint", newest_ts="bigint"))
@@ -50,6 +50,9 @@ class LogLoader(StreamJob):
         self.folder = folder
         self.field_map = field_map
 
+    def look_ahead(self) -> None:
+        self.folder.update_mirror()
+
     def apply(self, batch: DataFrame, load_id: str) -> None:
         records = parse_events(self.folder.records_of(batch), self.field_map)
         intake.store(self.warehouse, {LOGGED_EVENTS: records}, load_id)
@@ -73,6 +76,10 @@ class StarRefresher(StreamJob):
         self.songs = songs
         self.field_map = field_map
 
+    def look_ahead(self) -> None:
+        self.logs.update_mirror()
+        self.songs.update_mirror()
+
     def apply(self, batch: DataFrame, load_id: str) -> None:
         delivery = {
             STAGING_EVENTS: parse_events(self.logs.records_of(batch.where("is_log")), self.field_map),

@@ -13,13 +13,14 @@ from playmart.functions.clock import epoch_millis
 from playmart.plans.star import EVENT_ID
 from playmart.schema import SONGPLAYS
 from playmart.sources.dataset import Dataset
-from playmart.sources.files import JsonFolder, unpack_archive
+from playmart.sources.file_names import unpack_archive
+from playmart.sources.files import JsonFolder
 from playmart.streaming.activity import HourlyActivity, ListeningVisits, TrendingSongs
 from playmart.streaming.job import EventJob, StreamJob, both_feeds
 from playmart.streaming.loading import LateEventRouter, LogLoader, StarRefresher
 from playmart.streaming.replay import delivery_filters, replay, run_deliveries
 from playmart.streaming.star import PlaysAwaitingSongs, SongplayStream, UserStream
-from playmart.warehouse import Warehouse
+from playmart.warehouse import Warehouse, layout
 
 
 def stream_load_event_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,14 +37,15 @@ def stream_refresh_star(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     with scratch.temporary_folder(spark) as log_root, scratch.temporary_folder(spark) as song_root:
         logs, songs = JsonFolder(spark, log_root), JsonFolder(spark, song_root)
-        job = StarRefresher(Warehouse.in_scratch(spark), logs, songs, data.field_map)
+        job = StarRefresher(_warehouse_for(data.log_files), logs, songs, data.field_map)
         stream = both_feeds(logs.watch(), songs.watch())
         return _replay_files(job, stream, {logs: data.log_files, songs: data.song_files})
 
 
 def stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the fact table current from the event stream and the stored catalog."""
-    job = SongplayStream(Warehouse.in_scratch(spark), Dataset(spark, data_dir).catalog)
+    data = Dataset(spark, data_dir)
+    job = SongplayStream(_warehouse_for(data.events), data.catalog)
     return _replay_events(job, data_dir).drop(SONGPLAYS.identity)
 
 
@@ -56,7 +58,7 @@ def stream_plays_await_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain one row per listener from events that come out of order."""
-    return _replay_events(UserStream(Warehouse.in_scratch(spark)), data_dir)
+    return _replay_events(UserStream(_warehouse_for(Dataset(spark, data_dir).events)), data_dir)
 
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +82,10 @@ def stream_late_event_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     return late.select(EVENT_ID, "user_id", "page", "ts", "newest_ts", "late_by_ms")
 
 
+def _warehouse_for(events: DataFrame) -> Warehouse:
+    return Warehouse.in_scratch(events.sparkSession, slices=layout.slices_for(events))
+
+
 def _replay_events(job: EventJob, data_dir: str) -> DataFrame:
     events = Dataset(job.warehouse.spark, data_dir).events
     return replay(job, [events.select(*job.columns)], F.col(EVENT_ID))

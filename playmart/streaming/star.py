@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart import scratch
 from playmart.operators.joins import missing_from
-from playmart.operators.ranking import latest_per_key
-from playmart.plans.refresh import add_missing
+from playmart.plans.play_index import loads_playing
+from playmart.plans.refresh import CATALOG_LOADS, add_missing
 from playmart.plans.star import (
     ENTRY,
     EVENT_ID,
@@ -33,8 +31,9 @@ from playmart.schema import (
 )
 from playmart.sources.files import archived_records
 from playmart.sources.records import parse_events, parse_songs
-from playmart.streaming.job import EventJob, StreamJob, batch_number
-from playmart.warehouse import Warehouse, intake
+from playmart.streaming.job import EventJob, StreamJob
+from playmart.warehouse import Warehouse, intake, layout
+from playmart.warehouse.drafts import slice_of
 from playmart.warehouse.pruning import in_load
 
 _ARRIVAL = fields(arrived_at="timestamp_ntz")
@@ -47,9 +46,9 @@ READY_SONGPLAYS = Table(
     "ready_songplays", SONGPLAYS.value_fields + fields(ready_at="timestamp_ntz"), clock="start_time"
 )
 
-_LISTENER_FIELDS = USERS.fields + fields(first_ts="bigint", last_ts="bigint", revision="string")
-USER_SNAPSHOT = Table("user_snapshot", _LISTENER_FIELDS, primary_key="user_id")
-USER_CHANGES = Table("user_changes", _LISTENER_FIELDS)
+LISTENERS = Table(
+    "listeners", USERS.fields + fields(first_ts="bigint", last_ts="bigint"), primary_key="user_id", sharded=True
+)
 
 
 class SongplayStream(EventJob):
@@ -78,7 +77,8 @@ class PlaysAwaitingSongs(StreamJob):
     """Makes a play a fact as soon as both it and its song have arrived, however far apart.
 
     The stream is `both_feeds`, in order of arrival. All plays are kept, since a later song can give
-    even a matched play another fact. `ready_at` is when the fact could first be made.
+    even a matched play another fact, but a new song reads only the loads that played it.
+    `ready_at` is when the fact could first be made.
     """
 
     name = "plays_awaiting_songs"
@@ -96,19 +96,20 @@ class PlaysAwaitingSongs(StreamJob):
             ARRIVED_SONGS: parse_songs(archived_records(batch.where("NOT is_log"))),
         }
         new = intake.store(self.warehouse, delivered, load_id)
-        earlier = partial(self.warehouse.read, where=~in_load(load_id))
-
-        known = catalog_entries(self.catalog).unionByName(
-            _first_arrivals(earlier(ARRIVED_SONGS)), allowMissingColumns=True
-        )
+        earlier = _first_arrivals(self.warehouse.read(ARRIVED_SONGS, ~in_load(load_id)))
+        known = catalog_entries(self.catalog).unionByName(earlier, allowMissingColumns=True)
         with scratch.temporary_folder(self.warehouse.spark) as folder:
             unseen = missing_from(_first_arrivals(new[ARRIVED_SONGS]), known, ENTRY)
             unseen = scratch.materialize(unseen, folder)
             of_new_plays = match_plays(new[ARRIVED_PLAYS], known.union(unseen))
-            of_waiting_plays = match_plays(earlier(ARRIVED_PLAYS), unseen)
+            waiting = in_load(*loads_playing(self.warehouse, ARRIVED_PLAYS, unseen, [load_id]))
+            of_waiting_plays = match_plays(self.warehouse.read(ARRIVED_PLAYS, waiting), unseen)
             ready_at = F.expr("min(greatest(arrived_at, known_at)) AS ready_at")
             facts = of_new_plays.union(of_waiting_plays).groupBy(*SONGPLAYS.value_columns).agg(ready_at)
             add_missing(self.warehouse, {READY_SONGPLAYS: facts}, load_id, ignoring=("ready_at",))
+        if len(self.warehouse.loads(ARRIVED_SONGS)) > CATALOG_LOADS:
+            layout.compact(self.warehouse, ARRIVED_SONGS)
+            self.warehouse.sweep(ARRIVED_SONGS)
 
     def result(self) -> DataFrame:
         return self.warehouse.read(READY_SONGPLAYS)
@@ -122,20 +123,15 @@ def _first_arrivals(songs: DataFrame) -> DataFrame:
 class UserStream(EventJob):
     """Keeps one row per listener: their latest play's name and level, and their first and last time.
 
-    Spark's state store holds one entry per listener and passes on those that a batch touches. Only
-    these are written. Every `fold_every` batches they are folded into the snapshot, so that readers
-    never have more than that many batches to lay over it.
+    Spark's state store holds one entry per listener and passes on those that a batch touches. Each
+    batch upserts them into the table `listeners`, replacing only the shards that they lie in.
     """
 
     name = "users"
-    tables = (USER_SNAPSHOT, USER_CHANGES)
+    tables = (LISTENERS,)
     columns = (EVENT_ID, "page", "ts", *USERS.columns)
     caches_batches = False
 
-    def __init__(self, warehouse: Warehouse, fold_every: int = 100):
-        super().__init__(warehouse)
-        self.fold_every = fold_every
-
     def prepare(self, stream: DataFrame) -> DataFrame:
         latest = F.max(F.struct(F.col("ts").alias("last_ts"), EVENT_ID, *USERS.columns[1:]))
         return (
@@ -146,19 +142,11 @@ class UserStream(EventJob):
         )
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
-        if self.warehouse.has_load(USER_CHANGES, load_id):
-            # A replayed batch is not written again, but it must run for its state to be committed.
-            batch.write.format("noop").mode("append").save()
-        self.warehouse.append(USER_CHANGES, batch.withColumn("revision", F.lit(load_id)), load_id)
-        if (batch_number(load_id) + 1) % self.fold_every == 0:
-            self.warehouse.replace(USER_SNAPSHOT, self._current())
+        with scratch.temporary_folder(self.warehouse.spark) as folder:
+            changed = scratch.materialize(batch.select(LISTENERS.columns), folder)
+            shards = changed.selectExpr(slice_of("user_id", self.warehouse.slices)).distinct().collect()
+            stored = self.warehouse.read(LISTENERS, F.col("shard").isin([shard for (shard,) in shards]))
+            self.warehouse.replace(LISTENERS, stored.join(changed, "user_id", "left_anti").union(changed))
 
     def result(self) -> DataFrame:
-        return self._current().drop("revision")
-
-    def _current(self) -> DataFrame:
-        snapshot = self.warehouse.read(USER_SNAPSHOT)
-        folded = snapshot.agg(F.max("revision")).first()[0] or ""
-        changes = self.warehouse.read(USER_CHANGES, F.col("load_id") > folded)
-        changed = latest_per_key(changes, ["user_id"], ["revision"])
-        return snapshot.join(changed, "user_id", "left_anti").unionByName(changed)
+        return self.warehouse.read(LISTENERS)

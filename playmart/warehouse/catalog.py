@@ -12,12 +12,15 @@ import hashlib
 import logging
 import re
 import time
+from functools import cached_property
+from itertools import batched
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from playmart import filesystem, scratch
 from playmart.config import EtlConfig
+from playmart.operators.sizing import shuffle_partitions
 from playmart.schema import Table
 from playmart.warehouse.drafts import Draft
 from playmart.warehouse.pruning import in_load
@@ -25,29 +28,33 @@ from playmart.warehouse.pruning import in_load
 log = logging.getLogger(__name__)
 
 _COMMITTED = "_COMMITTED"
-_DROPPED = "_DROPPED-"
+_DROPPED = "DROPPED"
+_SLICES = "_SLICES-"
 _SNAPSHOT = "snapshot"
+_REWRITE = "rewrite"
 _LOAD_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
+_PARTITIONS_PER_STATEMENT = 500
+
+# The folders of the writes that this process began: the only ones in a warehouse that it may delete.
+_own_folders: set[str] = set()
 
 
 class Warehouse:
     """A database of declared tables at one location.
 
-    Besides its declared columns, each table has the partition column `load_id`. Tables with a clock
-    also have the partition columns `year` and `month`, and a date column `day` by which Parquet can
-    skip data. `read` leaves these out; SQL readers see them.
+    Besides its declared columns, a table has its notes, the partition column `load_id`, its own
+    partition columns and, with a clock, a `date` by which Parquet can skip data. `read` leaves these
+    out; SQL readers see them.
 
-    Every file is in the order of its table's sort key. With `range_sorted`, each file of a write also
-    covers its own range of that key. That costs a shuffle per write, lets readers skip whole files,
-    and keeps a load of many months from making a small file per task and month.
+    Tables with a distribution key are bucketed alike into `slices`. That number is fixed when it is
+    first needed, by default as the session's shuffle partitions. Within a slice, each file of a write
+    covers its own range of the table's sort key.
     """
 
-    def __init__(
-        self, spark: SparkSession, location: str, database: str | None = None, range_sorted: bool = False
-    ):
+    def __init__(self, spark: SparkSession, location: str, database: str | None = None, slices: int | None = None):
         self.spark = spark
-        self.range_sorted = range_sorted
         self.location = filesystem.qualified(spark, location)
+        self._wanted_slices = slices
         digest = hashlib.sha256(self.location.encode()).hexdigest()
         self.database = database or f"playmart_{digest[:12]}"
         if not re.fullmatch(r"\w+", self.database):
@@ -60,15 +67,28 @@ class Warehouse:
     @classmethod
     def of(cls, spark: SparkSession, config: EtlConfig) -> Warehouse:
         """The warehouse that a configuration names."""
-        return cls(spark, config.warehouse, config.database, config.range_sorted)
+        return cls(spark, config.warehouse, config.database, config.slices)
 
     @classmethod
-    def in_scratch(cls, spark: SparkSession, *tables: Table, range_sorted: bool = False) -> Warehouse:
+    def in_scratch(cls, spark: SparkSession, *tables: Table, slices: int | None = None) -> Warehouse:
         """A new warehouse with the given empty tables, whose files last as long as the application."""
-        warehouse = cls(spark, scratch.new_folder(spark), range_sorted=range_sorted)
+        warehouse = cls(spark, scratch.new_folder(spark), slices=slices)
         warehouse.create(*tables)
         return warehouse
 
+    @cached_property
+    def slices(self) -> int:
+        """Into how many slices keys are dealt, in this and every later session."""
+        known = filesystem.find(self.spark, self.location, f"{_SLICES}*")
+        if not known:
+            slices = self._wanted_slices or shuffle_partitions(self.spark)
+            filesystem.make_folder(self.spark, f"{self.location}/{_SLICES}{slices}")
+            return slices
+        slices = int(known[0].removeprefix(_SLICES))
+        if self._wanted_slices not in (None, slices):
+            raise ValueError(f"the warehouse at {self.location} has {slices} slices")
+        return slices
+
     def name_of(self, table: Table) -> str:
         """The name by which SQL finds the table."""
         return f"{self.database}.`{table.name}`"
@@ -77,56 +97,82 @@ class Warehouse:
         """Create the tables that are absent.
 
         Without a metastore the catalog ends with the session. A table that an earlier session left
-        at this location is then attached again, as an external table, with its committed writes.
+        at this location is then attached again, with its committed writes.
         """
         for table in tables:
-            if self.spark.catalog.tableExists(self.name_of(table)):
+            name = self.name_of(table)
+            if self.spark.catalog.tableExists(name):
                 continue
-            bookkeeping = "day date, load_id string, year int, month int"
-            columns = f"{table.ddl}, {bookkeeping if table.clock else 'load_id string'}"
-            statement = (
-                f"CREATE TABLE {self.name_of(table)} ({columns}) USING parquet "
-                f"PARTITIONED BY ({'load_id, year, month' if table.clock else 'load_id'})"
-            )
-            if not filesystem.find(self.spark, self.location, table.name):
-                self.spark.sql(statement)
+            if not (writes := self.writes(table)):
+                self._declare(table, name)
                 continue
-            self.spark.sql(f"{statement} LOCATION :folder", {"folder": self._folder(table)})
-            self._add_partitions(table, self._committed(table))
+            # The table gets its name only once it has all its partitions.
+            unfinished = f"{self.database}.{table.name}_{time.time_ns()}"
+            self._declare(table, unfinished)
+            self._add_partitions(unfinished, writes)
+            self.spark.sql(f"ALTER TABLE {unfinished} RENAME TO {name}")
 
     def create_views(self, *tables: Table) -> None:
         """Let this session's SQL find tables by their plain names, with just their declared columns."""
         for table in tables:
             self.read(table).createOrReplaceTempView(f"`{table.name}`")
 
-    def drop(self, *tables: Table) -> None:
-        """Drop the tables that are present.
-
-        The catalog removes the data of the tables it manages. Files that it does not own are marked
-        as dropped, so that they never come back, and are left for an operator to delete.
-        """
+    def drop(self, *tables: Table) -> list[str]:
+        """Drop the tables that are present, for good. Returns what `sweep` could not delete of their data."""
         for table in tables:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name_of(table)}")
-            if filesystem.find(self.spark, self.location, table.name):
-                filesystem.touch(self.spark, f"{self._folder(table)}/{_DROPPED}{time.time_ns()}")
-                log.warning("dropped %s; its files stay in %s", table.name, self._folder(table))
+            if filesystem.exists(self.spark, self._folder(table)):
+                self.stamp(table, _DROPPED, time.time_ns())
+        return self.sweep(*tables)
+
+    def sweep(self, *tables: Table) -> list[str]:
+        """Delete the data of dropped, rewritten and failed writes, as far as this process wrote it.
 
-    def read(self, table: Table, where: Column | str | None = None) -> DataFrame:
-        """Read a table's declared columns. `where` may also use the other ones; see `pruning`."""
+        Files of earlier runs are never deleted. Their folders are returned, for an operator to remove.
+        """
+        left = []
+        for table in tables:
+            current = {write.folder for write in self.writes(table)}
+            for found in filesystem.find(self.spark, self._folder(table), "*/*/{part=*,_temporary}"):
+                data = self._folder(table, found)
+                write = data.rpartition("/")[0]
+                if write in current:
+                    continue
+                if write in _own_folders:
+                    filesystem.delete(self.spark, data)
+                else:
+                    left.append(data)
+        return left
+
+    def read(self, table: Table, where: Column | str | None = None, notes: bool = False) -> DataFrame:
+        """Read a table's declared columns, and its notes if asked. `where` may use all; see `pruning`."""
         # Only a filter on the partitions makes the planner take the table's size from its files.
         rows = self.spark.table(self.name_of(table)).where("load_id IS NOT NULL")
-        return (rows if where is None else rows.where(where)).select(*table.columns)
+        return (rows if where is None else rows.where(where)).select(table.stored_columns if notes else table.columns)
 
-    def loads(self, table: Table) -> list[str]:
-        """The ids of the loads appended to a table, oldest first."""
-        return [write.load_id for write in self._committed(table)]
+    def writes(self, table: Table) -> list[Draft]:
+        """The committed writes that make up a table now, oldest first."""
+        return self._not_rewritten(table, self._committed(table))
+
+    def loads(self, table: Table, after: int = 0) -> list[str]:
+        """The ids of a table's current loads, oldest first, or of those written `after` a time."""
+        return [write.load_id for write in self.writes(table) if write.time > after]
 
     def has_load(self, table: Table, load_id: str) -> bool:
         """Whether a load was committed. If a stop cut that commit short, this finishes it."""
         writes = self._committed(table, _checked(load_id))
-        self._add_partitions(table, writes)
+        self._add_partitions(self.name_of(table), self._not_rewritten(table, writes))
         return bool(writes)
 
+    def stamp(self, table: Table, name: str, moment: int) -> None:
+        """Record durably that something holds for a table's writes up to a time."""
+        filesystem.touch(self.spark, self._folder(table, f"_{name}", str(moment)))
+
+    def stamped(self, table: Table, name: str) -> int:
+        """The latest time recorded under a name since the table was last dropped; 0 if there is none."""
+        latest = max(map(int, filesystem.find(self.spark, self._folder(table, f"_{name}"), "*")), default=0)
+        return latest if name == _DROPPED or latest > self.stamped(table, _DROPPED) else 0
+
     def next_id(self, table: Table) -> int:
         """The first unused surrogate id. Ids rise from load to load, so the newest rows tell."""
         for load_id in reversed(self.loads(table)):
@@ -161,7 +207,7 @@ class Warehouse:
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Swap in new contents, which may be computed from the old, for a table not appended to.
 
-        Of a table with a clock, only the months that `rows` touch are replaced, each on its own.
+        Only the partitions that `rows` touch, such as months or shards, are replaced, each on its own.
         """
         draft = self._new_write(table, _SNAPSHOT)
         draft.write(rows)
@@ -169,39 +215,68 @@ class Warehouse:
             move = f"ALTER TABLE {self.name_of(table)} PARTITION ({spec}) SET LOCATION :folder"
             self.spark.sql(move, {"folder": folder})
 
+    def rewrite(self, table: Table, rows: DataFrame, tasks: int | None = None) -> None:
+        """Put `rows` in the place of all loads of an appended table, whole or not at all.
+
+        The ids of the old loads stay known, so that a replay of one still adds nothing.
+        """
+        draft = self._new_write(table, _REWRITE)
+        draft.write(rows, tasks)
+        # After a stop between these steps, `create` attaches either all old writes or the new one.
+        self.spark.sql(f"DROP TABLE {self.name_of(table)}")
+        filesystem.touch(self.spark, f"{draft.folder}/{_COMMITTED}")
+        self.create(table)
+
     def _folder(self, table: Table, *below: str) -> str:
         return "/".join((self.location, table.name, *below))
 
+    def _declare(self, table: Table, name: str) -> None:
+        columns = [f"`{field.name}` {field.type}" for field in table.fields + table.notes]
+        columns += ["date date"] * bool(table.clock) + ["load_id string"]
+        columns += [f"{column} int" for column in table.partition_columns]
+        statement = f"CREATE TABLE {name} ({', '.join(columns)}) USING parquet LOCATION :folder"
+        statement += f" PARTITIONED BY ({', '.join(['load_id', *table.partition_columns])})"
+        if table.distribution_key and self.slices > 1:
+            statement += f" CLUSTERED BY ({table.distribution_key}) INTO {self.slices} BUCKETS"
+        self.spark.sql(statement, {"folder": self._folder(table)})
+
+    def _write_at(self, table: Table, load_id: str, moment: int) -> Draft:
+        slices = self.slices if table.distribution_key or table.sharded else 1
+        return Draft(table, load_id, self._folder(table, load_id, str(moment)), slices)
+
     def _new_write(self, table: Table, load_id: str) -> Draft:
-        return Draft(table, load_id, self._folder(table, load_id, str(time.time_ns())), self.range_sorted)
+        draft = self._write_at(table, load_id, time.time_ns())
+        _own_folders.add(draft.folder)
+        return draft
 
     def _publish(self, draft: Draft) -> dict[str, str]:
         filesystem.touch(self.spark, f"{draft.folder}/{_COMMITTED}")
         log.info("stored %s, load %s", draft.table.name, draft.load_id)
-        return self._add_partitions(draft.table, [draft])
+        return self._add_partitions(self.name_of(draft.table), [draft])
 
-    def _committed(self, table: Table, load_id: str = "*") -> list[Draft]:
+    def _committed(self, table: Table, load_id: str = "[!_]*") -> list[Draft]:
         """The writes committed since the last drop, oldest first."""
-        folder = self._folder(table)
-        markers = filesystem.find(self.spark, folder, f"{load_id}/*/{_COMMITTED}")
-        drops = filesystem.find(self.spark, folder, f"{_DROPPED}*") if markers else []
-        dropped_at = drops[-1].removeprefix(_DROPPED) if drops else ""
-        writes = sorted((at, load) for load, at, _ in (marker.split("/") for marker in markers))
-        return [Draft(table, load, self._folder(table, load, at)) for at, load in writes if at > dropped_at]
-
-    def _add_partitions(self, table: Table, writes: list[Draft]) -> dict[str, str]:
-        """Add those partitions of the writes that the table lacks, and return them all."""
+        markers = filesystem.find(self.spark, self._folder(table), f"{load_id}/*/{_COMMITTED}")
+        dropped_at = self.stamped(table, _DROPPED) if markers else 0
+        writes = sorted((int(at), load) for load, at, _ in (marker.split("/") for marker in markers))
+        return [self._write_at(table, load, at) for at, load in writes if at > dropped_at]
+
+    def _not_rewritten(self, table: Table, writes: list[Draft]) -> list[Draft]:
+        rewrites = self._committed(table, _REWRITE) if writes else []
+        return [write for write in writes if not rewrites or write.time >= rewrites[-1].time]
+
+    def _add_partitions(self, name: str, writes: list[Draft]) -> dict[str, str]:
+        """Add those partitions of the writes that the named table lacks, and return them all."""
         partitions = {spec: to for write in writes for spec, to in write.partitions(self.spark).items()}
-        if partitions:
-            clauses = [f"PARTITION ({spec}) LOCATION :folder{no}" for no, spec in enumerate(partitions)]
-            folders = {f"folder{no}": folder for no, folder in enumerate(partitions.values())}
-            add = f"ALTER TABLE {self.name_of(table)} ADD IF NOT EXISTS {' '.join(clauses)}"
-            self.spark.sql(add, folders)
+        for some in batched(partitions.items(), _PARTITIONS_PER_STATEMENT):
+            clauses = " ".join(f"PARTITION ({spec}) LOCATION :folder{no}" for no, (spec, _) in enumerate(some))
+            folders = {f"folder{no}": folder for no, (_, folder) in enumerate(some)}
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {clauses}", folders)
         return partitions
 
 
 def _checked(load_id: str) -> str:
     """A load id becomes part of paths and SQL, so it must be a plain word."""
-    if not _LOAD_ID.fullmatch(load_id) or load_id == _SNAPSHOT:
+    if not _LOAD_ID.fullmatch(load_id) or load_id in (_SNAPSHOT, _REWRITE):
         raise ValueError(f"not a load id: {load_id!r}")
     return load_id

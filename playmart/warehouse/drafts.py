@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart import filesystem
+from playmart.operators.sizing import fits_one_task
 from playmart.schema import Table
 
 # The partition column that tells the two halves of a split write apart.
@@ -18,65 +20,105 @@ _MAIN, _SIDE = 0, 1
 
 @dataclass(frozen=True)
 class Draft:
-    """The folder of one write of one load."""
+    """The folder of one write of one load. The table's keys are dealt over `slices`."""
 
     table: Table
     load_id: str
     folder: str
-    range_sorted: bool = False
+    slices: int = 1
+
+    @property
+    def time(self) -> int:
+        """When the write began, in epoch nanoseconds."""
+        return int(self.folder.rpartition("/")[2])
 
     @property
     def data_folder(self) -> str:
-        """Where the Parquet files lie; below `year=/month=` if the table has a clock."""
+        """Where the Parquet files lie, below the table's partition columns if it has any."""
         return f"{self.folder}/{_PART}={_MAIN}"
 
+    @property
+    def bucketed(self) -> bool:
+        return bool(self.table.distribution_key) and self.slices > 1
+
     def partitions(self, spark: SparkSession) -> dict[str, str]:
         """The folder of each table partition that has files here, by the partition's name in SQL."""
         load, folder = f"load_id = '{self.load_id}'", self.data_folder
-        if not self.table.clock:
+        if not self.table.partition_columns:
             return {load: folder} if filesystem.exists(spark, folder) else {}
-        months = filesystem.find(spark, folder, "year=*/month=*")
-        return {f"{load}, {month.replace('/', ', ')}": f"{folder}/{month}" for month in months}
+        found = filesystem.find(spark, folder, "/".join(f"{name}=*" for name in self.table.partition_columns))
+        return {f"{load}, {below.replace('/', ', ')}": f"{folder}/{below}" for below in found}
+
+    def count(self, spark: SparkSession) -> int:
+        """The number of rows written."""
+        if not filesystem.exists(spark, self.data_folder):
+            return 0
+        reader = spark.read.schema(self.table.ddl)
+        return reader.parquet(filesystem.literal(self.data_folder), recursiveFileLookup=True).count()
 
-    def write(self, rows: DataFrame) -> None:
-        """Write the table's columns, which are taken from `rows` by name."""
-        self._save(rows, self.data_folder, self.table.clock)
+    def write(self, rows: DataFrame, tasks: int | None = None) -> None:
+        """Write the table's columns, which are taken from `rows` by name, in so many `tasks` if given."""
+        self._save(self._arranged(self._stored(rows, self.table.clock), tasks), self.data_folder)
 
     def write_split(self, rows: DataFrame, side: Draft, to_side: str) -> None:
         """Fill two drafts in one pass: `side` gets the rows that meet the SQL condition `to_side`.
 
-        The side table must have no clock, and should get few rows, because its files are moved.
+        The side table must have no partitions, and should get few rows, because its files are moved.
         """
         spark, table = rows.sparkSession, self.table
-        side_only = [field for field in side.table.fields if field.name not in table.columns]
+        side_only = [field for field in side.table.fields if field.name not in table.stored_columns]
         extra = [f"CAST(IF({to_side}, {f.name}, NULL) AS {f.type}) AS {f.name}" for f in side_only]
         extra.append(f"IF({to_side}, {_SIDE}, {_MAIN}) AS {_PART}")
         # Without a time, all side rows land in one folder.
         clock = table.clock and f"IF({to_side}, NULL, {table.clock})"
-        self._save(rows, self.folder, clock, extra, split_by=[_PART])
-        for found in filesystem.find(spark, self.folder, f"{_PART}={_SIDE}{'/*/*' if clock else ''}"):
+        self._save(self._arranged(self._stored(rows, clock, extra)), self.folder, [_PART])
+        for found in filesystem.find(spark, self.folder, f"{_PART}={_SIDE}{'/*' * len(table.partition_columns)}"):
             filesystem.make_folder(spark, side.folder)
             filesystem.rename(spark, f"{self.folder}/{found}", side.data_folder)
 
-    def _save(
-        self,
-        rows: DataFrame,
-        folder: str,
-        clock: str | None,
-        extra: Sequence[str] = (),
-        split_by: Sequence[str] = (),
-    ) -> None:
+    def _stored(self, rows: DataFrame, clock: str | None, extra: Sequence[str] = ()) -> DataFrame:
+        """The declared columns, the notes, which may be missing, and the bookkeeping columns."""
         table = self.table
-        columns = [f"CAST(`{field.name}` AS {field.type}) AS `{field.name}`" for field in table.fields]
-        partitions = list(split_by)
+        absent = {note.name for note in table.notes} - set(rows.columns)
+        columns = [
+            f"CAST({'NULL' if field.name in absent else f'`{field.name}`'} AS {field.type}) AS `{field.name}`"
+            for field in table.fields + table.notes
+        ]
         if clock:
-            columns += [f"CAST({clock} AS DATE) AS day", f"year({clock}) AS year", f"month({clock}) AS month"]
-            partitions += ["year", "month"]
-        rows = rows.selectExpr(*columns, *extra)
-        if sort_key := table.sort_key or table.clock:
-            order = F.asc_nulls_last(sort_key)
-            if self.range_sorted:
-                # The hash lets a frequent key, such as the unknown year, be split between files.
-                rows = rows.repartitionByRange(order, F.hash(*table.columns))
-            rows = rows.sortWithinPartitions(*partitions, order)
-        rows.write.partitionBy(partitions).parquet(folder)
+            columns += [f"CAST({clock} AS DATE) AS date", *[f"{unit}({clock}) AS {unit}" for unit in table.periods]]
+        if table.sharded:
+            columns.append(f"{slice_of(table.primary_key, self.slices)} AS shard")
+        return rows.selectExpr(*columns, *extra)
+
+    def _arranged(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
+        """Deal the rows so that, within a slice, each task has its own range of the sort key."""
+        table = self.table
+        if tasks == 1 or not tasks and table.sort_key and fits_one_task(rows):
+            return rows.coalesce(1)
+        if table.sort_key:
+            slices = [F.expr(slice_of(table.distribution_key, self.slices))] if self.bucketed else []
+            # The hash lets a frequent key, such as the unknown year, be split between files.
+            ranges = [*slices, F.asc_nulls_last(table.sort_key), F.hash(*table.columns[:3])]
+            return rows.repartitionByRange(tasks, *ranges) if tasks else rows.repartitionByRange(*ranges)
+        if tasks:
+            return rows.repartition(tasks)
+        finely_partitioned = {"day", "shard"} & set(table.partition_columns)
+        return rows.hint("rebalance", *table.partition_columns) if finely_partitioned else rows
+
+    def _save(self, rows: DataFrame, folder: str, split_by: Sequence[str] = ()) -> None:
+        table = self.table
+        partitions, sort_key = [*split_by, *table.partition_columns], table.sort_key or table.clock
+        if not self.bucketed:
+            rows = rows.sortWithinPartitions(*partitions, F.asc_nulls_last(sort_key)) if sort_key else rows
+            rows.write.partitionBy(partitions).parquet(folder)
+            return
+        # Spark writes buckets only for a table. It is external, so its files outlast it.
+        name, key = f"playmart_draft_{uuid.uuid4().hex}", table.distribution_key
+        writer = rows.write.partitionBy(partitions).bucketBy(self.slices, key).sortBy(sort_key or key)
+        writer.saveAsTable(name, format="parquet", path=folder)
+        rows.sparkSession.sql(f"DROP TABLE {name}")
+
+
+def slice_of(key: str, slices: int) -> str:
+    """The SQL for a key's slice, which is also the number of its bucket in Spark."""
+    return f"pmod(hash({key}), {slices})"

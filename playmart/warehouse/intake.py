@@ -61,7 +61,7 @@ def store(
     The tables are written side by side, but become visible one by one in the given order, and none
     after the first that fails. A table that has the load already is not computed again.
     """
-    writes = [partial(_write, warehouse, table, rows, load_id) for table, rows in checked.items()]
+    writes = [partial(write_drafts, warehouse, table, rows, load_id) for table, rows in checked.items()]
     with in_background(warehouse.spark, writes) as written:
         for table, drafts in zip(checked, written):
             warehouse.commit(*drafts.result())
@@ -70,8 +70,8 @@ def store(
     return {table: warehouse.read(table, in_load(load_id)) for table in checked}
 
 
-def _write(warehouse: Warehouse, table: Table, checked: DataFrame, load_id: str) -> list[Draft]:
-    """The drafts to commit. The rejects come first, so a stored load never lacks them."""
+def write_drafts(warehouse: Warehouse, table: Table, checked: DataFrame, load_id: str) -> list[Draft]:
+    """The drafts to commit, or none for a stored load. The rejects come first, so a load never lacks them."""
     if warehouse.has_load(table, load_id):
         return []
     with scratch.temporary_folder(warehouse.spark) as folder:

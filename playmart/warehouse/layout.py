@@ -1,54 +1,105 @@
-"""Copies of tables bucketed by their distribution key, and a check of the order of stored files."""
+"""Using, restoring and checking the layout of stored tables: their slices and their sort order."""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart import filesystem
+from playmart.operators.joins import union_all
+from playmart.operators.sizing import estimated_bytes
 from playmart.schema import Table
 from playmart.warehouse.catalog import Warehouse
 
-# A bucket this many times the mean would keep its one reading task busy long after the others.
-_HOT_BUCKET_FACTOR = 2.5
+FILE_BYTES = 256 * 1024 * 1024
+
+# A slice this many times the mean would keep its one reading task busy long after the others.
+_HOT_SLICE_FACTOR = 2.5
 
+# Spark ends the name of a bucketed file with its bucket. Any other table is one slice.
+_SLICE_OF_FILE = r"int('0' || regexp_extract(_metadata.file_name, r'_(\d+)\.', 1))"
 
-def distributed_name(warehouse: Warehouse, table: Table) -> str:
-    """The name by which SQL finds the table's bucketed copy."""
-    return f"{warehouse.database}.{table.name}_by_{table.distribution_key}"
 
+def slices_for(events: DataFrame) -> int:
+    """Enough slices for a warehouse that will hold just these events: about a file's worth in each."""
+    return 1 + estimated_bytes(events) // FILE_BYTES
 
-def store_distributed(warehouse: Warehouse, table: Table, rows: DataFrame, buckets: int) -> None:
-    """Store a copy bucketed by the distribution key, which the catalog keeps known to readers.
 
-    Copies with the same key and number of buckets join and aggregate by that key without a shuffle.
+def per_slice(warehouse: Warehouse, tables: Sequence[Table], compute: Callable[..., DataFrame]) -> DataFrame:
+    """Apply `compute`, which joins or groups by the distribution key, to tables distributed alike.
+
+    Ordinary slices are each handled by one task, without a shuffle. Slices that a hot key swells are
+    a branch of their own, in which the files are split evenly between tasks.
     """
+    files = union_all(stored_files(warehouse, table).select("slice", "row_count") for table in tables)
+    sizes = dict(files.groupBy("slice").sum("row_count").collect())
+    limit = _HOT_SLICE_FACTOR * sum(sizes.values()) / warehouse.slices
+    hot = [no for no, size in sizes.items() if size > limit]
+    is_hot = F.expr(_SLICE_OF_FILE).isin(hot)
+    ordinary = compute(*[warehouse.read(table, ~is_hot) for table in tables])
+    if not hot:
+        return ordinary
+    return ordinary.unionByName(compute(*[evenly(warehouse.read(table, is_hot), table) for table in tables]))
+
+
+def evenly(rows: DataFrame, table: Table) -> DataFrame:
+    """Hide a table's slices from the planner, so that no hot key's slice is left to a single task."""
     key = table.distribution_key
-    # Rebalancing gathers each bucket into few files, yet lets many tasks write a hot one.
-    gathered = rows.withColumn("_bucket", F.pmod(F.hash(key), F.lit(buckets))).hint("rebalance", "_bucket")
-    writer = gathered.drop("_bucket").write.format("parquet").bucketBy(buckets, key).sortBy(key)
-    writer.saveAsTable(distributed_name(warehouse, table))
+    return rows.withColumn(key, F.expr(f"IF({key} IS NULL, NULL, {key})")) if key else rows
+
 
+def compact(warehouse: Warehouse, table: Table, file_bytes: int = FILE_BYTES) -> None:
+    """Merge a table's loads into sorted files of about `file_bytes` with separate ranges, never more files.
 
-def read_distributed(warehouse: Warehouse, table: Table) -> DataFrame:
-    """Read a bucketed copy: a task per bucket if they are even, else in splits of equal size."""
-    spark, name = warehouse.spark, distributed_name(warehouse, table)
-    bucketed = spark.table(name)
-    folder = filesystem.literal(f"{warehouse.location}/{name.split('.')[1]}")
-    bucket = F.regexp_extract("path", r"_(\d+)\.[^/]*$", 1)
-    sizes = spark.read.format("binaryFile").load(folder).groupBy(bucket).agg(F.sum("length").alias("size"))
-    if sizes.selectExpr(f"max(size) > {_HOT_BUCKET_FACTOR} * avg(size)").first()[0]:
-        return spark.read.schema(bucketed.schema).parquet(folder)
-    return bucketed
+    No file spans two slices or partitions. Each further task can therefore add just one file.
+    """
+    cell = F.struct("slice", *table.partition_columns)
+    totals = stored_files(warehouse, table).agg(F.count("*"), F.count_distinct(cell), F.sum("bytes"))
+    files, cells, size = totals.first()
+    if files:
+        tasks = min(math.ceil(size / file_bytes), files - cells + 1)
+        warehouse.rewrite(table, warehouse.read(table, notes=True), tasks)
+
+
+def stored_files(warehouse: Warehouse, table: Table) -> DataFrame:
+    """Each file that holds rows, with its `slice`, partition, `bytes`, `row_count` and range of the sort key."""
+    key = F.col(table.sort_key) if table.sort_key else F.lit(None)
+    return (
+        _with_files(warehouse, table)
+        .groupBy("file", "slice", "bytes", *table.partition_columns)
+        .agg(F.count("*").alias("row_count"), F.min(key).alias("least"), F.max(key).alias("greatest"))
+    )
+
+
+def check_files(warehouse: Warehouse, table: Table) -> DataFrame:
+    """One row: the `rows` and `files`, and how many files overlap another of their slice beyond its ends."""
+    in_order = Window.partitionBy("slice").orderBy("least", "greatest")
+    reached = F.max("greatest").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    overlaps = (F.col("least") < reached) | (F.lead("least").over(in_order) < F.col("greatest"))
+    files = stored_files(warehouse, table).withColumn("overlapping", overlaps if table.sort_key else F.lit(False))
+    return files.selectExpr(
+        f"'{table.name}' AS table_name",
+        "ifnull(sum(row_count), 0) AS rows",
+        "count(*) AS files",
+        "count_if(overlapping) AS overlapping_files",
+    )
+
+
+def split_keys(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:
+    """Each `table_name` and distribution `key` that lies in several slices, within or between the tables."""
+    places = union_all(
+        _with_files(warehouse, table).selectExpr(f"'{table.name}' AS name", f"{table.distribution_key} AS key", "slice")
+        for table in tables
+    )
+    keys = places.groupBy("key").agg(F.collect_set("name").alias("names"), F.expr("min(slice) < max(slice) AS split"))
+    return keys.where("split").select(F.explode("names").alias("table_name"), "key")
 
 
 def check_order(warehouse: Warehouse, table: Table) -> DataFrame:
     """One row on the stored files: the sort key's range, and the rows that are out of order."""
-    keys = warehouse.spark.table(warehouse.name_of(table)).selectExpr(
-        f"{table.sort_key} AS key",
-        "xxhash64(_metadata.file_path) AS file",
-        "_metadata.row_index AS position",
-    )
+    keys = _with_files(warehouse, table).selectExpr(f"{table.sort_key} AS key", "file", "position")
     before = F.lag("key").over(Window.partitionBy("file").orderBy("position"))
     return keys.withColumn("before", before).selectExpr(
         f"'{table.name}' AS table_name",
@@ -61,3 +112,13 @@ def check_order(warehouse: Warehouse, table: Table) -> DataFrame:
         " AS rows_out_of_order",
         "count_if(position = 0) AS file_count",
     )
+
+
+def _with_files(warehouse: Warehouse, table: Table) -> DataFrame:
+    return warehouse.spark.table(warehouse.name_of(table)).selectExpr(
+        "*",
+        "xxhash64(_metadata.file_path) AS file",
+        f"{_SLICE_OF_FILE} AS slice",
+        "_metadata.file_size AS bytes",
+        "_metadata.row_index AS position",
+    )

@@ -8,6 +8,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.schema import Table
+
 _MAX_DAY_RANGES = 32
 _MONTH = "year * 100 + month"
 
@@ -28,27 +30,25 @@ def in_months(months: Iterable[tuple[int, int]]) -> Column:
     return F.expr(_MONTH).isin(sorted({year * 100 + month for year, month in months}))
 
 
-def since(day: date) -> Column:
-    """The rows whose clock is on or after a day."""
-    return F.expr(f"{_MONTH} >= {day.year * 100 + day.month} AND day >= DATE '{day}'")
-
-
 def around(days: Iterable[date], margin: int) -> list[date]:
     """The dates within `margin` days of a given one, in order."""
     ordinals = {day.toordinal() + shift for day in days for shift in range(-margin, margin + 1)}
     return [date.fromordinal(no) for no in sorted(ordinals) if 1 <= no <= date.max.toordinal()]
 
 
-def covering(days: Iterable[date]) -> Column:
-    """The rows whose clock is on one of the given days. Widely scattered days add some in between."""
+def covering(table: Table, days: Iterable[date]) -> Column:
+    """A table's rows whose clock is on one of the given days. Widely scattered days add some in between."""
     days = sorted(set(days))
     if not days:
         return F.lit(False)
+    if "day" in table.periods:
+        return F.make_date("year", "month", "day").isin(days)
     gaps = [((days[no] - days[no - 1]).days, no) for no in range(1, len(days))]
     widest = sorted(gaps, reverse=True)[: _MAX_DAY_RANGES - 1]
     starts = [0, *sorted(no for gap, no in widest if gap > 1)]
     ranges = " OR ".join(
-        f"day BETWEEN DATE '{days[start]}' AND DATE '{days[end - 1]}'"
+        f"date BETWEEN DATE '{days[start]}' AND DATE '{days[end - 1]}'"
         for start, end in zip(starts, [*starts[1:], len(days)])
     )
-    return in_months((day.year, day.month) for day in days) & F.expr(ranges)
+    months = in_months((day.year, day.month) for day in days) if table.periods else F.lit(True)
+    return months & F.expr(ranges)

@@ -43,9 +43,23 @@ def tables(seed):
         "songs": songs,
         "log_files": _files(rng, "log_data/2021/01", logged, log_line, ["ts", "status", "length"], "level"),
         "song_files": _files(rng, "song_data/A/B/C", delivered_songs, json.dumps, ["year"], "title"),
+        "repairs": [{**_repair(rng), "repair_id": 3 * no} for no in range(900)],
     }
 
 
+def _repair(rng):
+    source, folder, sound = rng.choice(
+        [("log", "log_data/2021/01", log_line(_event(rng))), ("song", "song_data/A/B/C", json.dumps(_song(rng)))]
+    )
+    choices = {
+        "source": [source, source, source.upper()],
+        "path": [f"{folder}/file {no}+%.json" for no in range(14)],
+        "record_no": [*range(21), 1, 1, 2, 2**32 + 1],
+        "corrected_text": [sound, f"\r\n {sound}\n", f"{sound}\n{sound}", sound[:9], " ", '{"ts": "x", "year": "x"}'],
+    }
+    return _with_nulls(rng, {name: rng.choice(options) for name, options in choices.items()})
+
+
 def _with_nulls(rng, row):
     return {name: None if rng.random() < 0.06 else value for name, value in row.items()}
 

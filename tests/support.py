@@ -1,5 +1,6 @@
 """Builders of small inputs, and comparisons of results. All names and ids are made up for the tests."""
 
+import gzip
 import io
 import json
 from collections import Counter
@@ -25,8 +26,19 @@ _RENAMED_KEYS = {
 }
 FIELD_MAP = [_RENAMED_KEYS.get(name, name) for name in STAGING_EVENTS.value_columns]
 
+_TWO_RECORDS = b'{"ts": 1}\n{"ts": 2}'
+ODD_FILES = {
+    **dict.fromkeys(["plain.json", "_late+%.json", "A/_/x.json", ".a/.b"], _TWO_RECORDS),
+    **dict.fromkeys(["packed.json.gz", "_packed.json.gz"], gzip.compress(_TWO_RECORDS)),
+    "marked.json": b"\xef\xbb\xbf" + _TWO_RECORDS,
+}
+
 _ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64(), "double": pa.float64()}
 _ARCHIVE = pa.schema({"path": pa.string(), "arrived_at": pa.timestamp("us"), "body": pa.string()})
+_REPAIRS = pa.schema(
+    dict.fromkeys(["repair_id", "record_no"], pa.int64())
+    | dict.fromkeys(["source", "path", "corrected_text"], pa.string())
+)
 
 
 def millis(text):
@@ -65,7 +77,7 @@ def archive_of(spark, *files):
     return spark.createDataFrame(pa.Table.from_pylist(list(files), _ARCHIVE))
 
 
-def write_dataset(folder, events=(), songs=(), log_files=(), song_files=()):
+def write_dataset(folder, events=(), songs=(), log_files=(), song_files=(), repairs=()):
     """Write a data folder and return its path."""
     paths = [{"field_no": no, "json_path": f"$['{key}']"} for no, key in enumerate(FIELD_MAP, 1)]
     tables = {
@@ -73,6 +85,7 @@ def write_dataset(folder, events=(), songs=(), log_files=(), song_files=()):
         "staging_songs": _staged(STAGING_SONGS, songs),
         "log_files": pa.Table.from_pylist(list(log_files), _ARCHIVE),
         "song_files": pa.Table.from_pylist(list(song_files), _ARCHIVE),
+        "record_repairs": pa.Table.from_pylist(list(repairs), _REPAIRS),
         "log_field_map": pa.Table.from_pylist(paths[::-1]),
     }
     for name, table in tables.items():
@@ -85,7 +98,7 @@ def write_files(root, bodies):
     root.mkdir(parents=True, exist_ok=True)
     for path, body in bodies.items():
         (root / path).parent.mkdir(parents=True, exist_ok=True)
-        (root / path).write_bytes(body.encode())
+        (root / path).write_bytes(body.encode() if isinstance(body, str) else body)
     return str(root)
 
 

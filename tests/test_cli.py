@@ -10,8 +10,9 @@ import pytest
 from playmart import cli
 from playmart.named_queries import QUERIES, reads_warehouses
 from playmart.schema import SONGPLAYS
+from playmart.sources.dataset import REPAIRS_DDL
 from playmart.streaming.activity import HOURLY_ACTIVITY
-from playmart.warehouse import Warehouse
+from playmart.warehouse import Warehouse, catalog
 from tests.support import bag, events_of, log_line, play, song, values, write_delivery, write_files
 from tests.test_jobs import LOG, ROWS_AND_REJECTS, rows_and_rejects
 
@@ -67,6 +68,25 @@ def test_watching_the_folders_adds_only_what_is_new(warehouse, file, tmp_path):
         assert values(warehouse.read(SONGPLAYS), "song_id") == ["S1", "S1", "S2"]
 
 
+def test_the_upkeep_commands(spark, warehouse, file, tmp_path, monkeypatch, capsys):
+    cli.main(["run", file, "--run-id", "nightly"])
+    repair = (1, "log", "2020/11/events.json", 4, log_line(play(user_id=9, ts=0)))
+    spark.createDataFrame([repair], REPAIRS_DDL).write.parquet(str(tmp_path / "repairs"))
+    cli.main(["repair", file, str(tmp_path / "repairs")])
+    cli.main(["compact", file])
+    assert values(warehouse.read(SONGPLAYS), "user_id") == [None, 1, 9]
+    cli.main(["erase", file, "--retention-days", "30"])
+    assert values(warehouse.read(SONGPLAYS), "user_id") == [None, None, 1]
+    cli.main(["withdraw", file, "--songs", "A/B/C/0.json"])
+    assert warehouse.read(SONGPLAYS).isEmpty() and "obsolete" not in capsys.readouterr().out
+
+    # As another process would see it.
+    monkeypatch.setattr(catalog, "_own_folders", set())
+    with pytest.raises(SystemExit, match="incomplete"):
+        cli.main(["reset", file])
+    assert "obsolete: " in capsys.readouterr().out
+
+
 def test_a_job_on_events_needs_their_folder(spark, warehouse, file, tmp_path):
     command = ["watch", file, "hourly", "--checkpoint", str(tmp_path / "checkpoint")]
     with pytest.raises(SystemExit, match="--events"):

@@ -7,8 +7,10 @@ import pytest
 
 from playmart.config import EtlConfig
 from playmart.plans import dimensions, etl, queries, refresh, summaries
+from playmart.plans.play_index import index_of, loads_playing
 from playmart.plans.star import Star
-from playmart.schema import CORE_TABLES, SONGPLAYS, STAGING_TABLES, STAR_TABLES
+from playmart.reports import queries as reports
+from playmart.schema import CORE_TABLES, SONGPLAYS, STAGING_EVENTS, STAGING_TABLES, STAR_TABLES
 from playmart.sources.dataset import Dataset
 from playmart.sources.records import accepted
 from playmart.warehouse import Warehouse
@@ -75,6 +77,50 @@ def test_refresh_equals_a_full_build_and_keeps_old_ids(spark, warehouse, tmp_pat
         assert bag(warehouse.read(table), *table.value_columns) == bag(etl.staged_star(warehouse).rows(table))
 
 
+def test_refreshes_that_stop_after_any_commit_are_made_good_under_new_ids(spark, warehouse, tmp_path):
+    class Stopping(Warehouse):
+        def commit(self, *drafts):
+            super().commit(*drafts)
+            if drafts[-1].table == stop_after:
+                raise InterruptedError
+
+    waiting = [log_line(play(song=table.name)) for table in CORE_TABLES]
+    refresh_from(warehouse, write_delivery(tmp_path / "old", waiting, []), "old")
+    for no, stop_after in enumerate(CORE_TABLES):
+        new_song = song(title=stop_after.name, song_id=f"S{no}", artist_id=f"A{no}")
+        delivery = write_delivery(tmp_path / str(no), [log_line(play(user_id=no, ts=no * 1000))], [new_song])
+        with pytest.raises(InterruptedError):
+            refresh_from(Stopping(spark, warehouse.location), delivery, f"stopped{no}")
+    refresh.refresh(warehouse, {}, "last")
+    assert warehouse.read(SONGPLAYS).count() == len(CORE_TABLES)
+    for table in STAR_TABLES:
+        assert bag(warehouse.read(table), *table.value_columns) == bag(etl.staged_star(warehouse).rows(table))
+
+
+def test_a_refresh_takes_up_what_was_only_loaded_and_reports_count_repeats_once(spark, tmp_path):
+    config = write_delivery(tmp_path, LOG[:2], [song()])
+    warehouse = etl.run(spark, config, "one")
+    etl.load(warehouse, write_delivery(tmp_path / "two", [], [song(title="Later", song_id="S2")]), "two")
+    assert values(refresh.refresh(warehouse, {}, "three")[SONGPLAYS], "song_id") == ["S2"]
+    etl.run(spark, config, "four")
+    assert warehouse.read(SONGPLAYS).count() == 4
+    assert values(reports.top_songs(spark, warehouse), "plays") == [1, 1]
+
+
+def test_the_files_read_for_a_new_song_do_not_grow_with_history(spark, warehouse):
+    def loads_of(title):
+        return loads_playing(warehouse, STAGING_EVENTS, events_of(spark, play(song=title)), [])
+
+    warehouse.create(STAGING_EVENTS)
+    for no in range(50):
+        warehouse.append(STAGING_EVENTS, events_of(spark, play(), play(song=f"rare{no}")).coalesce(1), f"load{no}")
+        if no % 2:
+            assert loads_of("rare1") == ["load1"]
+            assert len(warehouse.read(index_of(STAGING_EVENTS)).inputFiles()) <= 8
+    assert len(loads_of("Tune")) == 50 and loads_of("unheard") == []
+    assert warehouse.read(index_of(STAGING_EVENTS)).count() < 70
+
+
 def test_folding_leaves_the_files_of_other_months_alone(spark, warehouse):
     def facts(*moments):
         events = events_of(spark, *[play(ts=millis(moment)) for moment in moments])

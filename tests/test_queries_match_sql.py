@@ -30,7 +30,11 @@ SURROGATE_IDS = {
     "load_event_logs": "staging_event_id",
     "load_song_files": "staging_song_id",
 }
-OPEN_COLUMNS = {**SURROGATE_IDS, "layout_sorted_tables": "file_count"}
+OPEN_COLUMNS = {
+    **SURROGATE_IDS,
+    "layout_sorted_tables": "file_count",
+    "compact_star_tables": ["files_before", "files_after"],
+}
 
 
 def statement_of(name):

@@ -6,15 +6,16 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from playmart.audits.deliveries import json_keys as audit_json_keys
+from playmart.sources import file_names
 from playmart.sources.dataset import Dataset
 from playmart.sources.field_map import json_keys, read_field_map
-from playmart.sources.files import JsonFolder, archived_records, unpack_archive
+from playmart.sources.file_names import unpack_archive
+from playmart.sources.files import JsonFolder, archived_records
 from playmart.sources.records import parse_events, parse_songs
-from tests.support import FIELD_MAP, archive_of, bag, changed_settings, physical_plan, write_files
+from tests.support import FIELD_MAP, ODD_FILES, archive_of, bag, changed_settings, physical_plan, write_files
 
 MALFORMED = [
     '{"song": "torn',
@@ -28,6 +29,8 @@ MALFORMED = [
     "{'status': 1}",
     '{"length": NaN}',
     '{"status": 01}',
+    '{"song": 01}',
+    '{"song": 1.}',
     '{"ignored": "bad \\q escape"}',
     "[{}]",
     "null",
@@ -46,6 +49,9 @@ UNFIT = {
     '{"length": "1.5d"}': ("bad_type", "length"),
     '{"length": 1e999}': ("bad_type", "length"),
     '{"length": "1e999"}': ("bad_type", "length"),
+    '{"song": {"song": 1}}': ("bad_type", "song"),
+    '{"level": [], "song": []}': ("bad_type", "level"),
+    '{"song": [], "gender": 10}': ("too_wide", "gender"),
     '{"gender": "é"}': ("too_wide", "gender"),
     '{"status": "none", "level": "premium"}': ("too_wide", "level"),
 }
@@ -61,6 +67,10 @@ READ_AS = {
     '{"song": " a } { b\\/\\u00e9\\ud83d\\ude00\\n"}': ("song", " a } { b/é😀\n"),
     '{"song": ""}': ("song", ""),
     '{"song": 1999}': ("song", "1999"),
+    '{"song" : 1.50}': ("song", "1.50"),
+    '{"song":-1e3}': ("song", "-1e3"),
+    '{"song": true}': ("song", "true"),
+    '{"song": "[\\"song\\": 1]", "more": {"song": []}}': ("song", '["song": 1]'),
     '{"level": "éé", "more": {"level": "nested"}}': ("level", "éé"),
     "{}": ("ts", None),
 }
@@ -156,11 +166,21 @@ def test_an_unpacked_archive_gives_the_same_records(spark, awkward_dir, tmp_path
         assert trimmed(records) == trimmed(archived_records(archive))
 
 
-@pytest.mark.parametrize("path", ["../outside.json", "/outside.json", "a/_hidden.json"])
-def test_unsafe_archive_paths_are_refused(spark, tmp_path, path):
-    with pytest.raises(Py4JJavaError, match="cannot unpack"):
-        unpack_archive(archive_of(spark, {"path": path, "body": "{}"}), str(tmp_path / "root"))
-    assert not list(tmp_path.rglob("*.json"))
+def test_archived_files_of_any_name_are_loaded_and_stay_below_the_root(spark, tmp_path):
+    paths = ["../outside.json", "/outside.json", "a/_hidden.json", "a//b:c", "~~%41", "text.gz", "x.tmp"]
+    paths += ["", "é." * 200]
+    archive = archive_of(spark, *[{"path": path, "body": "{}"} for path in paths])
+    records = JsonFolder(spark, unpack_archive(archive, str(tmp_path / "root"))).records()
+    assert trimmed(records) == Counter((path, 1, "{}") for path in paths)
+    assert [path.name for path in tmp_path.iterdir()] == ["root"]
+
+
+@pytest.mark.parametrize(("whole_file_bytes", "listing_seconds"), [(1, 9), (1000, 0)])
+def test_size_and_name_do_not_change_a_file(spark, tmp_path, monkeypatch, whole_file_bytes, listing_seconds):
+    monkeypatch.setattr(file_names, "_LISTING_SECONDS", listing_seconds)
+    bookkeeping = dict.fromkeys(["_temporary/0/part", ".other.json.crc", ".upload.tmp", "_SUCCESS"], "{}")
+    records = JsonFolder(spark, write_files(tmp_path, ODD_FILES | bookkeeping), whole_file_bytes).records()
+    assert trimmed(records) == Counter((path, no, f'{{"ts": {no}}}') for path in ODD_FILES for no in (1, 2))
 
 
 def test_large_files_of_one_record_per_line_are_numbered_without_a_shuffle(spark, tmp_path):

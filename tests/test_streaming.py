@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from playmart.functions.clock import MINUTE_MS
+from playmart.functions.clock import DAY_MS, MINUTE_MS
 from playmart.schema import LOAD_ERRORS
 from playmart.sources.dataset import Dataset
 from playmart.sources.files import JsonFolder
@@ -16,10 +16,11 @@ from playmart.streaming import sql
 from playmart.streaming.activity import HourlyActivity, ListeningVisits, TrendingSongs
 from playmart.streaming.job import both_feeds
 from playmart.streaming.loading import TIMELY_EVENTS, LateEventRouter, LogLoader
-from playmart.streaming.star import USER_SNAPSHOT, PlaysAwaitingSongs, SongplayStream, UserStream
+from playmart.streaming.star import LISTENERS, PlaysAwaitingSongs, SongplayStream, UserStream
 from playmart.warehouse import Warehouse
 from tests.support import (
     FIELD_MAP,
+    ODD_FILES,
     archive_of,
     arrow_bag,
     bag,
@@ -42,9 +43,16 @@ class FailingWarehouse(Warehouse):
     def commit(self, *drafts):
         for draft in drafts:
             super().commit(draft)
-            if self.fail_next:
-                self.fail_next = False
-                raise OSError("lost the connection")
+            self._fail_if_told()
+
+    def replace(self, table, rows):
+        super().replace(table, rows)
+        self._fail_if_told()
+
+    def _fail_if_told(self):
+        if self.fail_next:
+            self.fail_next = False
+            raise OSError("lost the connection")
 
 
 @pytest.fixture
@@ -69,7 +77,7 @@ def deliver(job, events, tmp_path, fail_first=False):
 
 JOBS = {
     "songplays": (lambda warehouse, data: SongplayStream(warehouse, data.catalog), sql.STREAM_SONGPLAYS_SQL),
-    "users": (lambda warehouse, _: UserStream(warehouse, fold_every=2), sql.STREAM_USERS_UPSERT_SQL),
+    "users": (lambda warehouse, _: UserStream(warehouse), sql.STREAM_USERS_UPSERT_SQL),
     "hours": (lambda warehouse, _: HourlyActivity(warehouse), sql.STREAM_HOURLY_ACTIVITY_SQL),
     "trends": (lambda warehouse, _: TrendingSongs(warehouse), sql.STREAM_TRENDING_SONGS_SQL),
     "visits": (lambda warehouse, _: ListeningVisits(warehouse), sql.STREAM_LISTENING_VISITS_SQL),
@@ -115,11 +123,40 @@ def test_a_late_event_bridges_two_visits(spark, warehouse, tmp_path):
     assert bag(job.result(), "end_ts", "events", "plays") == Counter(visits)
 
 
-def test_a_late_play_lowers_the_first_time_and_overwrites_nothing(spark, warehouse, tmp_path):
-    job = UserStream(warehouse, fold_every=1)
-    deliver(job, events_of(spark, play(ts=50, level="paid")), tmp_path)
-    deliver(job, events_of(spark, play(ts=10, level="free", staging_event_id=9)), tmp_path)
-    assert bag(warehouse.read(USER_SNAPSHOT), "level", "first_ts", "last_ts") == Counter([("paid", 10, 50)])
+def test_the_files_read_for_a_late_event_do_not_grow_with_history(spark, warehouse, monkeypatch):
+    job, read, files = ListeningVisits(warehouse), warehouse.read, []
+
+    def apply(load_id, *moments):
+        job.apply(job.prepare(events_of(spark, *[play(ts=ts) for ts in moments]).coalesce(1)), load_id)
+
+    def counting(table, where=None):
+        files.append(len(bag(read(table, where), F.input_file_name())))
+        return read(table, where)
+
+    for no in range(5):
+        apply(f"days{no}", *[day * DAY_MS - 1 for day in range(10 * no + 1, 10 * no + 11)])
+    monkeypatch.setattr(warehouse, "read", counting)
+    apply("late", DAY_MS + 1)
+    assert max(files) <= 2 and len(read(job.tables[1]).inputFiles()) > 50
+    assert bag(job.result(), "events") == Counter({(1,): 49, (2,): 1})
+
+
+def test_every_batch_leaves_one_stored_row_per_listener_and_other_shards_alone(spark, warehouse, tmp_path):
+    job, statement = UserStream(warehouse), f"SELECT level, first_ts, last_ts FROM {warehouse.name_of(LISTENERS)}"
+    deliver(job, events_of(spark, *[play(user_id=no, ts=50, level="paid") for no in range(40)]), tmp_path)
+    assert bag(spark.sql(statement)) == Counter({("paid", 50, 50): 40})
+    files = set(warehouse.read(LISTENERS).inputFiles())
+    deliver(job, events_of(spark, play(ts=10, level="free", staging_event_id=99)), tmp_path)
+    assert bag(spark.sql(statement)) == Counter({("paid", 50, 50): 39, ("paid", 10, 50): 1})
+    assert len(files - set(warehouse.read(LISTENERS).inputFiles())) == 1
+
+
+@pytest.mark.parametrize("whole_file_bytes", [1, 1000])
+def test_a_stream_loads_files_of_any_name_and_encoding(spark, warehouse, tmp_path, whole_file_bytes):
+    folder = JsonFolder(spark, write_files(tmp_path / "logs", ODD_FILES), whole_file_bytes)
+    job = LogLoader(warehouse, folder, FIELD_MAP)
+    catch_up(job, folder.watch(), tmp_path)
+    assert bag(job.result(), "path", "ts") == Counter((path, ts) for path in ODD_FILES for ts in (1, 2))
 
 
 def test_each_log_file_is_loaded_once(spark, warehouse, tmp_path):
@@ -129,10 +166,10 @@ def test_each_log_file_is_loaded_once(spark, warehouse, tmp_path):
     folder = JsonFolder(spark, root, whole_file_bytes=1000)
     job = LogLoader(warehouse, folder, FIELD_MAP)
     catch_up(job, folder.watch(), tmp_path)
-    write_files(tmp_path / "logs", {"2021/02/same.json": body, "2021/02/large.json": body + "\n" * 1000})
+    write_files(tmp_path / "logs", {"2021/02/_same.json": body, "2021/02/large.json": body + "\n" * 1000})
     catch_up(job, folder.watch(max_files_per_batch=1), tmp_path, fail_first=True)
     catch_up(job, folder.watch(), tmp_path)
-    paths = ["2021/01/a.json", "2021/02/large.json", "2021/02/same.json"]
+    paths = ["2021/01/a.json", "2021/02/_same.json", "2021/02/large.json"]
     assert values(job.result(), "path") == paths
     assert bag(warehouse.read(LOAD_ERRORS), "path", "record_no") == Counter((path, 2) for path in paths)
 

@@ -15,13 +15,16 @@ from playmart import scratch
 from playmart.operators.numbering import number_stored_rows
 from playmart.operators.sizing import fits_broadcast
 from playmart.schema import Table, fields
-from playmart.warehouse import Warehouse, layout
-from playmart.warehouse.pruning import around, covering, since
+from playmart.warehouse import Warehouse, catalog, layout
+from playmart.warehouse.pruning import around, covering
 from tests.support import bag, changed_settings, local_path, physical_plan, values
 
 NOTES = Table("notes", fields(id="bigint", text="string"), sort_key="text", distribution_key="id")
 DIARY = Table("diary", fields(at="timestamp_ntz", text="string"), clock="at")
 
+# Settings under which even small writes are dealt over all shuffle partitions.
+LARGE_DATA = {"spark.sql.adaptive.enabled": "false", "spark.sql.files.openCostInBytes": "1"}
+
 
 def notes(spark, *ids):
     return spark.createDataFrame([(str(no), no) for no in ids], "text string, id bigint")
@@ -106,7 +109,7 @@ def test_the_planner_knows_the_size_of_a_stored_table(spark, warehouse):
     assert fits_broadcast(warehouse.read(NOTES))
 
 
-@pytest.mark.parametrize("load_id", ["", "../up", "a'b", "a*", "snapshot"])
+@pytest.mark.parametrize("load_id", ["", "../up", "a'b", "a*", "snapshot", "rewrite"])
 def test_unsafe_load_ids_are_refused(spark, warehouse, load_id):
     with pytest.raises(ValueError):
         warehouse.append(NOTES, spark.range(1), load_id)
@@ -116,18 +119,20 @@ def test_drop_removes_a_table_with_its_data_and_nothing_else(spark, warehouse):
     warehouse.create(NOTES, DIARY)
     warehouse.append(NOTES, notes(spark, 1), "load")
     warehouse.append(DIARY, diary(spark, "kept", date(2020, 1, 1)), "load")
-    warehouse.drop(NOTES, NOTES)
-    assert [path.name for path in local_path(warehouse.location).iterdir()] == ["diary"]
+    assert warehouse.drop(NOTES, NOTES) == []
+    kept = set(map(local_path, warehouse.read(DIARY).inputFiles()))
+    assert set(local_path(warehouse.location).rglob("*.parquet")) == kept
     assert warehouse.read(DIARY).count() == 1
 
 
-def test_a_later_session_finds_the_tables_and_can_drop_them_without_deleting(spark, warehouse):
+def test_a_later_session_finds_the_tables_and_names_the_data_that_its_drop_leaves(spark, warehouse, monkeypatch):
     warehouse.create(NOTES)
     files = warehouse.append(NOTES, notes(spark, 1), "load").inputFiles()
     later = later_session(warehouse)
     later.create(NOTES)
     assert values(later.read(NOTES), "id") == [1]
-    later.drop(NOTES)
+    monkeypatch.setattr(catalog, "_own_folders", set())
+    assert list(map(local_path, later.drop(NOTES))) == [local_path(files[0]).parent]
     later.create(NOTES)
     assert later.read(NOTES).isEmpty()
     assert values(later.append(NOTES, notes(spark, 2), "load"), "id") == [2]
@@ -152,45 +157,58 @@ def test_reading_by_day_finds_every_row_of_those_days(spark, warehouse):
     def read(condition):
         return {moment.date() for moment in values(warehouse.read(DIARY, condition), "at")}
 
-    assert read(covering([])) == set()
-    assert read(covering([days[70], days[300], days[301]])) == {days[70], days[300], days[301]}
-    assert read(covering(around([days[31]], 1))) == set(days[30:33])
-    assert set(days[::5]) <= read(covering(days[::5])) < set(days)
-    assert read(since(days[360])) == set(days[360:])
+    assert read(covering(DIARY, [])) == set()
+    assert read(covering(DIARY, [days[70], days[300], days[301]])) == {days[70], days[300], days[301]}
+    assert read(covering(DIARY, around([days[31]], 1))) == set(days[30:33])
+    assert set(days[::5]) <= read(covering(DIARY, days[::5])) < set(days)
 
 
-def test_bucketed_copies_join_without_a_shuffle(spark, warehouse, no_broadcast):
-    other = Table("other", NOTES.fields, distribution_key="id")
+def test_distributed_tables_join_without_a_shuffle_in_later_sessions_too(spark, tmp_path, no_broadcast):
+    warehouse, other = Warehouse(spark, str(tmp_path), slices=4), Table("other", NOTES.fields, distribution_key="id")
+    warehouse.create(NOTES, other)
     for table in (NOTES, other):
-        layout.store_distributed(warehouse, table, notes(spark, *range(200)), 4)
-    joined = layout.read_distributed(warehouse, NOTES).join(layout.read_distributed(warehouse, other), "id")
+        for no in range(2):
+            warehouse.append(table, notes(spark, *range(no, 200, 2)), f"load{no}")
+    later = later_session(warehouse)
+    later.create(NOTES, other)
+    joined = later.read(NOTES).join(later.read(other), "id")
     assert "Exchange" not in physical_plan(joined)
     assert joined.count() == 200
+    with pytest.raises(ValueError, match="has 4 slices"):
+        Warehouse(spark, warehouse.location, slices=5).loads(NOTES)
 
 
-def test_a_hot_bucket_is_not_read_by_one_task(spark, warehouse):
+def test_a_hot_slice_is_split_between_tasks_and_the_others_stay_bucketed(spark, warehouse):
     rows = spark.range(30_000).selectExpr("IF(id % 3 = 0, 0, id) AS id", "md5(string(id)) AS text")
-    layout.store_distributed(warehouse, NOTES, rows, 16)
-    stored = layout.read_distributed(warehouse, NOTES)
-    assert "Bucketed: true" not in physical_plan(stored.groupBy("id").count())
-    assert bag(stored) == bag(rows)
+    warehouse.create(NOTES)
+    with changed_settings(spark, LARGE_DATA):
+        warehouse.append(NOTES, rows, "load")
+
+    def totals(stored):
+        return stored.withColumn("task", F.spark_partition_id()).groupBy("id").agg(F.count("*"), F.collect_set("task"))
 
+    found = layout.per_slice(warehouse, [NOTES], totals)
+    assert [physical_plan(found).count(part) for part in ("Bucketed: true", "Exchange")] == [1, 1]
+    assert bag(found, "id", "count(1)") == bag(rows.groupBy("id").count())
+    assert len(found.where("id = 0").first()[2]) >= 3
 
-def test_the_order_check_notices_disorder(spark, warehouse):
+
+def test_the_order_check_notices_disorder(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), slices=1)
     rows = spark.createDataFrame([(1, "b"), (2, "a"), (3, None), (4, "c")], NOTES.ddl).coalesce(1)
     unsorted = Table("unsorted", NOTES.fields)
     warehouse.create(NOTES, unsorted)
     warehouse.append(unsorted, rows, "load")
-    Warehouse(spark, warehouse.location, range_sorted=True).append(NOTES, rows, "load")
+    warehouse.append(NOTES, rows, "load")
     assert layout.check_order(warehouse, replace(unsorted, sort_key="text")).first().rows_out_of_order == 2
     assert tuple(layout.check_order(warehouse, NOTES).first()) == ("notes", "text", 4, 1, "a", "c", 0, 1)
 
 
-def test_range_sorted_files_do_not_overlap_and_share_a_frequent_key(spark, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path), range_sorted=True)
+def test_sorted_files_do_not_overlap_and_share_a_frequent_key(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), slices=1)
     warehouse.create(NOTES)
     rows = spark.range(9000).selectExpr("id", "IF(id % 3 = 0, '8', md5(string(id))) AS text")
-    with changed_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with changed_settings(spark, LARGE_DATA):
         stored = warehouse.append(NOTES, rows, "load").withColumn("file", F.input_file_name())
     files = stored.groupBy("file").agg(F.min("text"), F.max("text"), F.count("*")).drop("file")
     firsts, lasts, sizes = zip(*sorted(files.collect()))
@@ -205,6 +223,14 @@ def test_working_space_lies_in_the_shared_folder_and_is_given_back(spark):
     assert not local_path(folder).exists()
 
 
+def test_a_tidy_operator_leaves_only_its_result(spark):
+    root = Path(spark.conf.get("spark.checkpoint.dir"))
+    inner = scratch.tidy(lambda rows: scratch.materialize(scratch.materialize(rows)))
+    before = set(root.glob("playmart-*"))
+    result = scratch.tidy(lambda rows: inner(inner(rows)))(spark.range(3))
+    assert len(set(root.glob("playmart-*")) - before) == 1 and result.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
