@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from playmart import scratch
 from playmart.operators.joins import lookup
-from playmart.operators.numbering import store_with_codes
+from playmart.operators.numbering import number_stored_rows
 
 LONGEST_SHORT_BASKET = 512
 
@@ -32,9 +32,10 @@ def encode_items(contents: DataFrame, basket: Sequence[str], items: DataFrame) -
 def split_baskets(contents: DataFrame, basket: Sequence[str], long: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The contents of the short baskets, and of the `long` ones, which are rows of `basket_sizes`.
 
-    The latter come as (long_basket, item), with basket numbers that rise with the size.
+    The latter come as (long_basket, item), with basket numbers that rise from 0 with the size.
     """
-    numbered = store_with_codes(long.orderBy("size", *basket).drop("size"), "long_basket")
+    in_order = scratch.materialize(long.orderBy("size", *basket).drop("size"))
+    numbered = scratch.materialize(number_stored_rows(in_order, "long_basket"))
     marked = lookup(contents, numbered, basket, "left", spread_by=["item"])
     in_long = marked.where("long_basket IS NOT NULL").select("long_basket", "item")
     return marked.where("long_basket IS NULL").drop("long_basket"), scratch.materialize(in_long)

@@ -1,6 +1,6 @@
 """Each item's exact nearest partners by the baskets they share, however long a basket is.
 
-Short baskets list their pairs. Long ones never do; three observations account for them exactly.
+Short baskets list their pairs. Long ones never do; four observations account for them exactly.
 
 - Items that lie in the same long baskets form a cohort, and are compared cohort by cohort. Two
   baskets that hold everything cost a single comparison.
@@ -8,6 +8,8 @@ Short baskets list their pairs. Long ones never do; three observations account f
   brings no cohorts together; it only adds one to the count of those that meet elsewhere.
 - Among the items with which an item shares a given number of long baskets and no short one, the
   rarest are the most similar. A handful of those, with the short pairs, contain every winner.
+- A first look at a few cohorts of each basket gives every cohort a similarity that its winners must
+  reach. Cohorts that cannot reach it either way are refused inside the join.
 """
 
 from __future__ import annotations
@@ -18,17 +20,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart import scratch
-from playmart.operators import baskets
+from playmart.operators import baskets, long_baskets
 from playmart.operators.joins import lookup, lookup_each
 from playmart.operators.numbering import store_with_codes
 from playmart.operators.ranking import top_per_key
 from playmart.operators.repeats import set_fingerprint
-from playmart.operators.sizing import shuffle_partitions
 
 _PAIR = ("item", "partner")
 _COHORT_PAIR = ("item_cohort", "partner_cohort")
 
+# The first look compares the cohorts of a basket in groups of about this size.
+_FIRST_LOOK = 24
 
+
+@scratch.tidy
 def closest_partners(
     contents: DataFrame,
     basket: Sequence[str],
@@ -55,7 +60,7 @@ def closest_partners(
         pairs = _both_ways(_short_pairs(coded, basket).where(qualifies))
     else:
         in_short, in_long = baskets.split_baskets(coded, basket, long)
-        pairs = _with_long_baskets(_short_pairs(in_short, basket), in_long, qualifies, limit)
+        pairs = _with_long_baskets(_short_pairs(in_short, basket), in_long, items, min_shared, limit)
 
     named = items.selectExpr("code", "item AS name", "baskets")
     scored = lookup_each(scratch.materialize(pairs), named, _PAIR).selectExpr(
@@ -77,25 +82,27 @@ def _both_ways(pairs: DataFrame, ends: tuple[str, str] = _PAIR) -> DataFrame:
     return pairs.selectExpr("stack(2, {0}, {1}, {1}, {0}) AS ({0}, {1})".format(*ends), "shared")
 
 
-def _with_long_baskets(short_pairs: DataFrame, in_long: DataFrame, qualifies: str, limit: int) -> DataFrame:
+def _with_long_baskets(
+    short_pairs: DataFrame, in_long: DataFrame, items: DataFrame, min_shared: int, limit: int
+) -> DataFrame:
     """Complete the counts of `short_pairs`, and add the pairs that can win by long baskets alone."""
     longest = in_long.agg(F.max("long_basket")).first()[0]
     cohorts = scratch.materialize(_cohorts(in_long, longest))
-    elsewhere = in_long.where(F.col("long_basket") != longest)
-    places = lookup(elsewhere, cohorts, ["item"], spread_by=["long_basket"]).drop("item").distinct()
-
-    short_pairs = scratch.materialize(
-        lookup_each(scratch.materialize(short_pairs), cohorts, _PAIR, "left")
-        .selectExpr(*_PAIR, "shared", f"sort_array(array({', '.join(_COHORT_PAIR)})) AS cohorts")
-        .selectExpr(*_PAIR, "shared", "cohorts[0] AS item_cohort", "cohorts[1] AS partner_cohort")
-    )
-    overlaps = _overlaps(scratch.materialize(places), short_pairs.select(*_COHORT_PAIR).dropna())
-    overlaps = scratch.materialize(overlaps.where(f"asked OR {qualifies}"))
+    elsewhere = lookup(in_long.where(F.col("long_basket") != longest), cohorts, ["item"], spread_by=["long_basket"])
+    masks = long_baskets.masks_of(elsewhere.selectExpr("long_basket", "cohort AS item"))
 
-    answers = overlaps.where("asked").selectExpr(*_COHORT_PAIR, "shared AS shared_long")
+    short_pairs = scratch.materialize(lookup_each(scratch.materialize(short_pairs), cohorts, _PAIR, "left"))
+    asked = short_pairs.select(*_COHORT_PAIR).dropna().union(cohorts.select("cohort", "cohort")).distinct()
+    answers = long_baskets.with_shared_baskets(scratch.materialize(asked), _COHORT_PAIR, masks)
+    answers = scratch.materialize(answers.withColumn("long", F.expr("long + (item_cohort & partner_cohort & 1)")))
     completed = lookup(short_pairs, answers, _COHORT_PAIR, "left", spread_by=_PAIR)
-    completed = completed.selectExpr(*_PAIR, "shared + coalesce(shared_long, 0) AS shared").where(qualifies)
-    found = _both_ways(completed).union(_rarest_partners(overlaps.where(qualifies), cohorts, limit))
+    completed = completed.selectExpr(*_PAIR, "shared + coalesce(long, 0) AS shared")
+
+    counted = cohorts.join(items.selectExpr("code AS item", "baskets"), "item")
+    frequencies = counted.groupBy("cohort").agg(F.min("baskets"), F.max("baskets")).toDF("item", "fewest", "most")
+    within = answers.where(f"item_cohort = partner_cohort AND long >= {min_shared}")
+    overlaps = scratch.materialize(_promising_overlaps(masks, frequencies, min_shared, limit).union(within))
+    found = _both_ways(completed.where(f"shared >= {min_shared}")).union(_rarest_partners(overlaps, cohorts, limit))
     return found.groupBy(*_PAIR).agg(F.max("shared").alias("shared"))
 
 
@@ -109,22 +116,36 @@ def _cohorts(in_long: DataFrame, longest: int | None) -> DataFrame:
     return lookup(placed, numbers, ["places"], spread_by=["item"]).select("item", "cohort")
 
 
-def _overlaps(places: DataFrame, asked: DataFrame) -> DataFrame:
-    """The `shared` long baskets of two cohorts, the lesser first, that meet or are `asked` about."""
-    ours, theirs = (places.withColumnRenamed("cohort", name) for name in _COHORT_PAIR)
-    # With each cohort's places side by side, its meetings are summed before they are shuffled.
-    tasks = shuffle_partitions(places.sparkSession)
-    ours = ours.repartition(tasks, "item_cohort").sortWithinPartitions("item_cohort")
-    meetings = lookup(ours, theirs, ["long_basket"], spread_by=["item_cohort"])
+def _promising_overlaps(masks: DataFrame, frequencies: DataFrame, min_shared: int, limit: int) -> DataFrame:
+    """The `shared` long baskets of two cohorts, the lesser first, if one may hold a winner for the other.
+
+    `frequencies` has the `fewest` and the `most` baskets of any item of a cohort. The bound is on all
+    words together, so a pair that is refused in some and undercounted by the rest cannot win anyway.
+    """
+    in_longest = "(item & partner_item & 1)"
+    masks = scratch.materialize(lookup(masks, frequencies, ["item"], spread_by=["word"]))
+    places = long_baskets.per_basket(masks)
+    sized = lookup(places, places.groupBy("word", "bit").count(), ["word", "bit"], spread_by=["item"])
+    grouped = sized.selectExpr(*places.columns, f"pmod(hash(item, word, bit), count DIV {_FIRST_LOOK} + 1) AS look")
+    seen = (
+        long_baskets.meetings(scratch.materialize(grouped), within=["look"])
+        .groupBy("item", "partner_item", "fewest", "most", "partner_fewest", "partner_most")
+        .agg(F.expr(f"max(met) + {in_longest} AS shared"))
+        .where(f"shared >= {min_shared}")
+        .selectExpr("shared", "stack(2, item, most + partner_fewest, partner_item, partner_most + fewest)")
+        .toDF("shared", "item", "sizes")
+        .selectExpr("item", "shared / (sizes - shared) AS bar")
+    )
+    bars = top_per_key(seen, ["item"], [F.desc("bar")], limit).where(f"rank = {limit}").drop("rank")
+    barred = lookup(masks, scratch.materialize(bars), ["item"], "left", spread_by=["word"]).fillna(0, ["bar"])
     return (
-        meetings.where("item_cohort <= partner_cohort")
-        .selectExpr(*_COHORT_PAIR, "1 AS met")
-        .union(asked.withColumn("met", F.lit(0)))
-        .groupBy(*_COHORT_PAIR)
-        .agg(
-            F.expr("sum(met) + (item_cohort & partner_cohort & 1) AS shared"),
-            F.expr("min(met) = 0 AS asked"),
-        )
+        long_baskets.meetings(scratch.materialize(long_baskets.per_basket(barred)))
+        .withColumn("at_most", F.expr(f"at_most + {in_longest}"))
+        .where(f"at_most >= {min_shared}")
+        .where("at_most / (fewest + partner_fewest - at_most) >= least(bar, partner_bar)")
+        .groupBy("item", "partner_item")
+        .agg(F.expr(f"sum(met) + {in_longest}"))
+        .toDF(*_COHORT_PAIR, "shared")
     )
 
 

@@ -4,8 +4,8 @@ MLlib's FP-growth cannot stop at three items, and a few accounts that play the s
 would make it list every subset of them.
 
 Items are ordered rarest first and a set is found from its rarest item, so an item in nearly every
-basket never gathers partners. Long baskets propose no pairs: they only confirm those that short
-baskets bring close enough to the threshold.
+basket never gathers partners. Only short baskets list pairs and triples. Long ones are counted by bit
+masks, for the pairs that can still reach the threshold and the triples whose three pairs all do.
 """
 
 from __future__ import annotations
@@ -17,11 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart import scratch
-from playmart.operators import baskets
-from playmart.operators.joins import lookup, lookup_each
+from playmart.operators import baskets, long_baskets
+from playmart.operators.joins import lookup, lookup_each, narrowed_to
 from playmart.operators.numbering import store_with_codes
 
+_PAIR = ("a", "b")
+_TRIPLE = ("a", "b", "c")
 
+
+@scratch.tidy
 def frequent_pairs_and_triples(
     contents: DataFrame,
     basket: Sequence[str],
@@ -37,24 +41,20 @@ def frequent_pairs_and_triples(
     contents = scratch.materialize(contents)
     sizes = baskets.basket_sizes(contents, basket)
     is_long = f"size > {longest_short}"
-    total, long_baskets = sizes.selectExpr("count(*)", f"count_if({is_long})").first()
+    total, any_long = sizes.selectExpr("count(*)", f"count_if({is_long})").first()
     needed = max(min_baskets, math.ceil(total / one_in))
 
     items = store_with_codes(_at_least(contents, ["item"], needed).orderBy("baskets", "item"), "code")
     coded = baskets.encode_items(contents, basket, items)
-    if long_baskets:
-        in_short, in_long = baskets.split_baskets(coded, basket, sizes.where(is_long))
-        held = baskets.ascending_pairs(in_short, basket, "item", ("a", "b"))
-        held = held.unionByName(_held_by_long_baskets(held, in_long, needed), allowMissingColumns=True)
-        basket = [*basket, "long_basket"]
+    in_short, in_long = baskets.split_baskets(coded, basket, sizes.where(is_long)) if any_long else (coded, None)
+    held = baskets.ascending_pairs(scratch.materialize(in_short), basket, "item", _PAIR)
+    if any_long:
+        masks = long_baskets.masks_of(in_long)
+        pairs = scratch.materialize(_pairs_with_long(scratch.materialize(_at_least(held, _PAIR, 1)), masks, needed))
+        triples = _triples_with_long(_at_least(_short_triples(held, pairs, basket), _TRIPLE, 1), pairs, masks, needed)
     else:
-        held = baskets.ascending_pairs(coded, basket, "item", ("a", "b"))
-    pairs = scratch.materialize(_at_least(held, ["a", "b"], needed))
-
-    # Each pair of a frequent triple is frequent, so only frequent partners of `a` are combined.
-    partners = lookup(held, pairs, ["a", "b"], "left_semi", spread_by=basket).withColumnRenamed("b", "with_a")
-    proposed = baskets.ascending_pairs(partners, [*basket, "a"], "with_a", ("b", "c"))
-    triples = _at_least(proposed, ["a", "b", "c"], needed)
+        pairs = scratch.materialize(_at_least(held, _PAIR, needed))
+        triples = _at_least(_short_triples(held, pairs, basket), _TRIPLE, needed)
 
     sets = scratch.materialize(pairs.unionByName(triples, allowMissingColumns=True))
     named = items.selectExpr("code", "item", "double(baskets) AS baskets")
@@ -70,17 +70,34 @@ def _at_least(held: DataFrame, items: Sequence[str], needed: int) -> DataFrame:
     return held.groupBy(*items).agg(F.count("*").alias("baskets")).where(f"baskets >= {needed}")
 
 
-def _held_by_long_baskets(held_by_short: DataFrame, in_long: DataFrame, needed: int) -> DataFrame:
-    """The (long_basket, a, b) of every pair that can still reach `needed` baskets."""
-    reach = in_long.groupBy("item").agg(F.count("*").alias("long"))
-    seen = lookup_each(scratch.materialize(_at_least(held_by_short, ["a", "b"], 1)), reach, ["a", "b"])
-    hopeful = seen.where(f"least(a_long, b_long) BETWEEN {needed} - baskets AND {needed} - 1")
-    hopeful = scratch.materialize(hopeful.select("a", "b"))
-    with_a = lookup(in_long.withColumnRenamed("item", "a"), hopeful, ["a"], spread_by=["long_basket"])
-    confirmed = with_a.join(in_long.withColumnRenamed("item", "b"), ["long_basket", "b"], "left_semi")
+def _short_triples(held: DataFrame, pairs: DataFrame, basket: Sequence[str]) -> DataFrame:
+    """The (a, b, c) of short baskets. Each pair of a frequent triple is frequent, so others are spared."""
+    partners = lookup(held, pairs, ["a", "b"], "left_semi", spread_by=basket).withColumnRenamed("b", "with_a")
+    proposed = baskets.ascending_pairs(partners, [*basket, "a"], "with_a", ("b", "c"))
+    return narrowed_to(proposed, pairs.selectExpr("a AS b", "b AS c"), ["b", "c"])
+
 
+def _pairs_with_long(in_short: DataFrame, masks: DataFrame, needed: int) -> DataFrame:
+    """The frequent pairs, given their counts in short baskets, with their `long` baskets among `baskets`."""
+    reach = masks.selectExpr("item", "bit_count(mask) + elsewhere AS reach").distinct()
+    hopeful = lookup_each(in_short, scratch.materialize(reach), ["a", "b"], "left").where(
+        f"baskets + least(ifnull(a_reach, 0), ifnull(b_reach, 0)) >= {needed}"
+    )
     # Only items that long baskets alone make frequent can pair up without any short basket.
-    frequent = reach.where(f"long >= {needed}")
-    staples = lookup(in_long, frequent, ["item"], "left_semi", spread_by=["long_basket"])
-    first, second = (staples.withColumnRenamed("item", name) for name in "ab")
-    return confirmed.unionByName(lookup(first, second, ["long_basket"], spread_by=["a"]).where("a < b"))
+    staples = scratch.materialize(long_baskets.per_basket(masks.where(f"bit_count(mask) + elsewhere >= {needed}")))
+    alone = long_baskets.meetings(staples).where(f"at_most >= {needed}").selectExpr("item", "partner_item", "0L")
+    return _completed(hopeful.select("a", "b", "baskets").union(alone), _PAIR, masks, needed)
+
+
+def _triples_with_long(in_short: DataFrame, pairs: DataFrame, masks: DataFrame, needed: int) -> DataFrame:
+    """The frequent triples. One that no short basket holds has three pairs that long ones make frequent."""
+    strong = pairs.where(f"long >= {needed}").select("a", "b")
+    forks = lookup(strong, strong.toDF("a", "c"), ["a"], spread_by=["b"]).where("b < c")
+    alone = forks.join(strong.toDF("b", "c"), ["b", "c"], "left_semi").selectExpr("a", "b", "c", "0L")
+    return _completed(in_short.union(alone), _TRIPLE, masks, needed)
+
+
+def _completed(candidates: DataFrame, items: Sequence[str], masks: DataFrame, needed: int) -> DataFrame:
+    counted = scratch.materialize(candidates.groupBy(*items).agg(F.max("baskets").alias("baskets")))
+    shared = long_baskets.with_shared_baskets(counted, items, masks)
+    return shared.withColumn("baskets", F.expr("baskets + long")).where(f"baskets >= {needed}")

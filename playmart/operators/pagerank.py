@@ -18,6 +18,7 @@ _POOL = "-1L"
 _ITERATIONS_PER_WRITE = 5
 
 
+@scratch.tidy
 def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Each `node`'s `score`, from an even start, for `edges` of `source`, `target` and `weight`.
 

@@ -1,10 +1,11 @@
-"""An exact join of sets by Jaccard similarity, in which popular items bring no sets together.
+"""An exact join of sets by Jaccard similarity, in which only shared rare triples bring sets together.
 
 With items ordered rarest first, two similar sets share several items early in both, within their
-prefixes (Bayardo et al., 2007). Hash the items into `m` classes: among `m + e` shared items, at
-least `e` pairs fall into one class. So the sets meet on such pairs of rare items (Wang et al.,
-2016). A set has a few pairs per item, hardly any of them common, and only sets that meet `e` times
-are compared in full. Identical sets are matched once, through one representative.
+prefixes (Bayardo et al., 2007). Hash the items into `m` classes: among `2m + e` shared items, at
+least `e` triples fall into one class. So the sets meet on such triples (Wang et al., 2016), or on
+pairs if they are too small to be sure of three shared items. Even sets drawn from one short chart
+rarely share a triple, and only sets that meet `e` times are compared in full. Identical sets are
+matched once, through one representative.
 """
 
 from __future__ import annotations
@@ -13,13 +14,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart import scratch
-from playmart.operators.baskets import ascending_pairs
 from playmart.operators.joins import lookup
 from playmart.operators.repeats import set_fingerprint
 
 _RARITY_LEVELS_PER_DOUBLING = 4
+# Items of about equal frequency are ordered by a hash, so that prefixes are short even among those.
+_TIE_BREAKS = 32
 
 
+@scratch.tidy
 def similar_sets(contents: DataFrame, threshold: float, min_size: int) -> DataFrame:
     """All pairs of owners with `min_size` items or more whose similarity reaches `threshold`.
 
@@ -39,7 +42,7 @@ def similar_sets(contents: DataFrame, threshold: float, min_size: int) -> DataFr
     contents = contents.withColumnRenamed("owner", "set_id")
     members = scratch.materialize(lookup(contents, sets, ["set_id"], "left_semi", spread_by=["item"]))
 
-    compared = _compared(members, scratch.materialize(_candidates(members, threshold)))
+    compared = _compared(members, scratch.materialize(candidate_pairs(members, threshold)))
     identical = sets.where("copies > 1").selectExpr("set_id", "set_id", "size", "1D")
     matches = scratch.materialize(compared.where(F.col("similarity") >= threshold).union(identical))
 
@@ -69,13 +72,13 @@ def _compared(members: DataFrame, candidates: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(members: DataFrame, threshold: float) -> DataFrame:
-    """The (set_id, other_id, both_sizes) that meet often enough to be similar."""
+def candidate_pairs(members: DataFrame, threshold: float) -> DataFrame:
+    """From (set_id, item), the (set_id, other_id, both_sizes) that meet often enough to be similar."""
 
     def in_prefix(rarer: str, partner_size: str) -> str:
         """Whether an item is early enough, given the size of the smallest possible partner."""
         overlap = f"ceil({threshold / (1 + threshold)}D * (size + {partner_size}) - 1e-6)"
-        return f"{rarer} < size - {overlap} + classes + meetings"
+        return f"{rarer} < size - {overlap} + (width - 1) * classes + meetings"
 
     # Two sets meet in the band of the smaller one. Sizes differ by a factor of two at most, so a set
     # looks for smaller partners in its own band and the one below.
@@ -84,22 +87,29 @@ def _candidates(members: DataFrame, threshold: float) -> DataFrame:
         .selectExpr("*", "shiftleft(1L, length(bin(size)) - 1) AS own_band")
         .selectExpr("*", "explode(array(own_band, own_band DIV 2)) AS band")
         .selectExpr("*", "greatest(band DIV 4, 1) AS classes", "greatest(band DIV 8, 1) AS meetings")
+        .selectExpr("*", "IF(band < 4, 2, 3) AS width")
         .where(in_prefix("rarer", f"greatest(band, {threshold}D * size)"))
         .selectExpr("*", "pmod(hash(item), classes) AS class")
         .selectExpr("*", "struct(rarer, xxhash64(item) AS item) AS token")
     )
-    group = ["set_id", "size", "band", "classes", "meetings", "class"]
-    signatures = ascending_pairs(prefixes, group, "token", ("early", "late")).selectExpr(
-        "set_id",
-        "size",
-        "meetings",
-        "xxhash64(band, early.item, late.item) AS signature",
-        f"size < 2 * band AND {in_prefix('late.rarer', 'size')} AS as_smaller",
+    signatures = (
+        prefixes.groupBy("set_id", "size", "band", "classes", "meetings", "width", "class")
+        .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+        .selectExpr("*", "posexplode(tokens) AS (late_no, late)")
+        .selectExpr("*", "posexplode(slice(tokens, 1, late_no)) AS (middle_no, middle)")
+        .selectExpr("*", "explode(IF(width = 2, array(middle), slice(tokens, 1, middle_no))) AS early")
+        .selectExpr(
+            "set_id",
+            "size",
+            "meetings",
+            "xxhash64(band, early.item, middle.item, late.item) AS signature",
+            f"size < 2 * band AND {in_prefix('late.rarer', 'size')} AS as_smaller",
+        )
     )
+    signatures = scratch.materialize(signatures)
     larger = signatures.selectExpr("signature", "set_id AS other_id", "size AS other_size")
     return (
-        signatures.where("as_smaller")
-        .join(larger, "signature")
+        lookup(larger, signatures.where("as_smaller"), ["signature"], spread_by=["other_id"])
         .where("size < other_size OR size = other_size AND set_id < other_id")
         .where("other_size <= 2 * size")
         .groupBy("set_id", "other_id", "meetings", F.expr("size + other_size AS both_sizes"))
@@ -111,8 +121,8 @@ def _candidates(members: DataFrame, threshold: float) -> DataFrame:
 
 def _with_rarer_items(members: DataFrame) -> DataFrame:
     """Add `rarer`, a lower bound of each item's position in its set, without sorting any set."""
-    level = F.expr(f"int({_RARITY_LEVELS_PER_DOUBLING} * log2(count(*))) AS level")
-    rarity = members.groupBy("item").agg(level)
+    level = F.floor(_RARITY_LEVELS_PER_DOUBLING * F.log2(F.count("*"))) * _TIE_BREAKS
+    rarity = members.groupBy("item").agg((level + F.pmod(F.xxhash64("item"), _TIE_BREAKS)).alias("level"))
     levelled = scratch.materialize(lookup(members, rarity, ["item"], spread_by=["set_id"]))
     levels = Window.partitionBy("set_id")
     positions = (

@@ -5,12 +5,14 @@ from collections import Counter, defaultdict
 from itertools import combinations
 from math import prod
 
+import numpy as np
 import pytest
 
+from playmart.operators import cooccurrence
 from playmart.operators.cooccurrence import closest_partners
 from playmart.operators.edit_distance import near_matches
 from playmart.operators.itemsets import frequent_pairs_and_triples
-from playmart.operators.set_similarity import similar_sets
+from playmart.operators.set_similarity import candidate_pairs, similar_sets
 from tests.support import bag, edit_distance
 
 
@@ -51,6 +53,24 @@ def test_two_baskets_that_hold_everything_are_not_paired_up(spark):
     assert bag(found, "partner") == Counter({(0,): 49_999, (1,): 49_999, (2,): 2})
 
 
+def test_overlapping_long_baskets_give_exact_partners_from_few_pairs(spark, monkeypatch):
+    rng, rarest_partners, kept = random.Random(7), cooccurrence._rarest_partners, []
+    baskets = [rng.sample(range(2000), 1000) for _ in range(30)]
+
+    def counting(overlaps, *others):
+        kept.append(overlaps.count())
+        return rarest_partners(overlaps, *others)
+
+    monkeypatch.setattr(cooccurrence, "_rarest_partners", counting)
+    found = closest_partners(contents_of(spark, baskets), ["owner"], 10, 2)
+    holds = np.array([np.bincount(basket, minlength=2000) for basket in baskets], float)
+    shared, sizes = holds.T @ holds, holds.sum(axis=0)
+    similarity = shared / (sizes[:, None] + sizes - shared) * (1 - np.eye(2000))
+    best = np.argsort(-similarity, axis=1, kind="stable")[:, :10]
+    assert bag(found, "item", "partner") == Counter((item, other) for item in range(2000) for other in best[item])
+    assert kept[0] < sum(len(basket) ** 2 for basket in baskets) / 100
+
+
 @pytest.mark.parametrize("longest_short", [0, 4, 10, 50, 100])
 def test_frequent_sets_are_exact_wherever_long_begins(spark, baskets, longest_short):
     counts = Counter(
@@ -82,6 +102,12 @@ def test_similar_sets_miss_no_pair(spark, threshold, min_size):
     assert bag(similar_sets(contents_of(spark, sets), threshold, min_size)) == Counter(expected)
 
 
+def test_sets_drawn_from_one_short_chart_rarely_meet(spark):
+    rng = random.Random(9)
+    members = contents_of(spark, [rng.sample(range(200), 12) for _ in range(4000)]).toDF("set_id", "item")
+    assert candidate_pairs(members, 0.5).count() < 25_000
+
+
 @pytest.mark.parametrize("crowded_block", [0, 3, 1000])
 def test_near_matches_are_exact_wherever_crowding_begins(spark, crowded_block):
     rng = random.Random(11)
