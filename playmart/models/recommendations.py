@@ -1,35 +1,34 @@
 """Song recommendations from a low-rank model of who played what (Cremonesi et al., 2010).
 
-The model has two stages, so its cost grows with listeners plus songs, not with their product.
-Listeners are clustered by taste, and each one's own taste then ranks the favourites of their cluster.
-No list comes out short: whoever has heard nearly all of those is also offered the most popular songs
-overall, as far down that list as it takes.
+Every list is the model's exact top, yet few songs are scored. A score is at most the length of the
+listener's taste times that of the song's vector, and most songs have short vectors (Teflioudi et al.,
+2015). So songs are put in tiers by length. The first tiers give each listener a score to beat, and
+then exactly the tiers that could beat it are scored.
 """
 
 from __future__ import annotations
 
-import math
+from itertools import accumulate
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Normalizer
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart import scratch
 from playmart.functions.clock import DAY_MS, epoch_millis
 from playmart.operators.factorization import column_basis, dot, multiply
 from playmart.operators.joins import lookup
-from playmart.operators.numbering import number_stored_rows
 from playmart.operators.ranking import top_per_key
+from playmart.operators.sizing import on_all_cores
 
 TASTE_DIMENSIONS = 16
-FAVOURITES_PER_CLUSTER = 100
 
 _LISTENER_SONG = ["user_id", "song_id"]
 _PASSES = 2
-_MAX_CLUSTERS = 256
-_PLACES_PER_ROW = 4096
+_TIERS_PER_HALVING = 8
+_LAST_TIER = 255
+# More unheard songs in the first look give a higher score to beat. This changes no list.
+_FIRST_LOOK = 50
+_ROUNDING = 1 - 1e-9
 
 
 def backtest(facts: DataFrame, limit: int = 10, holdout_days: int = 14) -> DataFrame:
@@ -42,35 +41,20 @@ def backtest(facts: DataFrame, limit: int = 10, holdout_days: int = 14) -> DataF
     return lists.join(later, _LISTENER_SONG, "left").selectExpr(*lists.columns, "hit IS NOT NULL AS hit")
 
 
+@scratch.tidy
 def recommend(plays: DataFrame, limit: int = 10) -> DataFrame:
     """For each listener, `limit` songs that others played and they did not, or all if fewer exist."""
     heard = plays.groupBy(*_LISTENER_SONG).agg(F.log1p(F.count("*")).alias("weight"))
     heard = scratch.materialize(heard.where("user_id IS NOT NULL"))
     if heard.isEmpty():
         return heard.selectExpr("user_id", "1 AS rank", "song_id", "weight AS score")
-    volumes = heard.groupBy("user_id").agg(F.count("*").alias("songs"))
-    tastes, vectors = _factorized(heard, volumes)
+    return best_unheard(*learn_tastes(heard), heard, limit)
 
-    def scored_if_unheard(offers: DataFrame) -> DataFrame:
-        score = dot(F.col("taste"), F.col("vector"), TASTE_DIMENSIONS).alias("score")
-        return offers.select(*_LISTENER_SONG, score).join(heard, _LISTENER_SONG, "left_anti")
 
-    def best(scored: DataFrame) -> DataFrame:
-        return top_per_key(scored, ["user_id"], [F.desc("score"), "song_id"], limit)
-
-    lists = scratch.materialize(best(scored_if_unheard(_cluster_favourites(tastes, vectors, heard))))
-    wanting = volumes.join(lists.where(f"rank = {limit}"), "user_id", "left_anti")
-    wanting = scratch.materialize(wanting.join(tastes, "user_id"))
-    if not wanting.isEmpty():
-        more = scored_if_unheard(_most_popular(wanting, vectors, heard, limit))
-        lists = best(lists.drop("rank").unionByName(more).dropDuplicates(_LISTENER_SONG))
-    return lists.select("user_id", "rank", "song_id", "score")
-
-
-def _factorized(heard: DataFrame, volumes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def learn_tastes(heard: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each listener's `taste` and each song's `vector`, whose inner product is the preference."""
     # Heavy accounts are damped, so that a venue that plays everything does not define taste.
-    entries = lookup(heard, volumes, ["user_id"], spread_by=["song_id"]).selectExpr(
+    entries = lookup(heard, _volumes(heard), ["user_id"], spread_by=["song_id"]).selectExpr(
         "user_id AS row", "song_id AS column", "weight / sqrt(songs) AS weight"
     )
     entries = scratch.materialize(entries)
@@ -79,35 +63,44 @@ def _factorized(heard: DataFrame, volumes: DataFrame) -> tuple[DataFrame, DataFr
     return tastes.toDF("user_id", "taste"), basis.toDF("song_id", "vector")
 
 
-def _with_cluster(tastes: DataFrame) -> DataFrame:
-    """Add each listener's `cluster`, by the direction of their taste."""
-    clusters = min(max(math.isqrt(tastes.count()) // 2, 2), _MAX_CLUSTERS)
-    normalizer = Normalizer(inputCol="raw", outputCol="features")
-    features = normalizer.transform(tastes.withColumn("raw", array_to_vector(F.col("taste"))))
-    model = KMeans(k=clusters, initMode="random", maxIter=8, seed=0, predictionCol="cluster").fit(features)
-    return scratch.materialize(model.transform(features).drop("raw", "features"))
-
-
-def _cluster_favourites(tastes: DataFrame, vectors: DataFrame, heard: DataFrame) -> DataFrame:
-    """Each listener beside the songs with most listeners in their taste cluster."""
-    members = _with_cluster(tastes)
-    clustered = lookup(heard, members.drop("taste"), ["user_id"], spread_by=["song_id"])
-    audiences = clustered.groupBy("cluster", "song_id").count()
-    favourites = top_per_key(audiences, ["cluster"], [F.desc("count"), "song_id"], FAVOURITES_PER_CLUSTER)
-    # At most _MAX_CLUSTERS times FAVOURITES_PER_CLUSTER rows.
-    return members.join(F.broadcast(favourites.join(vectors, "song_id")), "cluster")
-
-
-def _most_popular(wanting: DataFrame, vectors: DataFrame, heard: DataFrame, limit: int) -> DataFrame:
-    """Each listener beside the top songs: `limit` more than they have heard, so enough are new."""
-    popularity = heard.groupBy("song_id").count().join(vectors, "song_id")
-    in_order = scratch.materialize(popularity.orderBy(F.desc("count"), "song_id"))
-    chart = scratch.materialize(number_stored_rows(in_order, "place"))
-    # A listener who has heard millions of songs has their places listed by many tasks.
-    places = (
-        wanting.selectExpr("user_id", "taste", f"songs + {limit - 1} AS last")
-        .selectExpr("*", f"explode(sequence(0L, last, {_PLACES_PER_ROW})) AS first")
-        .repartition("user_id", "first")
-        .selectExpr("*", f"explode(sequence(first, least(first + {_PLACES_PER_ROW - 1}, last))) AS place")
-    )
-    return lookup(places, chart, ["place"], spread_by=["user_id"])
+def best_unheard(tastes: DataFrame, vectors: DataFrame, heard: DataFrame, limit: int) -> DataFrame:
+    """Each listener's `limit` unheard songs of highest `score`, by `rank`. Ties go to the smaller id.
+
+    A listener whose taste is zero likes all songs equally, and gets some of the first tiers.
+    """
+    songs = scratch.materialize(vectors.withColumn("tier", _tier(_length("vector"))))
+    sizes = dict(songs.groupBy("tier").count().collect())
+    songs_up_to = F.lit(list(accumulate(sizes.get(tier, 0) for tier in range(_LAST_TIER))))
+    enough = F.size(F.filter(songs_up_to, lambda count: count < F.col("songs") + max(limit, _FIRST_LOOK)))
+    listeners = scratch.materialize(tastes.join(_volumes(heard), "user_id").withColumn("looked_at", enough))
+
+    def offers(listeners: DataFrame, first_tier: Column, last_tier: Column, worth: Column) -> DataFrame:
+        tiers = F.explode(F.filter(F.lit(sorted(sizes)), lambda tier: tier.between(first_tier, last_tier)))
+        wanted = on_all_cores(listeners, "user_id").withColumn("tier", tiers)
+        score = dot(F.col("taste"), F.col("vector"), TASTE_DIMENSIONS)
+        scored = lookup(wanted, songs, ["tier"], spread_by=["user_id"]).withColumn("score", score)
+        return scored.where(worth).select(*_LISTENER_SONG, "score").join(heard, _LISTENER_SONG, "left_anti")
+
+    def best(scored: DataFrame) -> DataFrame:
+        return top_per_key(scored, ["user_id"], [F.desc("score"), "song_id"], limit)
+
+    first = scratch.materialize(best(offers(listeners, F.lit(0), F.col("looked_at"), F.lit(True))))
+    bars = first.where(f"rank = {limit}").selectExpr("user_id", "score AS bar")
+    barred = scratch.materialize(listeners.where(_length("taste") > 0).join(bars, "user_id"))
+    shortest_useful = _ROUNDING * F.try_divide("bar", _length("taste"))
+    more = offers(barred, F.col("looked_at") + 1, _tier(shortest_useful), F.expr("score >= bar"))
+    return best(first.drop("rank").unionByName(more)).select("user_id", "rank", "song_id", "score")
+
+
+def _volumes(heard: DataFrame) -> DataFrame:
+    return heard.groupBy("user_id").agg(F.count("*").alias("songs"))
+
+
+def _length(vector: str) -> Column:
+    return F.sqrt(dot(F.col(vector), F.col(vector), TASTE_DIMENSIONS))
+
+
+def _tier(length: Column) -> Column:
+    """0 for a length of 1 or more, rising as it shrinks. All that is tiny or not positive is in the last."""
+    tier = F.least(F.floor(-_TIERS_PER_HALVING * F.log2(length)), F.lit(_LAST_TIER))
+    return F.greatest(tier, F.lit(0)).cast("int")

@@ -96,7 +96,7 @@ PEAK_CONCURRENT_PLAYS_SQL = """
 WITH plays AS (
     SELECT begins, least(begins + seconds, lead(begins) OVER session) AS ends
     FROM (SELECT user_id, session_id, ts // 1000 AS begins,
-                 ceil(least(max(length), 86400))::BIGINT AS seconds
+                 ceil(least(max(length), 1e12))::BIGINT AS seconds
           FROM staging_events
           WHERE page = 'NextSong' AND session_id IS NOT NULL AND ts IS NOT NULL AND length > 0
           GROUP BY ALL)

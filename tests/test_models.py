@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from playmart.functions.clock import DAY_MS, HOUR_MS
-from playmart.models import listeners, queries, songs, sql
+from playmart.models import listeners, queries, recommendations, songs, sql
 from playmart.plans.sql import BUILD_SONGPLAYS_SQL
 from playmart.plans.star import Star
 from tests.support import arrow_bag, bag, catalog_of, events_of, play, run_sql, song, write_dataset
@@ -84,6 +84,22 @@ def test_recommendations_clearly_beat_popularity(spark, sample_dir):
     assert hits > 1.5 * popularity_hits
 
 
+def test_recommendations_beat_popularity_among_thousands_of_listeners(spark, data_root):
+    hits, popularity_hits = check_lists(spark, str(data_root / "sf0.1"))
+    assert hits > 1.5 * popularity_hits
+
+
+def test_the_lists_are_those_of_scoring_every_song(spark, data_root):
+    facts = Star.of(spark, str(data_root / "sf0.1")).matches().where("user_id IS NOT NULL")
+    heard = facts.selectExpr("user_id", "song_id", "1D AS weight").distinct().cache()
+    tastes, vectors = recommendations.learn_tastes(heard)
+    found = recommendations.best_unheard(tastes, vectors, heard, 10).orderBy("user_id", "rank").toPandas()
+    users, songs, played = (rows.orderBy(rows.columns[0]).toPandas() for rows in (tastes, vectors, heard))
+    scores = np.stack(users.taste) @ np.stack(songs.vector).T
+    scores[users.user_id.searchsorted(played.user_id), songs.song_id.searchsorted(played.song_id)] = -np.inf
+    assert np.allclose(found.score.values.reshape(-1, 10), -np.sort(-scores)[:, :10], rtol=1e-9, atol=1e-15)
+
+
 def test_listeners_who_heard_nearly_everything_get_all_that_is_left(spark, tmp_path):
     volumes = {1: 300, 2: 297, 3: 280, 4: 1}
     events = [

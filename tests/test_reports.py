@@ -36,6 +36,50 @@ def test_a_play_runs_until_its_end_or_the_next_one(spark, tmp_path):
     assert bag(reports.peak_concurrent_plays(spark, write_dataset(tmp_path, events))) == Counter(expected)
 
 
+def test_a_play_longer_than_a_day_counts_in_full(spark, tmp_path):
+    events = [play(ts=0, length=100_000.0), play(user_id=2, ts=0, length=1e300)]
+    events.append(play(user_id=3, ts=25 * HOUR_MS, length=1.0))
+    expected = [(datetime(1970, 1, 1, 0), 2, 2), (datetime(1970, 1, 2, 1), 1, 3)]
+    assert bag(reports.peak_concurrent_plays(spark, write_dataset(tmp_path, events))) == Counter(expected)
+
+
+def test_a_funnel_step_counts_only_strictly_after_the_one_before(spark, tmp_path):
+    steps = [{}, {"page": "Upgrade"}, {"page": "Submit Upgrade"}, {"level": "paid"}]
+    times = {1: [0, 1000, 4000, 4500], 2: [0, 3000, 3000, 9000], 3: [5000, 1000], 4: [0]}
+    events = [play(user_id=user, ts=ts, **step) for user, own in times.items() for ts, step in zip(own, steps)]
+    expected = [(1, 4, None, None), (2, 2, 0.5, 2.0), (3, 1, 0.5, 3.0), (4, 1, 1.0, 0.5)]
+    assert bag(reports.upgrade_funnel(spark, write_dataset(tmp_path, events)).drop("step")) == Counter(expected)
+
+
+def test_a_chart_looks_back_exactly_one_week_also_across_new_year(spark, tmp_path):
+    plays = [("2020-12-28", "A"), ("2021-01-03", "B"), ("2021-01-04", "B"), ("2021-01-18", "A"), ("2021-01-19", "A")]
+    events = [play(ts=millis(day), song=title) for day, title in plays]
+    chart = reports.weekly_song_chart(spark, write_dataset(tmp_path, events, [song(title=x, song_id=x) for x in "AB"]))
+    expected = [(date(2020, 12, 28), 1, "A", 1, None, 1), (date(2020, 12, 28), 2, "B", 1, None, 1)]
+    expected += [(date(2021, 1, 4), 1, "B", 1, 2, 2), (date(2021, 1, 18), 1, "A", 2, None, 2)]
+    assert bag(chart) == Counter(expected)
+
+
+def test_a_cube_tells_an_unknown_value_from_a_total(spark, tmp_path):
+    events = [play(gender="F"), play(gender="F", level="paid"), play(user_id=None)]
+    cube = bag(reports.audience_cube(spark, write_dataset(tmp_path, events, [song(year=1999), song(year=0)])))
+    by_gender = [(5, None, "F", None, 2, 1), (5, None, None, None, 1, 0)]
+    assert Counter([*by_gender, (6, None, None, 1990, 3, 1), (7, None, None, None, 3, 1)]) < cube
+    assert cube.total() == 2 * (3 + 2 + 2 + 1)
+
+
+def test_a_listener_who_skips_a_week_is_retained_in_the_next(spark, tmp_path):
+    days = [(1, "2020-12-21"), (1, "2021-01-04"), (1, "2021-01-10"), (2, "2020-12-27"), (3, "2020-12-28")]
+    events = [play(user_id=user, ts=millis(day)) for user, day in days]
+    expected = [(date(2020, 12, 21), 0, 2, 2, 1), (date(2020, 12, 21), 2, 2, 1, 0.5), (date(2020, 12, 28), 0, 1, 1, 1)]
+    assert bag(reports.retention_cohorts(spark, write_dataset(tmp_path, events))) == Counter(expected)
+
+
+def test_a_skip_is_under_half_the_track_and_needs_a_follower(spark, tmp_path):
+    events = [play(ts=ts, length=10.0) for ts in (0, 0, 4999, 9999)] + [play(ts=10_000, session_id=2)]
+    assert bag(reports.song_skip_rates(spark, write_dataset(tmp_path, events))) == Counter([("Ann", "Tune", 2, 1, 0.5)])
+
+
 def test_devices_are_read_from_the_first_brackets_without_versions(spark, tmp_path):
     # These user agents are made up for the test.
     agents = ['"App/5 (Phone; Some OS 7_5) Kit (a; b)"', "App (Phone;Some OS 8; x)", "App (TV)", "App", None]
