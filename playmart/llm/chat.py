@@ -19,6 +19,11 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart import scratch
+from playmart.operators.joins import lookup
+
+PART_TURNS = 1000
+
 START, END, NEWLINE = "<|im_start|>", "<|im_end|>\n", "<|newline|>"
 
 _CONTROL_TAIL = r"\|\w++\|>"
@@ -30,7 +35,7 @@ _TURN = (
 _ESCAPED_AT_STEP = {1: rf"<(?={_CONTROL_TAIL})", 2: rf"<(?=\\*+{_CONTROL_TAIL})"}
 
 
-def format_conversations(turns: DataFrame, loss_role: str = "assistant", part_turns: int | None = None) -> DataFrame:
+def format_conversations(turns: DataFrame, loss_role: str = "assistant", part_turns: int = PART_TURNS) -> DataFrame:
     """Render rows of (`conv_id`, `turn`, `role`, `text`) as one `text` per `conv_id` and `part`.
 
     `loss_spans` locates what `loss_role` says, without the markers: `start` and `end` in code points,
@@ -38,15 +43,14 @@ def format_conversations(turns: DataFrame, loss_role: str = "assistant", part_tu
     escaped. The whole text is parsed once more, and the job fails rather than return a wrong one.
 
     Rows go by turn, null last, then by role and text. Null roles and texts are empty, repeated rows are
-    repeated turns, and the rows without a `conv_id` are one conversation. A conversation is part 0
-    whatever its length, unless `part_turns` cuts it after every so many turn numbers: set that where
-    one may be too long for a single row. Its parts are then rendered by different tasks.
+    repeated turns, and the rows without a `conv_id` are one conversation. A conversation is `whole`, as
+    part 0, unless it has more than `part_turns` rows. Then its range of turn numbers is cut evenly into
+    parts of about that many, which different tasks render and whose texts add up to the whole.
     """
-    part = F.lit(0).cast("bigint") if part_turns is None else F.floor(F.col("turn") / part_turns)
     source = F.struct(*[F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")])
-    rows = turns.select("conv_id", part.alias("part"), "turn", source.alias("source"))
+    rows = _in_parts(turns.select("conv_id", "turn", source.alias("source")), part_turns)
     rows = _with_spans(_escaped(rows.repartition("conv_id", "part")), loss_role)
-    gathered = rows.groupBy("conv_id", "part").agg(
+    gathered = rows.groupBy("conv_id", "part", "whole").agg(
         F.sort_array(F.collect_list(F.struct("place", "rendered", "source"))).alias("turns"),
         F.sort_array(F.collect_list("loss_span")).alias("loss_spans"),
         F.count_if(F.col("safe") != F.col("source")).alias("escaped_turns"),
@@ -54,7 +58,7 @@ def format_conversations(turns: DataFrame, loss_role: str = "assistant", part_tu
     text = F.array_join("turns.rendered", "")
     failure = F.raise_error(F.format_string("conversation %s does not parse back", "conv_id"))
     proved = F.when(parse_turns(text) == F.col("turns.source"), text).otherwise(failure)
-    return gathered.select("conv_id", "part", proved.alias("text"), "loss_spans", "escaped_turns")
+    return gathered.select("conv_id", "part", "whole", proved.alias("text"), "loss_spans", "escaped_turns")
 
 
 def parse_turns(text: Column) -> Column:
@@ -78,6 +82,18 @@ def masked_texts(text: Column, loss_spans: Column) -> Column:
     return cuts[0]
 
 
+def _in_parts(rows: DataFrame, part_turns: int) -> DataFrame:
+    keyed = rows.withColumn("key", F.struct("conv_id"))
+    extents = keyed.groupBy("key").agg(
+        F.ceil(F.count("*") / part_turns).alias("parts"),
+        F.expr("double(min(turn)) AS first"),
+        F.expr("double(max(turn)) - min(turn) + 1 AS width"),
+    )
+    cut = lookup(keyed, scratch.materialize(extents.where("parts > 1")), ["key"], "left", spread_by=["turn"])
+    part = "coalesce(floor((turn - first) / width * parts), parts, 0) AS part"
+    return cut.selectExpr(*rows.columns, part, "parts IS NULL AS whole")
+
+
 def _turn(role: Column, text: Column) -> Column:
     return F.struct(role.alias("role"), text.alias("text"))
 

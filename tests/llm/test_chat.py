@@ -59,6 +59,6 @@ def test_nulls_ties_repeats_and_a_long_text(spark):
 
 def test_a_long_conversation_is_cut_into_parts_that_lose_nothing(spark):
     turns = turns_of(spark, [(1, no, "assistant", f"reply {no}") for no in range(1000)])
-    [whole], parts = (read_back(chat.format_conversations(turns, part_turns=size)) for size in (None, 300))
-    assert [len(part.turns) for part in parts] == [300, 300, 300, 100]
+    [whole], parts = (read_back(chat.format_conversations(turns, part_turns=size)) for size in (1000, 300))
+    assert [len(part.turns) for part in parts] == [250] * 4 and whole.whole and not parts[0].whole
     assert "".join(part.text for part in parts) == whole.text
