@@ -38,9 +38,16 @@ def surrogate_texts(docs: DataFrame, key: str) -> DataFrame:
     return _rewritten(docs.select("doc_id", "text"), key).select("doc.*", "replacements")
 
 
-def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
-    """Every row with all its columns, and its text as `surrogate_texts` gives it."""
-    return _rewritten(docs, key).select("doc.*")
+def replace_personal_data(docs: DataFrame, key: str, length_column: str = "n_chars") -> DataFrame:
+    """Every row with all its columns and its text as `surrogate_texts` gives it.
+
+    If there is a `length_column`, it is set to the new length wherever a text changed.
+    """
+    doc = F.col("doc")
+    if length_column in docs.columns:
+        length = F.length("doc.text").cast(docs.schema[length_column].dataType)
+        doc = F.when(F.size("replacements") > 0, doc.withField(length_column, length)).otherwise(doc)
+    return _rewritten(docs, key).select(doc.alias("doc")).select("doc.*")
 
 
 def assign_surrogates(entities: DataFrame, key: str, folder: str) -> DataFrame:

@@ -78,6 +78,12 @@ def test_clean_texts_and_other_columns_are_left_alone(spark):
     assert replace_personal_data(docs_of(spark), "test").isEmpty()
 
 
+def test_a_stored_length_follows_its_text(spark):
+    docs = docs_of(spark, "Christopher Quandle", "clean").selectExpr("doc_id", "text", "-1L AS n_chars")
+    changed, clean = by_id(replace_personal_data(docs, "test"))
+    assert (changed.n_chars, clean.n_chars) == (len(changed.text), -1)
+
+
 def test_the_query_changes_exactly_the_documents_with_personal_data(spark, sample_dir):
     personal = re.compile(r"[\w.]+@[\w.]+\w|\(\d{3}\) \d{3}-\d{4}|\b\d+\.\d+\.\d+\.\d+|\b\d{16}\b")
     docs = by_id(recipe.documents(spark, sample_dir))
