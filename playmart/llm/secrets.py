@@ -13,7 +13,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from playmart.llm.automaton import matcher, start_finder
 from playmart.llm.batches import bounds_of, portions, utf8
@@ -111,4 +110,4 @@ class Scanner:
                     if end - self.contexts[no].longest_match(text, start) >= rule.least_length:
                         found.append((start, no, end))
         code_points = bounds_of(np.frombuffer(text, np.uint8) & 0xC0 != 0x80)
-        return [(self.rules[no].kind, code_points.item(start), code_points.item(end)) for start, no, end in sorted(found)]
+        return [(self.rules[no].kind, *code_points[[start, end]].tolist()) for start, no, end in sorted(found)]
