@@ -1,4 +1,4 @@
-"""Handling Arrow batches of text inside a task, a few megabytes at a time."""
+"""Handling Arrow batches of text inside a task, about a megabyte at a time."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PORTION_BYTES = 4 << 20
+PORTION_BYTES = 1 << 20
 
 
 class Words(NamedTuple):
@@ -30,7 +30,9 @@ def portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[slice]:
     """Cut a batch into runs of whole texts of about `size` bytes, which bounds the working arrays."""
     starts = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
     firsts = np.flatnonzero(np.diff(starts // size, prepend=-1))
-    return (slice(first, end) for first, end in pairwise([*firsts.tolist(), len(texts)]))
+    yield from (slice(first, end) for first, end in pairwise([*firsts.tolist(), len(texts)]))
+    # Workers outlive their tasks, and would otherwise keep their peak memory.
+    pa.default_memory_pool().release_unused()
 
 
 def utf8(texts: pa.Array) -> list[bytes]:

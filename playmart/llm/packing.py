@@ -120,7 +120,8 @@ def assemble(pieces: DataFrame, pad_id: int, limits: Limits = Limits()) -> DataF
     padding = F.when(F.bit_count("length") == 1, 0).otherwise(limits.tokens - F.col("length")).cast("int")
     ids = F.aggregate("parts.token_ids", F.lit(b""), lambda head, tail: F.concat(head, tail))
     padded = F.concat(ids, F.unhex(F.repeat(F.lit(np.array(pad_id, ID_TYPE).tobytes().hex()), padding)))
-    return sequences.select("sequence_id", padded.alias("token_ids"), "length", F.col("parts.segment").alias("segments"))
+    segments = F.col("parts.segment").alias("segments")
+    return sequences.select("sequence_id", padded.alias("token_ids"), "length", segments)
 
 
 def fill_sequences(pieces: list[Piece], limits: Limits, max_gap: int | None = None) -> Iterator[list[Piece]]:
@@ -159,15 +160,15 @@ def _within(example: Piece, limits: Limits) -> Iterator[Piece]:
 
 def _pieces(examples: DataFrame, encoder: Encoder, end_id: int, limits: Limits) -> DataFrame:
     """Encode and cut the examples. `lot` is a hash that also sends the repeats of a row different ways."""
-    # Each Python worker keeps its own copy of a broadcast value from one task to the next.
-    memory = examples.sparkSession.sparkContext.broadcast({})
+    # Each Python worker keeps its copy of a broadcast value, so it loads the vocabulary once for all tasks.
+    kept = examples.sparkSession.sparkContext.broadcast({})
     end = np.array(end_id, ID_TYPE).tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = Counter()
+        loaded, seen = kept.value.setdefault("encoder", encoder), Counter()
         for rows in (batch[portion] for batch in batches for portion in portions(batch["text"])):
             dealt = []
-            encoded = (encoder.encode(rows[name], memory.value) for name in ("prompt", "text"))
+            encoded = (loaded.encode(rows[name]) for name in ("prompt", "text"))
             for doc_id, key, prompt, text in zip(rows["doc_id"].to_pylist(), rows["key"].to_pylist(), *encoded):
                 ids = prompt + text + end
                 length, unscored = len(ids) // ID_TYPE.itemsize, len(prompt) // ID_TYPE.itemsize

@@ -22,6 +22,14 @@ VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
 MAX_GAP = 16
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, hand text to Python 4 MB at a time, not 64: both sides buffer it."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "4MB")
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One Parquet table of a data folder."""
@@ -30,12 +38,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents of a data folder, ready for costly work on each."""
+    use_small_batches(spark)
     return on_all_cores(read_table(spark, folder, "documents"), "doc_id")
 
 
 def held_out() -> Column:
-    """Whether a `doc_id` is in the third whose labels are kept for testing."""
-    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    """Whether a `doc_id` is in the third whose labels are kept for testing; false for null."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
 
 
 def toxicity_lexicon(docs: DataFrame, folder: str) -> Lexicon:

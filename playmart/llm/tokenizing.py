@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import struct
 from collections.abc import Iterator
 from functools import cached_property
 from itertools import pairwise
@@ -16,15 +17,16 @@ from playmart.llm.batches import portions, split_words, strings
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 250_000
+_LONGEST_REMEMBERED = 24
 
 
 class Encoder:
     """Encodes whole texts, adding no special tokens.
 
     The file is read where the job is submitted and travels with the encoder. A vocabulary that marks
-    word ends gives a word the same ids wherever it stands. Then each distinct word is encoded once and
-    remembered, which is many times faster.
+    word ends gives a word the same ids wherever it stands. Then the first words met, which include
+    all frequent ones, are remembered. That is many times faster.
 
     Unless `special_as_text` is off, a text that spells a special token does not get that token's id.
     """
@@ -33,6 +35,7 @@ class Encoder:
         self.definition = Path(path).read_text(encoding="utf-8")
         self.special_as_text = special_as_text
         self.word_by_word = bool(json.loads(self.definition)["model"].get("end_of_word_suffix"))
+        self._known: dict[bytes, bytes] = {}
 
     def __getstate__(self) -> dict:
         return {name: value for name, value in vars(self).items() if name != "_tokenizer"}
@@ -45,25 +48,24 @@ class Encoder:
         tokenizer.encode_special_tokens = self.special_as_text
         return tokenizer
 
-    def encode(self, texts: pa.Array, memory: dict[bytes, bytes]) -> Iterator[bytes]:
-        """Each text's ids, as little-endian unsigned 32-bit numbers. Null has none.
-
-        `memory` holds a bounded number of encoded words; pass the same one from call to call.
-        """
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """Each text's ids, as little-endian unsigned 32-bit numbers. Null has none."""
         if not self.word_by_word:
             yield from map(self._ids, strings(texts))
             return
         for portion in portions(texts):
             words = split_words(texts[portion])
-            _, offsets, ids = self._word_ids(words.distinct, memory).take(words.codes).buffers()
+            _, offsets, ids = self._word_ids(words.distinct).take(words.codes).buffers()
             bounds = np.frombuffer(offsets, np.int64, len(words.codes) + 1)[words.bounds].tolist()
             yield from (ids[start:end].to_pybytes() for start, end in pairwise(bounds))
 
-    def _word_ids(self, words: list[bytes], memory: dict[bytes, bytes]) -> pa.Array:
-        if len(memory) > _REMEMBERED_WORDS:
-            memory.clear()
-        memory |= {word: self._ids(word.decode(errors="replace")) for word in words if word not in memory}
-        return pa.array([memory[word] for word in words], pa.large_binary())
+    def _word_ids(self, words: list[bytes]) -> pa.Array:
+        known = self._known
+        ids = [known.get(word) or self._ids(word.decode(errors="replace")) for word in words]
+        if len(known) < _REMEMBERED_WORDS:
+            known.update((word, own) for word, own in zip(words, ids) if len(word) <= _LONGEST_REMEMBERED)
+        return pa.array(ids, pa.large_binary())
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
+        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)

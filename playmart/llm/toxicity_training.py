@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart import scratch
-from playmart.llm.batches import strings
+from playmart.llm.batches import PORTION_BYTES, portions, strings
 from playmart.llm.toxicity import ENGLISH, LOGIT_PER_LOAD, Folding, Lexicon, Matcher, probability
 from playmart.operators.sizing import on_all_cores
 
@@ -69,7 +69,7 @@ def _word_counts(examples: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folding = Folding()
-        for batch in batches:
+        for batch in (whole[portion] for whole in batches for portion in portions(whole["text"], 4 * PORTION_BYTES)):
             holders = {True: Counter(), False: Counter()}
             for text, label in zip(strings(batch["text"]), batch["toxic"].to_pylist()):
                 holders[label].update(set(folding.words(text)))

@@ -49,7 +49,7 @@ def test_the_encoder_gives_the_ids_of_whole_texts(name, special_as_text):
     texts = [None, "", *("".join(rng.choices(fragments, k=12)) for _ in range(1000))]
     tokenizer = Tokenizer.from_file(vocabulary(name))
     tokenizer.encode_special_tokens = special_as_text
-    encoded = Encoder(vocabulary(name), special_as_text).encode(pa.array(texts), {})
+    encoded = Encoder(vocabulary(name), special_as_text).encode(pa.array(texts))
     expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
     assert list(map(unpacked, encoded)) == expected
 
