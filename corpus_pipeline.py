@@ -14,11 +14,13 @@ from playmart.llm import mixing, near_duplicates, recipe, surrogates, toxicity
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a lexicon, learnt from the folder's labels, rejects."""
+    recipe.use_small_batches(spark)
     return toxicity.drop_toxic(docs, recipe.toxicity_lexicon(docs, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of each group of documents whose five-word shingles are at least 80% alike."""
+    recipe.use_small_batches(spark)
     return near_duplicates.drop_near_duplicates(docs)
 
 
@@ -34,6 +36,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every row and place its tokens in sequences; `packing.assemble` joins the pieces."""
+    recipe.use_small_batches(spark)
     return recipe.packed(docs)
 
 
