@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import json
 import re
-import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,8 +24,10 @@ from pyspark.sql import functions as F
 
 from playmart.llm.license_templates import COMMON_NAMES, TEMPLATES, Template
 
-# ASCII letters and digits, and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is made of ASCII letters and digits and everything beyond ASCII. The separators are listed one by
+# one, because Java tests such a class by table and a class of ranges several times more slowly.
+_SEPARATORS = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum())
+WORD = f"[^{_SEPARATORS}]+"
 
 # Texts are cut into stretches of this many words, so that no row grows with the length of a text.
 _STRETCH_WORDS = 1024
@@ -41,7 +42,7 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, pe
     """Every block that holds `percent` of a template's words, and every place of a verbatim template.
 
     Returns `doc_id`, `text_hash`, `template_no`, `label`, `start_word`, `end_word` and `containment`.
-    Words count from 0, with A-Z in lower case, and the end is excluded. Null and empty texts give no
+    Words count from 0, are compared in lower case, and the end is excluded. Null and empty texts give no
     row. Repeated rows count once, and `text_hash` tells apart texts that share an id or have none.
     """
     order = _rarest_first(docs, {word for template in templates for word in _template_words(template)})
@@ -118,12 +119,11 @@ def label_licenses(
 
 
 def _words(text: str) -> Column:
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
 
 
 def _template_words(template: Template) -> list[str]:
-    return re.findall(WORD, template.text.encode().lower().decode())
+    return re.findall(WORD, template.text.lower())
 
 
 def _rarest_first(docs: DataFrame, vocabulary: set[str]) -> list[str]:

@@ -5,13 +5,13 @@ import pytest
 
 from playmart.llm import queries, sql
 from playmart.llm.license_templates import NOTICES, TEMPLATES
-from playmart.llm.licenses import WORD, find_licenses, label_licenses
+from playmart.llm.licenses import find_licenses, label_licenses
 from tests.llm.corpus import by_id, docs_of, edited, prose, rows_of
 from tests.support import arrow_bag, bag, physical_plan, run_sql
 
 
 def words_of(text):
-    return re.findall(WORD, text.encode().lower().decode())
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
 
 
 def every_block(doc_id, text, percent):
