@@ -10,6 +10,9 @@ from playmart.operators.joins import lookup
 
 TILE = ("bucket", "low_block", "high_block")
 
+# The sieve has at most a million rows of 16 bytes, whatever the size of the data.
+_SIEVE_BITS = 1 << 26
+
 
 def one_per_id(rows: DataFrame, order: Column) -> DataFrame:
     """For each non-null `id`, the row that is least by `order`."""
@@ -18,6 +21,15 @@ def one_per_id(rows: DataFrame, order: Column) -> DataFrame:
     return chosen.select("id", "chosen.*")
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Before a join, drop most rows whose `key` is not in `wanted`, by a broadcast bitmap of bounded size."""
+    slot = f"pmod(xxhash64({key}), {_SIEVE_BITS})"
+    bits = F.expr(f"bit_or(shiftleft(1L, int({slot} % 64))) AS sieve_bits")
+    bitmap = wanted.groupBy(F.expr(f"{slot} DIV 64 AS sieve_word")).agg(bits)
+    is_set = F.expr(f"sieve_word = {slot} DIV 64 AND bit_get(sieve_bits, int({slot} % 64)) = 1")
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def follow_anchors(members: DataFrame, least_size: int, folder: str) -> DataFrame:
     """Regroup rows of (`bucket`, `id`, ...) under an `anchor`, leaving out buckets below `least_size`.
 
@@ -25,8 +37,8 @@ def follow_anchors(members: DataFrame, least_size: int, folder: str) -> DataFram
     buckets of a family of near copies mostly choose the same anchor, and so merge into one group.
     Ids that shared a bucket share an anchor, and an anchor follows itself.
     """
-    sizes = members.groupBy("bucket").count().where(F.col("count") >= least_size)
-    shared = lookup(members, scratch.materialize(sizes, folder), ["bucket"], spread_by=["id"])
+    sizes = scratch.materialize(members.groupBy("bucket").count().where(F.col("count") >= least_size), folder)
+    shared = lookup(scratch.materialize(sieve(members, sizes, "bucket"), folder), sizes, ["bucket"], spread_by=["id"])
     centrality = F.sum("count").over(Window.partitionBy("id"))
     shared = scratch.materialize(shared.withColumn("centrality", centrality), folder)
     anchors = shared.groupBy("bucket").agg(F.expr("min_by(id, (-centrality, id)) AS anchor"))

@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart import scratch
-from playmart.llm.batches import bounds_of, portions
-from playmart.llm.buckets import TILE, deal_to_tiles, follow_anchors, one_per_id
+from playmart.llm.batches import portions
+from playmart.llm.buckets import TILE, deal_to_tiles, follow_anchors, one_per_id, sieve
 from playmart.llm.minhash import MinHash
 from playmart.operators.components import component_roots
 from playmart.operators.joins import lookup
@@ -61,7 +61,8 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     """Keep one row of each group of near duplicates, that of its least id. Rows without an id all stay."""
     dropped = near_duplicates(docs, minhash).where("NOT kept").selectExpr("doc_id AS id")
     rows = docs.select(F.col("doc_id").cast("bigint").alias("id"), F.struct("*").alias("row"))
-    kept = one_per_id(rows.join(dropped, "id", "left_anti"), F.expr("(xxhash64(row.text), hash(to_json(row)))"))
+    version = F.struct(F.xxhash64("row.text"), F.to_json(F.col("row").dropFields("text")))
+    kept = one_per_id(rows.join(dropped, "id", "left_anti"), version)
     return kept.select("row.*").union(docs.where("doc_id IS NULL"))
 
 
@@ -92,7 +93,7 @@ def _roots(nodes: DataFrame, texts: DataFrame, minhash: MinHash, capacity: int,
     members = scratch.materialize(follow_anchors(banded, 2, folder), folder)
     groups = members.groupBy("anchor").agg(F.expr(f"ceil(sum({_WEIGHT}) / {capacity}) AS blocks"))
     members = scratch.materialize(lookup(members, groups, ["anchor"], spread_by=["id"]), folder)
-    texts = one_per_id(texts.join(members.select("id"), "id", "left_semi"), F.col("version"))
+    texts = one_per_id(sieve(texts, members, "id").join(members.select("id"), "id", "left_semi"), F.col("version"))
     texts = scratch.materialize(texts.drop("version"), folder)
 
     blocks = "explode(IF(id = anchor, sequence(0, blocks - 1), array(pmod(xxhash64(id), blocks)))) AS block"
@@ -137,15 +138,12 @@ def _unsettled(crowds: DataFrame, roots: DataFrame, texts: DataFrame, minhash: M
     crowds = scratch.materialize(crowds.withColumn("stray", F.expr("component <> home")), folder)
 
     nodes = crowds.groupBy("id").agg(F.min("component").alias("component"), F.max("stray").alias("stray"))
-    nodes = nodes.join(texts, "id")
-    holders = F.expr("min(component) < max(component) AS shared")
-    shared = _shingles(nodes, minhash).groupBy("shingle").agg(holders).where("shared")
-    counts = _shingles(nodes.where("stray"), minhash).join(shared, "shingle", "left_semi").groupBy("id").count()
-    percent = minhash.percent
-    hopeful = crowds.where("stray").join(counts, "id").where(
-        f"100 * count >= {percent} * (n_shingles + greatest(smallest, count) - count)"
+    confined = _confined_shingles(nodes.join(texts, "id"), minhash, folder)
+    strays = crowds.where("stray").join(confined, "id", "left")
+    hopeful = strays.withColumn("shared", F.expr("n_shingles - ifnull(count, 0)")).where(
+        f"100 * shared >= {minhash.percent} * (n_shingles + greatest(smallest, shared) - shared)"
     )
-    hopeful = scratch.materialize(hopeful.drop("count"), folder)
+    hopeful = scratch.materialize(hopeful.select(crowds.columns), folder)
     anchors = hopeful.select("anchor").distinct()
     settled = lookup(crowds.where("NOT stray"), anchors, ["anchor"], "left_semi", spread_by=["id"])
     return hopeful.unionByName(settled).selectExpr(
@@ -153,15 +151,23 @@ def _unsettled(crowds: DataFrame, roots: DataFrame, texts: DataFrame, minhash: M
     )
 
 
-def _shingles(nodes: DataFrame, minhash: MinHash) -> DataFrame:
-    """A row for each shingle of each node."""
+def _confined_shingles(nodes: DataFrame, minhash: MinHash, folder: str) -> DataFrame:
+    """For each stray's `id`, the `count` of its shingles that no other component holds."""
 
-    def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Report a shingle once, without a component if it has several here, or else once for each stray."""
         for rows in (batch[portion] for batch in batches for portion in portions(batch["text"])):
             sets = list(minhash.shingle_sets(rows["text"]))
-            bounds = bounds_of([len(shingles) for shingles in sets])
-            lists = pa.ListArray.from_arrays(bounds, np.concatenate(sets).view(np.int64))
-            yield rows.select(["id", "component"]).append_column("shingles", lists)
-
-    sets = nodes.mapInArrow(spell_out, "id long, component long, shingles array<long>")
-    return sets.select("id", "component", F.explode("shingles").alias("shingle"))
+            shingles, sizes = np.concatenate(sets).view(np.int64), [len(own) for own in sets]
+            ids, components, stray = (np.repeat(np.array(rows[name]), sizes) for name in ("id", "component", "stray"))
+            _, firsts, codes = np.unique(shingles, return_index=True, return_inverse=True)
+            shared = (np.bincount(codes, components != components[firsts][codes]) > 0)[codes]
+            reported = stray & ~shared
+            reported[firsts] = True
+            columns = [shingles, pa.array(components, mask=shared), pa.array(ids, mask=shared | ~stray)]
+            yield pa.record_batch(columns, ["shingle", "component", "id"]).filter(reported)
+
+    seen = scratch.materialize(nodes.mapInArrow(tally, "shingle long, component long, id long"), folder)
+    in_one = F.expr("count(component) = count(*) AND min(component) = max(component) AS confined")
+    confined = seen.groupBy("shingle").agg(in_one).where("confined")
+    return seen.where("id IS NOT NULL").join(confined, "shingle", "left_semi").groupBy("id").count()
