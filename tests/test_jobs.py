@@ -86,12 +86,12 @@ def test_refreshes_that_stop_after_any_commit_are_made_good_under_new_ids(spark,
 
     waiting = [log_line(play(song=table.name)) for table in CORE_TABLES]
     refresh_from(warehouse, write_delivery(tmp_path / "old", waiting, []), "old")
+    new_songs = [song(title=table.name, song_id=table.name, artist_id=table.name) for table in CORE_TABLES]
     for no, stop_after in enumerate(CORE_TABLES):
-        new_song = song(title=stop_after.name, song_id=f"S{no}", artist_id=f"A{no}")
-        delivery = write_delivery(tmp_path / str(no), [log_line(play(user_id=no, ts=no * 1000))], [new_song])
+        delivery = write_delivery(tmp_path / str(no), [log_line(play(user_id=no, ts=no * 1000))], new_songs[: no + 1])
         with pytest.raises(InterruptedError):
             refresh_from(Stopping(spark, warehouse.location), delivery, f"stopped{no}")
-    refresh.refresh(warehouse, {}, "last")
+    refresh_from(warehouse, delivery, "last")
     assert warehouse.read(SONGPLAYS).count() == len(CORE_TABLES)
     for table in STAR_TABLES:
         assert bag(warehouse.read(table), *table.value_columns) == bag(etl.staged_star(warehouse).rows(table))
