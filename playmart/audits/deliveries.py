@@ -49,6 +49,7 @@ def log_lateness(archive: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+@scratch.tidy
 def repeated_deliveries(archive: DataFrame, records: DataFrame, staged: DataFrame) -> DataFrame:
     """For each archived log file, how much of it came before, in the order of arrival and path.
 

@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 
 def resolve(spark: SparkSession, location: str):
     """Return the Hadoop file system and path objects of a location."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    # The full name takes one call to the JVM; dotted access takes one for each part.
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 

@@ -10,6 +10,7 @@ from playmart.operators.components import component_roots
 from playmart.operators.joins import lookup
 
 
+@scratch.tidy
 def artist_identity_groups(catalog: DataFrame) -> DataFrame:
     """Each artist id with its group: all ids that a chain of shared, non-empty names connects."""
     credits = catalog.selectExpr("artist_id", "nullif(artist_name, '') AS name")

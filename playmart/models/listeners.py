@@ -50,6 +50,7 @@ def similar_listeners(facts: DataFrame, threshold: float = 0.5, min_songs: int =
     return pairs.toDF("user_a", "user_b", "shared_songs", "similarity")
 
 
+@scratch.tidy
 def segment_listeners(facts: DataFrame, segments: int = 4) -> DataFrame:
     """Each listener's shares of plays by time of day and week, and the `segment` these put them in."""
     shares = [F.expr(f"count_if({when}) / count(*) AS {name}") for name, when in TIME_SHARES.items()]
@@ -69,6 +70,7 @@ def segment_listeners(facts: DataFrame, segments: int = 4) -> DataFrame:
     return best.transform(assembler.transform(habits)).drop("features")
 
 
+@scratch.tidy
 def predict_churn(events: DataFrame, horizon_days: int = 28) -> DataFrame:
     """How likely each listener was to stay away for the last `horizon_days`, and whether they did.
 

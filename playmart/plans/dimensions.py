@@ -66,6 +66,7 @@ def artists_latest(catalog: DataFrame) -> DataFrame:
     )
 
 
+@scratch.tidy
 def user_level_history(events: DataFrame) -> DataFrame:
     """Each listener's unbroken periods of one subscription level, with their validity times."""
     readings = _level_readings(events)

@@ -148,7 +148,7 @@ def build(
 
 def _note_repeats(warehouse: Warehouse, table: Table, load_id: str) -> None:
     """Tell reports, ahead of a full build, if the table is about to hold rows twice."""
-    if set(warehouse.loads(table)) - {load_id} and not warehouse.has_load(table, load_id):
+    if any(warehouse.history(table)) and not warehouse.has_load(table, load_id):
         warehouse.stamp(table, BUILT_OVER, time.time_ns())
 
 

@@ -7,9 +7,7 @@ songs, not with time, and never overlooks a load.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.plans.star import SONG_KEY
@@ -27,22 +25,21 @@ def index_of(plays: Table) -> Table:
     return Table(f"{plays.name}_by_song", fields(song_hash="bigint", play_load="string"))
 
 
-def loads_playing(warehouse: Warehouse, plays: Table, songs: DataFrame, but_not: Sequence[str]) -> list[str]:
-    """The loads of `plays` that may hold a play of one of `songs`. The index is brought up to date first."""
-    candidates = sorted(set(warehouse.loads(plays)) - set(but_not))
-    if not candidates or songs.isEmpty():
-        return []
+def loads_playing(warehouse: Warehouse, plays: Table, songs: DataFrame) -> Column:
+    """A filter for the loads of `plays` that may hold one of `songs`. The index is brought up to date first."""
+    if songs.isEmpty():
+        return F.lit(False)
     _catch_up(warehouse, plays)
     wanted = songs.select(F.xxhash64(*SONG_KEY).alias("song_hash"))
     entries = warehouse.read(index_of(plays)).join(wanted, "song_hash", "left_semi")
     found = {row.play_load for row in entries.select("play_load").distinct().collect()}
-    return [load_id for load_id in candidates if load_id in found or None in found]
+    return F.lit(True) if None in found else in_load(*found)
 
 
 def _catch_up(warehouse: Warehouse, plays: Table) -> None:
-    index, indexed_until = index_of(plays), warehouse.stamped(plays, _INDEXED)
+    index = index_of(plays)
     warehouse.create(index)
-    if new := [write for write in warehouse.writes(plays) if write.time > indexed_until]:
+    if new := warehouse.writes(plays, after=warehouse.stamped(plays, _INDEXED)):
         rows = warehouse.spark.table(warehouse.name_of(plays)).where(in_load(*[write.load_id for write in new]))
         entries = rows.select(F.xxhash64(*SONG_KEY).alias("song_hash"), F.col("load_id").alias("play_load"))
         warehouse.append(index, entries.distinct(), str(new[-1].time))

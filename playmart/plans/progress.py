@@ -14,7 +14,7 @@ _ABSORBED = "ABSORBED"
 
 def pending_loads(warehouse: Warehouse, table: Table) -> list[str]:
     """The loads of a staging table that the star may lack."""
-    return warehouse.loads(table, after=warehouse.stamped(table, _ABSORBED))
+    return [write.load_id for write in warehouse.writes(table, after=warehouse.stamped(table, _ABSORBED))]
 
 
 def mark_absorbed(warehouse: Warehouse, load_id: str | None = None) -> None:
@@ -23,9 +23,7 @@ def mark_absorbed(warehouse: Warehouse, load_id: str | None = None) -> None:
     A load that was stopped and resumed vouches only for what came before its first table, and one
     that some table lacks for nothing.
     """
-    moment = time.time_ns()
-    for table in STAR_TABLES if load_id else ():
-        moment = min(moment, next((w.time for w in warehouse.writes(table) if w.load_id == load_id), 0))
+    moment = min(warehouse.written_at(table, load_id) for table in STAR_TABLES) if load_id else time.time_ns()
     for table in STAGING_TABLES:
         warehouse.stamp(table, _ABSORBED, moment)
 

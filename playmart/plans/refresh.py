@@ -50,12 +50,12 @@ def refresh(
     dimensions = {table: new.candidates(table) for table in STAR_TABLES if table != SONGPLAYS}
     with scratch.temporary_folder(warehouse.spark) as folder:
         unseen = _unseen_entries(new.catalog, warehouse.read(STAGING_SONGS, ~in_load(*song_loads)), folder)
-        played_in = loads_playing(warehouse, STAGING_EVENTS, unseen, but_not=event_loads)
-        waiting = warehouse.read(STAGING_EVENTS, in_load(*played_in))
+        played_in = loads_playing(warehouse, STAGING_EVENTS, unseen) & ~in_load(*event_loads)
+        waiting = warehouse.read(STAGING_EVENTS, played_in)
         facts = new_plays.unionByName(match_plays(plays_of(waiting), unseen)).distinct()
         added = add_missing(warehouse, {SONGPLAYS: facts, **dimensions}, load_id)
     progress.mark_absorbed(warehouse, load_id)
-    if len(warehouse.loads(STAGING_SONGS)) > CATALOG_LOADS:
+    if len(warehouse.writes(STAGING_SONGS)) > CATALOG_LOADS:
         progress.rewrite_staging(warehouse, STAGING_SONGS, warehouse.read(STAGING_SONGS, notes=True).hint("rebalance"))
         warehouse.sweep(STAGING_SONGS)
     return added

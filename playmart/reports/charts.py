@@ -51,6 +51,7 @@ def top_artist_by_location(facts: DataFrame, artists: DataFrame) -> DataFrame:
     return named.select("location", "artist_id", "name", "plays", "location_plays")
 
 
+@scratch.tidy
 def weekly_song_chart(facts: DataFrame, places: int = 20) -> DataFrame:
     """Each week's top songs, with their rank the week before and their weeks on the chart."""
     week = week_start("start_time").alias("week_start")

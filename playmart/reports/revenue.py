@@ -40,6 +40,7 @@ def subscription_changes(level_history: DataFrame) -> DataFrame:
     return totalled.withColumn("payers", F.col("payers") + gain)
 
 
+@scratch.tidy
 def artist_payouts(facts: DataFrame) -> DataFrame:
     """What each artist would earn in each month under the two usual ways of dividing the fees.
 

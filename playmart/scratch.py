@@ -76,12 +76,13 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
 def tidy[**P](operator: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
     """Make an operator store its result and give back all else that it materializes.
 
-    Its first argument must be a DataFrame.
+    One of its arguments must be a DataFrame.
     """
 
     @wraps(operator)
     def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
-        with temporary_folder(args[0].sparkSession) as folder:
+        given = next(value for value in (*args, *kwargs.values()) if isinstance(value, DataFrame))
+        with temporary_folder(given.sparkSession) as folder:
             outer = _tidy_folder.set(folder)
             try:
                 result = operator(*args, **kwargs)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -108,8 +109,8 @@ class LateEventRouter(EventJob):
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
         warehouse = self.warehouse
-        earlier = [load for load in warehouse.loads(ROUTING_MARKS) if load != load_id]
-        mark = warehouse.read(ROUTING_MARKS, in_load(*earlier[-1:]))
+        earlier = (write.load_id for write in warehouse.history(ROUTING_MARKS) if write.load_id != load_id)
+        mark = warehouse.read(ROUTING_MARKS, in_load(*islice(earlier, 1)))
         if not warehouse.has_load(TIMELY_EVENTS, load_id):
             timely, late = warehouse.draft(TIMELY_EVENTS, load_id), warehouse.draft(LATE_EVENTS, load_id)
             events = _with_delay(batch, *(mark.first() or (None, None)))

@@ -102,12 +102,12 @@ class PlaysAwaitingSongs(StreamJob):
             unseen = missing_from(_first_arrivals(new[ARRIVED_SONGS]), known, ENTRY)
             unseen = scratch.materialize(unseen, folder)
             of_new_plays = match_plays(new[ARRIVED_PLAYS], known.union(unseen))
-            waiting = in_load(*loads_playing(self.warehouse, ARRIVED_PLAYS, unseen, [load_id]))
+            waiting = loads_playing(self.warehouse, ARRIVED_PLAYS, unseen) & ~in_load(load_id)
             of_waiting_plays = match_plays(self.warehouse.read(ARRIVED_PLAYS, waiting), unseen)
             ready_at = F.expr("min(greatest(arrived_at, known_at)) AS ready_at")
             facts = of_new_plays.union(of_waiting_plays).groupBy(*SONGPLAYS.value_columns).agg(ready_at)
             add_missing(self.warehouse, {READY_SONGPLAYS: facts}, load_id, ignoring=("ready_at",))
-        if len(self.warehouse.loads(ARRIVED_SONGS)) > CATALOG_LOADS:
+        if len(self.warehouse.writes(ARRIVED_SONGS)) > CATALOG_LOADS:
             layout.compact(self.warehouse, ARRIVED_SONGS)
             self.warehouse.sweep(ARRIVED_SONGS)
 

@@ -12,8 +12,9 @@ import hashlib
 import logging
 import re
 import time
+from collections.abc import Iterator
 from functools import cached_property
-from itertools import batched
+from itertools import batched, takewhile
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +29,9 @@ from playmart.warehouse.pruning import in_load
 log = logging.getLogger(__name__)
 
 _COMMITTED = "_COMMITTED"
+# Names the writes by day, so that the latest are found without listing all.
+_DIARY = "_DIARY"
+_DAY_NS = 86_400 * 10**9
 _DROPPED = "DROPPED"
 _SLICES = "_SLICES-"
 _SNAPSHOT = "snapshot"
@@ -82,7 +86,7 @@ class Warehouse:
         known = filesystem.find(self.spark, self.location, f"{_SLICES}*")
         if not known:
             slices = self._wanted_slices or shuffle_partitions(self.spark)
-            filesystem.make_folder(self.spark, f"{self.location}/{_SLICES}{slices}")
+            filesystem.touch(self.spark, f"{self.location}/{_SLICES}{slices}")
             return slices
         slices = int(known[0].removeprefix(_SLICES))
         if self._wanted_slices not in (None, slices):
@@ -150,13 +154,27 @@ class Warehouse:
         rows = self.spark.table(self.name_of(table)).where("load_id IS NOT NULL")
         return (rows if where is None else rows.where(where)).select(table.stored_columns if notes else table.columns)
 
-    def writes(self, table: Table) -> list[Draft]:
-        """The committed writes that make up a table now, oldest first."""
-        return self._not_rewritten(table, self._committed(table))
-
-    def loads(self, table: Table, after: int = 0) -> list[str]:
-        """The ids of a table's current loads, oldest first, or of those written `after` a time."""
-        return [write.load_id for write in self.writes(table) if write.time > after]
+    def history(self, table: Table) -> Iterator[Draft]:
+        """The committed writes that make up a table now, newest first. Only those taken are looked at."""
+        dropped_at = self.stamped(table, _DROPPED)
+        for day in reversed(filesystem.find(self.spark, self._folder(table, _DIARY), "*")):
+            for entry in reversed(filesystem.find(self.spark, self._folder(table, _DIARY, day), "*")):
+                moment, _, load_id = entry.partition("-")
+                if int(moment) < dropped_at:
+                    return
+                write = self._write_at(table, load_id, int(moment))
+                if filesystem.exists(self.spark, f"{write.folder}/{_COMMITTED}"):
+                    yield write
+                    if load_id == _REWRITE:
+                        return
+
+    def writes(self, table: Table, after: int = 0) -> list[Draft]:
+        """A table's current writes, oldest first, or those made `after` a time."""
+        return list(takewhile(lambda write: write.time > after, self.history(table)))[::-1]
+
+    def written_at(self, table: Table, load_id: str) -> int:
+        """When a committed load was written; 0 if it is not committed."""
+        return max((write.time for write in self._committed(table, _checked(load_id))), default=0)
 
     def has_load(self, table: Table, load_id: str) -> bool:
         """Whether a load was committed. If a stop cut that commit short, this finishes it."""
@@ -175,8 +193,8 @@ class Warehouse:
 
     def next_id(self, table: Table) -> int:
         """The first unused surrogate id. Ids rise from load to load, so the newest rows tell."""
-        for load_id in reversed(self.loads(table)):
-            greatest = self.read(table, in_load(load_id)).selectExpr(f"max({table.identity})").first()[0]
+        for write in self.history(table):
+            greatest = self.read(table, in_load(write.load_id)).selectExpr(f"max({table.identity})").first()[0]
             if greatest is not None:
                 return greatest + 1
         return 0
@@ -224,7 +242,7 @@ class Warehouse:
         draft.write(rows, tasks)
         # After a stop between these steps, `create` attaches either all old writes or the new one.
         self.spark.sql(f"DROP TABLE {self.name_of(table)}")
-        filesystem.touch(self.spark, f"{draft.folder}/{_COMMITTED}")
+        self._seal(draft)
         self.create(table)
 
     def _folder(self, table: Table, *below: str) -> str:
@@ -249,13 +267,18 @@ class Warehouse:
         _own_folders.add(draft.folder)
         return draft
 
-    def _publish(self, draft: Draft) -> dict[str, str]:
+    def _seal(self, draft: Draft) -> None:
+        entry = self._folder(draft.table, _DIARY, str(draft.time // _DAY_NS), f"{draft.time}-{draft.load_id}")
+        filesystem.touch(self.spark, entry)
         filesystem.touch(self.spark, f"{draft.folder}/{_COMMITTED}")
         log.info("stored %s, load %s", draft.table.name, draft.load_id)
+
+    def _publish(self, draft: Draft) -> dict[str, str]:
+        self._seal(draft)
         return self._add_partitions(self.name_of(draft.table), [draft])
 
-    def _committed(self, table: Table, load_id: str = "[!_]*") -> list[Draft]:
-        """The writes committed since the last drop, oldest first."""
+    def _committed(self, table: Table, load_id: str) -> list[Draft]:
+        """The writes of one load that were committed since the last drop, oldest first."""
         markers = filesystem.find(self.spark, self._folder(table), f"{load_id}/*/{_COMMITTED}")
         dropped_at = self.stamped(table, _DROPPED) if markers else 0
         writes = sorted((int(at), load) for load, at, _ in (marker.split("/") for marker in markers))

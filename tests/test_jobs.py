@@ -109,7 +109,9 @@ def test_a_refresh_takes_up_what_was_only_loaded_and_reports_count_repeats_once(
 
 def test_the_files_read_for_a_new_song_do_not_grow_with_history(spark, warehouse):
     def loads_of(title):
-        return loads_playing(warehouse, STAGING_EVENTS, events_of(spark, play(song=title)), [])
+        played_in = loads_playing(warehouse, STAGING_EVENTS, events_of(spark, play(song=title)))
+        stored = spark.table(warehouse.name_of(STAGING_EVENTS))
+        return values(stored.where(played_in).select("load_id").distinct(), "load_id")
 
     warehouse.create(STAGING_EVENTS)
     for no in range(50):

@@ -175,7 +175,7 @@ def test_distributed_tables_join_without_a_shuffle_in_later_sessions_too(spark,
     assert "Exchange" not in physical_plan(joined)
     assert joined.count() == 200
     with pytest.raises(ValueError, match="has 4 slices"):
-        Warehouse(spark, warehouse.location, slices=5).loads(NOTES)
+        Warehouse(spark, warehouse.location, slices=5).writes(NOTES)
 
 
 def test_a_hot_slice_is_split_between_tasks_and_the_others_stay_bucketed(spark, warehouse):
