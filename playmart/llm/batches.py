@@ -16,7 +16,7 @@ PORTION_BYTES = 1 << 20
 class Words(NamedTuple):
     """The words of several texts: text `i` has `codes[bounds[i]:bounds[i + 1]]`, which index `distinct`."""
 
-    distinct: list[bytes]
+    distinct: pa.Array
     codes: np.ndarray
     bounds: np.ndarray
 
@@ -46,10 +46,10 @@ def strings(texts: pa.Array) -> Iterator[str]:
 
 
 def split_words(texts: pa.Array) -> Words:
-    """Split at ASCII white space, making one Python object per distinct word rather than per word."""
+    """Split at ASCII white space, without making a Python object of any word."""
     lists = pc.ascii_split_whitespace(texts.fill_null(""))
     pieces = lists.flatten()
     is_word = pc.binary_length(pieces).to_numpy() > 0
-    coded = pieces.dictionary_encode()
+    coded = pieces.filter(is_word).dictionary_encode()
     bounds = bounds_of(is_word)[bounds_of(lists.value_lengths().to_numpy())]
-    return Words(utf8(coded.dictionary), coded.indices.to_numpy()[is_word], bounds)
+    return Words(coded.dictionary, coded.indices.to_numpy(), bounds)

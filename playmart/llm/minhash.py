@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from playmart.llm.batches import portions, split_words
+from playmart.llm.batches import portions, split_words, utf8
 
 # So many shingles times all hash functions stay within the processor's cache.
 _SHINGLES_AT_ONCE = 256
@@ -67,7 +67,7 @@ class MinHash:
         width = self.shingle_words
         for portion in portions(texts):
             words = split_words(pc.ascii_lower(texts[portion]))
-            hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.distinct), np.uint64)[words.codes]
+            hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, utf8(words.distinct)), np.uint64)[words.codes]
             shingles = _hash_runs(hashes, width)
             for start, end in pairwise(words.bounds.tolist()):
                 if end - start >= width:

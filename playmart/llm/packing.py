@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from playmart.llm.batches import portions
-from playmart.llm.tokenizing import ID_TYPE, Encoder
+from playmart.llm.tokenizing import ENCODING_BYTES, ID_TYPE, Encoder
 
 POOL_EXAMPLES = 2000
-POOL_BYTES = 8 << 20
+POOL_BYTES = 3 << 20
 
 
 @dataclass(frozen=True)
@@ -160,15 +160,13 @@ def _within(example: Piece, limits: Limits) -> Iterator[Piece]:
 
 def _pieces(examples: DataFrame, encoder: Encoder, end_id: int, limits: Limits) -> DataFrame:
     """Encode and cut the examples. `lot` is a hash that also sends the repeats of a row different ways."""
-    # Each Python worker keeps its copy of a broadcast value, so it loads the vocabulary once for all tasks.
-    kept = examples.sparkSession.sparkContext.broadcast({})
     end = np.array(end_id, ID_TYPE).tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        loaded, seen = kept.value.setdefault("encoder", encoder), Counter()
-        for rows in (batch[portion] for batch in batches for portion in portions(batch["text"])):
+        ids_of, seen = encoder.load(), Counter()
+        for rows in (batch[portion] for batch in batches for portion in portions(batch["text"], ENCODING_BYTES)):
             dealt = []
-            encoded = (loaded.encode(rows[name]) for name in ("prompt", "text"))
+            encoded = (ids_of(rows[name]) for name in ("prompt", "text"))
             for doc_id, key, prompt, text in zip(rows["doc_id"].to_pylist(), rows["key"].to_pylist(), *encoded):
                 ids = prompt + text + end
                 length, unscored = len(ids) // ID_TYPE.itemsize, len(prompt) // ID_TYPE.itemsize

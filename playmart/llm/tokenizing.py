@@ -3,69 +3,148 @@
 from __future__ import annotations
 
 import json
-import struct
-from collections.abc import Iterator
-from functools import cached_property
-from itertools import pairwise
+import os
+import zlib
+from collections.abc import Callable, Iterator
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, pre_tokenizers
 
-from playmart.llm.batches import portions, split_words, strings
+from playmart.llm.batches import PORTION_BYTES, portions, split_words, strings, utf8
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 250_000
-_LONGEST_REMEMBERED = 24
+# In larger portions more words repeat.
+ENCODING_BYTES = 3 * PORTION_BYTES
+
+_REMEMBERED_BYTES = 16 << 20
+_PIECES_AT_ONCE = 500
+# Printable Latin-1, on which all versions of Unicode agree and which NFC leaves alone.
+_PLAIN_WORD = r"\A[!-~¡-ÿ]+\z"
+# How vocabularies with word ends usually cut text: contractions, letters, single digits and other signs.
+_PIECE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_END = "</w>"
 
 
 class Encoder:
     """Encodes whole texts, adding no special tokens.
 
-    The file is read where the job is submitted and travels with the encoder. A vocabulary that marks
-    word ends gives a word the same ids wherever it stands. Then the first words met, which include
-    all frequent ones, are remembered. That is many times faster.
-
-    Unless `special_as_text` is off, a text that spells a special token does not get that token's id.
+    The file is read where the job is submitted and travels with the encoder. Unless `special_as_text`
+    is off, a text that spells a special token does not get that token's id.
     """
 
     def __init__(self, path: str | Path, special_as_text: bool = True):
-        self.definition = Path(path).read_text(encoding="utf-8")
+        definition = Path(path).read_bytes()
         self.special_as_text = special_as_text
-        self.word_by_word = bool(json.loads(self.definition)["model"].get("end_of_word_suffix"))
-        self._known: dict[bytes, bytes] = {}
+        self._splits_words = _splits_words(json.loads(definition))
+        self._packed_definition = zlib.compress(definition)
 
-    def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "_tokenizer"}
+    def load(self) -> Callable[[pa.Array], Iterator[bytes]]:
+        """A function from texts to the ids of each, as little-endian unsigned 32-bit numbers; none for null.
 
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self.definition)
+        It holds some 60 MB. A task should keep it in a local variable, so that it goes with the task.
+        """
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_buffer(zlib.decompress(self._packed_definition))
         tokenizer.no_truncation()
         tokenizer.no_padding()
         tokenizer.encode_special_tokens = self.special_as_text
-        return tokenizer
+        if self._splits_words:
+            return _WordEncoder(tokenizer).encode
+        return lambda texts: (_ids(tokenizer, text) for text in strings(texts))
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> bytes:
+    return np.array(tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
+
+
+def _splits_words(definition: dict) -> bool:
+    """Whether the tokenizer lower-cases text, cuts it into `_PIECE`s and marks the end of each."""
+    match definition:
+        case {
+            "model": {"end_of_word_suffix": suffix},
+            "normalizer": {
+                "normalizers": [{"type": "NFC"}, {"pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+            },
+            "pre_tokenizer": {
+                "pretokenizers": [
+                    {"pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+                    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+                ]
+            },
+        }:
+            return (suffix, pattern) == (_WORD_END, _PIECE)
+    return False
+
+
+class _WordEncoder:
+    """The same ids many times faster, for a tokenizer that `_splits_words`.
+
+    Only distinct words are cut into pieces, and only distinct pieces go to the model, past the library's
+    own normalising and splitting, which cost most. The first pieces met, which include all frequent
+    ones, are remembered.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+        # The model's own cache would never be hit, and its memory outlives the model.
+        tokenizer.model._resize_cache(0)
+        self.model = Tokenizer(tokenizer.model)
+        self.model.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(" ")
+        spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.spellings = [" " if chr(code) == " " else spell(chr(code))[0][0] for code in range(256)]
+        self.last_ids = np.array([no for token, no in self.model.get_vocab().items() if token.endswith(_WORD_END)])
+        self.known_pieces, self.known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
-        """Each text's ids, as little-endian unsigned 32-bit numbers. Null has none."""
-        if not self.word_by_word:
-            yield from map(self._ids, strings(texts))
-            return
-        for portion in portions(texts):
-            words = split_words(texts[portion])
-            _, offsets, ids = self._word_ids(words.distinct).take(words.codes).buffers()
-            bounds = np.frombuffer(offsets, np.int64, len(words.codes) + 1)[words.bounds].tolist()
-            yield from (ids[start:end].to_pybytes() for start, end in pairwise(bounds))
-
-    def _word_ids(self, words: list[bytes]) -> pa.Array:
-        known = self._known
-        ids = [known.get(word) or self._ids(word.decode(errors="replace")) for word in words]
-        if len(known) < _REMEMBERED_WORDS:
-            known.update((word, own) for word, own in zip(words, ids) if len(word) <= _LONGEST_REMEMBERED)
-        return pa.array(ids, pa.large_binary())
-
-    def _ids(self, text: str) -> bytes:
-        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+        """A text that may spell an added token, such as a special one, is left to the tokenizer itself."""
+        added = [token.content.lower().encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        for portion in portions(texts, ENCODING_BYTES):
+            lowered = pc.ascii_lower(texts[portion]).cast(pa.large_string())
+            encoded = _part_by_part(lowered, self._word_ids).to_pylist()
+            for text, low, ids in zip(strings(texts[portion]), utf8(lowered), encoded):
+                yield _ids(self.tokenizer, text) if any(token in low for token in added) else ids
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        is_mixed = pc.invert(pc.ascii_is_alpha(words))
+        mixed = words.filter(is_mixed)
+        is_unusual = pc.invert(pc.match_substring_regex(mixed, _PLAIN_WORD))
+        cut = pc.replace_substring_regex(pc.utf8_lower(pc.if_else(is_unusual, "", mixed)), _PIECE, r"\0 ")
+        ids = _part_by_part(pc.replace_with_mask(words, is_mixed, cut), self._piece_ids)
+        unusual = pa.array([_ids(self.tokenizer, word) for word in strings(mixed.filter(is_unusual))], ids.type)
+        return pc.replace_with_mask(ids, pc.replace_with_mask(is_mixed, is_mixed, is_unusual), unusual)
+
+    def _piece_ids(self, pieces: pa.Array) -> pa.Array:
+        if not len(pieces):
+            return self.known_ids[:0]
+        # Hashing the few pieces and probing with all known ones is much cheaper than the other way round.
+        places = np.full(len(pieces) + 1, -1)
+        places[pc.index_in(self.known_pieces, pieces).fill_null(-1).to_numpy()] = np.arange(len(self.known_pieces))
+        new = np.flatnonzero(places[:-1] < 0)
+        places[new] = len(self.known_pieces) + np.arange(len(new))
+        ids = pa.concat_arrays([self.known_ids, self._from_model(pieces.take(new))])
+        if self.known_pieces.nbytes + self.known_ids.nbytes < _REMEMBERED_BYTES:
+            self.known_pieces, self.known_ids = pa.concat_arrays([self.known_pieces, pieces.take(new)]), ids
+        return ids.take(places[:-1])
+
+    def _from_model(self, pieces: pa.Array) -> pa.Array:
+        texts = (b" ".join(some).decode().translate(self.spellings) for some in batched(utf8(pieces), _PIECES_AT_ONCE))
+        ids = np.fromiter(chain.from_iterable(self.model.encode_batch_fast([text])[0].ids for text in texts), ID_TYPE)
+        ends = np.flatnonzero(np.isin(ids, self.last_ids)) + 1
+        return _binaries(ID_TYPE.itemsize * np.concatenate(([0], ends)), pa.py_buffer(ids))
+
+
+def _part_by_part(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """Encode the distinct parts between white space, and join the results of each text's parts."""
+    parts = split_words(texts)
+    _, offsets, ids = encode(parts.distinct).take(parts.codes).buffers()
+    return _binaries(np.frombuffer(offsets, np.int64, len(parts.codes) + 1)[parts.bounds], ids)
+
+
+def _binaries(bounds: np.ndarray, data: pa.Buffer) -> pa.Array:
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), data])

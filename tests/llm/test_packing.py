@@ -47,9 +47,11 @@ def test_the_encoder_gives_the_ids_of_whole_texts(name, special_as_text):
     rng = random.Random(1)
     fragments = [*" \t\n\x0b\x1c\x85 ́\0'1!", "e", "'s", "ΟΔΟΣ", "İ", "😀", "語", "<|endoftext|>"]
     texts = [None, "", *("".join(rng.choices(fragments, k=12)) for _ in range(1000))]
+    texts += ["<|ENDOFTEXT|>", *("".join(rng.choices([*map(chr, range(256)), *"  'sSll"], k=9)) for _ in range(5000))]
     tokenizer = Tokenizer.from_file(vocabulary(name))
     tokenizer.encode_special_tokens = special_as_text
-    encoded = Encoder(vocabulary(name), special_as_text).encode(pa.array(texts))
+    encode = Encoder(vocabulary(name), special_as_text).load()
+    encoded = [ids for some in (texts[:2], texts[2:500], texts[500:]) for ids in encode(pa.array(some))]
     expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
     assert list(map(unpacked, encoded)) == expected
 
