@@ -50,7 +50,11 @@ class Piece(NamedTuple):
     start: int
     length: int
     loss_tokens: int
-    token_ids: bytes
+    token_ids: bytes | memoryview
+
+    def row(self) -> tuple:
+        """The values for Arrow, which would never free the memory behind a view."""
+        return (*self[:-1], bytes(self.token_ids))
 
     def head_length(self, tokens: int, loss_tokens: int) -> int:
         """How many of the first tokens fit the given room."""
@@ -100,7 +104,7 @@ def pack(
         for no, sequence in enumerate(fill_sequences(list(map(Piece, *columns.values())), limits, max_gap)):
             offset = 0
             for piece in sequence:
-                placed.append((*piece, no * pools + key[0].as_py(), offset))
+                placed.append((*piece.row(), no * pools + key[0].as_py(), offset))
                 offset += piece.length
         return pa.table(list(zip(*placed)), schema=_PLACED)
 
@@ -173,7 +177,7 @@ def _pieces(examples: DataFrame, encoder: Encoder, end_id: int, limits: Limits)
                 seen[key] += 1
                 for piece in _within(Piece(doc_id, length, 0, length, length - unscored, ids), limits):
                     lot = xxhash.xxh3_64_intdigest(b"%d %d %d" % (key, seen[key], piece.start)) >> 1
-                    dealt.append((*piece, lot))
+                    dealt.append((*piece.row(), lot))
             yield pa.record_batch(list(zip(*dealt)), schema=_DEALT)
 
     keyed = examples.withColumn("key", F.xxhash64("doc_id", "prompt", "text"))
