@@ -2,8 +2,8 @@
 
 A file holds JSON objects without commas between them, each on one line or indented over many. A
 record starts at every line whose first non-blank character is `{`, so a torn record never takes its
-neighbours with it. A byte-order mark is ignored.
-Records come as `path`, `record_no` (from 1 in each file) and `raw_text`.
+neighbours with it. A byte-order mark is ignored. Records come as `path`, `record_no` (from 1 in each
+file) and `raw_text`.
 """
 
 from __future__ import annotations

@@ -6,11 +6,11 @@ from datetime import datetime
 import pytest
 
 from playmart.config import EtlConfig
-from playmart.plans import dimensions, etl, queries, refresh, summaries
+from playmart.plans import dimensions, etl, progress, queries, refresh, summaries
 from playmart.plans.play_index import index_of, loads_playing
 from playmart.plans.star import Star
 from playmart.reports import queries as reports
-from playmart.schema import CORE_TABLES, SONGPLAYS, STAGING_EVENTS, STAGING_TABLES, STAR_TABLES
+from playmart.schema import CORE_TABLES, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, STAGING_TABLES, STAR_TABLES
 from playmart.sources.dataset import Dataset
 from playmart.sources.records import accepted
 from playmart.warehouse import Warehouse
@@ -63,7 +63,8 @@ def test_reset_leaves_all_declared_columns_and_no_rows(spark, awkward_dir):
     assert bag(queries.reset_warehouse(spark, awkward_dir)) == Counter(expected)
 
 
-def test_refresh_equals_a_full_build_and_keeps_old_ids(spark, warehouse, tmp_path):
+def test_refresh_equals_a_full_build_and_keeps_old_ids(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(refresh, "CATALOG_LOADS", 1)
     refresh_from(warehouse, write_delivery(tmp_path / "one", LOG, [song()]), "one")
     old_facts = bag(warehouse.read(SONGPLAYS))
     log = [*LOG[:1], log_line(play(user_id=2, ts=0))]
@@ -71,6 +72,7 @@ def test_refresh_equals_a_full_build_and_keeps_old_ids(spark, warehouse, tmp_pat
     added = refresh_from(warehouse, delivery, "two")
 
     assert bag(added[SONGPLAYS], "user_id", "song_id") == Counter([(2, "S1"), (1, "S2")])
+    assert len(warehouse.writes(STAGING_SONGS)) == 1 and not progress.pending_loads(warehouse, STAGING_SONGS)
     assert old_facts < bag(warehouse.read(SONGPLAYS))
     assert values(warehouse.read(SONGPLAYS), "songplay_id") == [0, 1, 2, 3]
     for table in STAR_TABLES:

@@ -174,7 +174,8 @@ def test_each_log_file_is_loaded_once(spark, warehouse, tmp_path):
     assert bag(warehouse.read(LOAD_ERRORS), "path", "record_no") == Counter((path, 2) for path in paths)
 
 
-def test_a_play_waits_for_its_song_and_still_gains_later_ones(spark, warehouse):
+def test_a_play_waits_for_its_song_and_still_gains_later_ones(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("playmart.streaming.star.CATALOG_LOADS", 1)
     job = PlaysAwaitingSongs(warehouse, catalog_of(spark), FIELD_MAP)
 
     def arrive(day, events=(), songs=()):
