@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart import scratch
+from playmart.operators.sizing import file_count
 
 # An offset takes 16 bytes, so this many make a broadcast of 64 MB.
 MAX_BROADCAST_FILES = 4_000_000
@@ -20,17 +20,16 @@ def store_with_codes(rows: DataFrame, column: str) -> DataFrame:
 def number_stored_rows(stored: DataFrame, column: str, first: int = 0) -> DataFrame:
     """Number all rows of one folder of Parquet files consecutively from `first`.
 
-    A row's number is its position in its file plus the rows of all files whose name sorts before.
-    Files do not change, so a task that runs again after a failure gives the same numbers. Only one
-    count per file leaves the executors.
+    A row's number is its position in its file plus the rows of all files before it, so rows that were
+    written in order are numbered in order. Files do not change, so a task that runs again after a
+    failure gives the same numbers. Only one count per file is shuffled.
     """
-    rows = stored.selectExpr("*", "_metadata.file_name AS _name", "_metadata.row_index AS _position")
-    file_key = F.xxhash64("_name")
-    files = rows.groupBy("_name").count().withColumn("_file", file_key).toArrow().sort_by("_name")
-    counts = files["count"].to_numpy()
-    starts = pa.table({"_file": files["_file"], "_start": first + counts.cumsum() - counts})
-    offsets = stored.sparkSession.createDataFrame(starts)
-    if len(starts) <= MAX_BROADCAST_FILES:
+    rows = stored.selectExpr("*", "_metadata.file_path AS _path", "_metadata.row_index AS _position")
+    file_key = F.xxhash64("_path").alias("_file")
+    # Shorter paths come first, because task numbers outgrow the five digits that they are padded to.
+    so_far = F.sum("count").over(Window.orderBy(F.length("_path"), "_path"))
+    offsets = rows.groupBy("_path").count().select(file_key, (first + so_far - F.col("count")).alias("_start"))
+    if file_count(stored) <= MAX_BROADCAST_FILES:
         offsets = F.broadcast(offsets)
-    numbered = rows.withColumn("_file", file_key).join(offsets, "_file")
+    numbered = rows.select("*", file_key).join(offsets, "_file")
     return numbered.selectExpr(f"_start + _position AS {column}", *stored.columns)

@@ -21,6 +21,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def file_count(rows: DataFrame) -> int:
+    """How many files the rows are read from, by the listing that the planner has already."""
+    return len(rows._jdf.inputFiles())
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within the session's `spark.sql.autoBroadcastJoinThreshold`."""
     return estimated_bytes(rows) <= bytes_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")

@@ -84,12 +84,11 @@ def write_drafts(warehouse: Warehouse, table: Table, checked: DataFrame, load_id
 
 
 def _with_ids(warehouse: Warehouse, table: Table, checked: DataFrame, folder: str) -> DataFrame:
-    """Give the accepted rows the table's next surrogate ids."""
-    split = checked.selectExpr("*", f"{IS_REJECTED} AS rejected")
+    """Give the accepted rows the table's next surrogate ids. Rejected rows come last, so they leave no gaps."""
+    split = checked.selectExpr("*", f"int({IS_REJECTED}) AS rejected")
     split.write.options(**scratch.PARQUET_OPTIONS).partitionBy("rejected").parquet(folder)
     written = warehouse.spark.read.schema(split.schema).parquet(filesystem.literal(folder))
-    numbered = number_stored_rows(written.where("NOT rejected"), table.identity, warehouse.next_id(table))
-    return numbered.unionByName(written.where("rejected"), allowMissingColumns=True)
+    return number_stored_rows(written, table.identity, warehouse.next_id(table))
 
 
 def _for_quarantine(table: Table, checked: DataFrame) -> tuple[Table, DataFrame]:

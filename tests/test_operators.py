@@ -4,6 +4,8 @@ import random
 from collections import Counter
 from itertools import groupby
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -119,3 +121,9 @@ def test_row_numbers_are_gapless_and_the_same_however_files_are_split(spark):
 def test_row_numbers_follow_a_sorted_table(spark):
     stored = scratch.materialize(spark.range(500).repartitionByRange(6, "id").sortWithinPartitions("id"))
     assert number_stored_rows(stored, "no").where("no <> id").isEmpty()
+
+
+def test_numbers_follow_the_order_of_more_than_100000_tasks(spark, tmp_path):
+    for no, task in enumerate([7, 20_000, 100_000]):
+        pq.write_table(pa.table({"id": [no]}), tmp_path / f"part-{task:05}.parquet")
+    assert number_stored_rows(spark.read.parquet(str(tmp_path)), "no").where("no = id").count() == 3
