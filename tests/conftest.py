@@ -23,9 +23,6 @@ def spark(tmp_path_factory):
             # A join that loses its condition fails instead of quietly pairing everything.
             "spark.sql.crossJoin.enabled": "false",
             "spark.driver.memory": "6g",
-            # The same plans recur from test to test; these two let their compiled code be reused.
-            "spark.sql.codegen.cache.maxEntries": "3000",
-            "spark.sql.artifact.isolation.enabled": "false",
             # Without checksum files, the many tiny writes take half the time.
             "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.ui.showConsoleProgress": "false",
