@@ -5,6 +5,7 @@ way leaves something intact that matching rows must share, so rows meet in block
 text, or by one end of each text. Most blocks are small and are compared directly. A crowded block,
 say a prolific artist's, is broken up by what is left of the texts after deleting characters: texts
 within k edits become equal once at most k characters are deleted from each (Mor and Fraenkel, 1982).
+Short texts can crowd such a finer block as well, so the finer blocks are measured and salted.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart import scratch
-from playmart.operators.joins import lookup
+from playmart.operators.joins import SALT, Salting, lookup
 from playmart.operators.sizing import shuffle_partitions
 
 MAX_EDITS = 2
@@ -41,15 +42,18 @@ def near_matches(
     target_blocks = _blocks(targets, target_texts, length_slack=0)
 
     large = scratch.materialize(_large_blocks(probe_blocks, target_blocks, crowded_block**2))
+    keys = ["_block"]
     if not large.isEmpty():
         probe_blocks = _break_up(probe_blocks, probe_texts, large)
         target_blocks = _break_up(target_blocks, target_texts, large)
+        salting, keys = Salting.measure(probe_blocks, keys), [*keys, SALT]
+        probe_blocks, target_blocks = salting.spread(probe_blocks, probe_texts), salting.replicate(target_blocks)
 
     # Beyond its threshold, levenshtein gives up and returns -1.
     edits = [f"nullif(levenshtein({a}, {b}, {MAX_EDITS}), -1)" for a, b in zip(probe_texts, target_texts)]
     return (
         probe_blocks.drop("_edits")
-        .join(target_blocks.drop("_edits").hint("merge"), "_block")
+        .join(target_blocks.drop("_edits").hint("merge"), keys)
         .selectExpr(*probes.columns, *targets.columns, f"{' + '.join(edits)} AS distance")
         .where(f"distance <= {MAX_EDITS}")
         .distinct()
