@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from playmart import scratch
 from playmart.operators.joins import lookup
+from playmart.operators.numbering import number_stored_rows
 
 PART_TURNS = 1000
 
@@ -44,8 +45,8 @@ def format_conversations(turns: DataFrame, loss_role: str = "assistant", part_tu
 
     Rows go by turn, null last, then by role and text. Null roles and texts are empty, repeated rows are
     repeated turns, and the rows without a `conv_id` are one conversation. A conversation is `whole`, as
-    part 0, unless it has more than `part_turns` rows. Then its range of turn numbers is cut evenly into
-    parts of about that many, which different tasks render and whose texts add up to the whole.
+    part 0, unless it has more than `part_turns` rows. Then it is cut into even parts of at most that
+    many, whatever its turn numbers, which different tasks render and whose texts add up to the whole.
     """
     source = F.struct(*[F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")])
     rows = _in_parts(turns.select("conv_id", "turn", source.alias("source")), part_turns)
@@ -83,15 +84,20 @@ def masked_texts(text: Column, loss_spans: Column) -> Column:
 
 
 def _in_parts(rows: DataFrame, part_turns: int) -> DataFrame:
+    """Add each row's `part`. Long conversations are ranked by a range sort, which spreads each over tasks."""
     keyed = rows.withColumn("key", F.struct("conv_id"))
-    extents = keyed.groupBy("key").agg(
-        F.ceil(F.count("*") / part_turns).alias("parts"),
-        F.expr("double(min(turn)) AS first"),
-        F.expr("double(max(turn)) - min(turn) + 1 AS width"),
-    )
-    cut = lookup(keyed, scratch.materialize(extents.where("parts > 1")), ["key"], "left", spread_by=["turn"])
-    part = "coalesce(floor((turn - first) / width * parts), parts, 0) AS part"
-    return cut.selectExpr(*rows.columns, part, "parts IS NULL AS whole")
+    long = scratch.materialize(keyed.groupBy("key").count().where(F.col("count") > part_turns))
+    uncut = [*rows.columns, "0L AS part", "true AS whole"]
+    if long.isEmpty():
+        return rows.selectExpr(*uncut)
+    marked = lookup(keyed, long, ["key"], "left", spread_by=["turn", "source"])
+    in_order = marked.where("count IS NOT NULL").orderBy("key", F.asc_nulls_last("turn"), "source")
+    ranked = number_stored_rows(scratch.materialize(in_order), "rank")
+    firsts = scratch.materialize(ranked.groupBy("key").agg(F.min("rank").alias("first")))
+    cut = lookup(ranked, firsts, ["key"], spread_by=["rank"])
+    part = f"(rank - first) DIV ceil(count / ceil(count / {part_turns})) AS part"
+    parts = cut.selectExpr(*rows.columns, part, "false AS whole")
+    return marked.where("count IS NULL").selectExpr(*uncut).union(parts)
 
 
 def _turn(role: Column, text: Column) -> Column:

@@ -62,3 +62,13 @@ def test_a_long_conversation_is_cut_into_parts_that_lose_nothing(spark):
     [whole], parts = (read_back(chat.format_conversations(turns, part_turns=size)) for size in (1000, 300))
     assert [len(part.turns) for part in parts] == [250] * 4 and whole.whole and not parts[0].whole
     assert "".join(part.text for part in parts) == whole.text
+
+
+def test_parts_are_bounded_however_turn_numbers_crowd(spark, no_broadcast):
+    rows = [(None, no % 2 or None, "user", f"nameless {no % 7}") for no in range(900)]
+    rows += [(1, no, "user", f"turn {no}") for no in [*range(499), 2**62]] + [(2, 0, "user", "short")]
+    turns = turns_of(spark, rows)
+    wholes, parts = (read_back(chat.format_conversations(turns, part_turns=size)) for size in (1000, 100))
+    assert [len(part.turns) for part in parts] == [100] * 14 + [1]
+    for whole in wholes:
+        assert "".join(part.text for part in parts if part.conv_id == whole.conv_id) == whole.text
