@@ -1,8 +1,9 @@
 """Toxicity scores from a weighted lexicon, matched by Aho-Corasick on folded text.
 
-Folding undoes the usual disguises: capitals, styled and full-width letters, invisible characters,
-Cyrillic and Greek look-alikes, and digits or signs in place of letters. Accents stay, since they tell
-words apart. A text's score rises with the weight of its matches per word.
+Folding undoes the usual disguises: capitals, styled, full-width and struck-through letters, invisible
+characters, Cyrillic and Greek look-alikes, and digits or signs in place of letters. Accents stay, since
+they tell words apart. In scripts without spaces each character counts as a word, so entries match
+anywhere in a sentence. A text's score rises with the weight of its matches per word.
 """
 
 from __future__ import annotations
@@ -55,6 +56,11 @@ _LOOK_ALIKES = {
 }
 _LATIN = {fake: letter for letter, fakes in _LOOK_ALIKES.items() for fake in fakes}
 
+# How the Unicode names begin of the characters of scripts that are written without spaces.
+_UNSPACED = ("CJK", "HIRAGANA", "KATAKANA", "KHMER", "LAO", "MYANMAR", "THAI")
+# The combining class of strokes and slashes that are drawn through a letter.
+_OVERLAY = 1
+
 # Digits and signs that stand for no letter: numbers, prices, rows of signs, and "!" at a word's edge.
 _NOT_LETTERS = re.compile(
     r"[0-9@$!](?:(?<![\w@$!].)[0-9@$]*+(?![\w@$])|(?<=[@$])[@$]{2,}|(?<=!)(?:(?!\w)|(?<!\w!)))"
@@ -128,7 +134,14 @@ class Folding(dict):
     def __missing__(self, code: int) -> str:
         character = chr(code)
         category = unicodedata.category(character)
-        plain = "" if category == "Cf" else character if category[0] in "LMN" else " "
+        if category == "Cf" or unicodedata.combining(character) == _OVERLAY:
+            plain = ""
+        elif category[0] not in "LMN":
+            plain = " "
+        elif unicodedata.name(character, "").startswith(_UNSPACED):
+            plain = f" {character} "
+        else:
+            plain = character
         return self.setdefault(code, _LATIN.get(character, plain))
 
     def words(self, text: str) -> list[str]:

@@ -37,6 +37,12 @@ def test_phrases_stems_word_ends_and_exceptions():
     assert Matcher(Lexicon({"sos": 1})).densities("505 $505") == Matcher(Lexicon({})).densities("a") == {}
 
 
+def test_struck_through_letters_and_scripts_without_spaces():
+    assert matched("an " + "".join(f"{letter}\u0336" for letter in "idiot")) == matched("你是idiot吗") == ["idiot"]
+    matcher = Matcher(Lexicon({"傻瓜": 2, "バカ": 2}, exceptions=["傻瓜相机"]))
+    assert [list(matcher.densities(text)) for text in ("你是个傻瓜吧", "このバカが", "我买了傻瓜相机")] == [[0], [1], []]
+
+
 def test_scores_are_relative_to_length_and_cover_whole_texts(spark):
     long = prose(1, 200_000)
     short, diluted, at_the_end, *harmless = scores(
