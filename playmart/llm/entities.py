@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from playmart.llm.person_names import ALPHABETS, GENDERED_ENDINGS, GIVEN_NAMES, SHORT_TITLES, TITLES
 
-_WORD_START = r"(?<![\p{L}\p{N}])"
-_MAILBOX = r"[\p{L}\p{N}._%+-]"
-_EMAIL = rf"(?<!{_MAILBOX}){_MAILBOX}++@(?:[\p{{L}}\p{{N}}-]++\.){{1,8}}\p{{L}}{{2,}}"
+# Only digits and letters with case continue a word: in Chinese or Thai, a mention has no spaces around it.
+_WORD_START, _WORD_END = r"(?<![\p{LC}\p{N}])", r"(?![\p{LC}\p{N}])"
+_MAILBOX = "|".join(f"(?<!{letter}){letter}++" for letter in (r"[\p{LC}\p{N}._%+-]", r"\p{Lo}"))
+_EMAIL = rf"(?:{_MAILBOX})@(?:[\p{{L}}\p{{N}}-]++\.){{1,8}}(?:\p{{LC}}{{2,}}|\p{{Lo}}{{2,}})"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _IP = rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"
 _CARD = r"(?<!\d\.)(?:(?:2[2-7]|35|4\d|5[1-5]|6\d)\d\d(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5})"
@@ -26,7 +27,17 @@ _PHONE = (
 )
 _NUMBER = rf"(?=[\d+(A-Z]){_WORD_START}(?:{_IBAN}|{_CARD}|{_IP}|{_SSN}|{_PHONE})(?!\d)"
 
-_NAME = r"(?:[OD]')?\p{Lu}\p{Ll}++(?:\p{Lu}\p{Ll}++)?(?![\p{L}\p{N}])"
+_HEX = r"\p{XDigit}"
+_GROUP = rf"(?::{_HEX}{{1,4}})"
+# An address of nearly all zeros, such as fe80::1, is the same in every network and points at nobody.
+_INDIVIDUAL = r"(?=(?:[0:-]*+[1-9a-fA-F]){6})"
+_IPV6 = rf"(?:[23]{_HEX}|[fF][c-eC-E]){_HEX}{{2}}{_INDIVIDUAL}(?:{_GROUP}{{7}}|{_GROUP}{{0,5}}:{_GROUP}{{1,6}})"
+# Six pairs without a letter may be a date and time, and without a digit they are the broadcast address.
+_MIXED = r"(?=[\d:-]{0,16}[a-fA-F])(?=[a-fA-F:-]{0,16}\d)"
+_MAC = rf"(?<!{_WORD_START}{_HEX}{{2}}[:-]){_MIXED}{_HEX}{{2}}{_INDIVIDUAL}(?:[:-]{_HEX}{{2}}){{5}}(?!-{_HEX})"
+_DEVICE = rf"(?={_HEX}{{2,4}}+[:-]){_WORD_START}(?:{_IPV6}|{_MAC})(?!:*+\w)"
+
+_NAME = rf"(?:[OD]')?\p{{Lu}}\p{{Ll}}++(?:\p{{Lu}}\p{{Ll}}++)?{_WORD_END}"
 _TITLE = rf"(?:(?:{'|'.join(SHORT_TITLES)})\.?|{'|'.join(TITLES)}) "
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
 _NEXT_NAME = rf"[ -](?:\p{{Lu}}\. )?(?!{_TITLE}){_NAME}"
@@ -59,8 +70,8 @@ class Kind:
 
 
 def may_have_entities(text: Column) -> Column:
-    """Whether any pattern matches; false for null. Cheap tests spare most texts two of the three."""
-    found = (text.contains("@") & text.rlike(_EMAIL)) | (text.rlike(r"\d") & text.rlike(_NUMBER))
+    """Whether any pattern matches; false for null. Cheap tests spare most texts all but that for people."""
+    found = (text.contains("@") & text.rlike(_EMAIL)) | (text.rlike(r"\d") & text.rlike(f"{_DEVICE}|{_NUMBER}"))
     return F.coalesce(found | text.rlike(_PERSON), F.lit(False))
 
 
@@ -68,7 +79,7 @@ def mention_pattern(text: Column) -> Column:
     """The pattern of all mentions in one text. Each word of a name found there counts wherever it stands."""
     people = F.array_join(F.regexp_extract_all(text, F.lit(_PERSON), 2), " ")
     names = F.array_join(F.array_distinct(F.regexp_extract_all(people, F.lit(_NAME), 0)), "|")
-    before, after = rf"{_EMAIL}|{_NUMBER}|(?=\p{{Lu}}){_WORD_START}(?:", r")(?![\p{L}\p{N}])"
+    before, after = rf"{_EMAIL}|{_DEVICE}|{_NUMBER}|(?=\p{{Lu}}){_WORD_START}(?:", f"){_WORD_END}"
     return F.concat(F.lit(before), names, F.lit(after))
 
 
@@ -130,6 +141,17 @@ def _invent_ip(value: Column, seed: Column, slack: int) -> Column:
     return F.array_join(F.transform(F.split(value, r"\."), change).cast("array<string>"), ".")
 
 
+def _invent_device(value: Column, seed: Column, slack: int) -> Column:
+    """The first group, which tells the sort of address, stays. So do zeros, which a mention may leave out."""
+
+    def change(character: Column, place: Column) -> Column:
+        of_its_sort = F.when(character <= "9", _draw(seed, place, 1, 9)).otherwise(_draw(seed, place, 10, 15))
+        drawn = F.lower(F.hex(_draw(seed, place, 1, 15) if slack else of_its_sort))
+        return F.when(character.isin("0", ":") | (place < F.instr(value, ":")), character).otherwise(drawn)
+
+    return _map_characters(value, change)
+
+
 def _invent_card(value: Column, seed: Column, slack: int) -> Column:
     """The first two digits, which name the network, stay."""
     return _with_luhn_check(F.concat(F.substring(value, 1, 2), _scramble(F.substr(value, F.lit(3)), seed)))
@@ -167,12 +189,22 @@ def _subscriber(mention: Column) -> Column:
     return F.regexp_replace(F.right(national, F.lit(10)), "^0", "")
 
 
-def _in_same_layout(mention: Column, value: Column) -> Column:
-    """Fill the mention's digits and capitals from the right, keeping separators and prefixes."""
+def _all_groups(mention: Column) -> Column:
+    """An IPv6 address as its eight groups without leading zeros, so that a group of zeros is empty."""
+    left_out = F.repeat(F.lit(":"), F.greatest(9 - F.regexp_count(mention, F.lit(":")), F.lit(2)))
+    return F.regexp_replace(F.replace(F.lower(mention), F.lit("::"), left_out), ":0+", ":")
+
+
+def _with_colons(mention: Column) -> Column:
+    return F.translate(F.lower(mention), "-", ":")
+
+
+def _in_same_layout(mention: Column, value: Column, bare: Callable[[Column], Column] = _bare) -> Column:
+    """Fill the characters that `bare` leaves of the mention from the right, keeping separators and prefixes."""
 
     def change(character: Column, place: Column) -> Column:
-        from_end = F.length(_bare(F.substr(mention, place + 1)))
-        replaced = (_bare(character) != "") & (from_end <= F.length(value))
+        from_end = F.length(bare(F.substr(mention, place + 1)))
+        replaced = (bare(character) != "") & (from_end <= F.length(value))
         return F.when(replaced, F.substring(value, -from_end, 1)).otherwise(character)
 
     return _map_characters(mention, change)
@@ -184,11 +216,20 @@ def _in_same_case(mention: Column, value: Column) -> Column:
     return F.array_join(cased, "")
 
 
+def _around_same_zeros(mention: Column, value: Column) -> Column:
+    def without_zeros(text: Column) -> Column:
+        return F.translate(text, "0:-", "")
+
+    return _in_same_case(mention, _in_same_layout(mention, without_zeros(value), without_zeros))
+
+
 KINDS = {
     "email": Kind(_EMAIL, F.lower, _invent_email, _in_same_case),
     "iban": Kind(_IBAN, _bare, _invent_iban, _in_same_layout, _with_iban_check),
     "card": Kind(_CARD, _bare, _invent_card, _in_same_layout, _with_luhn_check),
     "ip": Kind(_IP, lambda mention: mention, _invent_ip, lambda mention, value: value),
+    "ipv6": Kind(_IPV6, _all_groups, _invent_device, _around_same_zeros),
+    "mac": Kind(_MAC, _with_colons, _invent_device, _around_same_zeros),
     "ssn": Kind(_SSN, _bare, _invent_number, _in_same_layout),
     "phone": Kind(_PHONE, _subscriber, _invent_number, _in_same_layout),
     "name": Kind(_NAME, F.lower, _invent_name, _in_same_case),

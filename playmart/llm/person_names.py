@@ -33,5 +33,11 @@ ALPHABETS = {
     r"\p{IsCyrillic}": "бвгдзклмнпрстф",
     r"[αεηιουωάέήίόύώ]": "αεηιο",
     r"\p{IsGreek}": "βγδθκλμνπρστφχ",
+    r"\p{IsArabic}": "بتجحدرزسشعفقكلمن",
+    r"\p{IsHebrew}": "בגדזחטלסקרשת",
+    r"\p{IsHan}": "安白方高何江林马宋田王文夏许叶周",
+    r"\p{IsHiragana}": "あかきこさしたとなのはまみやゆり",
+    r"\p{IsKatakana}": "アカキコサシタトナノハマミヤユリ",
+    r"\p{IsHangul}": "가나도미민서수아연우윤은재준지하",
     r"[\p{L}\p{N}]": "bcdfghklmnprstvz",
 }

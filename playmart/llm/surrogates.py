@@ -1,8 +1,8 @@
 """Replacing personal data by keyed look-alikes. Only DataFrame functions are used.
 
-E-mail and IPv4 addresses, phone, card, bank account and social security numbers keep their layout and
-valid check digits. Known given names become others of the same gender and script; other names keep their
-script, length and gendered ending.
+E-mail, IPv4, IPv6 and MAC addresses, phone, card, bank account and social security numbers keep their
+layout and valid check digits, also amid text that has no spaces. Known given names become others of the
+same gender and script; other names keep their script, length and gendered ending.
 
 An entity has one surrogate in the whole corpus, however it is written, so what referred to one person
 still does. A drawn surrogate is rejected and drawn again if it is a real value of the corpus or stands

@@ -56,6 +56,26 @@ def test_names_keep_gender_script_and_who_is_meant(spark):
     assert re.fullmatch("(.+) [Α-Ω][α-ω]{5}ος", greek)[1] in set(GIVEN_NAMES["greek", "male"]) - {"Νίκος"}
 
 
+def test_device_addresses_keep_their_layout_and_identity(spark):
+    texts = ["2001:db8::8a2e:370:7334", "2001:0DB8:0000:0000:0000:8A2E:0370:7334", "2001:db8:0:8a2e::370:7334"]
+    texts += ["fe80::1ff:fe23:4567:890a", "00:00:5e:00:53:af", "00-00-5E-00-53-AF"]
+    harmless = ["fe80::1", "ff:ff:ff:ff:ff:ff", "21-03-14-15-59-26", "at 2021:12:31", "std::face", "a1:" * 15 + "b2"]
+    found = rewritten(spark, *texts, *harmless)
+    assert all(new != old and shape(new) == shape(old) for new, old in zip(found, texts))
+    short, full, other, local = map(ipaddress.ip_address, found[:4])
+    assert short == full != other and local.is_link_local
+    assert found[4] == found[5].lower().replace("-", ":")
+    assert found[len(texts) :] == harmless
+
+
+def test_text_without_spaces_keeps_all_but_its_mentions(spark):
+    sentence = "请写信给{}或者打电话{}找{}先生"
+    mentions = ["kim@example.org", "202-555-0143", "John Quandle"]
+    within, *alone, chinese = rewritten(spark, sentence.format(*mentions), *mentions, "用户@例子.中国")
+    assert within == sentence.format(*alone) and not set(alone) & set(mentions)
+    assert re.fullmatch(r"[一-鿿]{2}@[一-鿿]{2}\.中国", chinese) and "用户" not in chinese
+
+
 def test_crowded_shapes_stay_distinct_and_avoid_real_values(spark, no_broadcast):
     addresses = [f"{a}.{b}.{c}.1" for a in range(1, 10) for b in range(1, 10) for c in range(1, 10)]
     texts = addresses + [f"Mr {first}{second}" for first in "BCDFGHKLMNPRSTVZ" for second in "aeio"]
