@@ -50,8 +50,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder, and return the packed pieces."""
-    docs = recipe.documents(spark, sf_dir)
-    for _, stage in STAGES:
+    """Apply all stages to the documents of a data folder, and return the packed pieces.
+
+    Only those are kept, so no working copy of a text with its personal data outlasts the run.
+    """
+    return _through_stages(spark, recipe.documents(spark, sf_dir), sf_dir)
+
+
+@scratch.tidy
+def _through_stages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    *earlier, (_, last) = STAGES
+    for _, stage in earlier:
         docs = scratch.materialize(stage(spark, docs, sf_dir))
-    return docs
+    return last(spark, docs, sf_dir)

@@ -1,4 +1,5 @@
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -36,3 +37,13 @@ def test_the_decisions_of_every_stage_take_effect(spark, tmp_path):
 @pytest.mark.parametrize("rows", [[], [(None, None, None)]])
 def test_a_corpus_without_words_gives_no_sequences(spark, tmp_path, rows):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows, [])).isEmpty()
+
+
+def test_a_run_leaves_only_its_result_in_working_space(spark, tmp_path):
+    # The address is made up.
+    folder = write_corpus(spark, tmp_path, [(1, "write to kim@example.org", "a"), (2, prose(2, 50), "a")], [])
+    working_space = Path(scratch.shared_root(spark))
+    before = set(working_space.rglob("*.parquet"))
+    pieces = corpus_pipeline.run(spark, folder)
+    assert {row.doc_id for row in pieces.collect()} == {1, 2}
+    assert len({file.parent for file in set(working_space.rglob("*.parquet")) - before}) == 1
