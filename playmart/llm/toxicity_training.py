@@ -2,13 +2,14 @@
 
 Spark counts the toxic and clean examples of every word and word stem. Those that are probably toxic
 join the seed lexicon with a first weight. A logistic fit of the score then corrects all weights, and
-takes them from words that merely keep bad company.
+takes them from words that merely keep bad company. Throughout, a group of near copies counts as one
+example, since repeating a text says nothing new about its words.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +20,9 @@ from pyspark.sql import functions as F
 
 from playmart import scratch
 from playmart.llm.batches import PORTION_BYTES, portions, strings
+from playmart.llm.near_duplicates import near_duplicates
 from playmart.llm.toxicity import ENGLISH, LOGIT_PER_LOAD, Folding, Lexicon, Matcher, probability
+from playmart.operators.joins import lookup
 from playmart.operators.sizing import on_all_cores
 
 # Beforehand, about one term in 3,000 is taken to be toxic, and 80% of such a term's examples are.
@@ -40,48 +43,61 @@ def learn_lexicon(
     labels: DataFrame,
     seed: Lexicon = ENGLISH,
     max_examples: int = 100_000,
-    max_terms: int = 2_000,
 ) -> Lexicon:
     """Extend and reweigh a lexicon so that it tells the documents with `toxic` 1 in `labels` from 0.
 
-    At most `max_examples` labelled ids are used, chosen by hash, and at most `max_terms` entries are
-    added; the two bound what is broadcast and collected. Null ids and labels are ignored, an id with
-    both labels is toxic, and equal examples count once. Without examples of both classes, the seed is
-    returned as it is. Learnt entries are spelt as folding leaves them.
+    At most `max_examples` labelled ids are used, chosen by hash; their texts bound what is broadcast and
+    collected. Every term that is probably toxic is added. Null ids and labels are ignored, an id with
+    both labels is toxic, and equal or nearly equal examples of one class count once together. Without
+    examples of both classes, the seed is returned as it is. Learnt entries are spelt as folding leaves them.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
     known = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
     with scratch.temporary_folder(docs.sparkSession) as folder:
-        examples = scratch.materialize(examples.distinct(), folder)
-        toxic_share = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
-        if toxic_share in (None, 0, 1):
+        # Texts can share an id, so each gets its own.
+        examples = scratch.materialize(examples.distinct().withColumn("doc_id", F.xxhash64("text")), folder)
+        if not examples.agg(F.min("toxic") < F.max("toxic")).first()[0]:
             return seed
         examples = on_all_cores(examples)
-        first = Lexicon({**seed.weights, **_likely_terms(examples, toxic_share, seed, max_terms)}, seed.exceptions)
+        votes = _votes(examples)
+        toxic_share = votes.agg(F.expr("sum(vote * int(toxic)) / sum(vote)")).first()[0]
+        examples = examples.join(F.broadcast(votes), ["doc_id", "toxic"])
+        first = Lexicon({**seed.weights, **_likely_terms(examples, toxic_share, seed)}, seed.exceptions)
         fitted = zip(first.weights, _fit(examples, first).round(3).tolist())
     return Lexicon(dict(fitted), seed.exceptions)
 
 
+@scratch.tidy
+def _votes(examples: DataFrame) -> DataFrame:
+    """For each `doc_id` and class, its `vote`: 1 divided among the near copies that are of that class."""
+    groups = near_duplicates(examples).select("doc_id", "component_id")
+    members = examples.select("doc_id", "toxic").join(groups, "doc_id")
+    sizes = scratch.materialize(members.groupBy("component_id", "toxic").count())
+    sized = lookup(members, sizes, ["component_id", "toxic"], spread_by=["doc_id"])
+    return sized.selectExpr("doc_id", "toxic", "1 / count AS vote")
+
+
 def _word_counts(examples: DataFrame) -> DataFrame:
-    """How many `toxic` and `clean` examples hold each folded `word`."""
+    """The votes of the `toxic` and of the `clean` examples that hold each folded `word`."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folding = Folding()
         for batch in (whole[portion] for whole in batches for portion in portions(whole["text"], 4 * PORTION_BYTES)):
-            holders = {True: Counter(), False: Counter()}
-            for text, label in zip(strings(batch["text"]), batch["toxic"].to_pylist()):
-                holders[label].update(set(folding.words(text)))
-            for label, counts in holders.items():
-                words, times = pa.array(counts.keys(), pa.string()), np.fromiter(counts.values(), np.int64)
+            holders = defaultdict(Counter)
+            for text, label, vote in zip(strings(batch["text"]), batch["toxic"].to_pylist(), batch["vote"].to_pylist()):
+                holders[label, vote].update(set(folding.words(text)))
+            for (label, vote), counts in holders.items():
+                words, times = pa.array(counts.keys(), pa.string()), vote * np.fromiter(counts.values(), np.int64)
                 yield pa.record_batch({"word": words, "toxic": times * label, "clean": times * (not label)})
 
-    counts = examples.mapInArrow(count, "word string, toxic long, clean long")
-    return counts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    counts = examples.mapInArrow(count, "word string, toxic double, clean double")
+    # Rounded, so that the order in which fractions are added does not decide a tie.
+    return counts.groupBy("word").agg(*[F.round(F.sum(name), 9).alias(name) for name in ("toxic", "clean")])
 
 
-def _likely_terms(examples: DataFrame, toxic_share: float, seed: Lexicon, max_terms: int) -> dict[str, float]:
+def _likely_terms(examples: DataFrame, toxic_share: float, seed: Lexicon) -> dict[str, float]:
     """First weights: the chance that a word or stem is toxic, lowered by its share of clean uses."""
     shortest, longest = _STEM_LENGTHS
     lengths = f"filter(sequence({shortest}, {longest}), n -> n <= length(word))"
@@ -98,8 +114,7 @@ def _likely_terms(examples: DataFrame, toxic_share: float, seed: Lexicon, max_te
         + F.col("clean") * math.log((1 - _TOXIC_TERM_PRECISION) / (1 - toxic_share))
     )
     weight = _SURE_WEIGHT * F.expr("pow(toxic / (toxic + clean), 2)") / (1 + F.exp(-evidence))
-    likely = terms.where(weight >= _LEAST_WEIGHT).orderBy(evidence.desc(), "term").limit(max_terms)
-    weights = dict(likely.select("term", weight).collect())
+    weights = dict(sorted(terms.where(weight >= _LEAST_WEIGHT).select("term", weight).collect()))
 
     # The longest entry wins a match, so a rarely seen word must not hide what is known of it or its stem.
     folding = Folding()
@@ -121,17 +136,18 @@ def _fit(examples: DataFrame, lexicon: Lexicon) -> np.ndarray:
             found = [matcher.densities(text) for text in strings(batch["text"])]
             terms = pa.array([list(own) for own in found], pa.list_(pa.int32()))
             densities = pa.array([list(own.values()) for own in found], pa.list_(pa.float32()))
-            yield pa.record_batch({"toxic": batch["toxic"], "terms": terms, "densities": densities})
+            yield batch.select(["toxic", "vote"]).append_column("terms", terms).append_column("densities", densities)
 
-    matched = examples.mapInArrow(match, "toxic boolean, terms array<int>, densities array<float>")
+    matched = examples.mapInArrow(match, "toxic boolean, vote double, terms array<int>, densities array<float>")
     table = matched.where("size(terms) > 0").toArrow().combine_chunks()
     toxic, rows = table["toxic"].to_numpy(), pc.list_parent_indices(table["terms"]).to_numpy()
     terms, densities = (pc.list_flatten(table[name]).to_numpy() for name in ("terms", "densities"))
+    votes = table["vote"].to_numpy()
 
     first = np.array(list(lexicon.weights.values()), float)
     weights, squares = first.copy(), np.ones(len(first))
     for _ in range(_FIT_STEPS):
-        errors = probability(np.bincount(rows, densities * weights[terms], len(toxic))) - toxic
+        errors = votes * (probability(np.bincount(rows, densities * weights[terms], len(toxic))) - toxic)
         slope = LOGIT_PER_LOAD * np.bincount(terms, densities * errors[rows], len(first))
         slope += _PULL_TO_FIRST_WEIGHTS * (weights - first)
         # AdaGrad: a term's steps shrink with the slopes it has met.

@@ -1,5 +1,6 @@
 """The insults here are made up for the tests, some of them disguised on purpose."""
 
+import random
 import zlib
 
 import pytest
@@ -67,6 +68,28 @@ def test_stems_are_learnt_but_not_the_harmless_words_of_a_much_copied_text(spark
     assert min(unseen, seeded) > THRESHOLD > harmless
 
 
+def test_near_copies_of_a_long_toxic_text_count_as_one_example(spark):
+    long = prose("long", 2600)
+    assert len(set(long.split())) > 2000
+    toxic = [edited(long, no, 3) + " moron" * 20 for no in range(300)]
+    toxic += [f"{prose(no, 60)} zorgh" for no in range(20)]
+    texts = toxic + [prose(100 + no, 60) for no in range(400)]
+    labels = labels_of(spark, [(no, int(no < len(toxic))) for no in range(len(texts))])
+    lexicon = learn_lexicon(docs_of(spark, *texts), labels)
+    insult, harmless = scores(spark, "you zorgh", long, lexicon=lexicon)
+    assert insult > THRESHOLD > harmless
+    assert not {word for word in long.split() if len(word) > 3} & set(lexicon.weights)
+
+
+def test_every_likely_term_is_learnt_however_many_there_are(spark):
+    insults = sorted({f"z{word}" for word in prose("insults", 3000).split()})
+    assert len(insults) > 2000
+    toxic = [" ".join(random.Random(no).sample(insults, len(insults))) for no in range(8)]
+    texts = toxic + [prose(no, 60) for no in range(200)]
+    labels = labels_of(spark, [(no, int(no < len(toxic))) for no in range(len(texts))])
+    assert not set(insults) - set(learn_lexicon(docs_of(spark, *texts), labels).weights)
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 1), (0, 0), (1, None), (None, 0)]])
 def test_without_both_classes_the_seed_stays(spark, labels):
     assert learn_lexicon(docs_of(spark, "a", "b"), labels_of(spark, labels)) == ENGLISH
