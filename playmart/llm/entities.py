@@ -40,11 +40,11 @@ _DEVICE = rf"(?={_HEX}{{2,4}}+[:-]){_WORD_START}(?:{_IPV6}|{_MAC})(?!:*+\w)"
 _NAME = rf"(?:[OD]')?\p{{Lu}}\p{{Ll}}++(?:\p{{Lu}}\p{{Ll}}++)?{_WORD_END}"
 _TITLE = rf"(?:(?:{'|'.join(SHORT_TITLES)})\.?|{'|'.join(TITLES)}) "
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
-_NEXT_NAME = rf"[ -](?:\p{{Lu}}\. )?(?!{_TITLE}){_NAME}"
-# Titles and a name, or a known given name and another. Group 2 is the name without titles.
+_NEXT_NAME = rf"[ -](?:\p{{Lu}}\. )*+(?!{_TITLE}){_NAME}"
+# Titles and a name, or a known given name and another. Group 2 is the name without titles, in all its parts.
 _PERSON = (
     rf"(?=\p{{Lu}}){_WORD_START}(?:(?:{_TITLE}){{1,3}}+|(?=({_GIVEN})(?! \1(?!\p{{L}})){_NEXT_NAME}))"
-    rf"({_NAME}(?:{_NEXT_NAME}){{0,2}})"
+    rf"({_NAME}(?:{_NEXT_NAME})*+)"
 )
 
 

@@ -56,6 +56,15 @@ def test_names_keep_gender_script_and_who_is_meant(spark):
     assert re.fullmatch("(.+) [Α-Ω][α-ω]{5}ος", greek)[1] in set(GIVEN_NAMES["greek", "male"]) - {"Νίκος"}
 
 
+def test_names_are_replaced_in_all_their_parts(spark):
+    texts = ["Dr. Jean-Pierre Martin-Dupont", "Maria Luisa Garcia Lopez", "Dr. John R. R. Quandle"]
+    texts.append("Anna" + " Tolbry-Vexmoor" * 2000 + " Ulmquist")
+    for old, new in zip(texts, rewritten(spark, *[f"{text} left. Nobody stayed." for text in texts]), strict=True):
+        assert new.endswith(" left. Nobody stayed.")
+        assert re.sub(r"\w", "", new.removesuffix(" left. Nobody stayed.")) == re.sub(r"\w", "", old)
+        assert not any(part == other for part, other in zip(re.findall(r"\w{3,}", old), re.findall(r"\w{3,}", new)))
+
+
 def test_device_addresses_keep_their_layout_and_identity(spark):
     texts = ["2001:db8::8a2e:370:7334", "2001:0DB8:0000:0000:0000:8A2E:0370:7334", "2001:db8:0:8a2e::370:7334"]
     texts += ["fe80::1ff:fe23:4567:890a", "00:00:5e:00:53:af", "00-00-5E-00-53-AF"]
