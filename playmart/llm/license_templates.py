@@ -7,11 +7,16 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Template:
-    """A wording and the `label` it gives. A `verbatim` one counts only where its words stand in a row."""
+    """A wording and the `label` it gives. A `verbatim` one counts only where its words stand in a row.
+
+    A `stock` clause, such as a warranty disclaimer, shares most of its words with those of other licences.
+    Of the stock clauses that match one passage, only the closest gives its label.
+    """
 
     label: str
     text: str
     verbatim: bool = False
+    stock: bool = False
 
 
 # The names of the three most common licences.
@@ -70,6 +75,7 @@ NOTICES = (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without "
         "fee is hereby granted, provided that the above copyright notice and this permission notice "
         "appear in all copies",
+        stock=True,
     ),
     Template(
         "mpl",
@@ -85,4 +91,156 @@ NOTICES = (
     Template("cc", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
 )
 
-TEMPLATES = COMMON_NAMES + OTHER_NAMES + NOTICES
+# The rest of each notice, in parts that may be quoted on their own.
+LATER_PARTS = (
+    Template(
+        "mit",
+        "including without limitation the rights to use, copy, modify, merge, publish, distribute, "
+        "sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is "
+        "furnished to do so, subject to the following conditions",
+    ),
+    Template(
+        "mit",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial "
+        "portions of the Software",
+        stock=True,
+    ),
+    Template(
+        "mit",
+        'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT '
+        "NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND "
+        "NONINFRINGEMENT",
+        stock=True,
+    ),
+    Template(
+        "mit",
+        "IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER "
+        "LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN "
+        "CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE",
+        stock=True,
+    ),
+    Template(
+        "apache",
+        "Unless required by applicable law or agreed to in writing, software distributed under the License is "
+        'distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or '
+        "implied",
+    ),
+    Template(
+        "apache",
+        "See the License for the specific language governing permissions and limitations under the License",
+    ),
+    Template(
+        "gpl",
+        "as published by the Free Software Foundation, either version 3 of the License, or (at your option) "
+        "any later version",
+    ),
+    Template(
+        "gpl",
+        "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without "
+        "even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE",
+    ),
+    Template(
+        "gpl",
+        "You should have received a copy of the GNU General Public License along with this program. If not, "
+        "see",
+    ),
+    Template(
+        "bsd",
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and "
+        "the following disclaimer",
+    ),
+    Template(
+        "bsd",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions "
+        "and the following disclaimer in the documentation and/or other materials provided with the "
+        "distribution",
+    ),
+    Template(
+        "bsd",
+        "All advertising materials mentioning features or use of this software must display the following "
+        "acknowledgement: This product includes software developed by",
+    ),
+    Template(
+        "bsd",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+        "promote products derived from this software without specific prior written permission",
+    ),
+    Template(
+        "bsd",
+        'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR '
+        "IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND "
+        "FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED",
+        stock=True,
+    ),
+    Template(
+        "bsd",
+        "IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, "
+        "INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT "
+        "OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER "
+        "CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING "
+        "NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE "
+        "POSSIBILITY OF SUCH DAMAGE",
+        stock=True,
+    ),
+    Template(
+        "isc",
+        'THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS '
+        "SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS",
+        stock=True,
+    ),
+    Template(
+        "isc",
+        "IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES "
+        "OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF "
+        "CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR "
+        "PERFORMANCE OF THIS SOFTWARE",
+        stock=True,
+    ),
+    Template(
+        "mpl",
+        'This Source Code Form is "Incompatible With Secondary Licenses", as defined by the Mozilla Public '
+        "License, v. 2.0",
+    ),
+    Template(
+        "zlib",
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the "
+        "authors be held liable for any damages arising from the use of this software",
+        stock=True,
+    ),
+    Template(
+        "zlib",
+        "The origin of this software must not be misrepresented; you must not claim that you wrote the "
+        "original software. If you use this software in a product, an acknowledgment in the product "
+        "documentation would be appreciated but is not required",
+    ),
+    Template(
+        "zlib",
+        "Altered source versions must be plainly marked as such, and must not be misrepresented as being the "
+        "original software",
+    ),
+    Template("zlib", "This notice may not be removed or altered from any source distribution"),
+    Template(
+        "unlicense",
+        "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in "
+        "source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any "
+        "means",
+    ),
+    Template(
+        "unlicense",
+        "In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any "
+        "and all copyright interest in the software to the public domain",
+    ),
+    Template(
+        "unlicense",
+        "We make this dedication for the benefit of the public at large and to the detriment of our heirs and "
+        "successors. We intend this dedication to be an overt act of relinquishment in perpetuity of all "
+        "present and future rights to this software under copyright law",
+    ),
+    Template("cc", "To view a copy of this license, visit http://creativecommons.org/licenses/by/4.0/"),
+    Template("cc", "or send a letter to Creative Commons, PO Box 1866, Mountain View, CA 94042, USA"),
+)
+
+# A stock clause's label, and the licence that has adopted the same wording.
+ADOPTED_CLAUSES = {"mit": "unlicense"}
+
+TEMPLATES = COMMON_NAMES + OTHER_NAMES + NOTICES + LATER_PARTS

@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm.license_templates import COMMON_NAMES, TEMPLATES, Template
+from playmart.llm.license_templates import ADOPTED_CLAUSES, COMMON_NAMES, TEMPLATES, Template
 
 # A word is made of ASCII letters and digits and everything beyond ASCII. The separators are listed one by
 # one, because Java tests such a class by table and a class of ranges several times more slowly.
@@ -88,8 +88,11 @@ def label_licenses(
     `labels` lists all labels in order, and `score` is the best containment, or 0. The matches of the
     `base` templates are also summed up on their own: `n_base`, the least and greatest start as
     `first_word` and `last_word` (null without any), and `base_labels`. A null text has 0 `n_words`.
+    A passage that matches the stock clauses of several licences gives the label of the closest.
     """
     is_base = F.col("template_no").isin([no for no, template in enumerate(templates) if template in base])
+    is_stock = F.col("template_no").isin([no for no, template in enumerate(templates) if template.stock])
+    passage = F.struct("label", "start_word", "end_word", "containment")
     found = (
         find_licenses(docs, templates, percent)
         .groupBy(F.struct("doc_id", "text_hash").alias("key"))
@@ -98,9 +101,11 @@ def label_licenses(
             F.min(F.when(is_base, F.col("start_word"))).alias("first_word"),
             F.max(F.when(is_base, F.col("start_word"))).alias("last_word"),
             F.collect_set(F.when(is_base, F.col("label"))).alias("base_labels"),
-            F.collect_set("label").alias("labels"),
+            F.collect_set(F.when(~is_stock, F.col("label"))).alias("labels"),
+            F.collect_set(F.when(is_stock, passage)).alias("stock"),
             F.max("containment").alias("score"),
         )
+        .withColumn("labels", _with_stock_clauses(F.col("labels"), F.col("stock")))
     )
     sized = docs.select(
         F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key"),
@@ -118,6 +123,20 @@ def label_licenses(
     )
 
 
+def _with_stock_clauses(labels: Column, matches: Column) -> Column:
+    """Add the label of each stock clause that no overlapping one beats and no licence among `labels` adopted."""
+    adopters = F.create_map(*[F.lit(label) for pair in ADOPTED_CLAUSES.items() for label in pair])
+
+    def counts(match: Column) -> Column:
+        def beats(other: Column) -> Column:
+            overlaps = (other.start_word < match.end_word) & (match.start_word < other.end_word)
+            return overlaps & (other.containment > match.containment)
+
+        return ~F.exists(matches, beats) & ~F.array_contains(labels, adopters[match.label]).eqNullSafe(True)
+
+    return F.array_union(labels, F.filter(matches, counts).label)
+
+
 def _words(text: str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
 

@@ -57,6 +57,30 @@ def test_odd_rows(spark):
     assert label_licenses(docs_of(spark)).isEmpty()
 
 
+def test_later_parts_of_a_notice_are_found_without_its_name_or_opening(spark):
+    quotes = {
+        "The above copyright notice and this permission notice shall be included in all copies or "
+        "substantial portions of the Software.": "mit",
+        "The software is provided as is, without warranty of any kind, express or implied, including but not limited "
+        "to the warranties of merchantability, fitness for a particular purpose and noninfringement.": "mit",
+        "1. Redistributions of source code must retain the above copyright notice, this list of conditions and "
+        "the following disclaimer.": "bsd",
+        "3. Neither the name of the University nor the names of its contributors may be used to endorse or "
+        "promote products derived from this software without specific prior written permission.": "bsd",
+        "3. This notice may not be removed or altered from any source distribution.": "zlib",
+    }
+    labelled = by_id(label_licenses(docs_of(spark, *[f"{prose(1, 50)} {quote} {prose(2, 50)}" for quote in quotes])))
+    assert [row.labels for row in labelled] == [[label] for label in quotes.values()]
+    assert all(row.score >= 0.8 and row.n_base == 0 for row in labelled)
+
+
+def test_a_whole_notice_gets_only_its_own_label(spark):
+    labels = [notice.label for notice in NOTICES]
+    wholes = [". ".join(t.text for t in TEMPLATES if t.label == label and not t.verbatim) for label in labels]
+    texts = [f"{prose(1, lead)} {whole}" for lead in range(0, 64, 4) for whole in wholes]
+    assert [row.labels for row in by_id(label_licenses(docs_of(spark, *texts)))] == [[label] for label in labels] * 16
+
+
 def test_the_query_matches_its_statement(spark, sample_dir):
     stated = run_sql(sql.COMMON_LICENSE_NAMES_SQL, sample_dir)
     assert bag(queries.license_scan(spark, sample_dir), *stated.column_names) == arrow_bag(stated)
