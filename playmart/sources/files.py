@@ -23,6 +23,8 @@ _ANY_FILE_AGE = "36500d"
 # What opening a file costs, in bytes of JSON that could be parsed meanwhile. With Spark's default of
 # megabytes, tasks on tiny files are nearly empty.
 _OPEN_COST_BYTES = 8 * 1024
+# Spark's scan recurses for each file in a row that gives no rows, so many thousands overflow the stack.
+_FILES_PER_TASK = 1000
 # More folders than this on one level are listed by the executors.
 _FOLDERS_LISTED_IN_TURN = 8
 # Neighbouring records are much alike, so they compress and aggregate better side by side.
@@ -73,10 +75,11 @@ class JsonFolder:
         self.whole_file_bytes = whole_file_bytes
         self._roots = [filesystem.literal(folder) for folder in (self.root, self.mirror)]
         self._cores = spark.sparkContext.defaultParallelism
+        task_bytes = bytes_setting(spark, "spark.sql.files.maxPartitionBytes")
         self._spark = with_settings(
             spark,
             {
-                "spark.sql.files.openCostInBytes": _OPEN_COST_BYTES,
+                "spark.sql.files.openCostInBytes": max(_OPEN_COST_BYTES, task_bytes // _FILES_PER_TASK),
                 # Fixed, so that files are split alike in every pass while executors come and go.
                 "spark.sql.files.minPartitionNum": self._cores,
                 "spark.sql.sources.parallelPartitionDiscovery.threshold": _FOLDERS_LISTED_IN_TURN,

@@ -212,3 +212,10 @@ def test_parsing_generates_no_method_too_long_for_the_jvm_to_compile(spark, awkw
     with changed_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         code = physical_plan(Dataset(spark, awkward_dir).log_records, "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
+def test_no_task_gets_more_files_than_its_stack_can_skip(spark, tmp_path):
+    count = 1100 * spark.sparkContext.defaultParallelism
+    root = write_files(tmp_path, {f"{no % 5}/{no}.json": "{}" for no in range(count)})
+    per_task = bag(JsonFolder(spark, root).records(), F.spark_partition_id())
+    assert per_task.total() == count and max(per_task.values()) <= 1000
