@@ -135,7 +135,12 @@ def narrowed_to(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFra
 
 def missing_from(rows: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows that no stored row equals in the `on` columns, nulls counting as equal."""
-    renamed = narrowed_to(stored.select(*on), rows, on).toDF(*[f"_stored_{name}" for name in on])
+    return unequal_to(rows, narrowed_to(stored.select(*on), rows, on), on)
+
+
+def unequal_to(rows: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The plain join behind `missing_from`, for a table that is narrowed already."""
+    renamed = stored.select(*on).toDF(*[f"_stored_{name}" for name in on])
     equal = F.expr(" AND ".join(f"{name} <=> _stored_{name}" for name in on))
     return rows.join(renamed, equal, "left_anti")
 

@@ -15,14 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.config import EtlConfig
+from playmart.operators.sizing import fits_one_task
 from playmart.plans import progress
 from playmart.plans.play_index import index_of
-from playmart.plans.star import BUILT_OVER, Star
+from playmart.plans.star import BUILT_OVER, Star, plays_of, songplay_rows
 from playmart.schema import (
     CORE_TABLES,
     LOAD_ERRORS,
     QUARANTINE_TABLES,
     REJECTED_ROWS,
+    SONGPLAYS,
     STAGING_EVENTS,
     STAGING_SONGS,
     STAGING_TABLES,
@@ -35,7 +37,7 @@ from playmart.sources.field_map import read_field_map
 from playmart.sources.files import JsonFolder
 from playmart.sources.records import parse_events, parse_songs
 from playmart.warehouse import Warehouse, intake
-from playmart.warehouse.drafts import Draft
+from playmart.warehouse.drafts import Draft, distinct_as_dealt
 from playmart.warehouse.pruning import in_load
 
 # One row for each finished step, and one with step 0 for the start of each attempt.
@@ -143,7 +145,12 @@ def build(
     warehouse.create(*tables, REJECTED_ROWS)
     for table in tables:
         _note_repeats(warehouse, table, load_id)
-    return intake.store(warehouse, star.checked(*tables), load_id, on_stored)
+    dealt = {}
+    if SONGPLAYS in tables and not fits_one_task(star.events):
+        merge = partial(distinct_as_dealt, table=SONGPLAYS, slices=warehouse.slices)
+        dealt[SONGPLAYS] = intake.with_verdict(songplay_rows(plays_of(star.events), star.catalog, merge), SONGPLAYS)
+    checked = dealt | star.checked(*[table for table in tables if table not in dealt])
+    return intake.store(warehouse, {table: checked[table] for table in tables}, load_id, on_stored, dealt)
 
 
 def _note_repeats(warehouse: Warehouse, table: Table, load_id: str) -> None:

@@ -6,13 +6,17 @@ has several versions of a listener, song or artist; `playmart.plans.dimensions`
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.functions.clock import calendar_fields, whole_second
+from playmart.operators.abbreviations import abbreviated
 from playmart.operators.joins import lookup, narrowed_to
 from playmart.operators.repeats import drop_repeats, fingerprinted
+from playmart.operators.sifting import sift
+from playmart.operators.sizing import fits_broadcast
 from playmart.schema import (
     ARTISTS,
     CORE_TABLES,
@@ -44,7 +48,7 @@ PLAY_COLUMNS = (*SONG_KEY, "ts", "user_id", "level", "session_id", "location", "
 # The stamp of a star table to which a full build was appended when it had rows already.
 BUILT_OVER = "BUILT_OVER"
 
-_LONG_TEXTS = ("location", "user_agent")
+LONG_TEXTS = ("location", "user_agent")
 
 
 def distinct_events(events: DataFrame, *columns: str) -> DataFrame:
@@ -68,14 +72,30 @@ def match_plays(plays: DataFrame, entries: DataFrame) -> DataFrame:
 
     The names give way to the entry's ids, and `ts` to `start_time`. Other columns pass through.
     """
+    return _matched(plays, entries, plays)
+
+
+def match_history(plays: DataFrame, entries: DataFrame, folder: str) -> DataFrame:
+    """Like `match_plays`, for stored entries that few of the plays name. The others are only scanned."""
+    return match_plays(plays if fits_broadcast(entries) else sift(plays, entries, SONG_KEY, folder)[0], entries)
+
+
+def _matched(plays: DataFrame, entries: DataFrame, names: DataFrame) -> DataFrame:
+    """`names` has the artists and titles of the plays, and may be cheaper to read."""
     spread_by = [EVENT_ID] if EVENT_ID in plays.columns else ["ts", "session_id"]
-    matched = lookup(plays, narrowed_to(entries, plays, SONG_KEY), SONG_KEY, spread_by=spread_by)
+    matched = lookup(plays, narrowed_to(entries, names, SONG_KEY), SONG_KEY, spread_by=spread_by, skewed_like=names)
     return matched.withColumn("start_time", whole_second("ts")).drop(EVENT_ID, *SONG_KEY, "ts")
 
 
-def songplay_rows(plays: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One fact per play and matching song. Equal plays within one second merge."""
-    return match_plays(plays, catalog_entries(catalog)).select(*SONGPLAYS.value_columns).distinct()
+def songplay_rows(
+    plays: DataFrame, catalog: DataFrame, merge: Callable[[DataFrame], DataFrame] = lambda facts: facts.distinct()
+) -> DataFrame:
+    """One fact per play and matching song. `merge` makes one of the equal plays within a second."""
+
+    def facts(short: DataFrame) -> DataFrame:
+        return merge(_matched(short, catalog_entries(catalog), plays).select(*SONGPLAYS.value_columns))
+
+    return abbreviated(plays, LONG_TEXTS, facts)
 
 
 def user_rows(events: DataFrame) -> DataFrame:
@@ -146,7 +166,7 @@ class Star:
         above all `location` and `user_agent`, out of the shuffles.
         """
         plays = plays_of(self.events)
-        kept = [name for name in plays.columns if name in columns or name not in _LONG_TEXTS]
+        kept = [name for name in plays.columns if name in columns or name not in LONG_TEXTS]
         return drop_repeats(self._matches_of(fingerprinted(plays, kept)), columns)
 
     def _matches_of(self, plays: DataFrame) -> DataFrame:

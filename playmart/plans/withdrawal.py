@@ -9,13 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart import scratch
-from playmart.operators.joins import lookup, missing_from, union_all
+from playmart.functions.clock import whole_second
+from playmart.operators.joins import lookup, missing_from, unequal_to, union_all
+from playmart.operators.sifting import sift, subtract
+from playmart.operators.sizing import fits_broadcast
 from playmart.plans import progress
-from playmart.plans.star import Star
-from playmart.schema import CORE_TABLES, LOAD_ERRORS, SONGPLAYS, STAGING_TABLES, STAR_TABLES, Table
+from playmart.plans.star import ENTRY, Star, catalog_entries, match_history, plays_of
+from playmart.schema import CORE_TABLES, LOAD_ERRORS, SONGPLAYS, STAGING_TABLES, STAR_TABLES, TIME, Table
 from playmart.session import side_by_side
 from playmart.sources.records import SOURCES
-from playmart.warehouse import Warehouse
+from playmart.warehouse import Warehouse, layout
+from playmart.warehouse.intake import acceptable
 
 
 def withdraw(warehouse: Warehouse, files: Mapping[Table, DataFrame]) -> None:
@@ -29,10 +33,11 @@ def withdraw(warehouse: Warehouse, files: Mapping[Table, DataFrame]) -> None:
     spark = warehouse.spark
 
     def staged(table: Table, how: str) -> DataFrame:
-        paths = files[table].select("path").distinct()
-        return lookup(warehouse.read(table, notes=True), paths, ["path"], how, spread_by=[table.identity])
+        return lookup(warehouse.read(table, notes=True), paths[table], ["path"], how, spread_by=[table.identity])
 
     with scratch.temporary_folder(spark) as folder:
+        # Stored, so that the paths' own size decides on their broadcast, not that of the table they came from.
+        paths = {t: scratch.materialize(files[t].select("path").distinct(), folder) for t in STAGING_TABLES}
         withdrawn = {table: scratch.materialize(staged(table, "left_semi"), folder) for table in STAGING_TABLES}
         touched = [table for table, rows in withdrawn.items() if not rows.isEmpty()]
         if touched:
@@ -45,16 +50,39 @@ def withdraw(warehouse: Warehouse, files: Mapping[Table, DataFrame]) -> None:
 
 def _prune(warehouse: Warehouse, table: Table, withdrawn: Star, remaining: Star, folder: str) -> None:
     """Only what the withdrawn records gave is in doubt, so the history is scanned but rarely shuffled."""
+    compared = table.value_columns
     if table == SONGPLAYS:
-        all_songs = remaining.catalog.unionByName(withdrawn.catalog)
-        stars = Star(withdrawn.events, all_songs), Star(remaining.events, withdrawn.catalog)
-        doubtful, supported = union_all(star.matches() for star in stars).distinct(), remaining.matches()
+        doubtful, supported = _facts_in_doubt(withdrawn, remaining, folder)
     else:
-        doubtful, supported = withdrawn.rows(table), remaining.rows(table)
-    compared = table.value_columns
-    lost = scratch.materialize(missing_from(scratch.materialize(doubtful, folder), supported, compared), folder)
-    if not lost.isEmpty():
-        warehouse.rewrite(table, missing_from(warehouse.read(table), lost, compared))
+        doubtful, supported = scratch.materialize(withdrawn.rows(table), folder), remaining.rows(table)
+    if table == TIME:
+        supported = _at_times_of(doubtful, ["start_time"], remaining, folder).rows(TIME)
+    lost = scratch.materialize(missing_from(doubtful, supported, compared), folder)
+    if lost.isEmpty():
+        return
+    if table.identity and not fits_broadcast(lost):
+        near = scratch.materialize(sift(warehouse.read(table), lost, compared, folder)[0], folder)
+        kept = unequal_to(near, lost, compared)
+        lost = scratch.materialize(near.select(table.identity).subtract(kept.select(table.identity)), folder)
+    if fits_broadcast(lost):
+        layout.revise(warehouse, table, lambda rows: unequal_to(rows, F.broadcast(lost), lost.columns), lost)
+    else:
+        warehouse.rewrite(table, subtract(warehouse.read(table), lost, lost.columns, folder))
+
+
+def _facts_in_doubt(withdrawn: Star, remaining: Star, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The facts of withdrawn plays or of entries that leave the catalog, and remaining facts that may equal them."""
+    gone = missing_from(catalog_entries(withdrawn.catalog), catalog_entries(remaining.catalog), ENTRY)
+    of_songs = match_history(plays_of(remaining.events), scratch.materialize(gone, folder), folder)
+    of_plays = Star(withdrawn.events, remaining.catalog.unionByName(withdrawn.catalog)).matches()
+    doubtful = scratch.materialize(of_plays.unionByName(acceptable(of_songs, SONGPLAYS)).distinct(), folder)
+    return doubtful, _at_times_of(doubtful, ["start_time", "session_id"], remaining, folder).matches()
+
+
+def _at_times_of(rows: DataFrame, on: list[str], star: Star, folder: str) -> Star:
+    """The star without most of the events that share their `on` columns with none of the rows."""
+    near, _ = sift(star.events.withColumn("start_time", whole_second("ts")), rows, on, folder)
+    return Star(near, star.catalog)
 
 
 def _forget_errors(warehouse: Warehouse, files: Mapping[Table, DataFrame]) -> None:

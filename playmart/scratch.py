@@ -20,6 +20,8 @@ from playmart import filesystem
 # Working files are read whole and soon, so dictionaries and statistics would not repay their cost.
 # Without dictionaries, their size is also a safer guide to what may be broadcast.
 PARQUET_OPTIONS = {"parquet.enable.dictionary": "false", "parquet.column.statistics.enabled": "false"}
+# For rows that are many and never broadcast, the space matters more.
+DENSE_OPTIONS = {**PARQUET_OPTIONS, "parquet.enable.dictionary": "true", "compression": "zstd"}
 
 # The temporary folder of the innermost `tidy` call that is under way.
 _tidy_folder: ContextVar[str | None] = ContextVar("tidy_folder", default=None)

@@ -39,6 +39,13 @@ def with_settings(spark: SparkSession, changes: Mapping[str, str | int]) -> Spar
     return sibling
 
 
+def file_by_file(spark: SparkSession) -> SparkSession:
+    """A session in which no task reads from two files, so that files with separate ranges stay apart."""
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    unpacked = {"spark.sql.files.openCostInBytes": split, "spark.sql.files.maxPartitionNum": 2**31 - 1}
+    return with_settings(spark, unpacked)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for one block. What a lost executor held is computed again."""

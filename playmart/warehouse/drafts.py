@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart import filesystem
@@ -16,6 +16,10 @@ from playmart.schema import Table
 # The partition column that tells the two halves of a split write apart.
 _PART = "part"
 _MAIN, _SIDE = 0, 1
+_COMPRESSION = "zstd"
+
+# In place of a number of tasks: each task has its own range of the sort key already.
+AS_DEALT = -1
 
 
 @dataclass(frozen=True)
@@ -60,7 +64,7 @@ class Draft:
         """Write the table's columns, which are taken from `rows` by name, in so many `tasks` if given."""
         self._save(self._arranged(self._stored(rows, self.table.clock), tasks), self.data_folder)
 
-    def write_split(self, rows: DataFrame, side: Draft, to_side: str) -> None:
+    def write_split(self, rows: DataFrame, side: Draft, to_side: str, tasks: int | None = None) -> None:
         """Fill two drafts in one pass: `side` gets the rows that meet the SQL condition `to_side`.
 
         The side table must have no partitions, and should get few rows, because its files are moved.
@@ -71,7 +75,7 @@ class Draft:
         extra.append(f"IF({to_side}, {_SIDE}, {_MAIN}) AS {_PART}")
         # Without a time, all side rows land in one folder.
         clock = table.clock and f"IF({to_side}, NULL, {table.clock})"
-        self._save(self._arranged(self._stored(rows, clock, extra)), self.folder, [_PART])
+        self._save(self._arranged(self._stored(rows, clock, extra), tasks), self.folder, [_PART])
         for found in filesystem.find(spark, self.folder, f"{_PART}={_SIDE}{'/*' * len(table.partition_columns)}"):
             filesystem.make_folder(spark, side.folder)
             filesystem.rename(spark, f"{self.folder}/{found}", side.data_folder)
@@ -93,12 +97,12 @@ class Draft:
     def _arranged(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
         """Deal the rows so that, within a slice, each task has its own range of the sort key."""
         table = self.table
+        if tasks == AS_DEALT:
+            return rows
         if tasks == 1 or not tasks and table.sort_key and fits_one_task(rows):
             return rows.coalesce(1)
         if table.sort_key:
-            slices = [F.expr(slice_of(table.distribution_key, self.slices))] if self.bucketed else []
-            # The hash lets a frequent key, such as the unknown year, be split between files.
-            ranges = [*slices, F.asc_nulls_last(table.sort_key), F.hash(*table.columns[:3])]
+            ranges = [key.asc_nulls_last() for key in range_keys(table, self.slices, table.columns[:3])]
             return rows.repartitionByRange(tasks, *ranges) if tasks else rows.repartitionByRange(*ranges)
         if tasks:
             return rows.repartition(tasks)
@@ -110,15 +114,28 @@ class Draft:
         partitions, sort_key = [*split_by, *table.partition_columns], table.sort_key or table.clock
         if not self.bucketed:
             rows = rows.sortWithinPartitions(*partitions, F.asc_nulls_last(sort_key)) if sort_key else rows
-            rows.write.partitionBy(partitions).parquet(folder)
+            rows.write.partitionBy(partitions).parquet(folder, compression=_COMPRESSION)
             return
         # Spark writes buckets only for a table. It is external, so its files outlast it.
         name, key = f"playmart_draft_{uuid.uuid4().hex}", table.distribution_key
         writer = rows.write.partitionBy(partitions).bucketBy(self.slices, key).sortBy(sort_key or key)
-        writer.saveAsTable(name, format="parquet", path=folder)
+        writer.saveAsTable(name, format="parquet", path=folder, compression=_COMPRESSION)
         rows.sparkSession.sql(f"DROP TABLE {name}")
 
 
+def range_keys(table: Table, slices: int, tie_break: Sequence[str]) -> list[Column]:
+    """What a sorted table's rows are dealt to tasks by, in ascending order with nulls last."""
+    leading = [F.expr(slice_of(table.distribution_key, slices))] if table.distribution_key and slices > 1 else []
+    # The hash lets a frequent key, such as the unknown year, be split between files.
+    return [*leading, F.col(table.sort_key), F.hash(*tie_break)]
+
+
+def distinct_as_dealt(rows: DataFrame, table: Table, slices: int) -> DataFrame:
+    """Remove repeats and deal the rows for a write `AS_DEALT`, both in one shuffle."""
+    keys = {f"_range{no}": key for no, key in enumerate(range_keys(table, slices, rows.columns))}
+    return rows.withColumns(keys).repartitionByRange(*map(F.asc_nulls_last, keys)).distinct().drop(*keys)
+
+
 def slice_of(key: str, slices: int) -> str:
     """The SQL for a key's slice, which is also the number of its bucket in Spark."""
     return f"pmod(hash({key}), {slices})"

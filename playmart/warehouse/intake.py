@@ -7,7 +7,7 @@ working space first, because gapless ids take a count.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from playmart import filesystem, scratch
 from playmart.operators.numbering import number_stored_rows
 from playmart.schema import LOAD_ERRORS, REJECTED_ROWS, Table
-from playmart.session import in_background
+from playmart.session import file_by_file, in_background
 from playmart.warehouse.catalog import Warehouse
-from playmart.warehouse.drafts import Draft
+from playmart.warehouse.drafts import AS_DEALT, Draft
 from playmart.warehouse.pruning import in_load
 
 IS_REJECTED = "reason IS NOT NULL"
@@ -55,13 +55,15 @@ def store(
     checked: Mapping[Table, DataFrame],
     load_id: str,
     on_stored: Callable[[Table], None] | None = None,
+    dealt: Collection[Table] = (),
 ) -> dict[Table, DataFrame]:
     """Append checked rows to their tables, and return each load as stored.
 
     The tables are written side by side, but become visible one by one in the given order, and none
-    after the first that fails. A table that has the load already is not computed again.
+    after the first that fails. A table that has the load already is not computed again. The rows
+    of the `dealt` tables come in ranges of their sort key, and are not shuffled again.
     """
-    writes = [partial(write_drafts, warehouse, table, rows, load_id) for table, rows in checked.items()]
+    writes = [partial(write_drafts, warehouse, t, rows, load_id, t in dealt) for t, rows in checked.items()]
     with in_background(warehouse.spark, writes) as written:
         for table, drafts in zip(checked, written):
             warehouse.commit(*drafts.result())
@@ -70,24 +72,29 @@ def store(
     return {table: warehouse.read(table, in_load(load_id)) for table in checked}
 
 
-def write_drafts(warehouse: Warehouse, table: Table, checked: DataFrame, load_id: str) -> list[Draft]:
+def write_drafts(
+    warehouse: Warehouse, table: Table, checked: DataFrame, load_id: str, dealt: bool = False
+) -> list[Draft]:
     """The drafts to commit, or none for a stored load. The rejects come first, so a load never lacks them."""
     if warehouse.has_load(table, load_id):
         return []
     with scratch.temporary_folder(warehouse.spark) as folder:
         if table.identity:
-            checked = _with_ids(warehouse, table, checked, f"{folder}/unnumbered")
+            checked = _with_ids(warehouse, table, checked, f"{folder}/unnumbered", dealt)
         quarantine, checked = _for_quarantine(table, checked)
         good, bad = warehouse.draft(table, load_id), warehouse.draft(quarantine, f"{load_id}.{table.name}")
-        good.write_split(checked, bad, IS_REJECTED)
+        good.write_split(checked, bad, IS_REJECTED, AS_DEALT if dealt else None)
     return [bad, good]
 
 
-def _with_ids(warehouse: Warehouse, table: Table, checked: DataFrame, folder: str) -> DataFrame:
+def _with_ids(warehouse: Warehouse, table: Table, checked: DataFrame, folder: str, dealt: bool) -> DataFrame:
     """Give the accepted rows the table's next surrogate ids. Rejected rows come last, so they leave no gaps."""
     split = checked.selectExpr("*", f"int({IS_REJECTED}) AS rejected")
-    split.write.options(**scratch.PARQUET_OPTIONS).partitionBy("rejected").parquet(folder)
-    written = warehouse.spark.read.schema(split.schema).parquet(filesystem.literal(folder))
+    spark = warehouse.spark
+    if dealt:
+        spark, split = file_by_file(spark), split.sortWithinPartitions("rejected", table.sort_key)
+    split.write.options(**scratch.DENSE_OPTIONS).partitionBy("rejected").parquet(folder)
+    written = spark.read.schema(split.schema).parquet(filesystem.literal(folder))
     return number_stored_rows(written, table.identity, warehouse.next_id(table))
 
 

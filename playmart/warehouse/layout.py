@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import union_all
-from playmart.operators.sizing import estimated_bytes
+from playmart.operators.sizing import estimated_bytes, fits_broadcast, fits_one_task
 from playmart.schema import Table
+from playmart.session import file_by_file
 from playmart.warehouse.catalog import Warehouse
+from playmart.warehouse.drafts import AS_DEALT
 
 FILE_BYTES = 256 * 1024 * 1024
 
@@ -50,6 +52,20 @@ def evenly(rows: DataFrame, table: Table) -> DataFrame:
     return rows.withColumn(key, F.expr(f"IF({key} IS NULL, NULL, {key})")) if key else rows
 
 
+def revise(warehouse: Warehouse, table: Table, change: Callable[[DataFrame], DataFrame], joined: DataFrame) -> None:
+    """Rewrite a table by a `change` that drops or alters rows, but leaves sort and distribution keys alone.
+
+    The change looks rows up in `joined`, and must broadcast it if it passes the size check. The files of
+    a single write, which have separate ranges, are then rewritten one by one without a shuffle.
+    """
+    rows = warehouse.read(table, notes=True)
+    if table.sort_key and not fits_one_task(rows) and fits_broadcast(joined) and len(warehouse.writes(table)) == 1:
+        by_file = file_by_file(warehouse.spark).table(warehouse.name_of(table)).select(rows.columns)
+        warehouse.rewrite(table, change(by_file), AS_DEALT)
+    else:
+        warehouse.rewrite(table, change(rows))
+
+
 def compact(warehouse: Warehouse, table: Table, file_bytes: int = FILE_BYTES) -> None:
     """Merge a table's loads into sorted files of about `file_bytes` with separate ranges, never more files.
 
