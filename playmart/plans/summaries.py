@@ -75,6 +75,14 @@ def column_listing(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:
     return union_all(listing(table) for table in tables)
 
 
+def _balance(signed: DataFrame) -> DataFrame:
+    """Each fingerprint's summed `sign`. A table whose fingerprints cancel out in total needs no shuffle."""
+    uneven = " OR ".join(f"sum(CAST({name} AS DECIMAL(20)) * sign) <> 0" for name in ("1", *FINGERPRINT))
+    totals = signed.groupBy("table_name").agg(F.expr(uneven)).collect()
+    changed = signed.where(F.col("table_name").isin([name for name, differs in totals if differs]))
+    return changed.groupBy("table_name", *FINGERPRINT).agg(F.sum("sign").alias("sign"))
+
+
 def layout_change(warehouse: Warehouse, tables: Sequence[Table], change: Callable[[], None]) -> DataFrame:
     """Make a `change` that should only rearrange files, and report for each table on what it did.
 
@@ -94,7 +102,7 @@ def layout_change(warehouse: Warehouse, tables: Sequence[Table], change: Callabl
         before = scratch.materialize(before, folder)
         old_rows = scratch.materialize(contents(-1), folder)
         change()
-        balance = old_rows.union(contents(1)).groupBy("table_name", *FINGERPRINT).agg(F.sum("sign").alias("sign"))
+        balance = _balance(old_rows.union(contents(1)))
         split = layout.split_keys(warehouse, [table for table in tables if table.distribution_key])
         parts = (
             before,

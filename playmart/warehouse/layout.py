@@ -13,7 +13,7 @@ from playmart.operators.sizing import estimated_bytes, fits_broadcast, fits_one_
 from playmart.schema import Table
 from playmart.session import file_by_file
 from playmart.warehouse.catalog import Warehouse
-from playmart.warehouse.drafts import AS_DEALT
+from playmart.warehouse.drafts import AS_DEALT, range_keys
 
 FILE_BYTES = 256 * 1024 * 1024
 
@@ -69,14 +69,30 @@ def revise(warehouse: Warehouse, table: Table, change: Callable[[DataFrame], Dat
 def compact(warehouse: Warehouse, table: Table, file_bytes: int = FILE_BYTES) -> None:
     """Merge a table's loads into sorted files of about `file_bytes` with separate ranges, never more files.
 
-    No file spans two slices or partitions. Each further task can therefore add just one file.
+    No file spans two cells: a cell is one slice of one partition. Small cells become one file each, and
+    are dealt to tasks whole. The others are cut into ranges, where each further task adds just one file.
     """
-    cell = F.struct("slice", *table.partition_columns)
-    totals = stored_files(warehouse, table).agg(F.count("*"), F.count_distinct(cell), F.sum("bytes"))
-    files, cells, size = totals.first()
-    if files:
-        tasks = min(math.ceil(size / file_bytes), files - cells + 1)
-        warehouse.rewrite(table, warehouse.read(table, notes=True), tasks)
+    cell = F.concat_ws("/", "slice", *table.partition_columns).alias("cell")
+    totals = F.count("*").alias("files"), F.sum("bytes").alias("bytes")
+    cells = stored_files(warehouse, table).groupBy(cell).agg(*totals).collect()
+    if not cells:
+        return
+    # Up to two small cells' worth can fall to one task.
+    large = [row for row in cells if row.bytes > file_bytes / 2]
+    wanted = sum(math.ceil(row.bytes / file_bytes) for row in large)
+    tasks = max(min(wanted, sum(row.files - 1 for row in large) + 1), 1)
+    rows = warehouse.read(table, notes=True)
+    if len(large) == len(cells) or len(cells) == 1 or not large and fits_one_task(rows):
+        warehouse.rewrite(table, rows, tasks)
+        return
+    placed = _with_files(warehouse, table).select(*rows.columns, cell)
+    is_large = F.col("cell").isin([row.cell for row in large])
+    dealt = placed.where(~is_large).repartitionByRange(len(cells) - len(large), "cell")
+    if large:
+        tie_break = table.columns[:3]
+        keys = range_keys(table, warehouse.slices, tie_break) if table.sort_key else ["cell", F.hash(*tie_break)]
+        dealt = dealt.union(placed.where(is_large).repartitionByRange(tasks, *map(F.asc_nulls_last, keys)))
+    warehouse.rewrite(table, dealt, AS_DEALT)
 
 
 def stored_files(warehouse: Warehouse, table: Table) -> DataFrame:

@@ -14,6 +14,7 @@ from playmart.schema import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, STAR_TABLE
 from playmart.sources.dataset import Dataset
 from playmart.warehouse import Warehouse, layout
 from tests.support import bag, changed_settings, play, song, write_dataset
+from tests.test_warehouse import NOTES
 
 PLAYS = 20_000
 LARGE_DATA = {"spark.sql.autoBroadcastJoinThreshold": "4KB", "spark.sql.files.openCostInBytes": "1"}
@@ -113,3 +114,17 @@ def test_a_withdrawal_does_not_shuffle_the_history(spark, filled):
     assert bag(filled.read(SONGPLAYS)) < before
     assert_like_a_full_build(filled)
     assert_in_order(filled)
+
+
+@pytest.mark.parametrize("file_bytes", [layout.FILE_BYTES, 100_000])
+def test_compaction_gives_no_task_the_files_of_many_slices(spark, file_bytes):
+    warehouse = Warehouse.in_scratch(spark, NOTES, slices=8)
+    rows = spark.range(PLAYS).selectExpr("IF(id % 3 = 0, 0, id) AS id", "md5(string(id)) AS text", "id % 4 AS load")
+    for no in range(4):
+        warehouse.append(NOTES, rows.where(f"load = {no}"), f"load{no}")
+    with changed_settings(spark, LARGE_DATA), stages_run(spark) as stages:
+        layout.compact(warehouse, NOTES, file_bytes)
+    assert min(stage.numTasks() for stage in stages if stage.outputRecords()) > 4
+    after = layout.check_files(warehouse, NOTES).first()
+    assert after.overlapping_files == 0 and after.files == (8 if file_bytes == layout.FILE_BYTES else 9)
+    assert bag(warehouse.read(NOTES)) == bag(rows, *NOTES.columns)
