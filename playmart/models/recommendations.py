@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from playmart import scratch
 from playmart.functions.clock import DAY_MS, epoch_millis
-from playmart.operators.factorization import column_basis, dot, multiply
+from playmart.operators.factorization import dot, factors
 from playmart.operators.joins import lookup
 from playmart.operators.ranking import top_per_key
 from playmart.operators.sizing import on_all_cores
@@ -58,8 +58,8 @@ def learn_tastes(heard: DataFrame) -> tuple[DataFrame, DataFrame]:
         "user_id AS row", "song_id AS column", "weight / sqrt(songs) AS weight"
     )
     entries = scratch.materialize(entries)
-    basis = column_basis(entries, TASTE_DIMENSIONS, _PASSES)
-    tastes = scratch.materialize(multiply(entries, basis, TASTE_DIMENSIONS))
+    with factors(entries, TASTE_DIMENSIONS, _PASSES) as learned:
+        tastes, basis = map(scratch.materialize, learned)
     return tastes.toDF("user_id", "taste"), basis.toDF("song_id", "vector")
 
 

@@ -5,10 +5,11 @@ import json
 from collections import Counter
 from contextlib import contextmanager
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from playmart.operators import abbreviations, sifting
+from playmart.operators import abbreviations, factorization, sifting
 from playmart.plans import etl, progress, withdrawal
 from playmart.schema import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES
 from playmart.sources.dataset import Dataset
@@ -128,3 +129,23 @@ def test_compaction_gives_no_task_the_files_of_many_slices(spark, file_bytes):
     after = layout.check_files(warehouse, NOTES).first()
     assert after.overlapping_files == 0 and after.files == (8 if file_bytes == layout.FILE_BYTES else 9)
     assert bag(warehouse.read(NOTES)) == bag(rows, *NOTES.columns)
+
+
+@pytest.mark.parametrize("symmetric", [True, False])
+def test_factorizing_moves_vectors_by_the_block_not_by_the_entry(spark, symmetric):
+    cells = spark.range(200 * 200).selectExpr("id DIV 200 AS row", "id % 200 AS column")
+    entries = cells.where("(row + column) % 2 = 0").selectExpr("*", "1 + cos(row + column) AS weight")
+    entries = entries.union(spark.sql("VALUES (200L, 3L, 2D), (3L, 200L, 2D)"))
+    with (
+        changed_settings(spark, {"spark.sql.shuffle.partitions": "64"}),
+        stages_run(spark) as stages,
+        factorization.factors(entries, 2, 2, symmetric) as learned,
+    ):
+        of_rows, basis = (np.array([vector for _, vector in sorted(part.collect())]) for part in learned)
+    assert whole_shuffles(stages) < 2
+    matrix = np.zeros((201, 201))
+    for row, column, weight in entries.collect():
+        matrix[row, column] = weight
+    start = np.array(spark.range(201).selectExpr("hash(id, 0)", "hash(id, 1)").collect())
+    expected, _ = np.linalg.qr(np.linalg.matrix_power(matrix, 4) @ start)
+    assert np.allclose(basis @ basis.T, expected @ expected.T) and np.allclose(of_rows, matrix @ basis)
