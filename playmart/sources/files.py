@@ -27,6 +27,9 @@ _OPEN_COST_BYTES = 8 * 1024
 _FILES_PER_TASK = 1000
 # More folders than this on one level are listed by the executors.
 _FOLDERS_LISTED_IN_TURN = 8
+_LISTING_THRESHOLD = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+# File systems on which looking a file up costs less than having an executor send its status.
+_QUICK_TO_LIST = ("file:", "hdfs:")
 # Neighbouring records are much alike, so they compress and aggregate better side by side.
 _RECORDS_DEALT_TOGETHER = 32
 
@@ -82,7 +85,7 @@ class JsonFolder:
                 "spark.sql.files.openCostInBytes": max(_OPEN_COST_BYTES, task_bytes // _FILES_PER_TASK),
                 # Fixed, so that files are split alike in every pass while executors come and go.
                 "spark.sql.files.minPartitionNum": self._cores,
-                "spark.sql.sources.parallelPartitionDiscovery.threshold": _FOLDERS_LISTED_IN_TURN,
+                _LISTING_THRESHOLD: _FOLDERS_LISTED_IN_TURN,
                 "spark.sql.sources.parallelPartitionDiscovery.parallelism": self._cores,
             },
         )
@@ -98,8 +101,14 @@ class JsonFolder:
         return self._records(self._files(self._spark.read, self._roots), lines)
 
     def watch(self, max_files_per_batch: int | None = None) -> DataFrame:
-        """A stream of the files that land in the folder or its mirror; pass its batches to `records_of`."""
-        return union_all(self._files(stream_reader(self._spark, max_files_per_batch), root) for root in self._roots)
+        """A stream of the files that land in the folder or its mirror; pass its batches to `records_of`.
+
+        Spark lists all files at every trigger, and each new one again for its batch. Executors would send
+        each such listing back as one job's result, so they are used only where listing is slow.
+        """
+        quick = self.root.startswith(_QUICK_TO_LIST)
+        spark = with_settings(self._spark, {_LISTING_THRESHOLD: 2**31 - 1}) if quick else self._spark
+        return union_all(self._files(stream_reader(spark, max_files_per_batch), root) for root in self._roots)
 
     def update_mirror(self) -> None:
         """Copy the files that only the mirror can show."""

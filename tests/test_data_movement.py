@@ -13,8 +13,9 @@ from playmart.operators import abbreviations, factorization, sifting
 from playmart.plans import etl, progress, withdrawal
 from playmart.schema import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES
 from playmart.sources.dataset import Dataset
+from playmart.sources.files import JsonFolder
 from playmart.warehouse import Warehouse, layout
-from tests.support import bag, changed_settings, play, song, write_dataset
+from tests.support import bag, changed_settings, play, song, write_dataset, write_files
 from tests.test_warehouse import NOTES
 
 PLAYS = 20_000
@@ -149,3 +150,12 @@ def test_factorizing_moves_vectors_by_the_block_not_by_the_entry(spark, symmetri
     start = np.array(spark.range(201).selectExpr("hash(id, 0)", "hash(id, 1)").collect())
     expected, _ = np.linalg.qr(np.linalg.matrix_power(matrix, 4) @ start)
     assert np.allclose(basis @ basis.T, expected @ expected.T) and np.allclose(of_rows, matrix @ basis)
+
+
+def test_a_file_stream_gets_no_listings_as_task_results(spark, tmp_path):
+    root = write_files(tmp_path / "logs", {f"{no % 20}/{noise(no)}.json": "{}" for no in range(2000)})
+    writer = JsonFolder(spark, root).watch().writeStream.format("noop").trigger(availableNow=True)
+    with stages_run(spark) as stages:
+        writer.start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+    assert sum(stage.inputRecords() for stage in stages) == 2000
+    assert sum(stage.resultSize() for stage in stages) < 2000 * 200
