@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart import scratch
+from playmart.operators.abbreviations import abbreviated
 from playmart.operators.joins import missing_from
+from playmart.operators.sifting import subtract
+from playmart.operators.sizing import fits_one_task
 from playmart.plans import progress
 from playmart.plans.play_index import loads_playing
-from playmart.plans.star import ENTRY, Star, catalog_entries, match_plays, plays_of
+from playmart.plans.star import ENTRY, LONG_TEXTS, Star, catalog_entries, match_history, match_plays, plays_of
 from playmart.schema import (
     CORE_TABLES,
     QUARANTINE_TABLES,
@@ -25,6 +28,7 @@ from playmart.schema import (
 )
 from playmart.session import side_by_side
 from playmart.warehouse import Warehouse, intake
+from playmart.warehouse.drafts import distinct_as_dealt
 from playmart.warehouse.pruning import covering, days_of, in_load, in_months
 
 # Every delivery reads the whole catalog, so its small files are merged once it has more loads than this.
@@ -52,7 +56,7 @@ def refresh(
         unseen = _unseen_entries(new.catalog, warehouse.read(STAGING_SONGS, ~in_load(*song_loads)), folder)
         played_in = loads_playing(warehouse, STAGING_EVENTS, unseen) & ~in_load(*event_loads)
         waiting = warehouse.read(STAGING_EVENTS, played_in)
-        facts = new_plays.unionByName(match_plays(plays_of(waiting), unseen)).distinct()
+        facts = new_plays.unionByName(match_history(plays_of(waiting), unseen, folder))
         added = add_missing(warehouse, {SONGPLAYS: facts, **dimensions}, load_id)
     progress.mark_absorbed(warehouse, load_id)
     if len(warehouse.writes(STAGING_SONGS)) > CATALOG_LOADS:
@@ -64,8 +68,8 @@ def refresh(
 def backfill(warehouse: Warehouse, old: Star, new_songs: DataFrame, load_id: str) -> DataFrame:
     """Add and return the facts of earlier plays whose songs were delivered only now."""
     with scratch.temporary_folder(warehouse.spark) as folder:
-        recovered = match_plays(plays_of(old.events), _unseen_entries(new_songs, old.catalog, folder))
-        return add_missing(warehouse, {SONGPLAYS: recovered.distinct()}, load_id)[SONGPLAYS]
+        recovered = match_history(plays_of(old.events), _unseen_entries(new_songs, old.catalog, folder), folder)
+        return add_missing(warehouse, {SONGPLAYS: recovered}, load_id)[SONGPLAYS]
 
 
 def _unseen_entries(new_songs: DataFrame, old_songs: DataFrame, folder: str) -> DataFrame:
@@ -82,23 +86,31 @@ def add_missing(
     load_id: str,
     ignoring: Collection[str] = (),
 ) -> dict[Table, DataFrame]:
-    """Append the distinct candidates that each table lacks, and return the added rows.
+    """Append the candidates that each table lacks, and return the added rows.
 
-    Rows are compared in all columns but the surrogate id and those in `ignoring`. Facts and times are
-    compared only with the stored days on which candidates fall.
+    Those for `songplays` may repeat; all others must be distinct. Rows are compared in all columns but the
+    surrogate id and those in `ignoring`. Facts and times are compared only with the stored days on which
+    candidates fall.
     """
+    dealt = set()
 
     def missing(table: Table, folder: str) -> DataFrame:
-        rows, days = candidates[table], None
-        if table.clock:
-            rows = scratch.materialize(rows, folder)
-            days = covering(table, days_of(rows, table.clock))
         compared = [name for name in table.value_columns if name not in ignoring]
-        return intake.with_verdict(missing_from(rows, warehouse.read(table, days), compared), table)
+        if not table.clock:
+            return missing_from(candidates[table], warehouse.read(table), compared)
+        rows = scratch.materialize(candidates[table], folder, dense=True)
+        new = subtract(rows, warehouse.read(table, covering(table, days_of(rows, table.clock))), compared, folder)
+        if table != SONGPLAYS:
+            return new
+        if fits_one_task(rows):
+            return new.distinct()
+        dealt.add(table)
+        return abbreviated(new, LONG_TEXTS, partial(distinct_as_dealt, table=table, slices=warehouse.slices), rows)
 
     with scratch.temporary_folder(warehouse.spark) as folder:
-        checked = side_by_side(warehouse.spark, [partial(missing, t, folder) for t in candidates])
-        return intake.store(warehouse, dict(zip(candidates, checked)), load_id)
+        lacking = side_by_side(warehouse.spark, [partial(missing, t, folder) for t in candidates])
+        checked = {table: intake.with_verdict(rows, table) for table, rows in zip(candidates, lacking)}
+        return intake.store(warehouse, checked, load_id, dealt=dealt)
 
 
 def fold_into_months(warehouse: Warehouse, facts: DataFrame) -> list[tuple[int, int]]:

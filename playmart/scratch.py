@@ -63,15 +63,16 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
         filesystem.delete(spark, folder)
 
 
-def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, folder: str | None = None, dense: bool = False) -> DataFrame:
     """Write rows to working space and read them back.
 
     This computes them once for several readers, cuts their lineage and tells the planner their
     true size. Outside `tidy` calls they last until the application ends, or as long as `folder`.
+    `dense` files take less space, but make the rows seem fewer to the planner.
     """
     spark = rows.sparkSession
     location = f"{folder or _tidy_folder.get() or new_folder(spark)}/{uuid.uuid4().hex}"
-    rows.write.options(**PARQUET_OPTIONS).parquet(location)
+    rows.write.options(**(DENSE_OPTIONS if dense else PARQUET_OPTIONS)).parquet(location)
     return spark.read.schema(rows.schema).parquet(filesystem.literal(location))
 
 

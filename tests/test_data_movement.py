@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.operators import abbreviations, factorization, sifting
-from playmart.plans import etl, progress, withdrawal
+from playmart.plans import etl, progress, refresh, withdrawal
 from playmart.schema import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES
 from playmart.sources.dataset import Dataset
 from playmart.sources.files import JsonFolder
@@ -159,3 +159,11 @@ def test_a_file_stream_gets_no_listings_as_task_results(spark, tmp_path):
         writer.start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
     assert sum(stage.inputRecords() for stage in stages) == 2000
     assert sum(stage.resultSize() for stage in stages) < 2000 * 200
+
+
+def test_a_refresh_with_many_new_songs_does_not_shuffle_the_history(spark, data, filled):
+    with stages_run(spark) as stages:
+        added = refresh.refresh(filled, {STAGING_SONGS: data.song_records}, "second")
+    assert whole_shuffles(stages) < 0.6
+    assert added[SONGPLAYS].count() == PLAYS // 40
+    assert_like_a_full_build(filled)

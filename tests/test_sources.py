@@ -208,6 +208,15 @@ def test_an_archive_that_fills_every_core_is_parsed_without_a_shuffle(spark, awk
     assert bag(records) == bag(archived_records(archive))
 
 
+def test_an_archive_with_a_part_for_every_core_is_parsed_without_a_shuffle(spark, awkward_dir, tmp_path):
+    archive = Dataset(spark, awkward_dir).log_files
+    archive.repartition(spark.sparkContext.defaultParallelism).write.parquet(str(tmp_path / "parts"))
+    with changed_settings(spark, {"spark.sql.files.openCostInBytes": "100"}):
+        records = archived_records(spark.read.parquet(str(tmp_path / "parts")))
+    assert "Exchange" not in physical_plan(records)
+    assert bag(records) == bag(archived_records(archive))
+
+
 def test_parsing_generates_no_method_too_long_for_the_jvm_to_compile(spark, awkward_dir):
     with changed_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         code = physical_plan(Dataset(spark, awkward_dir).log_records, "codegen")
