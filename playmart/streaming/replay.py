@@ -16,7 +16,7 @@ from playmart.streaming.job import StreamJob, parquet_stream
 DELIVERIES = 3
 
 # Small row groups let many tasks read a delivery that came in few files.
-_FEED_OPTIONS = {**scratch.PARQUET_OPTIONS, "parquet.block.size": str(4 * 1024 * 1024)}
+_FEED_OPTIONS = {**scratch.DENSE_OPTIONS, "parquet.block.size": str(4 * 1024 * 1024)}
 
 
 def delivery_filters(tables: Sequence[DataFrame], order: Column, count: int = DELIVERIES) -> list[Column]:

@@ -67,7 +67,8 @@ class SongplayStream(EventJob):
         return plays_of(stream)
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
-        add_missing(self.warehouse, {SONGPLAYS: songplay_rows(batch, self.catalog)}, load_id)
+        with_repeats = songplay_rows(batch, self.catalog, merge=lambda facts: facts)
+        add_missing(self.warehouse, {SONGPLAYS: with_repeats}, load_id)
 
     def result(self) -> DataFrame:
         return self.warehouse.read(SONGPLAYS)

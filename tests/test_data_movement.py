@@ -14,6 +14,7 @@ from playmart.plans import etl, progress, refresh, withdrawal
 from playmart.schema import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES
 from playmart.sources.dataset import Dataset
 from playmart.sources.files import JsonFolder
+from playmart.streaming.star import SongplayStream
 from playmart.warehouse import Warehouse, layout
 from tests.support import bag, changed_settings, play, song, write_dataset, write_files
 from tests.test_warehouse import NOTES
@@ -167,3 +168,13 @@ def test_a_refresh_with_many_new_songs_does_not_shuffle_the_history(spark, data,
     assert whole_shuffles(stages) < 0.6
     assert added[SONGPLAYS].count() == PLAYS // 40
     assert_like_a_full_build(filled)
+
+
+def test_a_batch_of_plays_is_shuffled_twice_and_its_repeats_add_nothing(spark, data):
+    job = SongplayStream(Warehouse.in_scratch(spark, slices=2), data.catalog)
+    job.apply(job.prepare(data.events.where("session_id < 1000")), "first")
+    with stages_run(spark) as stages:
+        job.apply(job.prepare(data.events), "second")
+    assert whole_shuffles(stages) < 2.6
+    assert bag(job.result(), "session_id") == Counter((no,) for no in range(PLAYS) if no % 40)
+    assert bag(job.result(), "songplay_id") == Counter((no,) for no in range(PLAYS - PLAYS // 40))
