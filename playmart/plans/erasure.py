@@ -13,7 +13,7 @@ from playmart.operators.joins import lookup, union_all
 from playmart.plans import progress
 from playmart.schema import LOAD_ERRORS, REJECTED_ROWS, SONGPLAYS, STAGING_EVENTS, USERS, Table
 from playmart.session import side_by_side
-from playmart.warehouse import Warehouse
+from playmart.warehouse import Warehouse, layout
 
 DETAILS = ("user_id", "first_name", "last_name", "gender", "location", "registration", "user_agent")
 ERASED_TABLES = (USERS, SONGPLAYS, REJECTED_ROWS, LOAD_ERRORS, STAGING_EVENTS)
@@ -42,10 +42,11 @@ def erase_inactive(warehouse: Warehouse, retention_days: int) -> DataFrame:
     listeners = inactive.selectExpr("user_id AS listener", "true AS erased")
 
     def erase(table: Table) -> None:
-        warehouse.rewrite(table, _erased(warehouse, table, listeners))
+        layout.revise(warehouse, table, partial(_erased, table, listeners), listeners)
 
     side_by_side(warehouse.spark, [partial(erase, table) for table in ERASED_TABLES[:-1]])
-    progress.rewrite_staging(warehouse, STAGING_EVENTS, _erased(warehouse, STAGING_EVENTS, listeners))
+    staged = warehouse.read(STAGING_EVENTS, notes=True)
+    progress.rewrite_staging(warehouse, STAGING_EVENTS, _erased(STAGING_EVENTS, listeners, staged))
     return inactive
 
 
@@ -62,10 +63,10 @@ def rows_per_listener(warehouse: Warehouse) -> DataFrame:
     return rows.where("user_id IS NOT NULL").groupBy("user_id").agg(F.max("ts").alias("last_ts"), *counts)
 
 
-def _erased(warehouse: Warehouse, table: Table, listeners: DataFrame) -> DataFrame:
+def _erased(table: Table, listeners: DataFrame, stored: DataFrame) -> DataFrame:
     text, erased = _JSON_COLUMNS.get(table), F.col("erased").isNotNull()
     listener = F.regexp_extract(text, _LISTENER, 1).try_cast("bigint") if text else F.col("user_id")
-    rows = warehouse.read(table, notes=True).withColumn("listener", listener)
+    rows = stored.withColumn("listener", listener)
     marked = lookup(rows, listeners, ["listener"], "left", spread_by=[text or table.columns[0]])
     if table == USERS:
         return marked.where(~erased)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.operators import abbreviations, factorization, sifting
-from playmart.plans import etl, progress, refresh, withdrawal
+from playmart.plans import erasure, etl, progress, refresh, withdrawal
 from playmart.schema import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES
 from playmart.sources.dataset import Dataset
 from playmart.sources.files import JsonFolder
@@ -178,3 +178,13 @@ def test_a_batch_of_plays_is_shuffled_twice_and_its_repeats_add_nothing(spark, d
     assert whole_shuffles(stages) < 2.6
     assert bag(job.result(), "session_id") == Counter((no,) for no in range(PLAYS) if no % 40)
     assert bag(job.result(), "songplay_id") == Counter((no,) for no in range(PLAYS - PLAYS // 40))
+
+
+def test_an_erasure_rewrites_sorted_facts_without_a_shuffle(spark, filled):
+    before = bag(filled.read(SONGPLAYS), "songplay_id", "start_time", "song_id")
+    with stages_run(spark) as stages:
+        erasure.erase_inactive(filled, 0)
+    assert whole_shuffles(stages) < 0.5
+    assert bag(filled.read(SONGPLAYS), "songplay_id", "start_time", "song_id") == before
+    assert set(bag(filled.read(SONGPLAYS), "user_id", F.isnull("user_agent"))) == {(49, False), (None, True)}
+    assert_in_order(filled)
