@@ -91,6 +91,17 @@ def lookup(
     return salting.spread(rows, spread_by).join(salting.replicate(table), [*on, SALT], how).drop(SALT)
 
 
+def lookup_distinct(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, *, spread_by: Sequence[str], skewed_like: DataFrame
+) -> DataFrame:
+    """Like `lookup` on the distinct rows, with one shuffle for removing repeats and joining."""
+    if fits_broadcast(table):
+        return rows.distinct().join(F.broadcast(table), list(on), how)
+    salting, keys = Salting.measure(skewed_like, on), [*on, SALT]
+    placed = salting.spread(rows, spread_by).repartition(*keys).distinct()
+    return placed.join(salting.replicate(table), keys, how).drop(SALT)
+
+
 def lookup_each(rows: DataFrame, table: DataFrame, columns: Sequence[str], how: str = "inner") -> DataFrame:
     """Look up several columns, such as both ends of a pair, in a table keyed by its first column.
 

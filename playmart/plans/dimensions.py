@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart import scratch
 from playmart.functions.clock import HOUR_MS, utc_date, weekday_text
-from playmart.operators.joins import lookup
+from playmart.operators.abbreviations import abbreviated
+from playmart.operators.joins import lookup, lookup_distinct
 from playmart.operators.ordered import running_sum, with_next, with_preceding, with_previous
 from playmart.operators.ranking import latest_per_key
-from playmart.plans.star import EVENT_ID, IS_PLAY, Star
+from playmart.plans.star import EVENT_ID, IS_PLAY, LONG_TEXTS, Star
 from playmart.schema import ARTISTS, SONGPLAYS, SONGS, USERS, Table, fields
 from playmart.warehouse import Warehouse
 from playmart.warehouse.intake import acceptable
@@ -154,8 +153,12 @@ def wide_songplays(star: Star) -> DataFrame:
     for key, dimension in zip(ids, (songs, artists)):
         pairs = lookup(pairs, dimension, [key], spread_by=ids, skewed_like=star.catalog)
 
-    attach = partial(lookup, how="left", spread_by=["start_time", "session_id"])
-    wide = attach(star.rows(SONGPLAYS), genders, ["user_id"], skewed_like=star.events)
-    wide = attach(wide, scratch.materialize(pairs), ids, skewed_like=star.matches())
+    def attach(matches: DataFrame) -> DataFrame:
+        spread_by = ["start_time", "session_id"]
+        gendered = lookup(matches, genders, ["user_id"], "left", spread_by=spread_by, skewed_like=stored)
+        return lookup_distinct(gendered, pairs, ids, "left", spread_by=spread_by, skewed_like=stored)
+
+    pairs, stored = scratch.materialize(pairs), star.stored_matches()
+    wide = abbreviated(stored, LONG_TEXTS, attach)
     timed = wide.withColumns({"hour": F.hour("start_time"), "weekday": weekday_text("start_time")})
     return timed.select(*WIDE_SONGPLAYS.columns)

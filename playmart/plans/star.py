@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart import scratch
 from playmart.functions.clock import calendar_fields, whole_second
 from playmart.operators.abbreviations import abbreviated
 from playmart.operators.joins import lookup, narrowed_to
@@ -159,6 +160,11 @@ class Star:
         """The facts before repeats are removed. This saves a shuffle where repeats do no harm."""
         return self._matches_of(plays_of(self.events))
 
+    def stored_matches(self) -> DataFrame:
+        """The `matches` from files, for callers that need all their columns and more than one pass."""
+        with_repeats = songplay_rows(plays_of(self.events), self.catalog, merge=lambda facts: facts)
+        return scratch.materialize(acceptable(with_repeats, SONGPLAYS), dense=True)
+
     def facts(self, *columns: str) -> DataFrame:
         """One row per fact, with only the given columns.
 
@@ -185,6 +191,9 @@ class StoredStar(Star):
     def matches(self) -> DataFrame:
         return self._stored(SONGPLAYS)
 
+    def stored_matches(self) -> DataFrame:
+        return self.matches()
+
     def facts(self, *columns: str) -> DataFrame:
         stored = self._stored(SONGPLAYS)
         return drop_repeats(stored, columns) if self._has_repeats(SONGPLAYS) else stored.select(*columns)

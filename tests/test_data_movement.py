@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.operators import abbreviations, factorization, sifting
-from playmart.plans import erasure, etl, progress, refresh, withdrawal
+from playmart.plans import dimensions, erasure, etl, progress, refresh, withdrawal
+from playmart.plans.star import Star
 from playmart.schema import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES
 from playmart.sources.dataset import Dataset
 from playmart.sources.files import JsonFolder
@@ -188,3 +189,12 @@ def test_an_erasure_rewrites_sorted_facts_without_a_shuffle(spark, filled):
     assert bag(filled.read(SONGPLAYS), "songplay_id", "start_time", "song_id") == before
     assert set(bag(filled.read(SONGPLAYS), "user_id", F.isnull("user_agent"))) == {(49, False), (None, True)}
     assert_in_order(filled)
+
+
+def test_the_wide_table_shuffles_the_plays_twice(spark, data):
+    star = Star(data.events, data.catalog)
+    with stages_run(spark) as stages:
+        wide = bag(dimensions.wide_songplays(star))
+    assert whole_shuffles(stages) < 2.6 and wide.total() == PLAYS - PLAYS // 40
+    with changed_settings(spark, dict.fromkeys(LARGE_DATA, "10MB")):
+        assert wide == bag(dimensions.wide_songplays(star))
