@@ -51,4 +51,5 @@ def subtract(rows: DataFrame, others: DataFrame, on: Sequence[str], folder: str)
         near, far = sift(rows, others, on, folder)
         return far.unionByName(unequal_to(near, others.hint("merge"), on))
     near, _ = sift(others, rows, on, folder)
-    return unequal_to(rows, near, on)
+    # Stored first: below two joins, Spark would read each bucket of a table in one task, however large.
+    return unequal_to(rows, scratch.materialize(near, folder), on)

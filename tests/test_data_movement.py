@@ -15,6 +15,7 @@ from playmart.plans.star import Star
 from playmart.schema import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES
 from playmart.sources.dataset import Dataset
 from playmart.sources.files import JsonFolder
+from playmart.sources.records import accepted
 from playmart.streaming.star import SongplayStream
 from playmart.warehouse import Warehouse, layout
 from tests.support import bag, changed_settings, play, song, write_dataset, write_files
@@ -198,3 +199,11 @@ def test_the_wide_table_shuffles_the_plays_twice(spark, data):
     assert whole_shuffles(stages) < 2.6 and wide.total() == PLAYS - PLAYS // 40
     with changed_settings(spark, dict.fromkeys(LARGE_DATA, "10MB")):
         assert wide == bag(dimensions.wide_songplays(star))
+
+
+def test_a_backfill_reads_the_stored_facts_in_more_tasks_than_slices(spark, data, filled):
+    songs = accepted(data.song_records).where("song_id < 'S505'")
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "8KB"}), stages_run(spark) as stages:
+        recovered = refresh.backfill(filled, Star(data.events, data.catalog), songs, "second")
+    assert min(stage.numTasks() for stage in stages if stage.inputRecords() > PLAYS / 2) > filled.slices
+    assert recovered.count() == 25
