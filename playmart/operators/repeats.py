@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 FINGERPRINT = ("fingerprint_a", "fingerprint_b")
 
 
+def fingerprint_of(columns: Sequence[str]) -> list[str]:
+    """The SQL for the two named halves of a 128-bit hash of the columns."""
+    # The hash function skips nulls, so each value is preceded by whether it is there.
+    values = "".join(f", {name} IS NULL, {name}" for name in columns)
+    return [f"xxhash64({seed}{values}) AS {name}" for seed, name in enumerate(FINGERPRINT)]
+
+
 def fingerprinted(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Keep some columns and replace all others by a 128-bit hash, held in two columns."""
-    # The hash function skips nulls, so each value is preceded by whether it is there.
-    values = "".join(f", {name} IS NULL, {name}" for name in rows.columns if name not in keep)
-    halves = [f"xxhash64({seed}{values}) AS {name}" for seed, name in enumerate(FINGERPRINT)]
-    return rows.selectExpr(*keep, *halves)
+    return rows.selectExpr(*keep, *fingerprint_of([name for name in rows.columns if name not in keep]))
 
 
 def drop_repeats(rows: DataFrame, keep: Sequence[str], row_id: str | None = None) -> DataFrame:

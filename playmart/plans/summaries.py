@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from playmart import scratch
 from playmart.operators.joins import union_all
-from playmart.operators.repeats import FINGERPRINT, fingerprinted
+from playmart.operators.repeats import FINGERPRINT, fingerprint_of, fingerprinted
 from playmart.schema import LOAD_ERRORS, REJECTED_ROWS, STAGING_EVENTS, STAGING_SONGS, Table
 from playmart.sources.records import LOG_SOURCE
 from playmart.warehouse import Warehouse, layout
@@ -26,7 +26,7 @@ def _measures(table: Table) -> dict[str, str]:
     return {
         "row_count": "count(*)",
         "distinct_keys": f"count(DISTINCT {table.columns[0]})",
-        "distinct_rows": f"count(DISTINCT struct({', '.join(table.value_columns)}))",
+        "distinct_rows": f"count(DISTINCT struct({', '.join(fingerprint_of(table.value_columns))}))",
         "distinct_ids": f"count(DISTINCT {surrogate})" if table.identity else surrogate,
         "max_id": f"max({surrogate})",
     }
@@ -35,8 +35,8 @@ def _measures(table: Table) -> dict[str, str]:
 def table_counts(warehouse: Warehouse, tables: Sequence[Table], *measures: str) -> DataFrame:
     """One row per table, numbered by `step_no`, with the chosen measures.
 
-    These are `row_count`, `distinct_keys` (of the first column), `distinct_rows` (ignoring the
-    surrogate id), `distinct_ids` and `max_id` (of the surrogate id, null without one).
+    These are `row_count`, `distinct_keys` (of the first column), `distinct_rows` (by 128-bit
+    fingerprints, ignoring the surrogate id), `distinct_ids` and `max_id` (of the surrogate id, null without one).
     """
     return union_all(
         warehouse.read(table).selectExpr(

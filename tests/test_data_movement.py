@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.operators import abbreviations, factorization, sifting
-from playmart.plans import dimensions, erasure, etl, progress, refresh, withdrawal
+from playmart.plans import dimensions, erasure, etl, progress, refresh, summaries, withdrawal
 from playmart.plans.star import Star
 from playmart.schema import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES
 from playmart.sources.dataset import Dataset
@@ -207,3 +207,10 @@ def test_a_backfill_reads_the_stored_facts_in_more_tasks_than_slices(spark, data
         recovered = refresh.backfill(filled, Star(data.events, data.catalog), songs, "second")
     assert min(stage.numTasks() for stage in stages if stage.inputRecords() > PLAYS / 2) > filled.slices
     assert recovered.count() == 25
+
+
+def test_counting_distinct_rows_does_not_shuffle_their_texts(spark, filled):
+    with stages_run(spark) as stages:
+        counts = summaries.table_counts(filled, [STAGING_EVENTS], "row_count", "distinct_rows").first()
+    assert counts[2:] == (PLAYS + 50, PLAYS)
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 25 * PLAYS
