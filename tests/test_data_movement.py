@@ -9,6 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from playmart import scratch
+from playmart.models import recommendations
 from playmart.operators import abbreviations, factorization, sifting
 from playmart.plans import dimensions, erasure, etl, progress, refresh, summaries, withdrawal
 from playmart.plans.star import Star
@@ -214,3 +216,12 @@ def test_counting_distinct_rows_does_not_shuffle_their_texts(spark, filled):
         counts = summaries.table_counts(filled, [STAGING_EVENTS], "row_count", "distinct_rows").first()
     assert counts[2:] == (PLAYS + 50, PLAYS)
     assert sum(stage.shuffleWriteBytes() for stage in stages) < 25 * PLAYS
+
+
+def test_learning_tastes_moves_few_vectors_and_keeps_equal_songs_equal(spark):
+    pairs = spark.range(PLAYS).selectExpr("id DIV 100 AS user_id", "string(id % 100) AS song_id")
+    heard = scratch.materialize(pairs.selectExpr("*", "2 + sin(hash(user_id, song_id % 25)) AS weight"))
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": "64"}), stages_run(spark) as stages:
+        _, vectors = recommendations.learn_tastes(heard)
+    assert whole_shuffles(stages) < 2
+    assert len({tuple(row.vector) for row in vectors.collect()}) == 25
