@@ -20,7 +20,7 @@ from playmart.sources.files import JsonFolder
 from playmart.sources.records import accepted
 from playmart.streaming.star import SongplayStream
 from playmart.warehouse import Warehouse, layout
-from tests.support import bag, changed_settings, play, song, write_dataset, write_files
+from tests.support import bag, changed_settings, log_line, play, song, write_dataset, write_delivery, write_files
 from tests.test_warehouse import NOTES
 
 PLAYS = 20_000
@@ -225,3 +225,19 @@ def test_learning_tastes_moves_few_vectors_and_keeps_equal_songs_equal(spark):
         _, vectors = recommendations.learn_tastes(heard)
     assert whole_shuffles(stages) < 2
     assert len({tuple(row.vector) for row in vectors.collect()}) == 25
+
+
+def test_a_resumed_run_spreads_many_song_files_over_enough_tasks(spark, tmp_path):
+    count = 1100 * spark.sparkContext.defaultParallelism
+    config = write_delivery(tmp_path, [log_line(play())], [song()] * count)
+
+    def stop(table):
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        etl.run(spark, config, "load", on_stored=stop)
+    with stages_run(spark) as stages:
+        warehouse = etl.run(spark, config, "load")
+    assert (warehouse.read(STAGING_SONGS).count(), warehouse.read(SONGPLAYS).count()) == (count, 1)
+    # The folder is scanned twice in one stage: for its small files and for its large ones.
+    assert max(stage.numTasks() for stage in stages if stage.inputRecords() == count) >= 2 * count / 1000
