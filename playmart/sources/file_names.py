@@ -38,6 +38,7 @@ _HIDDEN = re.compile(r"(\A|/)(\.|_[^/=]*(/|\Z))")
 _UNSAFE = re.compile(r"(\A|/)([._~/]|\Z)|[:\\\x00-\x1f]|[^/]{80}")
 # Checksums and unfinished files, which writers leave beside the data.
 _BOOKKEEPING = re.compile(r"(\A|/)(_temporary|_spark_metadata|_SUCCESS)(/|\Z)|\.(crc|tmp|_COPYING_)\Z")
+_BEING_COPIED = re.compile(r"\._COPYING_(/|\Z)")
 # A tree that takes longer than this to list is left to the executors.
 _LISTING_SECONDS = 0.5
 
@@ -48,6 +49,13 @@ def original_path(path: Column) -> Column:
     return F.coalesce(F.when(path.startswith(_ESCAPED), decoded), path)
 
 
+def readable_path(relative: str) -> str | None:
+    """The name by which Spark reads a file: its own, that of its copy in a mirror, or none if it is not data."""
+    if _HIDDEN.search(relative):
+        return None if _BOOKKEEPING.search(relative) else _escape(relative)
+    return None if _BEING_COPIED.search(relative) else relative
+
+
 def unpack_archive(archive: DataFrame, root: str) -> str:
     """Write each archived `body` to its `path` below `root`, on the executors; return the root.
 
@@ -56,7 +64,7 @@ def unpack_archive(archive: DataFrame, root: str) -> str:
     """
     spark = archive.sparkSession
     filesystem.make_folder(spark, root)
-    uri = _arrow_uri(spark, root)
+    uri = arrow_uri(spark, root)
 
     def write_files(rows: Iterable[Row]) -> None:
         files, base = FileSystem.from_uri(uri)
@@ -72,7 +80,7 @@ def unpack_archive(archive: DataFrame, root: str) -> str:
 
 def mirror_hidden_files(spark: SparkSession, root: str, mirror: str) -> None:
     """Copy the files below `root` that Spark would skip to `mirror`, unless they are there already."""
-    root_uri, mirror_uri = _arrow_uri(spark, root), _arrow_uri(spark, mirror)
+    root_uri, mirror_uri = arrow_uri(spark, root), arrow_uri(spark, mirror)
     try:
         files, base = FileSystem.from_uri(root_uri)
     except (ArrowInvalid, OSError) as error:
@@ -120,7 +128,7 @@ def _new_file(files: FileSystem, path: str) -> Iterator[NativeFile]:
     files.move(unfinished, path)
 
 
-def _arrow_uri(spark: SparkSession, location: str) -> str:
+def arrow_uri(spark: SparkSession, location: str) -> str:
     """Arrow knows Hadoop's object store connector under a shorter name."""
     _, path = filesystem.resolve(spark, filesystem.qualified(spark, location))
     return re.sub(r"\As3a:", "s3:", path.toUri().toASCIIString())

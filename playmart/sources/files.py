@@ -14,6 +14,7 @@ from playmart.operators.sizing import bytes_setting, estimated_bytes, file_count
 from playmart.session import with_settings
 from playmart.sources.cutting import cut_bodies, cut_lines
 from playmart.sources.file_names import COMPRESSED, mirror_hidden_files, original_path
+from playmart.sources.listing import has_many_files, list_files, read_whole
 
 ARCHIVE_DDL = "path string, arrived_at timestamp_ntz, body string"
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
@@ -25,6 +26,10 @@ _ANY_FILE_AGE = "36500d"
 _OPEN_COST_BYTES = 8 * 1024
 # Spark's scan recurses for each file in a row that gives no rows, so many thousands overflow the stack.
 _FILES_PER_TASK = 1000
+# The mean for listed files, which are not dealt out exactly evenly.
+_FILES_PER_SHARE = _FILES_PER_TASK // 2
+# Spark looks up named files one by one, so it finds more than this sooner by listing their folders.
+_FILES_NAMED = 10_000
 # More folders than this on one level are listed by the executors.
 _FOLDERS_LISTED_IN_TURN = 8
 _LISTING_THRESHOLD = "spark.sql.sources.parallelPartitionDiscovery.threshold"
@@ -81,11 +86,11 @@ class JsonFolder:
         self.whole_file_bytes = whole_file_bytes
         self._roots = [filesystem.literal(folder) for folder in (self.root, self.mirror)]
         self._cores = spark.sparkContext.defaultParallelism
-        task_bytes = bytes_setting(spark, "spark.sql.files.maxPartitionBytes")
+        self._task_bytes = bytes_setting(spark, "spark.sql.files.maxPartitionBytes")
         self._spark = with_settings(
             spark,
             {
-                "spark.sql.files.openCostInBytes": max(_OPEN_COST_BYTES, task_bytes // _FILES_PER_TASK),
+                "spark.sql.files.openCostInBytes": max(_OPEN_COST_BYTES, self._task_bytes // _FILES_PER_TASK),
                 # Fixed, so that files are split alike in every pass while executors come and go.
                 "spark.sql.files.minPartitionNum": self._cores,
                 _LISTING_THRESHOLD: _FOLDERS_LISTED_IN_TURN,
@@ -94,14 +99,31 @@ class JsonFolder:
         )
 
     def records(self) -> DataFrame:
-        """The `path`, `record_no` and `raw_text` of every record now in the folder."""
-        self.update_mirror()
+        """The `path`, `record_no` and `raw_text` of every record now in the folder.
 
-        def lines() -> DataFrame:
-            text = self._spark.read.text(self._roots, lineSep="\n", recursiveFileLookup=True)
-            return text.where(self._read_by_line("_metadata.file_name", "_metadata.file_size"))
-
-        return self._records(self._files(self._spark.read, self._roots), lines)
+        The executors list the files and share them out. Spark's own listing serves for few files, for a
+        file system that only its readers can open, and for very many large or compressed files.
+        """
+        if not has_many_files(self._spark, self.root):
+            self.update_mirror()
+            return self._records(self._files(self._spark.read, self._roots), self._all_lines)
+        listing, by_line = list_files(self._spark, self.root), self._read_by_line()
+        lined, count, size, uneven = listing.selectExpr(
+            f"count_if({by_line})",
+            f"count_if(NOT {by_line})",
+            f"ifnull(sum(length) FILTER (WHERE NOT {by_line}), 0)",
+            self._is_uneven(),
+        ).first()
+        parts = []
+        if count or not lined:
+            tasks = max(min(count, self._cores), 1 + count // _FILES_PER_SHARE, 1 + size // self._task_bytes)
+            records = cut_bodies(read_whole(listing.where(f"NOT {by_line}"), self.root, tasks))
+            parts.append(_dealt_out(records) if uneven else records)
+        if lined:
+            self.update_mirror()
+            lines = self._listed_lines(listing.where(by_line)) if lined <= _FILES_NAMED else self._all_lines()
+            parts.append(self._relative(cut_lines(lines)))
+        return union_all(parts).withColumn("path", original_path(F.col("path")))
 
     def watch(self, max_files_per_batch: int | None = None) -> DataFrame:
         """A stream of the files that land in the folder or its mirror; pass its batches to `records_of`.
@@ -119,27 +141,38 @@ class JsonFolder:
 
     def records_of(self, files: DataFrame) -> DataFrame:
         """The records of one batch of `watch`."""
-
-        def lines() -> DataFrame:
-            paths = files.where(self._read_by_line()).select("path").toLocalIterator()
-            return self._spark.read.text([filesystem.literal(row.path) for row in paths], lineSep="\n")
-
-        return self._records(files, lines)
+        return self._records(files, lambda: self._lines_of(files.where(self._read_by_line())))
 
     def _records(self, files: DataFrame, lines: Callable[[], DataFrame]) -> DataFrame:
         by_line = self._read_by_line()
         # This reads only the listing.
-        any_by_line, uneven = files.selectExpr(
-            f"bool_or({by_line})", f"max(length) FILTER (WHERE NOT {by_line}) > sum(length) / {self._cores}"
-        ).first()
+        any_by_line, uneven = files.selectExpr(f"bool_or({by_line})", self._is_uneven()).first()
         records = cut_bodies(files.where(f"NOT {by_line}").select("path", "body"))
         if uneven:
-            # One file is more than a core's share of the parsing, which only a small delivery allows.
             records = _dealt_out(records)
         if any_by_line:
             records = records.unionByName(cut_lines(lines()))
+        return self._relative(records).withColumn("path", original_path(F.col("path")))
+
+    def _all_lines(self) -> DataFrame:
+        text = self._spark.read.text(self._roots, lineSep="\n", recursiveFileLookup=True)
+        return text.where(self._read_by_line("_metadata.file_name", "_metadata.file_size"))
+
+    def _listed_lines(self, listing: DataFrame) -> DataFrame:
+        folder = F.when(F.expr("path = file"), self.root).otherwise(self.mirror)
+        return self._lines_of(listing.withColumn("path", F.concat_ws("/", folder, "path")))
+
+    def _lines_of(self, files: DataFrame) -> DataFrame:
+        paths = files.select("path").toLocalIterator()
+        return self._spark.read.text([filesystem.literal(row.path) for row in paths], lineSep="\n")
+
+    def _relative(self, records: DataFrame) -> DataFrame:
         base = F.when(F.col("path").startswith(f"{self.mirror}/"), len(self.mirror)).otherwise(len(self.root))
-        return records.withColumn("path", F.substr("path", base + 2)).withColumn("path", original_path(F.col("path")))
+        return records.withColumn("path", F.substr("path", base + 2))
+
+    def _is_uneven(self) -> str:
+        """Whether one file is more than a core's share of the parsing, which only a small delivery allows."""
+        return f"max(length) FILTER (WHERE NOT {self._read_by_line()}) > sum(length) / {self._cores}"
 
     def _read_by_line(self, path: str = "path", length: str = "length") -> str:
         return f"({length} > {self.whole_file_bytes} OR {path} RLIKE r'{COMPRESSED}')"

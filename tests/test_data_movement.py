@@ -239,5 +239,5 @@ def test_a_resumed_run_spreads_many_song_files_over_enough_tasks(spark, tmp_path
     with stages_run(spark) as stages:
         warehouse = etl.run(spark, config, "load")
     assert (warehouse.read(STAGING_SONGS).count(), warehouse.read(SONGPLAYS).count()) == (count, 1)
-    # The folder is scanned twice in one stage: for its small files and for its large ones.
+    # On average a task gets half of the thousand files that it may have.
     assert max(stage.numTasks() for stage in stages if stage.inputRecords() == count) >= 2 * count / 1000

@@ -6,10 +6,11 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from playmart.audits.deliveries import json_keys as audit_json_keys
-from playmart.sources import file_names
+from playmart.sources import file_names, files, listing
 from playmart.sources.dataset import Dataset
 from playmart.sources.field_map import json_keys, read_field_map
 from playmart.sources.file_names import unpack_archive
@@ -228,3 +229,35 @@ def test_no_task_gets_more_files_than_its_stack_can_skip(spark, tmp_path):
     root = write_files(tmp_path, {f"{no % 5}/{no}.json": "{}" for no in range(count)})
     per_task = bag(JsonFolder(spark, root).records(), F.spark_partition_id())
     assert per_task.total() == count and max(per_task.values()) <= 1000
+
+
+def test_the_planner_is_given_only_the_files_that_are_read_by_line(spark, tmp_path):
+    small = {f"{no % 20}/{no}.json": "{}" for no in range(6000)}
+    root = write_files(tmp_path, small | {"0/large.json": '{"ts": 1}'})
+    records = JsonFolder(spark, root, whole_file_bytes=5).records()
+    assert [Path(file).name for file in records.inputFiles() if file.endswith(".json")] == ["large.json"]
+    assert trimmed(records) == Counter([("0/large.json", 1, '{"ts": 1}'), *[(path, 1, "{}") for path in small]])
+
+
+def test_a_tree_listed_in_several_passes_gives_each_file_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(listing, "_ENTRIES_PER_TASK", 2)
+    bodies = {"/".join(f"{no:b}") + ".json": "{}" * no for no in range(1, 16)}
+    root = write_files(tmp_path, bodies | {"1/empty.json": "", "1/half.json._COPYING_": "{", "1/_SUCCESS": "{}"})
+    expected = Counter((path, path, len(body)) for path, body in bodies.items())
+    assert bag(listing.list_files(spark, root)) == expected
+
+
+@pytest.mark.parametrize(("whole_file_bytes", "files_named"), [(1000, 0), (1000, 99), (1, 99)])
+def test_a_folder_that_spark_lists_gives_the_same_records(spark, tmp_path, monkeypatch, whole_file_bytes, files_named):
+    names = ["~~a/_b.json", "plain.tmp", "c._COPYING_", "_temporary/0", "a/b=1/[x]*.json", "é %41.json"]
+    root = write_files(tmp_path / "a {root}", ODD_FILES | dict.fromkeys(names, "{}"))
+    expected = trimmed(JsonFolder(spark, root, whole_file_bytes).records())
+    monkeypatch.setattr(listing, "_FEW_FILES", 0)
+    monkeypatch.setattr(files, "_FILES_NAMED", files_named)
+    assert trimmed(JsonFolder(spark, root, whole_file_bytes).records()) == expected
+
+
+def test_a_missing_folder_is_an_error_and_an_empty_one_is_not(spark, tmp_path):
+    assert JsonFolder(spark, str(tmp_path)).records().isEmpty()
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        JsonFolder(spark, str(tmp_path / "missing")).records()
