@@ -45,11 +45,13 @@ def with_values_as_text(text: Column, keys: Sequence[str]) -> Column:
 
     A nested value is moved to another key and not removed, so that text is valid JSON only if it was.
     """
-    key = rf'("(?:{"|".join(map(re.escape, keys))})"\s*+:\s*+)'
+    name = f'"(?:{"|".join(map(re.escape, keys))})"'
+    key = rf"({name}\s*+:\s*+)"
     number = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)"
     quoted = F.regexp_replace(text, key + number, '$1"$2"')
     rewritten = F.regexp_replace(quoted, key + r"(?=[\[{])", f'$1"{NESTED}", "{NESTED}": ')
-    return F.when(text.rlike(key + r"[-\d\[{]"), rewritten).otherwise(text)
+    # Looking back from the few colons before such values is quicker than trying all keys at every quote.
+    return F.when(text.rlike(rf":(?=\s*+[-\d\[{{])(?<={name}\s?:|\s\s:)"), rewritten).otherwise(text)
 
 
 def marked_entries(text: Column) -> Column:

@@ -36,6 +36,15 @@ def fits_one_task(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= bytes_setting(rows.sparkSession, "spark.sql.files.openCostInBytes")
 
 
+def fills_all_cores(rows: DataFrame) -> bool:
+    """Whether a scan of the rows gives every core a split with rows in it."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    # Splits shrink to keep all cores busy, which is sure to help only if the table comes in enough parts.
+    limits = ["maxPartitionBytes", *["openCostInBytes"] * (2 * file_count(rows) >= cores)]
+    return estimated_bytes(rows) >= cores * min(bytes_setting(spark, f"spark.sql.files.{name}") for name in limits)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -78,8 +78,7 @@ def run(
             on_stored(table)
         attempt.record(CORE_TABLES.index(table) + 1, table.name)
 
-    loads = {table: read_delivered(spark, config, table) for table in attempt.left_of(STAGING_TABLES)}
-    intake.store(warehouse, loads, run_id, finish)
+    intake.store(warehouse, _deliveries(spark, config, attempt.left_of(STAGING_TABLES)), run_id, finish)
     build(warehouse, staged_star(warehouse), run_id, attempt.left_of(STAR_TABLES), finish)
     progress.mark_absorbed(warehouse, run_id)
     return warehouse
@@ -122,11 +121,15 @@ def read_delivered(spark: SparkSession, config: EtlConfig, table: Table) -> Data
     return parse_events(JsonFolder(spark, config.log_folder).records(), field_map)
 
 
+def _deliveries(spark: SparkSession, config: EtlConfig, tables: Sequence[Table]) -> dict[Table, DataFrame]:
+    """The records for each staging table. Their folders are listed side by side."""
+    return dict(zip(tables, side_by_side(spark, [partial(read_delivered, spark, config, table) for table in tables])))
+
+
 def load(warehouse: Warehouse, config: EtlConfig, load_id: str) -> dict[Table, DataFrame]:
     """Append both JSON folders to staging, quarantining bad records; return each load as stored."""
     warehouse.create(*STAGING_TABLES, LOAD_ERRORS)
-    records = {table: read_delivered(warehouse.spark, config, table) for table in STAGING_TABLES}
-    return intake.store(warehouse, records, load_id)
+    return intake.store(warehouse, _deliveries(warehouse.spark, config, STAGING_TABLES), load_id)
 
 
 def staged_star(warehouse: Warehouse) -> Star:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from playmart import filesystem
-from playmart.operators.sizing import on_all_cores
+from playmart.operators.sizing import fills_all_cores
 
 # Tasks carry this module's code with them, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -74,7 +74,10 @@ def unpack_archive(archive: DataFrame, root: str) -> str:
             with _new_file(files, f"{base}/{path}") as file:
                 file.write(body.encode())
 
-    on_all_cores(archive.select("path", "body"), "path").foreachPartition(write_files)
+    bodies = archive.select("path", "body")
+    if not fills_all_cores(archive):
+        bodies = bodies.repartition(spark.sparkContext.defaultParallelism, "path")
+    bodies.foreachPartition(write_files)
     return filesystem.qualified(spark, root)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from playmart import filesystem, scratch
 from playmart.operators.joins import union_all
-from playmart.operators.sizing import bytes_setting, estimated_bytes, file_count
+from playmart.operators.sizing import bytes_setting, fills_all_cores
 from playmart.session import with_settings
 from playmart.sources.cutting import cut_bodies, cut_lines
 from playmart.sources.file_names import COMPRESSED, mirror_hidden_files, original_path
@@ -48,12 +48,8 @@ def archived_records(archive: DataFrame) -> DataFrame:
     split of its own, no row can be much of the work. In a smaller one it can, and since parsing costs
     far more than cutting, the records are dealt out in between.
     """
-    spark, records = archive.sparkSession, cut_bodies(archive)
-    cores = spark.sparkContext.defaultParallelism
-    # Splits shrink to keep all cores busy, which is sure to help only if the archive comes in enough parts.
-    limits = ["maxPartitionBytes", *["openCostInBytes"] * (2 * file_count(archive) >= cores)]
-    split = min(bytes_setting(spark, f"spark.sql.files.{name}") for name in limits)
-    return records if estimated_bytes(archive) >= cores * split else _dealt_out(records)
+    records = cut_bodies(archive)
+    return records if fills_all_cores(archive) else _dealt_out(records)
 
 
 def _dealt_out(records: DataFrame) -> DataFrame:

@@ -46,11 +46,13 @@ def _parse(records: DataFrame, table: Table, keys: Sequence[str], source: str) -
     written = {field: f"_values[{no}]" for no, field in enumerate(table.value_fields)}
     faults = ", ".join(f"IF({_unfit(field, text)}, '{field.name}', NULL)" for field, text in written.items())
     all_columns = ", ".join(f"'{field.name}'" for field in written)
+    converted = records.withColumn("_values", values).selectExpr(
+        "*", *[f"{_typed(field, text)} AS {field.name}" for field, text in written.items()]
+    )
     # With CASE instead of array_compact, Spark fuses all these checks into one method that is too
     # long for the JVM to compile, and they run several times slower.
-    typed = records.withColumn("_values", values).selectExpr(
-        *records.columns,
-        *[f"{_typed(field, text)} AS {field.name}" for field, text in written.items()],
+    typed = converted.selectExpr(
+        "* EXCEPT (_values)",
         f"get(array_compact(array({faults})), 0) AS column_name",
         "_values IS NULL AS _malformed",
         f"get(array({all_columns}), int(array_position(_values, '{NESTED}')) - 1) AS _nested",
@@ -79,4 +81,4 @@ def _typed(field: Field, text: str) -> str:
 def _unfit(field: Field, text: str) -> str:
     if field.type == "string":
         return f"octet_length({text}) > {field.width} OR {text} = '{NESTED}'"
-    return f"{_typed(field, text)} IS NULL AND {text} <> ''"
+    return f"{field.name} IS NULL AND {text} <> ''"

@@ -16,6 +16,7 @@ from playmart.plans import dimensions, erasure, etl, progress, refresh, summarie
 from playmart.plans.star import Star
 from playmart.schema import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES
 from playmart.sources.dataset import Dataset
+from playmart.sources.file_names import unpack_archive
 from playmart.sources.files import JsonFolder
 from playmart.sources.records import accepted
 from playmart.streaming.star import SongplayStream
@@ -241,3 +242,15 @@ def test_a_resumed_run_spreads_many_song_files_over_enough_tasks(spark, tmp_path
     assert (warehouse.read(STAGING_SONGS).count(), warehouse.read(SONGPLAYS).count()) == (count, 1)
     # On average a task gets half of the thousand files that it may have.
     assert max(stage.numTasks() for stage in stages if stage.inputRecords() == count) >= 2 * count / 1000
+
+
+def test_a_large_archive_of_one_row_group_is_unpacked_by_all_cores(spark, tmp_path):
+    files = [{"path": f"{no}.json", "body": noise(no)} for no in range(400)]
+    archive = Dataset(spark, write_dataset(tmp_path, log_files=files)).log_files
+    with changed_settings(spark, LARGE_DATA), stages_run(spark) as stages:
+        unpack_archive(archive, str(tmp_path / "logs"))
+    assert {path.name: path.read_text() for path in (tmp_path / "logs").iterdir()} == {
+        file["path"]: file["body"] for file in files
+    }
+    dealt_to = [stage.numTasks() for stage in stages if stage.shuffleReadRecords() == len(files)]
+    assert 2 * max(dealt_to, default=1) >= spark.sparkContext.defaultParallelism

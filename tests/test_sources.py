@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from playmart.audits.deliveries import json_keys as audit_json_keys
+from playmart.schema import STAGING_SONGS
 from playmart.sources import file_names, files, listing
 from playmart.sources.dataset import Dataset
 from playmart.sources.field_map import json_keys, read_field_map
@@ -69,6 +70,7 @@ READ_AS = {
     '{"song": ""}': ("song", ""),
     '{"song": 1999}': ("song", "1999"),
     '{"song" : 1.50}': ("song", "1.50"),
+    '{"song" \n\t:\n 2.50}': ("song", "2.50"),
     '{"song":-1e3}': ("song", "-1e3"),
     '{"song": true}': ("song", "true"),
     '{"song": "[\\"song\\": 1]", "more": {"song": []}}': ("song", '["song": 1]'),
@@ -224,6 +226,11 @@ def test_parsing_generates_no_method_too_long_for_the_jvm_to_compile(spark, awkw
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
 
 
+def test_parsing_checks_each_number_once(spark):
+    plan = physical_plan(parse_songs(records_of(spark, ["{}"])), "formatted")
+    assert plan.count("RLIKE(_values") == sum(field.type != "string" for field in STAGING_SONGS.value_fields)
+
+
 def test_no_task_gets_more_files_than_its_stack_can_skip(spark, tmp_path):
     count = 1100 * spark.sparkContext.defaultParallelism
     root = write_files(tmp_path, {f"{no % 5}/{no}.json": "{}" for no in range(count)})
